@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from siloscope.functions.numbers import finite, is_finite
+from siloscope.functions.numbers import is_finite
 
 # The curve used for analytics: clean-air resistance in ohms, and a straight line on log-log axes.
 BASELINE_OHMS = 1040.0
@@ -20,19 +22,20 @@ POWER_EXPONENT = -2.7690348537
 
 def co2_ppm(ohms: Column, baseline_ohms: float = BASELINE_OHMS) -> Column:
     """CO₂ by the log-log curve, to two decimals; null unless the resistance is finite and positive."""
-    return _reported(ohms, F.pow(10.0, (F.log10(_ratio(ohms, baseline_ohms)) - LOG_INTERCEPT) / LOG_SLOPE))
+    return _reported(F.pow(10.0, (F.log10(_ratio(ohms, baseline_ohms)) - LOG_INTERCEPT) / LOG_SLOPE))
 
 
 def legacy_co2_ppm(ohms: Column, baseline_ohms: float = LEGACY_BASELINE_OHMS) -> Column:
     """CO₂ by the older power curve, to two decimals; null unless the resistance is finite and positive."""
-    return _reported(ohms, POWER_SCALE * F.pow(_ratio(ohms, baseline_ohms), POWER_EXPONENT))
+    return _reported(POWER_SCALE * F.pow(_ratio(ohms, baseline_ohms), POWER_EXPONENT))
 
 
 def _ratio(ohms: Column, baseline_ohms: float) -> Column:
     if not baseline_ohms > 0:
         raise ValueError(f"the sensor baseline must be positive, not {baseline_ohms}")
-    return ohms / float(baseline_ohms)
+    return F.when(is_finite(ohms) & (ohms > 0), ohms / float(baseline_ohms))
 
 
-def _reported(ohms: Column, ppm: Column) -> Column:
-    return F.when(is_finite(ohms) & (ohms > 0), finite(F.rint(ppm * 100) / 100))
+def _reported(ppm: Column) -> Column:
+    """Two decimals, or null if a vanishing resistance made the curve overflow."""
+    return F.nullif(F.rint(ppm * 100) / 100, F.lit(math.inf))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -36,6 +36,8 @@ _KIND_BY_TYPE = (
     "'OBJ', 'object', 'VOI', 'null', 'ARR', 'array', 'DOU', 'number'"
 )
 
+_PLAIN_SCALAR = r'-?+(?:0|[1-9]\d*+)(?:\.\d++)?+|"[^"\\\x00-\x1f]*+"|true|false|null'
+
 
 def using(value: Column, body: Callable[[Column], Column]) -> Column:
     """Evaluate ``value`` once however often ``body`` uses it, even inside a conditional branch."""
@@ -43,7 +45,8 @@ def using(value: Column, body: Callable[[Column], Column]) -> Column:
 
 
 def _opener(text: Column) -> Column:
-    return F.substring(F.ltrim(text, F.lit(" \t\r\n")), 1, 1)
+    is_padded = F.ascii(text) <= ord(" ")
+    return F.substring(F.when(is_padded, F.btrim(text, F.lit(" \t\r\n"))).otherwise(text), 1, 1)
 
 
 def kind(text: Column) -> Column:
@@ -64,9 +67,10 @@ def is_string(text: Column) -> Column:
     return _opener(text) == '"'
 
 
-def number(text: Column) -> Column:
-    """The value of valid JSON text if it is a number, else null."""
-    return F.when(kind(text) == "number", text.try_cast("double"))
+def is_number(text: Column) -> Column:
+    """Whether valid JSON text without leading white space is a number."""
+    first = F.ascii(text)
+    return first.between(ord("0"), ord("9")) | (first == ord("-"))
 
 
 def quote(text: Column) -> Column:
@@ -92,8 +96,32 @@ def compact(text: Column) -> Column:
 
 def unwrap(text: Column) -> Column:
     """The text that a JSON string holds; any other text as it is."""
-    held = using(_as_list(text), lambda values: F.when(F.size(values) == 1, F.get(values, 0)))
-    return F.when(is_string(text), held).otherwise(text)
+    return F.when(is_string(text), F.try_parse_json(text).cast("string")).otherwise(text)
+
+
+def is_plain_object(text: Column, names: Sequence[str]) -> Column:
+    """Whether text is a valid JSON object in which ``plain_member`` can find any of ``names``.
+
+    That needs no parser if there are no escapes and no arrays, at most a space after a separator, and
+    objects nested one deep that use none of the names. Nearly all sensor payloads are like that.
+    """
+
+    def object_pattern(name: str, value: str) -> str:
+        member = f'"{name}": ?+(?:{value})'
+        return rf"\{{{member}(?:, ?+{member})*+\}}"
+
+    nested = object_pattern(rf'(?!(?:{"|".join(names)})")\w++', _PLAIN_SCALAR)
+    return text.rlike(r"\A" + object_pattern(r"\w++", f"{_PLAIN_SCALAR}|{nested}") + r"\z")
+
+
+def plain_member(text: Column, name: str) -> Column:
+    """The JSON text of a plain object's last member of this name, or null.
+
+    A string or object that has a comma in it is cut there, which leaves it recognisably no number.
+    """
+    label = f'"{name}":'
+    value = F.substring_index(F.substring_index(text, label, -1), ",", 1)
+    return F.when(text.contains(label), F.btrim(value, F.lit(" }")))
 
 
 def fields(text: Column, schema: str) -> Column:

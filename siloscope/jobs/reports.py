@@ -12,12 +12,12 @@ from siloscope.jobs.layout import by_hour, upsert_by_hour
 from siloscope.operators import rollups, sketches, windows
 from siloscope.operators.history import extent_by_device
 from siloscope.operators.readings import ALLOWED_DELAY_SECONDS, delay_seconds
-from siloscope.operators.skew import gathered, lookup, use_all_cores
+from siloscope.operators.skew import gathered, lookup
 from siloscope.operators.spans import Span
 from siloscope.operators.windows import WINDOW_KEY, ReportSettings
 from siloscope.sources.scratch import materialize
 from siloscope.sources.store import Store, append, replace, replace_partitions
-from siloscope.sources.tables import Tables
+from siloscope.sources.tables import Tables, use_all_cores
 
 
 def report_windows(
@@ -31,7 +31,7 @@ def report_windows(
     history, devices, silos = tables["sensor_history"], tables["devices"], tables["silos"]
     if max_delay_seconds is not None:
         history = history.where(delay_seconds("stored_at") <= max_delay_seconds)
-    report = windows.window_report(use_all_cores(history), devices, silos, settings)
+    report = windows.window_report(use_all_cores(history, "sensor_history"), devices, silos, settings)
 
     assigned = windows.assigned_devices(devices)
     misplaced = lookup(assigned, silos.select("silo_id"), "silo_id", "left_anti")
@@ -110,7 +110,7 @@ def _entries_sharing_a_window(history: DataFrame, changed: DataFrame, settings:
     if first_s is None:
         return history.limit(0)
     nearby = history.where(F.col("epoch_s").between(first_s - settings.window_seconds, last_s + settings.window_seconds))
-    return windows.entries_sharing_a_window(use_all_cores(nearby), changed, settings.window_seconds)
+    return windows.entries_sharing_a_window(use_all_cores(nearby, "sensor_history"), changed, settings.window_seconds)
 
 
 def roll_up_days(tables: Tables, store: Store, day: date | None = None) -> None:

@@ -6,14 +6,13 @@ from pyspark.sql import functions as F
 
 from siloscope.models.evaluation import accuracy
 from siloscope.models.spoilage import Scorer, training_rows, with_split
-from siloscope.operators.skew import use_all_cores
 from siloscope.sources.store import Store, replace
 from siloscope.sources.tables import Tables
 
 
 def save_model(tables: Tables, model_folder: str) -> Scorer:
     """Fit the forest on the labelled samples before the latest month, and save it in a new folder."""
-    scorer = Scorer.fit(training_rows(use_all_cores(tables["spoilage_samples"])))
+    scorer = Scorer.fit(training_rows(tables.parallel("spoilage_samples")))
     scorer.save(model_folder)
     return scorer
 
@@ -24,7 +23,7 @@ def train_model(tables: Tables, store: Store, model_folder: str) -> None:
     Writes ``sample_scores``, and ``training_report`` with the size, ROC AUC and mean squared error of the
     'train', 'test' and 'unlabelled' samples.
     """
-    scored = save_model(tables, model_folder).score(with_split(use_all_cores(tables["spoilage_samples"])))
+    scored = save_model(tables, model_folder).score(with_split(tables.parallel("spoilage_samples")))
     store.commit(replace("sample_scores", scored.select("sample_id", "data_split", "spoiled", "risk_probability")))
     scores = store.read("sample_scores")
     sizes = scores.groupBy("data_split").agg(F.count("*").alias("samples"))
@@ -33,6 +32,6 @@ def train_model(tables: Tables, store: Store, model_folder: str) -> None:
 
 def score_records(tables: Tables, store: Store, model_folder: str) -> None:
     """Write ``record_scores`` for every stored record, by the saved model or, failing that, by the rule."""
-    scored = Scorer.load(model_folder).score(use_all_cores(tables["stored_metrics"]))
+    scored = Scorer.load(model_folder).score(tables.parallel("stored_metrics"))
     shown = ("metric_id", "silo_id", "scorer", "rule_probability", "risk_probability", "risk_category")
     store.commit(replace("record_scores", scored.select(*shown)))

@@ -12,9 +12,9 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from siloscope.functions.risk import FEATURES, Conditions, category
+from siloscope.functions.risk import FEATURES, category
 from siloscope.functions.times import DAY, plus_seconds
-from siloscope.operators.risk import spoilage_features, with_rule_risk
+from siloscope.operators.risk import feature_columns, spoilage_features, with_rule_risk
 from siloscope.sources.scratch import cached
 
 logger = logging.getLogger(__name__)
@@ -46,7 +46,7 @@ def training_rows(samples: DataFrame) -> DataFrame:
 
 
 def feature_vector() -> Column:
-    return array_to_vector(F.array(*Conditions.of_record().features().values()))
+    return array_to_vector(F.array(*feature_columns()))
 
 
 @dataclass(frozen=True)

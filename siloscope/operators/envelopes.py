@@ -9,7 +9,8 @@ from siloscope.functions import json_values, routing
 from siloscope.operators.messages import envelope_text
 from siloscope.operators.ordering import Timeline, as_of
 from siloscope.operators.readings import with_measures
-from siloscope.operators.skew import with_parsed
+from siloscope.operators.skew import compute_once
+from siloscope.session import built_once
 
 # What an envelope without a device or without a payload is taken to have.
 UNKNOWN_DEVICE = "unknown"
@@ -35,6 +36,13 @@ def decode(records: DataFrame) -> DataFrame:
     The other statuses are 'not_utf8', 'not_json', 'not_object' and 'bad_field'. The ``payload`` is JSON
     text as ``json_values.compact`` spells it, so equal payloads are equal strings.
     """
+    text, found, status, fields, payload_kind = _decoding_steps()
+    staged = records.withColumn("_text", text).withColumn("_found", found).withColumn("status", status)
+    return compute_once(staged, **fields).drop("_text", "_found").withColumn("payload_kind", payload_kind)
+
+
+@built_once
+def _decoding_steps() -> tuple[Column, Column, Column, dict[str, Column], Column]:
     text, found = F.col("_text"), F.col("_found")
     device, stamp, payload = found["device_id"], found["timestamp"], found["payload"]
 
@@ -53,20 +61,20 @@ def decode(records: DataFrame) -> DataFrame:
         .when(json_values.is_object(text) | F.try_parse_json(text).isNull(), "not_json")
         .otherwise("not_object")
     )
-    staged = (
-        records.withColumn("_text", F.try_validate_utf8(F.col("record_value").cast("string")))
-        .withColumn("_found", json_values.fields(text, "device_id VARIANT, timestamp VARIANT, payload STRING"))
-        .withColumn("status", status)
-    )
     is_ok = F.col("status") == "ok"
-    decoded = with_parsed(
-        staged,
-        status=F.col("status"),
-        device_id=F.when(is_ok, F.coalesce(device.try_cast("string"), F.lit(UNKNOWN_DEVICE))),
-        epoch_s=F.when(is_ok, F.coalesce(stamp.try_cast("bigint"), F.unix_seconds("arrived_at"))),
-        payload=F.when(is_ok, F.coalesce(payload_json, F.lit(EMPTY_PAYLOAD))),
+    fields = {
+        "status": F.col("status"),
+        "device_id": F.when(is_ok, F.coalesce(device.try_cast("string"), F.lit(UNKNOWN_DEVICE))),
+        "epoch_s": F.when(is_ok, F.coalesce(stamp.try_cast("bigint"), F.unix_seconds("arrived_at"))),
+        "payload": F.when(is_ok, F.coalesce(payload_json, F.lit(EMPTY_PAYLOAD))),
+    }
+    return (
+        F.try_validate_utf8(F.col("record_value").cast("string")),
+        json_values.fields(text, "device_id VARIANT, timestamp VARIANT, payload STRING"),
+        status,
+        fields,
+        json_values.kind(F.col("payload")),
     )
-    return decoded.drop("_text", "_found").withColumn("payload_kind", json_values.kind(F.col("payload")))
 
 
 def _is_absent(member: Column) -> Column:

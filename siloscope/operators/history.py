@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from siloscope.functions import json_values, routing
 from siloscope.operators.ordering import numbered, top_per_group
-from siloscope.operators.readings import CLIMATE, as_measure
-from siloscope.operators.skew import lookup, with_parsed
+from siloscope.operators.readings import CLIMATE, with_measures
+from siloscope.operators.skew import lookup, compute_once
 
 RETENTION_SECONDS = 18_000
 CHART_POINTS = 60
@@ -18,7 +18,7 @@ ENTRY = ("device_id", "epoch_s", "payload")
 
 def with_compact_payloads(history: DataFrame) -> DataFrame:
     """Respell payloads as the log decoder does, so that copies compare equal. Broken text stays."""
-    return with_parsed(history, payload=F.coalesce(json_values.compact(F.col("payload")), F.col("payload")))
+    return compute_once(history, payload=F.coalesce(json_values.compact(F.col("payload")), F.col("payload")))
 
 
 def without_copies(entries: DataFrame, stored_at: str = "stored_at") -> DataFrame:
@@ -80,11 +80,8 @@ def mapping_status(history: DataFrame, devices: DataFrame, silos: DataFrame) ->
 
 def chart_points(entries: DataFrame, *keep: str) -> DataFrame:
     """A point for each object payload that has both climate members, even if one is null or unusable."""
-    schema = ", ".join(f"{name} VARIANT" for name in CLIMATE)
-    parsed = with_parsed(entries, climate=json_values.fields(F.col("payload"), schema))
-    complete = parsed.where(F.col("climate.temperature").isNotNull() & F.col("climate.humidity").isNotNull())
-    values = (as_measure(F.col("climate")[name]).alias(name) for name in CLIMATE)
-    return complete.select("device_id", *keep, (F.col("epoch_s") * 1000).alias("ts_ms"), *values)
+    complete = with_measures(entries.where(json_values.is_object(F.col("payload"))), only_complete=True)
+    return complete.select("device_id", *keep, (F.col("epoch_s") * 1000).alias("ts_ms"), *CLIMATE)
 
 
 def chart_series(history: DataFrame, live: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from siloscope.functions import json_values, routing
 from siloscope.functions.calibration import LEGACY_BASELINE_OHMS, legacy_co2_ppm
-from siloscope.operators.skew import with_parsed
+from siloscope.operators.skew import compute_once
 
 LOG_PARTITIONS = 12
 
@@ -31,7 +31,7 @@ def heartbeats(messages: DataFrame) -> DataFrame:
 
 def wrap(messages: DataFrame) -> DataFrame:
     """Give each data message its ``envelope``, or the ``reason`` why its payload cannot be forwarded."""
-    checked = with_parsed(device_messages(messages, routing.DATA), _json=json_values.compact(F.col("payload")))
+    checked = compute_once(device_messages(messages, routing.DATA), _json=json_values.compact(F.col("payload")))
     return _with_envelope(checked, F.col("_json"), "not_json").drop("_json")
 
 
@@ -42,14 +42,14 @@ def wrap_legacy(messages: DataFrame, baseline_ohms: float = LEGACY_BASELINE_OHMS
     null if the reading is no positive number.
     """
     members, reading = F.col("_members"), F.col("_reading")
-    ohms = F.when(reading == "true", 1.0).otherwise(json_values.number(reading))
+    ohms = F.when(reading == "true", 1.0).when(json_values.is_number(reading), reading.cast("double"))
     estimate = legacy_co2_ppm(F.col("_ohms"), baseline_ohms).cast("variant")
     with_estimate = F.map_concat(
         F.map_filter(members, lambda name, _: name != "co2_ppm"), F.create_map(F.lit("co2_ppm"), estimate)
     )
     has_reading = reading.isNotNull() & ~reading.isin(*_NO_GAS_READING) & ~F.col("_ohms").eqNullSafe(0.0)
     parsed = (
-        with_parsed(device_messages(messages, routing.DATA), _members=json_values.members(F.col("payload")))
+        compute_once(device_messages(messages, routing.DATA), _members=json_values.members(F.col("payload")))
         .withColumn("_reading", F.to_json(members["mq_rs"]))
         .withColumn("_ohms", ohms)
         .withColumn("enriched", has_reading)

@@ -14,6 +14,8 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from siloscope.operators.skew import compute_once
+
 SLICE_ROWS_SETTING = "spark.siloscope.sliceRows"
 _DEFAULT_SLICE_ROWS = 200_000
 
@@ -81,7 +83,7 @@ class OrderedGroups:
             further = F.col("_slice") + (1 << bit)
             is_passed = F.get("_cuts", further - 1) <= position
             sliced = sliced.withColumn("_slice", F.when(is_passed, further).otherwise(F.col("_slice")))
-        return cls(sliced.drop("_group", "_cuts"), keys, order, True)
+        return cls(compute_once(sliced.drop("_group", "_cuts"), _slice=F.col("_slice")), keys, order, True)
 
     @property
     def rows(self) -> DataFrame:

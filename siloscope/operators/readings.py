@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from itertools import chain
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,7 +13,8 @@ from pyspark.sql import functions as F
 from siloscope.functions import json_values
 from siloscope.functions.calibration import BASELINE_OHMS, co2_ppm
 from siloscope.functions.times import MICROS
-from siloscope.operators.skew import with_parsed
+from siloscope.operators.skew import compute_once
+from siloscope.session import built_once
 
 # The payload members that analytics reads: °C, % humidity, and gas-sensor resistance in ohms.
 CLIMATE = ("temperature", "humidity")
@@ -19,48 +23,50 @@ MEASURES = (*CLIMATE, "mq_rs")
 # A reading that is stored later than this misses the live report.
 ALLOWED_DELAY_SECONDS = 600
 
-# What a quoted measure may hold. A plain cast would also take "1d", "0x1p3" and the like.
-_NUMERIC_STRING = r"(?i)\A *+(?:[+-]?(?:\d++\.?\d*+|\.\d++)(?:e[+-]?\d++)?|nan|-?inf(?:inity)?) *+\z"
+# A quoted measure. A plain cast would also take "1d", "0x1p3" and the like.
+_NUMERIC_STRING = r'(?i)\A" *+(?:[+-]?(?:\d++\.?\d*+|\.\d++)(?:e[+-]?\d++)?|nan|-?inf(?:inity)?) *+"\z'
 
-# Most payloads are a flat object of numbers, plain or wrapped in a string. Recognising that shape and
-# picking the numbers out costs half as much as a JSON parse, which is the bulk of every telemetry job.
-_NUMBER = r"-?+(?:0|[1-9]\d*+)(?:\.\d++)?+"
-_MEMBER = rf'"\w++": ?+{_NUMBER}'
-_WRAPPED_MEMBER = rf'\\"\w++\\": ?+{_NUMBER}'
-_FLAT_OBJECT = (
-    rf"\A(?:\{{{_MEMBER}(?:, ?+{_MEMBER})*+\}}" rf'|"\{{{_WRAPPED_MEMBER}(?:, ?+{_WRAPPED_MEMBER})*+\}}")\z'
-)
 
-
-def with_measures(rows: DataFrame, names: Sequence[str] = CLIMATE) -> DataFrame:
+def with_measures(rows: DataFrame, names: Sequence[str] = CLIMATE, only_complete: bool = False) -> DataFrame:
     """Add the members ``names`` of the JSON text in ``payload`` as doubles.
 
-    The payload is an object, or a string that holds one; any other payload has no members.
+    The payload is an object, or a string that holds one; any other payload has no members. With
+    ``only_complete``, rows are kept only if all the members are present, be they null or unusable.
     """
-    payload, is_flat = F.col("payload"), F.col("_is_flat")
-    schema = ", ".join(f"{name} VARIANT" for name in names)
-    picked = {
-        f"_{name}": F.when(is_flat, F.regexp_extract(payload, rf'\A.*"{name}\\?": ?([^,}}]+)', 1))
+    steps, values, is_complete = _measure_steps(*names)
+    for step in steps:
+        rows = rows.withColumns(step)
+    if only_complete:
+        rows = compute_once(rows, _is_complete=is_complete).where("_is_complete").drop("_is_complete")
+    return compute_once(rows, **values).drop(*chain.from_iterable(steps))
+
+
+@built_once
+def _measure_steps(*names: str) -> tuple[list[dict[str, Column]], dict[str, Column], Column]:
+    """Parsing JSON is the bulk of every telemetry job, so only payloads that are not plain are parsed."""
+    text, is_plain = F.col("_text"), F.col("_is_plain")
+    parsed = json_values.fields(text, ", ".join(f"{name} VARIANT" for name in names))
+    members = {
+        f"_{name}": F.when(is_plain, json_values.plain_member(text, name)).otherwise(F.to_json(f"_parsed.{name}"))
         for name in names
     }
-    parsed = json_values.using(
-        json_values.unwrap(F.when(~is_flat, payload)), lambda text: json_values.fields(text, schema)
-    )
-    staged = (
-        rows.withColumn("_is_flat", payload.rlike(_FLAT_OBJECT))
-        .withColumns({**picked, "_parsed": F.when(~is_flat, parsed)})
+    steps = [
+        {"_text": json_values.unwrap(F.col("payload"))},
+        {"_is_plain": json_values.is_plain_object(text, names)},
+        {"_parsed": F.when(~is_plain, parsed)},
+        members,
+    ]
+    values = {name: _as_measure(F.col(f"_{name}")) for name in names}
+    return steps, values, reduce(and_, map(F.isnotnull, members))
+
+
+def _as_measure(member: Column) -> Column:
+    """JSON numbers and numeric strings give their value, booleans 1 or 0, and anything else null."""
+    return (
+        F.when(json_values.is_number(member), member.cast("double"))
+        .when(member.isin("true", "false"), (member == "true").cast("double"))
+        .when(member.rlike(_NUMERIC_STRING), F.btrim(member, F.lit('" ')).cast("double"))
     )
-    values = {
-        name: F.when(F.col(text) != "", F.col(text).cast("double")).otherwise(as_measure(F.col("_parsed")[name]))
-        for name, text in zip(names, picked)
-    }
-    return with_parsed(staged, **values).drop("_is_flat", "_parsed", *picked)
-
-
-def as_measure(member: Column) -> Column:
-    """A variant as a double: numbers and numeric strings give their value, booleans 1 or 0, all else null."""
-    is_usable = (F.schema_of_variant(member) != "STRING") | member.try_cast("string").rlike(_NUMERIC_STRING)
-    return F.when(is_usable, member.try_cast("double"))
 
 
 def typed_readings(entries: DataFrame, baseline_ohms: float = BASELINE_OHMS) -> DataFrame:
@@ -68,9 +74,12 @@ def typed_readings(entries: DataFrame, baseline_ohms: float = BASELINE_OHMS) ->
 
     CO₂ is always calibrated here; an estimate that the payload brings along is ignored.
     """
-    return with_measures(entries, MEASURES).withColumns(
-        {"ts": F.timestamp_seconds("epoch_s"), "co2_ppm": co2_ppm(F.col("mq_rs"), baseline_ohms)}
-    )
+    return with_measures(entries, MEASURES).withColumns(_derived_columns(baseline_ohms))
+
+
+@built_once
+def _derived_columns(baseline_ohms: float) -> dict[str, Column]:
+    return {"ts": F.timestamp_seconds("epoch_s"), "co2_ppm": co2_ppm(F.col("mq_rs"), baseline_ohms)}
 
 
 def delay_seconds(arrival: str) -> Column:

@@ -2,24 +2,27 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from siloscope.functions.risk import CATEGORIES, CRITICAL, HIGH, Conditions, category
 from siloscope.functions.times import seconds_between
 from siloscope.operators.ordering import OrderedGroups
+from siloscope.session import built_once
 
 
 def with_rule_risk(records: DataFrame) -> DataFrame:
     """Add the rule's ``branch``, ``risk_probability`` and ``risk_category``; the statistics stay as given."""
+    inputs, verdict, label = _rule_steps()
+    return records.withColumns(inputs).withColumns(verdict).withColumns(label).drop(*inputs)
+
+
+@built_once
+def _rule_steps() -> tuple[dict[str, Column], ...]:
     inputs = {f"_{name}": value for name, value in vars(Conditions.of_record()).items()}
     branch, probability = Conditions(*map(F.col, inputs)).rule()
-    return (
-        records.withColumns(inputs)
-        .withColumns({"branch": branch, "risk_probability": probability})
-        .withColumn("risk_category", category(F.col("risk_probability")))
-        .drop(*inputs)
-    )
+    label = category(F.col("risk_probability"))
+    return inputs, {"branch": branch, "risk_probability": probability}, {"risk_category": label}
 
 
 def with_advice(scored: DataFrame) -> DataFrame:
@@ -27,10 +30,14 @@ def with_advice(scored: DataFrame) -> DataFrame:
     return scored.withColumns({name: category(F.col("risk_probability"), name) for name in ("marker", "advice")})
 
 
+@built_once
+def feature_columns() -> tuple[Column, ...]:
+    return tuple(value.alias(name) for name, value in Conditions.of_record().features().items())
+
+
 def spoilage_features(records: DataFrame, *keep: str) -> DataFrame:
     """The ten model features of each record, after the columns in ``keep``."""
-    features = Conditions.of_record().features()
-    return records.select(*keep, *(value.alias(name) for name, value in features.items()))
+    return records.select(*keep, *feature_columns())
 
 
 def labelled(samples: DataFrame) -> DataFrame:

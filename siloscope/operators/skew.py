@@ -64,13 +64,7 @@ def gathered(rows: DataFrame, partition: str, *order: str) -> DataFrame:
     return rows.hint("rebalance", partition).sortWithinPartitions(partition, *order)
 
 
-def use_all_cores(scan: DataFrame) -> DataFrame:
-    """Spread a scan of a few files over the cluster before parsing it. A large scan is left alone."""
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if 2 * scan.rdd.getNumPartitions() <= cores else scan
-
-
-def with_parsed(rows: DataFrame, **columns: Column) -> DataFrame:
+def compute_once(rows: DataFrame, **columns: Column) -> DataFrame:
     """Add or replace columns that are expensive to compute, such that later filters reuse them.
 
     Spark pushes a filter below an ordinary projection by copying the projected expression into it once

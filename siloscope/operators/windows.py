@@ -12,9 +12,10 @@ from siloscope.functions.calibration import BASELINE_OHMS
 from siloscope.functions.numbers import finite_or
 from siloscope.functions.risk import environment_score
 from siloscope.functions.times import period_start
-from siloscope.operators.readings import typed_readings
+from siloscope.operators.readings import CLIMATE, typed_readings
 from siloscope.operators.risk import with_rule_risk
 from siloscope.operators.skew import enrich, lookup
+from siloscope.session import built_once
 
 WINDOW_SECONDS = 300
 WINDOW_KEY = ("device_id", "period_start")
@@ -23,8 +24,7 @@ WINDOW_KEY = ("device_id", "period_start")
 FALLBACK_TEMPERATURE_LIMIT = 40.0
 FALLBACK_HUMIDITY_LIMIT = 80.0
 
-_CLIMATE = ("temperature", "humidity")
-_MEASURES = (*_CLIMATE, "co2_ppm")
+_MEASURES = (*CLIMATE, "co2_ppm")
 _PAIRS = {
     "corr_temp_hum": ("temperature", "humidity"),
     "corr_temp_co2": ("temperature", "co2_ppm"),
@@ -51,25 +51,24 @@ def window_statistics(
     Nulls are skipped, and a statistic that is undefined, NaN or infinite is reported as 0. ``more`` are
     further aggregates for the same single shuffle.
     """
-    statistics = {
+    statistics = _statistics()
+    return (
+        readings.groupBy(*keys, F.window("ts", f"{window_seconds} seconds"))
+        .agg(*statistics.values(), *(value.alias(name) for name, value in more.items()))
+        .selectExpr(*keys, "window.start AS period_start", "window.end AS period_end", *statistics, *more)
+    )
+
+
+@built_once
+def _statistics() -> dict[str, Column]:
+    measured = {
         **{f"avg_{name}": F.avg(name) for name in _MEASURES},
-        **{f"{end.__name__}_{name}": end(name) for name in _CLIMATE for end in (F.max, F.min)},
+        **{f"{end.__name__}_{name}": end(name) for name in CLIMATE for end in (F.max, F.min)},
         **{f"std_{name}": F.stddev_samp(name) for name in _MEASURES},
         **{name: _correlation(F.col(first), F.col(second)) for name, (first, second) in _PAIRS.items()},
     }
-    aggregates = {"reading_count": F.count("*"), **statistics, **more}
-    return (
-        readings.groupBy(*keys, F.window("ts", f"{window_seconds} seconds"))
-        .agg(*(value.alias(name) for name, value in aggregates.items()))
-        .select(
-            *keys,
-            F.col("window.start").alias("period_start"),
-            F.col("window.end").alias("period_end"),
-            "reading_count",
-            *(finite_or(F.col(name)).alias(name) for name in statistics),
-            *more,
-        )
-    )
+    reported = {"reading_count": F.count("*"), **{name: finite_or(value) for name, value in measured.items()}}
+    return {name: value.alias(name) for name, value in reported.items()}
 
 
 def _correlation(first: Column, second: Column) -> Column:

@@ -9,8 +9,9 @@ from siloscope.functions.times import MICROS, floor_div
 from siloscope.jobs import reports
 from siloscope.operators import dashboards, quality, rollups, windows
 from siloscope.operators.readings import typed_readings, with_measures
-from siloscope.operators.skew import use_all_cores
 from siloscope.plans.running import run_job
+from siloscope.registry.entities import METRICS
+from siloscope.registry.views import post_body
 from siloscope.sources.store import Store
 from siloscope.sources.tables import Tables
 
@@ -18,11 +19,15 @@ CYCLE_SECONDS = 300
 
 
 def _readings(tables: Tables) -> DataFrame:
-    return typed_readings(use_all_cores(tables["sensor_history"]))
+    return typed_readings(tables.parallel("sensor_history"))
 
 
 def _temperatures(tables: Tables) -> DataFrame:
-    return with_measures(use_all_cores(tables["sensor_history"]), ["temperature"])
+    return with_measures(tables.parallel("sensor_history"), ["temperature"])
+
+
+def _report(tables: Tables) -> DataFrame:
+    return windows.window_report(tables.parallel("sensor_history"), tables["devices"], tables["silos"])
 
 
 def silo_window_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,6 +45,11 @@ def window_report_cycles(spark: SparkSession, data_dir: str) -> DataFrame:
     return Store(spark, root).read("window_metrics").drop("hour")
 
 
+def window_record_bodies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each scored window as the JSON body that posts it to the management service as a period record."""
+    return _report(Tables(spark, data_dir)).select(*windows.WINDOW_KEY, post_body(METRICS).alias("body"))
+
+
 def window_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five-minute statistics for every sending device, registered or not."""
     return windows.window_statistics(_readings(Tables(spark, data_dir)))
@@ -70,8 +80,7 @@ def co2_rise_rate(spark: SparkSession, data_dir: str) -> DataFrame:
 def company_riskiest_silos(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each company's five silos that spent the most windows at critical risk."""
     tables = Tables(spark, data_dir)
-    report = windows.window_report(use_all_cores(tables["sensor_history"]), tables["devices"], tables["silos"])
-    return dashboards.riskiest_silos(report, tables["silos"])
+    return dashboards.riskiest_silos(_report(tables), tables["silos"])
 
 
 def silo_status_board(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -99,4 +108,4 @@ def sensor_disagreement(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def payload_member_census(spark: SparkSession, data_dir: str) -> DataFrame:
     """The members and JSON kinds that the payloads really carry."""
-    return quality.member_census(use_all_cores(Tables(spark, data_dir)["sensor_history"]))
+    return quality.member_census(Tables(spark, data_dir).parallel("sensor_history"))

@@ -66,15 +66,14 @@ def registry_export_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def validate_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each POST and PATCH has a valid body, and if not which members are at fault."""
     store = run_job(spark, data_dir, requests.validate_requests)
-    accepted = store.read("accepted_requests").drop("body").withColumn("problems", F.lit(""))
-    return accepted.unionByName(store.read("rejected_requests")).select(
-        "request_id", "verb", "entity", (F.col("problems") == "").alias("is_valid"), "problems"
-    )
+    accepted = store.read("accepted_requests").withColumns({"is_valid": F.lit(True), "problems": F.lit("")})
+    rejected = store.read("rejected_requests").withColumn("is_valid", F.lit(False))
+    return accepted.drop("body").unionByName(rejected).select("request_id", "verb", "entity", "is_valid", "problems")
 
 
 def _inserts(spark: SparkSession, data_dir: str, entity: Entity) -> DataFrame:
     store = run_job(spark, data_dir, requests.apply_requests, entity, ["POST"])
-    return requests.insert_receipts(store, entity, "inserted").drop("updated_at")
+    return requests.insert_receipts(store, entity, applied="inserted").drop("updated_at")
 
 
 def insert_companies(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -109,6 +108,11 @@ def _patched(spark: SparkSession, data_dir: str, entity: Entity, *verbs: str) ->
     return requests.with_request_counts(store, entity, "PATCH", "patches")
 
 
+def patch_companies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The companies table after all partial updates, in which names and tax numbers stay unique."""
+    return _patched(spark, data_dir, COMPANIES, "PATCH")
+
+
 def patch_silos(spark: SparkSession, data_dir: str) -> DataFrame:
     """The silos table after all partial updates."""
     return _patched(spark, data_dir, SILOS, "PATCH").drop("created_at", "updated_at")

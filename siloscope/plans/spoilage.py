@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 from siloscope.jobs import scoring
 from siloscope.models import evaluation, logistic, regimes, spoilage
 from siloscope.operators import risk
-from siloscope.operators.skew import use_all_cores
 from siloscope.plans.running import run_job
 from siloscope.sources.scratch import scratch_folder
 from siloscope.sources.tables import Tables
@@ -53,7 +52,7 @@ def compare_spoilage_models(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def spoilage_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which features the forest relies on."""
-    samples = use_all_cores(Tables(spark, data_dir)["spoilage_samples"])
+    samples = Tables(spark, data_dir).parallel("spoilage_samples")
     return spoilage.feature_importance(spoilage.training_rows(samples))
 
 

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from siloscope.functions.times import parse_iso_time
 from siloscope.registry.entities import DEVICES, Entity, Member
 from siloscope.registry.validation import with_problems
+from siloscope.session import built_once
 
 # Reasons to refuse a request. Of several, the first is reported.
 REASONS = ("no_route", "invalid", "not_found", "no_parent", "duplicate")
@@ -30,9 +31,15 @@ def plain_id(text: Column) -> Column:
 
 def read_changes(requests: DataFrame, entity: Entity, verbs: Sequence[str]) -> DataFrame:
     """Validate and type the requests that have one of ``verbs`` for ``entity``."""
+    addressed = requests.where((F.col("entity") == entity.name) & F.col("verb").isin(*verbs))
+    return with_problems(addressed).select(*REQUEST_IDENTITY, "problems", *_change_columns(entity))
+
+
+@built_once
+def _change_columns(entity: Entity) -> tuple[Column, ...]:
     verb, members = F.col("verb"), F.col("members")
     is_insert = (verb == "POST") & F.lit(entity.has_generated_key)
-    is_valid = F.col("problems") == ""
+    is_valid = F.col("is_valid")
 
     values = {entity.key: F.when(verb != "POST", plain_id(F.col("target_key")))}
     given = []
@@ -45,9 +52,7 @@ def read_changes(requests: DataFrame, entity: Entity, verbs: Sequence[str]) -> D
         values[member.column] = F.when(is_valid & is_given, _typed(value, entity, member))
         given.append(F.when(is_given & (verb != "DELETE"), member.column))
 
-    return with_problems(requests.where((F.col("entity") == entity.name) & verb.isin(*verbs))).select(
-        *REQUEST_IDENTITY,
-        "problems",
+    return (
         F.when(~is_valid, "invalid").alias("reason"),
         F.array_compact(F.array(*given)).alias("given"),
         *(value.alias(column) for column, value in values.items()),
@@ -111,16 +116,15 @@ def registered_devices(devices: DataFrame, changes: DataFrame) -> DataFrame:
 
 def _overwritten(rows: DataFrame, changes: DataFrame, entity: Entity, how: str) -> DataFrame:
     """Changes are folded into one per row on the map side, so a much-edited row needs no ordering."""
-    columns = [member.column for member in entity.members if member.column != entity.key]
-    net = changes.groupBy(entity.key).agg(
-        F.min_by("requested_at", "request_id").alias("first_at"),
-        F.max_by("requested_at", "request_id").alias("last_at"),
-        *(F.max(F.when(gives(name), F.struct("request_id", name))).alias(f"last_{name}") for name in columns),
-    )
-    final = {
-        name: F.when(F.col(f"last_{name}").isNull(), F.col(name)).otherwise(F.col(f"last_{name}")[name])
-        for name in columns
-    }
-    if "updated_at" in entity.columns:
-        final["updated_at"] = F.coalesce("last_at", "updated_at")
-    return entity.shape(rows).join(net, entity.key, how).withColumns(final)
+    net, final = _overwriting_steps(entity)
+    return entity.shape(rows).join(changes.groupBy(entity.key).agg(*net), entity.key, how).withColumns(final)
+
+
+@built_once
+def _overwriting_steps(entity: Entity) -> tuple[list[Column], dict[str, Column]]:
+    net = [F.min_by("requested_at", "request_id").alias("first_at"), F.max_by("requested_at", "request_id").alias("last_at")]
+    final = {"updated_at": F.coalesce("last_at", "updated_at")} if "updated_at" in entity.columns else {}
+    for name in (member.column for member in entity.members if member.column != entity.key):
+        net.append(F.max(F.when(gives(name), F.struct("request_id", name))).alias(f"last_{name}"))
+        final[name] = F.nvl2(f"last_{name}", f"last_{name}.{name}", name)
+    return net, final

@@ -53,7 +53,9 @@ class Settlement:
 
     @property
     def new_rows(self) -> DataFrame:
-        return inserted_rows(self.changes, self.entity)
+        """The inserted rows, less those whose parent a later request removes."""
+        lasting = self.changes.where(F.col("parent_removed_at") == lifetimes.NEVER) if self.parents else self.changes
+        return inserted_rows(lasting, self.entity)
 
     @property
     def altered_keys(self) -> DataFrame:

@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from siloscope.functions import json_values
 from siloscope.functions.times import parse_iso_time
-from siloscope.operators.skew import with_parsed
+from siloscope.operators.skew import compute_once
 from siloscope.registry.entities import ENTITIES
+from siloscope.session import built_once
 
 # No white space, one "@", and a domain of at least two labels.
 _EMAIL = r"(?U)\A[^\s@]++@[^\s@.]++(?:\.[^\s@.]++)++\z"
@@ -37,11 +38,18 @@ def _forms() -> Column:
 
 
 def with_problems(requests: DataFrame) -> DataFrame:
-    """Add the body's ``members`` and its ``problems``, which are empty for a valid body and for a DELETE.
+    """Add the body's ``members``, whether it ``is_valid``, and its ``problems``. A DELETE is always valid.
 
     ``problems`` is 'body' if there is no JSON object, or else the sorted, comma-separated names of the
     members that are unknown, of the wrong kind, wrongly null, or required but missing from a POST.
     """
+    members, offenders = _validation_steps()
+    checked = compute_once(compute_once(requests, members=members), problems=offenders)
+    return checked.withColumns({"is_valid": F.size("problems") == 0, "problems": F.array_join("problems", ",")})
+
+
+@built_once
+def _validation_steps() -> tuple[Column, Column]:
     verb, members = F.col("verb"), F.col("members")
     form = F.try_element_at(_forms(), F.col("entity"))
 
@@ -58,11 +66,11 @@ def with_problems(requests: DataFrame) -> DataFrame:
 
     required = F.map_keys(F.map_filter(form, lambda _, rule: rule["required"] & (verb == "POST")))
     offenders = F.concat(F.map_keys(F.map_filter(members, offends)), F.array_except(required, F.map_keys(members)))
-    problems = F.when(verb == "DELETE", "").when(members.isNull(), "body").otherwise(F.array_join(F.sort_array(offenders), ","))
-    return with_parsed(with_parsed(requests, members=json_values.members(F.col("body"))), problems=problems)
+    problems = F.when(verb == "DELETE", F.array()).when(members.isNull(), F.lit(["body"])).otherwise(F.sort_array(offenders))
+    return json_values.members(F.col("body")), problems
 
 
 def validate(requests: DataFrame) -> DataFrame:
     """Every POST and PATCH for an entity that has a form, with ``problems`` and ``is_valid``."""
     has_form = F.col("verb").isin("POST", "PATCH") & F.col("entity").isin([entity.name for entity in ENTITIES])
-    return with_problems(requests.where(has_form)).drop("members").withColumn("is_valid", F.col("problems") == "")
+    return with_problems(requests.where(has_form)).drop("members")

@@ -4,11 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from functools import reduce
+from functools import lru_cache, reduce, wraps
 from typing import TypeVar
 
 import pyarrow
-from pyspark import inheritable_thread_target
+from pyspark import SparkContext, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -38,6 +38,16 @@ def build_session(
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def built_once(build: Callable[..., Result]) -> Callable[..., Result]:
+    """Remember the column expressions that ``build`` returns, for as long as the application runs.
+
+    Every operation on a ``Column`` is a call into the JVM. For a large expression that adds up to
+    seconds, which a service would otherwise pay again on every batch.
+    """
+    remembered = lru_cache(lambda application, *arguments: build(*arguments))
+    return wraps(build)(lambda *arguments: remembered(SparkContext.getOrCreate(), *arguments))
+
+
 def concurrently(
     spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]
 ) -> list[Result]:

@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import json
 import uuid
+from collections import Counter
 from collections.abc import Callable, Container
 from dataclasses import dataclass
 from typing import Any
@@ -127,6 +128,17 @@ class Store:
         self._files.publish_text(self._commits, f"{version:010d}.json", json.dumps(state))
         self._state = state
 
+    def compact(self) -> None:
+        """Rewrite every partition, or unpartitioned table, that appends have spread over several folders."""
+        writes = []
+        for table, entry in self._state["tables"].items():
+            spread = {value for value, count in Counter(map(_partition_of, entry["folders"])).items() if count > 1}
+            if spread:
+                rows = self.read(table, spread).hint("rebalance", *filter(None, [entry["partition_by"]]))
+                writes.append(Write(table, rows, entry["partition_by"], spread))
+        if writes:
+            self.commit(*writes)
+
     def unused_folders(self) -> list[str]:
         """Folders that were replaced or never committed, for whoever cleans up once no job is running."""
         unused = []
@@ -146,7 +158,8 @@ class Store:
             for old in self.folders(write.table)
             if write.supersedes is not None and _partition_of(old) not in write.supersedes
         ]
-        return write.table, {"schema": write.rows.schema.toNullable().jsonValue(), "folders": kept + added}
+        schema = write.rows.schema.toNullable().jsonValue()
+        return write.table, {"schema": schema, "partition_by": write.partition_by, "folders": kept + added}
 
     def _partition_folders(self, folder: str) -> list[str]:
         return [f"{folder}/{name}" for name in self._files.names(f"{self.root}/{folder}") if "=" in name]

@@ -6,6 +6,7 @@ from collections.abc import Mapping
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from siloscope.sources.schemas import SCHEMAS, column_types
 from siloscope.sources.store import Store
@@ -32,6 +33,10 @@ class Tables:
             return Store(self.spark, self.stores[name]).read(name).select(*column_types(name))
         return self.spark.read.schema(SCHEMAS[name]).parquet(self._path(name))
 
+    def parallel(self, name: str) -> DataFrame:
+        """Read a table whose rows are expensive to process, so that even a single file uses all cores."""
+        return use_all_cores(self[name], name)
+
     def checked(self, name: str) -> DataFrame:
         """Read a table, refusing files whose columns differ from the declared ones.
 
@@ -53,6 +58,18 @@ class Tables:
         return f"{str(self.folder).rstrip('/')}/{name}.parquet"
 
 
+def use_all_cores(scan: DataFrame, name: str) -> DataFrame:
+    """Spread a scan of table ``name`` over the cluster if it has too few splits. A large one is left alone.
+
+    Rows go by their id; history goes by device and five minutes, so that windows still combine map-side.
+    """
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    if 2 * scan.rdd.getNumPartitions() > cores:
+        return scan
+    keys = ["device_id", F.expr("epoch_s DIV 300")] if name == "sensor_history" else scan.columns[:1]
+    return scan.repartition(cores, *keys)
+
+
 def stream_table(
     spark: SparkSession,
     name: str,
@@ -61,11 +78,11 @@ def stream_table(
     file_format: str = "parquet",
     files_per_batch: int | None = 10_000,
 ) -> DataFrame:
-    """Follow the files that land in ``folder`` as a stream with the schema of table ``name``.
+    """Follow the files that land under ``folder`` as a stream with the schema of table ``name``.
 
     A backlog is worked off oldest file first, ``files_per_batch`` at a time; None takes it all at once.
     """
-    reader = spark.readStream.format(file_format).schema(SCHEMAS[name]).option("timeZone", "UTC")
+    reader = spark.readStream.format(file_format).schema(SCHEMAS[name]).options(timeZone="UTC", recursiveFileLookup=True)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.load(str(folder))

@@ -20,7 +20,7 @@ def start_bridge(
     def handle(batch: DataFrame, commit: Commit) -> None:
         with cached(batch):
             commit(
-                append("envelope_log", log_layout(log_records(batch, partitions=log_partitions)), "log_partition"),
+                append("envelope_log", log_layout(log_records(batch, partitions=log_partitions)), "partition"),
                 append("rejected_messages", rejected_messages(batch)),
             )
 

@@ -13,7 +13,6 @@ from siloscope.operators import envelopes, history
 from siloscope.operators.envelopes import POSITION
 from siloscope.operators.history import CHART_POINTS, ENTRY, RETENTION_SECONDS
 from siloscope.operators.readings import delay_seconds
-from siloscope.operators.skew import use_all_cores
 from siloscope.operators.spans import Span
 from siloscope.session import union_all
 from siloscope.sources.scratch import cached, materialize
@@ -88,7 +87,7 @@ def start_chart_tail(
             buffered = store.read("chart_tail").drop("point_rank")
             live = live.join(buffered.dropna(subset=list(POSITION)), list(POSITION), "left_anti")
         else:
-            buffered = history.chart_points(use_all_cores(tables[HISTORY]))
+            buffered = history.chart_points(tables.parallel(HISTORY))
         commit(replace("chart_tail", history.chart_tail(buffered.unionByName(live, allowMissingColumns=True), points)))
 
     return start_service(log, store, schedule, handle)
@@ -159,7 +158,7 @@ def _merge_history(arrivals: DataFrame, tables: Tables, store: Store, now: int |
         return union_all(parts).groupBy(*ENTRY).agg(*firsts)
 
     if HISTORY not in store:
-        start = history.with_compact_payloads(use_all_cores(tables[HISTORY]).where(stays))
+        start = history.with_compact_payloads(tables.parallel(HISTORY).where(stays))
         return replace(HISTORY, history_layout(merged(start.withColumn("is_new", F.lit(False)), entries)), "hour")
 
     hours = partitions_in(entries.withColumn("hour", floor_div(F.col("epoch_s"), HOUR)), "hour")

@@ -50,6 +50,7 @@ def start_watchdog(
     store: Store,
     schedule: Schedule = Schedule(every_seconds=MINUTE),
     timeout_seconds: int = REGISTRY_RULE.timeout_seconds,
+    *,
     clock: Callable[[], float] = time.time,
 ) -> StreamingQuery:
     """As ``start_registry_sync`` but by the wall clock, so that a fleet that is wholly silent goes offline.

@@ -18,26 +18,24 @@ _END_OF_TIME_S = 221_845_392_000
 def with_arrival_watermark(rows: DataFrame, arrivals: DataFrame, store: Store, delay_seconds: int) -> DataFrame:
     """Watermark the ``ts`` of rows that arrive at most ``delay_seconds`` after it.
 
-    ``arrivals`` is a stream of one column, the times at which rows came in. A plain watermark follows the
-    greatest ``ts``, so one fast clock would make it drop other devices' punctual rows. Spark uses the least
-    of a query's watermarks, so adding one on the arrivals keeps it behind the true time. State is then
-    dropped as soon as no row can need it, and no sooner. ``advance_clock`` moves both watermarks.
+    ``arrivals`` is a stream of one column, the times at which rows came in. Together with the ticks of
+    ``advance_clock`` it is the clock. A plain watermark follows the greatest ``ts``, so one device running
+    fast would make it drop other devices' punctual rows. Spark uses the least of a query's watermarks, so
+    with one on rows and clock together, and one on the clock alone, it follows the clock exactly. State
+    is dropped as soon as no row can need it, and no sooner.
     """
     spark = rows.sparkSession
     if spark.conf.get("spark.sql.streaming.multipleWatermarkPolicy").lower() != "min":
         raise ValueError("spark.sql.streaming.multipleWatermarkPolicy must be 'min'")
     Files(spark, store.root).make_folder(_clock_folder(store))
     ticks = spark.readStream.schema("epoch_s BIGINT").json(_clock_folder(store))
-    ticks = ticks.select(F.timestamp_seconds("epoch_s").alias("ts"))
+    clock = arrivals.toDF("ts").union(ticks.select(F.timestamp_seconds("epoch_s")))
 
     # One second more, because a row exactly at the watermark counts as late.
     delay = f"{delay_seconds + 1} seconds"
-    own_time = rows.withColumn("_is_row", F.lit(True)).unionByName(ticks, allowMissingColumns=True)
-    arrival_time = arrivals.toDF("ts").unionByName(ticks)
-    both = own_time.withWatermark("ts", delay).unionByName(
-        arrival_time.withWatermark("ts", delay), allowMissingColumns=True
-    )
-    # A filter that did not mention ts would be pushed below the watermarks and hide the ticks from them.
+    with_rows = rows.withColumn("_is_row", F.lit(True)).unionByName(clock, allowMissingColumns=True)
+    both = with_rows.withWatermark("ts", delay).unionByName(clock.withWatermark("ts", delay), allowMissingColumns=True)
+    # A filter that did not mention ts would be pushed below the watermarks and hide the clock from them.
     return both.where(F.col("_is_row") | F.col("ts").isNull()).drop("_is_row")
 
 
