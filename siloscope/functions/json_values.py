@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from siloscope.functions import plain_json
+
 _BROKEN = "_broken_json"
 _STRICT = {
     "allowSingleQuotes": "false",
@@ -36,8 +38,6 @@ _KIND_BY_TYPE = (
     "'OBJ', 'object', 'VOI', 'null', 'ARR', 'array', 'DOU', 'number'"
 )
 
-_PLAIN_SCALAR = r'-?+(?:0|[1-9]\d*+)(?:\.\d++)?+|"[^"\\\x00-\x1f]*+"|true|false|null'
-
 
 def using(value: Column, body: Callable[[Column], Column]) -> Column:
     """Evaluate ``value`` once however often ``body`` uses it, even inside a conditional branch."""
@@ -91,7 +91,9 @@ def compact(text: Column) -> Column:
         spelled = F.when(is_string(text), quote(value)).otherwise(F.coalesce(value, F.lit("null")))
         return F.when(F.size(values) == 1, spelled)
 
-    return using(_as_list(text), spell)
+    return F.when(text.rlike(rf"\A(?:{plain_json.STANDARD_VALUE})\z"), plain_json.compact(text)).otherwise(
+        using(_as_list(text), spell)
+    )
 
 
 def unwrap(text: Column) -> Column:
@@ -99,31 +101,6 @@ def unwrap(text: Column) -> Column:
     return F.when(is_string(text), F.try_parse_json(text).cast("string")).otherwise(text)
 
 
-def is_plain_object(text: Column, names: Sequence[str]) -> Column:
-    """Whether text is a valid JSON object in which ``plain_member`` can find any of ``names``.
-
-    That needs no parser if there are no escapes and no arrays, at most a space after a separator, and
-    objects nested one deep that use none of the names. Nearly all sensor payloads are like that.
-    """
-
-    def object_pattern(name: str, value: str) -> str:
-        member = f'"{name}": ?+(?:{value})'
-        return rf"\{{{member}(?:, ?+{member})*+\}}"
-
-    nested = object_pattern(rf'(?!(?:{"|".join(names)})")\w++', _PLAIN_SCALAR)
-    return text.rlike(r"\A" + object_pattern(r"\w++", f"{_PLAIN_SCALAR}|{nested}") + r"\z")
-
-
-def plain_member(text: Column, name: str) -> Column:
-    """The JSON text of a plain object's last member of this name, or null.
-
-    A string or object that has a comma in it is cut there, which leaves it recognisably no number.
-    """
-    label = f'"{name}":'
-    value = F.substring_index(F.substring_index(text, label, -1), ",", 1)
-    return F.when(text.contains(label), F.btrim(value, F.lit(" }")))
-
-
 def fields(text: Column, schema: str) -> Column:
     """Some members of a JSON object as a struct; null for any other text, never half read."""
     parsed = F.from_json(F.when(is_object(text), text), f"{schema}, {_BROKEN} STRING", _STRICT)

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from itertools import zip_longest
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from siloscope.functions import json_values, routing
+from siloscope.functions import json_values, plain_json, routing
 from siloscope.operators.messages import envelope_text
 from siloscope.operators.ordering import Timeline, as_of
 from siloscope.operators.readings import with_measures
@@ -22,6 +24,14 @@ _MAX_EPOCH_S = 253_402_300_799
 # A payload can be a string only if this occurs, or if a member name is spelled with escapes.
 _MAY_HAVE_STRING_PAYLOAD = r'"payload"\s*:\s*"|\\u00[67]'
 
+# An envelope as the bridges write it, which needs no parser. The group is its payload.
+_USUAL_ENVELOPE = (
+    rf'\A\{{"device_id": ?+{plain_json.UNESCAPED_STRING}, ?+"payload": ?+({plain_json.STANDARD_VALUE}), ?+'
+    r'"timestamp": ?+[1-9]\d{0,10}+\}\z'
+)
+
+_OUTCOME = ("status", "device_id", "epoch_s", "payload")
+
 POSITION = ("log_partition", "log_offset")
 
 
@@ -36,47 +46,59 @@ def decode(records: DataFrame) -> DataFrame:
     The other statuses are 'not_utf8', 'not_json', 'not_object' and 'bad_field'. The ``payload`` is JSON
     text as ``json_values.compact`` spells it, so equal payloads are equal strings.
     """
-    text, found, status, fields, payload_kind = _decoding_steps()
-    staged = records.withColumn("_text", text).withColumn("_found", found).withColumn("status", status)
-    return compute_once(staged, **fields).drop("_text", "_found").withColumn("payload_kind", payload_kind)
+    steps = _decoding_steps()
+    for name, value in steps.items():
+        records = records.withColumn(name, value)
+    return compute_once(records, _outcome=F.col("_outcome")).select("*", "_outcome.*").drop(*steps)
 
 
 @built_once
-def _decoding_steps() -> tuple[Column, Column, Column, dict[str, Column], Column]:
-    text, found = F.col("_text"), F.col("_found")
+def _decoding_steps() -> dict[str, Column]:
+    text, usual_payload = F.col("_text"), F.col("_usual_payload")
+    usual = _outcome(
+        "ok",
+        F.substring_index(F.substring_index(text, '"', 4), '"', -1),
+        F.btrim(F.substring_index(text, ":", -1), F.lit(" }")).cast("bigint"),
+        plain_json.compact(usual_payload),
+    )
+    found = json_values.fields(text, "device_id VARIANT, timestamp VARIANT, payload STRING")
+    return {
+        "_text": F.try_validate_utf8(F.col("record_value").cast("string")),
+        "_usual_payload": F.regexp_extract(text, _USUAL_ENVELOPE, 1),
+        "_found": F.when(usual_payload == "", found),
+        "_outcome": F.when(usual_payload != "", usual).otherwise(_parsed_outcome(text, F.col("_found"))),
+    }
+
+
+def _parsed_outcome(text: Column, found: Column) -> Column:
     device, stamp, payload = found["device_id"], found["timestamp"], found["payload"]
 
     # Reading the payload as text keeps its member order but unquotes a string, so look again at those.
     payload_type = F.schema_of_variant(json_values.fields(text, "payload VARIANT")["payload"])
     is_string = text.rlike(_MAY_HAVE_STRING_PAYLOAD) & (payload_type == "STRING")
-    payload_json = F.when(is_string, json_values.quote(payload)).otherwise(payload)
-
+    envelope = _outcome(
+        "ok",
+        F.coalesce(device.try_cast("string"), F.lit(UNKNOWN_DEVICE)),
+        F.coalesce(stamp.try_cast("bigint"), F.unix_seconds("arrived_at")),
+        F.when(is_string, json_values.quote(payload)).otherwise(F.coalesce(payload, F.lit(EMPTY_PAYLOAD))),
+    )
     device_fits = _is_absent(device) | (F.schema_of_variant(device) == "STRING")
     stamp_fits = _is_absent(stamp) | (
         (F.schema_of_variant(stamp) == "BIGINT") & stamp.try_cast("bigint").between(0, _MAX_EPOCH_S)
     )
-    status = (
-        F.when(found.isNotNull(), F.when(device_fits & stamp_fits, "ok").otherwise("bad_field"))
-        .when(text.isNull() & F.col("record_value").isNotNull(), "not_utf8")
-        .when(json_values.is_object(text) | F.try_parse_json(text).isNull(), "not_json")
-        .otherwise("not_object")
-    )
-    is_ok = F.col("status") == "ok"
-    fields = {
-        "status": F.col("status"),
-        "device_id": F.when(is_ok, F.coalesce(device.try_cast("string"), F.lit(UNKNOWN_DEVICE))),
-        "epoch_s": F.when(is_ok, F.coalesce(stamp.try_cast("bigint"), F.unix_seconds("arrived_at"))),
-        "payload": F.when(is_ok, F.coalesce(payload_json, F.lit(EMPTY_PAYLOAD))),
-    }
     return (
-        F.try_validate_utf8(F.col("record_value").cast("string")),
-        json_values.fields(text, "device_id VARIANT, timestamp VARIANT, payload STRING"),
-        status,
-        fields,
-        json_values.kind(F.col("payload")),
+        F.when(found.isNotNull() & device_fits & stamp_fits, envelope)
+        .when(found.isNotNull(), _outcome("bad_field"))
+        .when(text.isNull() & F.col("record_value").isNotNull(), _outcome("not_utf8"))
+        .when(json_values.is_object(text) | F.try_parse_json(text).isNull(), _outcome("not_json"))
+        .otherwise(_outcome("not_object"))
     )
 
 
+def _outcome(status: str, *envelope: Column) -> Column:
+    return F.struct(*(F.lit(value).alias(name) for name, value in zip_longest(_OUTCOME, [status, *envelope])))
+
+
 def _is_absent(member: Column) -> Column:
     return member.isNull() | F.is_variant_null(member)
 

@@ -17,7 +17,10 @@ from pyspark.sql import functions as F
 from siloscope.operators.skew import compute_once
 
 SLICE_ROWS_SETTING = "spark.siloscope.sliceRows"
-_DEFAULT_SLICE_ROWS = 200_000
+_DEFAULT_SLICE_ROWS = 25_000
+
+# An input of no more than this many slices' worth of rows is too small to be worth cutting.
+_MIN_SLICES = 8
 
 # Bounds both things that are broadcast here, the cuts and the per-slice summaries, whatever the input.
 MAX_CUTS = 32_768
@@ -59,7 +62,7 @@ class OrderedGroups:
         """
         slice_rows = int(rows.sparkSession.conf.get(SLICE_ROWS_SETTING, str(_DEFAULT_SLICE_ROWS)))
         total = rows.count()
-        if total <= slice_rows:
+        if total <= _MIN_SLICES * slice_rows:
             return cls(rows.withColumn("_slice", F.lit(None).cast("int")), keys, order, False)
 
         expected_cuts = min(total / slice_rows, MAX_CUTS / 2)

@@ -10,7 +10,7 @@ from operator import and_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from siloscope.functions import json_values
+from siloscope.functions import json_values, plain_json
 from siloscope.functions.calibration import BASELINE_OHMS, co2_ppm
 from siloscope.functions.times import MICROS
 from siloscope.operators.skew import compute_once
@@ -43,16 +43,15 @@ def with_measures(rows: DataFrame, names: Sequence[str] = CLIMATE, only_complete
 
 @built_once
 def _measure_steps(*names: str) -> tuple[list[dict[str, Column]], dict[str, Column], Column]:
-    """Parsing JSON is the bulk of every telemetry job, so only payloads that are not plain are parsed."""
     text, is_plain = F.col("_text"), F.col("_is_plain")
     parsed = json_values.fields(text, ", ".join(f"{name} VARIANT" for name in names))
     members = {
-        f"_{name}": F.when(is_plain, json_values.plain_member(text, name)).otherwise(F.to_json(f"_parsed.{name}"))
+        f"_{name}": F.when(is_plain, plain_json.member(text, name)).otherwise(F.to_json(f"_parsed.{name}"))
         for name in names
     }
     steps = [
         {"_text": json_values.unwrap(F.col("payload"))},
-        {"_is_plain": json_values.is_plain_object(text, names)},
+        {"_is_plain": plain_json.is_searchable(text, names)},
         {"_parsed": F.when(~is_plain, parsed)},
         members,
     ]

@@ -8,13 +8,14 @@ from pyspark.sql import functions as F
 from siloscope.functions.risk import CATEGORIES, CRITICAL, HIGH, Conditions, category
 from siloscope.functions.times import seconds_between
 from siloscope.operators.ordering import OrderedGroups
+from siloscope.operators.skew import compute_once
 from siloscope.session import built_once
 
 
 def with_rule_risk(records: DataFrame) -> DataFrame:
     """Add the rule's ``branch``, ``risk_probability`` and ``risk_category``; the statistics stay as given."""
     inputs, verdict, label = _rule_steps()
-    return records.withColumns(inputs).withColumns(verdict).withColumns(label).drop(*inputs)
+    return compute_once(records.withColumns(inputs), **verdict).withColumns(label).drop(*inputs)
 
 
 @built_once

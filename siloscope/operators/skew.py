@@ -11,6 +11,7 @@ BROADCAST_BYTES_SETTING = "spark.siloscope.broadcastBytes"
 STREAM_SALTS_SETTING = "spark.siloscope.streamSalts"
 _DEFAULT_BROADCAST_BYTES = 64 << 20
 _DEFAULT_STREAM_SALTS = 16
+_WRITE_LANES = 16
 
 
 def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "left") -> DataFrame:
@@ -59,9 +60,11 @@ def fits_broadcast(table: DataFrame) -> bool:
 def gathered(rows: DataFrame, partition: str, *order: str) -> DataFrame:
     """Lay rows out for writing as a few sorted files per partition, without sampling them first.
 
-    Adaptive execution splits a hot partition over as many files as it needs.
+    Each partition is written in several lanes, by the first column of ``order``. Adaptive execution merges
+    small lanes into one file, and splits a hot one over as many files as it needs.
     """
-    return rows.hint("rebalance", partition).sortWithinPartitions(partition, *order)
+    laned = rows.withColumn("_lane", F.pmod(F.hash(order[0]), F.lit(_WRITE_LANES)))
+    return laned.hint("rebalance", partition, "_lane").drop("_lane").sortWithinPartitions(partition, *order)
 
 
 def compute_once(rows: DataFrame, **columns: Column) -> DataFrame:

@@ -51,24 +51,26 @@ def window_statistics(
     Nulls are skipped, and a statistic that is undefined, NaN or infinite is reported as 0. ``more`` are
     further aggregates for the same single shuffle.
     """
-    statistics = _statistics()
+    aggregates, reported = _statistics()
     return (
         readings.groupBy(*keys, F.window("ts", f"{window_seconds} seconds"))
-        .agg(*statistics.values(), *(value.alias(name) for name, value in more.items()))
-        .selectExpr(*keys, "window.start AS period_start", "window.end AS period_end", *statistics, *more)
+        .agg(*aggregates, *(value.alias(name) for name, value in more.items()))
+        .select(*keys, *reported, *more)
     )
 
 
 @built_once
-def _statistics() -> dict[str, Column]:
+def _statistics() -> tuple[list[Column], list[Column]]:
+    """Aggregating and reporting are two steps because one would generate a method too large for the JIT."""
     measured = {
         **{f"avg_{name}": F.avg(name) for name in _MEASURES},
         **{f"{end.__name__}_{name}": end(name) for name in CLIMATE for end in (F.max, F.min)},
         **{f"std_{name}": F.stddev_samp(name) for name in _MEASURES},
         **{name: _correlation(F.col(first), F.col(second)) for name, (first, second) in _PAIRS.items()},
     }
-    reported = {"reading_count": F.count("*"), **{name: finite_or(value) for name, value in measured.items()}}
-    return {name: value.alias(name) for name, value in reported.items()}
+    aggregates = [F.count("*").alias("reading_count"), *(value.alias(name) for name, value in measured.items())]
+    bounds = (F.col(f"window.{end}").alias(f"period_{end}") for end in ("start", "end"))
+    return aggregates, [*bounds, F.col("reading_count"), *(finite_or(F.col(name)).alias(name) for name in measured)]
 
 
 def _correlation(first: Column, second: Column) -> Column:

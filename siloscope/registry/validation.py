@@ -53,8 +53,12 @@ def _validation_steps() -> tuple[Column, Column]:
     verb, members = F.col("verb"), F.col("members")
     form = F.try_element_at(_forms(), F.col("entity"))
 
-    def offends(name: Column, value: Column) -> Column:
-        rule, kind, text = F.try_element_at(form, name), json_values.variant_kind(value), value.try_cast("string")
+    def described(entry: Column) -> Column:
+        rule, kind = F.try_element_at(form, entry["key"]), json_values.variant_kind(entry["value"])
+        return F.struct(entry["key"].alias("name"), entry["value"].alias("value"), rule.alias("rule"), kind.alias("kind"))
+
+    def offends(member: Column) -> Column:
+        rule, kind, text = member["rule"], member["kind"], member["value"].try_cast("string")
         fits = (
             F.when(kind == "null", rule["nullable"] | (rule["is_parent"] & (verb == "PATCH")))
             .when(kind != "string", rule["kind"] == kind)
@@ -65,7 +69,8 @@ def _validation_steps() -> tuple[Column, Column]:
         return ~F.coalesce(fits, F.lit(False))
 
     required = F.map_keys(F.map_filter(form, lambda _, rule: rule["required"] & (verb == "POST")))
-    offenders = F.concat(F.map_keys(F.map_filter(members, offends)), F.array_except(required, F.map_keys(members)))
+    wrong = F.filter(F.transform(F.map_entries(members), described), offends)["name"]
+    offenders = F.concat(wrong, F.array_except(required, F.map_keys(members)))
     problems = F.when(verb == "DELETE", F.array()).when(members.isNull(), F.lit(["body"])).otherwise(F.sort_array(offenders))
     return json_values.members(F.col("body")), problems
 

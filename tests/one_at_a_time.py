@@ -48,7 +48,12 @@ def read_body(entity, verb, text):
         return None
     if not all(fits(entity, form[name], verb, value) for name, value in body.items()):
         return None
-    return {form[name].column: parse_time(value) if form[name].kind == "time" else value for name, value in body.items()}
+    readers = {"timestamp": parse_time, "double": float}
+    given = {form[name].column: value for name, value in body.items()}
+    for column, value in given.items():
+        if value is not None and entity.columns[column] in readers:
+            given[column] = readers[entity.columns[column]](value)
+    return given
 
 
 class Service:

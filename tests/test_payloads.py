@@ -2,18 +2,19 @@
 
 import json
 import math
+import random
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from siloscope.functions import json_values, routing
+from siloscope.functions import json_values, plain_json, routing
 from siloscope.functions.calibration import co2_ppm, legacy_co2_ppm
 from siloscope.operators import envelopes, history, messages, quality
 from siloscope.operators.readings import MEASURES, typed_readings
 from siloscope.session import small_table
-from tests.support import START_S, assert_same_rows, dicts, entry, envelope, frame, message, record, values
+from tests.support import START, START_S, assert_same_rows, dicts, entry, envelope, frame, message, record, values
 
 
 def evaluate(spark, kind, inputs, expression):
@@ -94,6 +95,33 @@ def test_measures_agree_with_a_json_parser(spark, cases):
     assert_same_rows(dicts(typed_readings(frame(spark, "sensor_history", rows))), expected)
 
 
+def test_skipping_the_parser_never_changes_a_result(spark):
+    draw = random.Random(0)
+
+    def number():
+        digits = "".join(draw.choices("0019", k=draw.randint(1, 9)))
+        return draw.choice(["", "-"]) + digits + draw.choice(["", "." + "".join(draw.choices("0057", k=draw.randint(1, 8)))])
+
+    def value():
+        return draw.choice([number()] * 6 + ["null", '"a b"', '", "', '"/:{"', '"\\/"', '"é"', f'{{"x": {number()}}}'])
+
+    objects = [f'{{"a": {value()},{draw.choice(["", " "])}"b":{value()}}}' for _ in range(4_000)]
+    payloads = small_table(spark, [(text,) for text in objects + [json.dumps(text) for text in objects]], "text STRING")
+    text = F.col("text")
+    assert payloads.where(text.rlike(rf"\A(?:{plain_json.STANDARD_VALUE})\z") & text.startswith("{")).count() > 200
+
+    # A leading space is all it takes to send text through the parser.
+    def spellings(lead):
+        sent = F.concat(F.lit(lead + '{"device_id": "é: 1", "payload": '), text, F.lit(', "timestamp": 17}'))
+        log = payloads.withColumns({"record_value": sent.cast("binary"), "arrived_at": F.lit(START)})
+        decoded = envelopes.decode(log).withColumn("compact", json_values.compact(F.concat(F.lit(lead), text)))
+        return values(decoded, "text", "status", "device_id", "epoch_s", "payload", "compact")
+
+    parsed = spellings(" ")
+    assert spellings("") == parsed
+    assert all(payload == compact for *_, payload, compact in parsed)
+
+
 def test_compact_json_ignores_spacing_but_not_order_or_kind(spark):
     spelled = {
         '{ "b" : [1, 2.50],\n"a": "x y" }': '{"b":[1,2.5],"a":"x y"}',
@@ -167,7 +195,8 @@ def test_envelope_defaults_and_payload_kinds(spark):
         '{"payload": false, "timestamp": 9}': ("unknown", 9, "boolean", "false"),
     }
     log = frame(spark, "envelope_log", [record(offset, text, 5.9) for offset, text in enumerate(expected)])
-    decoded = values(envelopes.decode(log), "log_offset", "device_id", "epoch_s", "payload_kind", "payload")
+    with_kind = envelopes.decode(log).withColumn("payload_kind", json_values.kind(F.col("payload")))
+    decoded = values(with_kind, "log_offset", "device_id", "epoch_s", "payload_kind", "payload")
     assert [row[1:] for row in decoded] == list(expected.values())
 
 
