@@ -38,7 +38,7 @@ def cluster_silos(records: DataFrame, regimes: int = REGIMES) -> DataFrame:
     points = silos.withColumn("features", array_to_vector(F.array(*axes)))
 
     def attempt(seed: int) -> tuple[int, float, KMeansModel]:
-        model = KMeans(k=regimes, seed=seed, maxIter=300, tol=1e-4).fit(points)
+        model = KMeans(k=regimes, seed=seed, initSteps=4, maxIter=300, tol=1e-4).fit(points)
         return -sum(map(bool, model.summary.clusterSizes)), model.summary.trainingCost, model
 
     if points.isEmpty():

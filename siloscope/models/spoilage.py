@@ -31,6 +31,8 @@ def forest() -> RandomForestClassifier:
         minInstancesPerNode=2,
         featureSubsetStrategy="sqrt",
         seed=SEED,
+        cacheNodeIds=True,
+        checkpointInterval=-1,
     )
 
 

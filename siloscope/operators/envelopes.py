@@ -37,7 +37,7 @@ POSITION = ("log_partition", "log_offset")
 
 def distinct_records(log: DataFrame) -> DataFrame:
     """One row per record of a log that may deliver a record several times."""
-    return log.groupBy(*POSITION, "record_value").agg(F.min("arrived_at").alias("arrived_at"))
+    return log.groupBy(*log.drop("record_key", "arrived_at").columns).agg(F.min("arrived_at").alias("arrived_at"))
 
 
 def decode(records: DataFrame) -> DataFrame:

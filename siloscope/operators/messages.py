@@ -32,7 +32,7 @@ def heartbeats(messages: DataFrame) -> DataFrame:
 def wrap(messages: DataFrame) -> DataFrame:
     """Give each data message its ``envelope``, or the ``reason`` why its payload cannot be forwarded."""
     checked = compute_once(device_messages(messages, routing.DATA), _json=json_values.compact(F.col("payload")))
-    return _with_envelope(checked, F.col("_json"), "not_json").drop("_json")
+    return _with_envelope(checked, F.col("_json"), F.col("_json"), "not_json").drop("_json")
 
 
 def wrap_legacy(messages: DataFrame, baseline_ohms: float = LEGACY_BASELINE_OHMS) -> DataFrame:
@@ -55,14 +55,14 @@ def wrap_legacy(messages: DataFrame, baseline_ohms: float = LEGACY_BASELINE_OHMS
         .withColumn("enriched", has_reading)
         .withColumn("_json", json_values.quote(F.to_json(F.when(F.col("enriched"), with_estimate).otherwise(members))))
     )
-    return _with_envelope(parsed, F.col("_json"), "not_json_object").drop("_members", "_reading", "_ohms", "_json")
+    return _with_envelope(parsed, F.col("_json"), members, "not_json_object").drop("_members", "_reading", "_ohms", "_json")
 
 
-def _with_envelope(messages: DataFrame, payload_json: Column, otherwise: str) -> DataFrame:
+def _with_envelope(messages: DataFrame, payload_json: Column, parsed: Column, otherwise: str) -> DataFrame:
     """The envelope is stamped with the second of receipt, because sensors have no clock to trust."""
     envelope = envelope_text(F.col("device_id"), payload_json, F.unix_seconds("received_at"))
     is_empty = F.coalesce(F.col("payload"), F.lit("")) == ""
-    reason = F.when(is_empty, "no_payload").when(payload_json.isNull(), otherwise)
+    reason = F.when(is_empty, "no_payload").when(parsed.isNull(), otherwise)
     return messages.withColumns({"envelope": envelope, "reason": reason})
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import SparkSession
 
@@ -28,12 +29,21 @@ class Files:
     def make_folder(self, folder: str) -> None:
         self._system.mkdirs(self._path(folder))
 
-    def make_temporary_folder(self, parent: str, prefix: str) -> str:
-        """Make a new, uniquely named folder in ``parent`` that is removed when the application ends."""
-        folder = f"{parent.rstrip('/')}/{prefix}-{uuid.uuid4().hex}"
-        self.make_folder(folder)
-        self._system.deleteOnExit(self._path(folder))
-        return folder
+    def make_temporary_folder(self, parent: str) -> tuple[str, Callable[[], None]]:
+        """Make a new, uniquely named folder in ``parent``, and return it with a function that removes it.
+
+        If that is never called, the folder is removed when the application ends.
+        """
+        folder = f"{parent.rstrip('/')}/siloscope-{uuid.uuid4().hex}"
+        path = self._path(folder)
+        self._system.mkdirs(path)
+        self._system.deleteOnExit(path)
+
+        def remove() -> None:
+            self._system.delete(path, True)
+            self._system.cancelDeleteOnExit(path)
+
+        return folder, remove
 
     def read_text(self, path: str) -> str:
         stream = self._system.open(self._path(path))

@@ -5,7 +5,8 @@ from __future__ import annotations
 import re
 import tempfile
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,6 +14,8 @@ from siloscope.sources.files import Files
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_scope: ContextVar[ExitStack | None] = ContextVar("scratch scope", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach. Only a single-machine session may leave it unset."""
@@ -27,14 +30,28 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession) -> str:
-    """A new folder inside the shared one, which lasts as long as the application."""
+    """A new folder inside the shared one. It lasts until the end of the ``scratch_scope`` or application."""
     parent = shared_folder(spark)
-    return Files(spark, parent).make_temporary_folder(parent, "siloscope")
+    folder, remove = Files(spark, parent).make_temporary_folder(parent)
+    if scope := _scope.get():
+        scope.callback(remove)
+    return folder
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the scratch folders made inside the block when it ends, so a service does not pile them up."""
+    with ExitStack() as scope:
+        scope.callback(_scope.reset, _scope.set(scope))
+        yield
+
 
+def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
+    """Cut lineage by writing ``rows`` to the shared folder, which also gives Spark their true size.
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Cut lineage by writing ``rows`` to the shared folder, which also gives Spark their true size."""
-    spark = rows.sparkSession
+    They are read back in their own session, or in ``spark``.
+    """
+    spark = spark or rows.sparkSession
     path = f"{scratch_folder(spark)}/rows"
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
@@ -42,9 +59,9 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep ``rows`` while several outputs are written from them. Lost blocks are recomputed."""
-    rows.persist()
+    """Compute ``rows`` once and keep them for several uses, also concurrent ones. Lost blocks are recomputed."""
     try:
+        rows.persist().count()
         yield rows
     finally:
         rows.unpersist()

@@ -64,7 +64,7 @@ def use_all_cores(scan: DataFrame, name: str) -> DataFrame:
     Rows go by their id; history goes by device and five minutes, so that windows still combine map-side.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    if 2 * scan.rdd.getNumPartitions() > cores:
+    if scan.rdd.getNumPartitions() >= 0.75 * cores:
         return scan
     keys = ["device_id", F.expr("epoch_s DIV 300")] if name == "sensor_history" else scan.columns[:1]
     return scan.repartition(cores, *keys)

@@ -103,19 +103,24 @@ def start_dedupe(
     arrivals = envelopes.accepted(envelopes.decode(log))
     is_timely = F.abs(delay_seconds("arrived_at")) < retention_seconds
     timely = arrivals.where(is_timely).select(*ENTRY, F.timestamp_seconds("epoch_s").alias("ts"))
-    distinct = drop_copies(with_arrival_watermark(timely, log.select("arrived_at"), store, retention_seconds))
+    distinct = _first_sightings(with_arrival_watermark(timely, log.select("arrived_at"), store, retention_seconds))
 
     def handle(batch: DataFrame, commit: Commit) -> None:
-        with cached(batch):
-            commit(append("distinct_envelopes", unbundle(batch, "distinct")), append("late_envelopes", unbundle(batch, "late")))
+        new, late = unbundle(batch, store)
+        commit(append("distinct_envelopes", new), append("late_envelopes", late))
 
-    return start_service(bundle(distinct=distinct.select(*ENTRY), late=arrivals.where(~is_timely)), store, schedule, handle)
+    outputs = bundle(new=distinct.select(*ENTRY), late=arrivals.where(~is_timely))
+    return start_service(outputs, store, schedule, handle, output_mode="update")
 
 
-def drop_copies(watermarked: DataFrame) -> DataFrame:
-    """Drop later copies of an envelope. The state holds a digest of each payload, however long that is."""
-    digest = F.unhex(F.sha2("payload", 256))
-    return watermarked.withColumn("_digest", digest).dropDuplicates(["device_id", "ts", "_digest"]).drop("_digest")
+def _first_sightings(watermarked: DataFrame) -> DataFrame:
+    """Each distinct row once, in the batch that first brings it; for a query in update mode.
+
+    ``dropDuplicates`` on a stream sends every copy to one task, whereas an aggregation collapses them on
+    the map side. On a stream the current time is that of the batch, and is the same when a batch is redone.
+    """
+    sightings = watermarked.withColumn("seen_at", F.current_timestamp()).groupBy(*watermarked.columns)
+    return sightings.agg((F.min("seen_at") == F.max("seen_at")).alias("is_new")).where("is_new").drop("is_new")
 
 
 def _append_by_arrival(table: str, records: DataFrame) -> Write:

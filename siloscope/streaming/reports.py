@@ -9,13 +9,12 @@ from pyspark.sql.streaming import StreamingQuery
 from siloscope.jobs.layout import by_company, by_hour
 from siloscope.models.spoilage import Scorer
 from siloscope.operators import envelopes, feeds, windows
-from siloscope.operators.alerts import window_alerts
-from siloscope.operators.readings import ALLOWED_DELAY_SECONDS, delay_seconds
+from siloscope.operators.alerts import ALERTING_COLUMNS, window_alerts
+from siloscope.operators.readings import ALLOWED_DELAY_SECONDS, CLIMATE, delay_seconds
 from siloscope.operators.windows import WINDOW_KEY, ReportSettings
-from siloscope.sources.scratch import cached, materialize
+from siloscope.sources.scratch import materialize
 from siloscope.sources.store import Commit, Store, append
 from siloscope.sources.tables import Tables
-from siloscope.streaming.ingest import drop_copies
 from siloscope.streaming.service import Schedule, bundle, start_service, unbundle
 from siloscope.streaming.watermarks import with_arrival_watermark
 
@@ -40,13 +39,9 @@ def start_window_report(
     watermarked = with_arrival_watermark(readings, history.select("stored_at"), store, allowed_delay_seconds)
 
     def handle(batch: DataFrame, commit: Commit) -> None:
-        with cached(batch):
-            closed = unbundle(batch, "closed")
-            scored = scorer.score(closed) if scorer else closed
-            commit(
-                append("window_metrics", by_hour(scored, "period_start", *WINDOW_KEY), "hour"),
-                append("late_readings", unbundle(batch, "late")),
-            )
+        closed, late = unbundle(batch, store)
+        laid_out = by_hour(closed, "period_start", *WINDOW_KEY)
+        commit(append("window_metrics", scorer.score(laid_out) if scorer else laid_out, "hour"), append("late_readings", late))
 
     outputs = bundle(closed=windows.score_windows(watermarked, settings), late=history.where(~is_timely))
     return start_service(outputs, store, schedule, handle)
@@ -67,19 +62,25 @@ def start_threshold_alerts(
     is_untimely = F.abs(delay_seconds("arrived_at")) > allowed_delay_seconds
     decoded = envelopes.decode(log).withColumn("status", F.when(is_untimely, "late").otherwise(F.col("status")))
     readings = windows.silo_readings(envelopes.accepted(decoded), _device_limits(tables), settings)
-    distinct = drop_copies(with_arrival_watermark(readings, log.select("arrived_at"), store, allowed_delay_seconds))
+    watermarked = with_arrival_watermark(readings, log.select("arrived_at"), store, allowed_delay_seconds)
+
+    # An aggregation, unlike dropDuplicates on a stream, collapses a flood of copies before the shuffle. It
+    # holds a reading back until the watermark passes, which its window has to wait for anyway.
+    reading = ["device_id", "silo_id", "ts", *CLIMATE, "co2_ppm", "temp_limit", "hum_limit"]
+    distinct = watermarked.groupBy(*reading, F.unhex(F.sha2("payload", 256)).alias("digest")).count()
 
     def handle(batch: DataFrame, commit: Commit) -> None:
-        with cached(batch):
-            silos = tables["silos"]
-            alerts = window_alerts(unbundle(batch, "closed"), silos)
-            commit(
-                append("window_alerts", alerts),
-                append("company_feed", by_company(feeds.alert_events(alerts, silos)), "bucket"),
-                append("records_set_aside", unbundle(batch, "set_aside")),
-            )
-
-    outputs = bundle(closed=windows.score_windows(distinct, settings), set_aside=envelopes.quarantined(decoded))
+        closed, set_aside = unbundle(batch, store)
+        silos = tables["silos"]
+        alerts = window_alerts(closed, silos)
+        commit(
+            append("window_alerts", alerts),
+            append("company_feed", by_company(feeds.alert_events(alerts, silos)), "bucket"),
+            append("records_set_aside", set_aside),
+        )
+
+    report = windows.score_windows(distinct, settings).select(*ALERTING_COLUMNS)
+    outputs = bundle(closed=report, set_aside=envelopes.quarantined(decoded))
     return start_service(outputs, store, schedule, handle)
 
 

@@ -2,7 +2,6 @@
 
 import json
 import math
-from contextlib import contextmanager
 from datetime import datetime, timedelta, timezone
 from pathlib import Path
 
@@ -121,21 +120,6 @@ class MadeTables(Tables):
         return self
 
 
-@contextmanager
-def settings(spark, values):
-    before = {key: spark.conf.get(key, None) for key in values}
-    for key, value in values.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
-
-
 def run_sql(folder, statement):
     """The result of DuckDB SQL over the tables in ``folder``, as an Arrow table."""
     with duckdb.connect() as connection:

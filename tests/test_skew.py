@@ -11,8 +11,9 @@ from siloscope.operators import envelopes, ordering, windows
 from siloscope.operators.ordering import SLICE_ROWS_SETTING, OrderedGroups, Timeline, as_of, numbered
 from siloscope.operators.skew import BROADCAST_BYTES_SETTING, enrich, lookup
 from siloscope.plans import alerts, presence
+from siloscope.session import overriding
 from siloscope.sources.tables import Tables
-from tests.support import plan_of, settings, values
+from tests.support import plan_of, values
 
 ROWS = 30_000
 
@@ -23,7 +24,7 @@ def skewed(spark):
     number = F.col("id")
     is_hot = number % 3 == 0
     key = F.when(is_hot, "hot").when(number % 5 != 0, (number % 997).cast("string"))
-    with settings(spark, {SLICE_ROWS_SETTING: "200"}):
+    with overriding(spark, {SLICE_ROWS_SETTING: "200"}):
         yield spark.range(ROWS).select("id", key.alias("key"), F.when(is_hot, 7).otherwise(number % 11).alias("at"))
 
 
@@ -62,7 +63,7 @@ def test_a_lookup_between_two_aggregations_still_splits_its_hot_key(spark, skewe
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
     }
-    with settings(spark, adaptive):
+    with overriding(spark, adaptive):
         totals = lookup(skewed, skewed.groupBy("key").count(), "key").groupBy("key").agg(F.sum(F.col("id") / F.col("count")))
         totals.collect()
         assert "skew=true" in plan_of(totals)
@@ -70,9 +71,9 @@ def test_a_lookup_between_two_aggregations_still_splits_its_hot_key(spark, skewe
 
 def test_a_registry_is_broadcast_only_under_its_size_limit(spark, skewed):
     registry = skewed.select("key").distinct()
-    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1"}):
+    with overriding(spark, {"spark.sql.autoBroadcastJoinThreshold": "1"}):
         assert "BroadcastHashJoin" in plan_of(enrich(skewed, registry, "key", ["id"]))
-        with settings(spark, {BROADCAST_BYTES_SETTING: "1000"}):
+        with overriding(spark, {BROADCAST_BYTES_SETTING: "1000"}):
             assert "Broadcast" not in plan_of(enrich(skewed, registry, "key", ["id"]))
 
 
@@ -95,7 +96,7 @@ def test_top_alerts_are_cut_down_before_the_shuffle(spark, data_dir):
 
 
 def test_presence_pushes_its_filters_to_the_scan_and_reads_no_payload(spark, data_dir):
-    with settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+    with overriding(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
         plan = plan_of(presence.online_devices(spark, data_dir))
     assert "StringEndsWith(topic,/hello)" in plan
     assert "GreaterThanOrEqual(received_at" in plan
