@@ -156,9 +156,11 @@ def _add_parameter(parser: argparse.ArgumentParser, name: str, default: object)
     elif name == "store":
         parser.add_argument("--store", required=True, help="folder of the output tables")
     elif name in _STREAMS:
-        formats = ["parquet", "json", *(["kafka"] if name == "log" else [])]
-        parser.add_argument("--source", required=True, help=f"folder in which {_STREAMS[name]} rows land; for Kafka, SERVERS/TOPIC")
-        parser.add_argument("--format", default="parquet", choices=formats)
+        formats, source = ["parquet", "json"], f"folder in which {_STREAMS[name]} rows land"
+        if name == "log":
+            formats, source = [*formats, "kafka"], f"{source}, or SERVERS/TOPIC for Kafka"
+        parser.add_argument("--source", required=True, help=source)
+        parser.add_argument("--format", default="parquet", choices=formats, help="format of the source")
     elif isinstance(default, (ReportSettings, Schedule)):
         for field, value in vars(default).items():
             _add_option(parser, field, value)

@@ -91,9 +91,8 @@ def compact(text: Column) -> Column:
         spelled = F.when(is_string(text), quote(value)).otherwise(F.coalesce(value, F.lit("null")))
         return F.when(F.size(values) == 1, spelled)
 
-    return F.when(text.rlike(rf"\A(?:{plain_json.STANDARD_VALUE})\z"), plain_json.compact(text)).otherwise(
-        using(_as_list(text), spell)
-    )
+    is_standard = text.rlike(rf"\A(?:{plain_json.STANDARD_VALUE})\z")
+    return F.when(is_standard, plain_json.compact(text)).otherwise(using(_as_list(text), spell))
 
 
 def unwrap(text: Column) -> Column:
@@ -129,9 +128,10 @@ def members(text: Column) -> Column:
 
 def object_of(**texts: Column) -> Column:
     """A JSON object whose members are given as JSON text already."""
-    pieces = []
+    pieces, separator = [], "{"
     for name, text in texts.items():
-        pieces += [F.lit(f'{"," if pieces else "{"}"{name}":'), text]
+        pieces += [F.lit(f'{separator}"{name}":'), text]
+        separator = ","
     return F.concat(*pieces, F.lit("}"))
 
 

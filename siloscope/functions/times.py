@@ -12,7 +12,7 @@ DAY = 86_400
 
 
 def floor_div(value: Column, divisor: int) -> Column:
-    """Exact integer division that rounds down, also before 1970."""
+    """Exact integer division towards minus infinity, so that it also suits times before 1970."""
     return F.call_function("div", value - F.pmod(value, F.lit(divisor)), F.lit(divisor))
 
 

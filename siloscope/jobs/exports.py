@@ -37,8 +37,7 @@ def export_rosters(tables: Tables, store: Store) -> None:
 
 def rebuild_company_feed(tables: Tables, store: Store) -> None:
     """Write every stored record and alert to ``company_feed`` in order, and the unowned to ``undeliverable``."""
-    silos = tables["silos"]
-    events = feeds.record_events(tables["stored_metrics"], silos).unionByName(feeds.alert_events(tables["alerts"], silos))
+    events = feeds.company_events(tables["stored_metrics"], tables["alerts"], tables["silos"])
     store.commit(
         replace("company_feed", by_company(feeds.in_room_order(feeds.deliverable(events))), "bucket"),
         replace("undeliverable", feeds.undeliverable(events)),

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from siloscope.functions.times import HOUR, MICROS
 from siloscope.jobs.layout import by_hour
 from siloscope.operators.history import RETENTION_SECONDS, is_retained, retention_report
+from siloscope.operators.skew import lookup
 from siloscope.operators.spans import Span
 from siloscope.sources.store import Store, replace, replace_partitions
 from siloscope.sources.tables import Tables
@@ -41,19 +42,26 @@ def expiring_hours(store: Store, now_s: int, retention_seconds: int) -> set[int]
 
 
 def trim_history(
-    tables: Tables, store: Store, now_s: int | None = None, retention_seconds: int = RETENTION_SECONDS
+    tables: Tables,
+    store: Store,
+    now_s: int | None = None,
+    retention_seconds: int = RETENTION_SECONDS,
+    *,
+    only_devices: DataFrame | None = None,
 ) -> None:
     """Remove expired entries from ``sensor_history``, and report per device in ``retention_report``.
 
     An empty store starts from the input table. After that, expired hours are dropped whole and only the
-    hour on the boundary is rewritten. ``now_s`` defaults to the time of the last write.
+    hour on the boundary is rewritten. The present defaults to the time of the last write.
     """
-    history = store.read(HISTORY) if HISTORY in store else tables[HISTORY]
-    now_s = last_stored_second(history) if now_s is None else now_s
-    stays = is_retained(now_s, retention_seconds)
+    before = store.read(HISTORY) if HISTORY in store else tables[HISTORY]
+    now_s = last_stored_second(before) if now_s is None else now_s
     hours = expiring_hours(store, now_s, retention_seconds)
-    rewritten = store.read(HISTORY, hours) if HISTORY in store else history
-    store.commit(
-        replace_partitions(HISTORY, history_layout(rewritten.where(stays)), "hour", hours),
-        replace("retention_report", retention_report(history, stays)),
-    )
+    examined, stays = store.read(HISTORY, hours) if HISTORY in store else before, is_retained(now_s, retention_seconds)
+    if only_devices is not None:
+        chosen = only_devices.select("device_id", F.lit(True).alias("is_chosen")).distinct()
+        examined, stays = lookup(examined, chosen, "device_id"), stays | F.col("is_chosen").isNull()
+
+    kept = examined.where(stays).select(*before.columns)
+    store.commit(replace_partitions(HISTORY, history_layout(kept), "hour", hours))
+    store.commit(replace("retention_report", retention_report(examined.where(~stays), store.read(HISTORY))))

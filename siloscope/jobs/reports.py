@@ -8,11 +8,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from siloscope.functions.times import DAY, MICROS, from_micros, period_start
-from siloscope.jobs.layout import by_hour, upsert_by_hour
+from siloscope.jobs.layout import by_hour, gathered, upsert_by_hour
 from siloscope.operators import rollups, sketches, windows
 from siloscope.operators.history import extent_by_device
 from siloscope.operators.readings import ALLOWED_DELAY_SECONDS, delay_seconds
-from siloscope.operators.skew import gathered, lookup
+from siloscope.operators.skew import lookup
 from siloscope.operators.spans import Span
 from siloscope.operators.windows import WINDOW_KEY, ReportSettings
 from siloscope.sources.scratch import materialize
@@ -36,10 +36,11 @@ def report_windows(
     assigned = windows.assigned_devices(devices)
     misplaced = lookup(assigned, silos.select("silo_id"), "silo_id", "left_anti")
     start = period_start(F.timestamp_seconds("epoch_s"), settings.window_seconds).alias("period_start")
+    device_windows = history.select("device_id", start).distinct()
     store.commit(
         replace("window_metrics", by_hour(report, "period_start", *WINDOW_KEY), "hour"),
         replace("unmapped_devices", extent_by_device(history).join(assigned, "device_id", "left_anti")),
-        replace("windows_without_silo", lookup(history.select("device_id", start).distinct(), misplaced, "device_id", "inner")),
+        replace("windows_without_silo", lookup(device_windows, misplaced, "device_id", "inner")),
     )
 
 
@@ -109,8 +110,9 @@ def _entries_sharing_a_window(history: DataFrame, changed: DataFrame, settings:
     first_s, last_s = changed.agg(F.min("epoch_s"), F.max("epoch_s")).first()
     if first_s is None:
         return history.limit(0)
-    nearby = history.where(F.col("epoch_s").between(first_s - settings.window_seconds, last_s + settings.window_seconds))
-    return windows.entries_sharing_a_window(use_all_cores(nearby, "sensor_history"), changed, settings.window_seconds)
+    length = settings.window_seconds
+    nearby = history.where(F.col("epoch_s").between(first_s - length, last_s + length))
+    return windows.entries_sharing_a_window(use_all_cores(nearby, "sensor_history"), changed, length)
 
 
 def roll_up_days(tables: Tables, store: Store, day: date | None = None) -> None:

@@ -58,7 +58,8 @@ def cross_validate(samples: DataFrame, folds: int = FOLDS) -> DataFrame:
     fold_of_silo = F.coalesce(F.pmod("silo_id", F.lit(folds)), F.lit(0)).cast("int")
 
     with cached(labelled(samples).withColumn("fold", fold_of_silo)) as rows:
-        sizes = Counter({(fold, spoiled): count for fold, spoiled, count in rows.groupBy("fold", "spoiled").count().collect()})
+        classes = rows.groupBy("fold", "spoiled").count().collect()
+        sizes = Counter({(fold, spoiled): count for fold, spoiled, count in classes})
 
         def train_sizes(fold: int) -> list[int]:
             return [sum(sizes[other, spoiled] for other in range(folds) if other != fold) for spoiled in (0, 1)]

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from siloscope.functions import json_values, plain_json, routing
 from siloscope.operators.messages import envelope_text
 from siloscope.operators.ordering import Timeline, as_of
+from siloscope.operators.projection import compute_once
 from siloscope.operators.readings import with_measures
-from siloscope.operators.skew import compute_once
 from siloscope.session import built_once
 
 # What an envelope without a device or without a payload is taken to have.

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from siloscope.functions import json_values, routing
 from siloscope.operators.ordering import numbered, top_per_group
+from siloscope.operators.projection import compute_once
 from siloscope.operators.readings import CLIMATE, with_measures
-from siloscope.operators.skew import lookup, compute_once
+from siloscope.operators.skew import lookup
 
 RETENTION_SECONDS = 18_000
 CHART_POINTS = 60
@@ -47,14 +48,19 @@ def extent_by_device(history: DataFrame) -> DataFrame:
     )
 
 
-def retention_report(history: DataFrame, stays: Column) -> DataFrame:
-    """What each device loses to a trim and what it keeps."""
-    kept_s = F.when(stays, F.col("epoch_s"))
-    return history.groupBy("device_id").agg(
-        F.count_if(~stays).alias("removed"),
-        F.count_if(stays).alias("kept"),
-        F.min(kept_s).alias("oldest_kept_s"),
-        F.max(kept_s).alias("newest_kept_s"),
+def retention_report(removed: DataFrame, kept: DataFrame) -> DataFrame:
+    """What each device lost to a trim and what it still has."""
+    kept_s = F.col("kept_s")
+    return (
+        kept.select("device_id", F.col("epoch_s").alias("kept_s"))
+        .unionByName(removed.select("device_id"), allowMissingColumns=True)
+        .groupBy("device_id")
+        .agg(
+            F.count_if(kept_s.isNull()).alias("removed"),
+            F.count(kept_s).alias("kept"),
+            F.min(kept_s).alias("oldest_kept_s"),
+            F.max(kept_s).alias("newest_kept_s"),
+        )
     )
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from siloscope.functions import json_values, routing
 from siloscope.functions.calibration import LEGACY_BASELINE_OHMS, legacy_co2_ppm
-from siloscope.operators.skew import compute_once
+from siloscope.operators.projection import compute_once
 
 LOG_PARTITIONS = 12
 
@@ -48,14 +48,14 @@ def wrap_legacy(messages: DataFrame, baseline_ohms: float = LEGACY_BASELINE_OHMS
         F.map_filter(members, lambda name, _: name != "co2_ppm"), F.create_map(F.lit("co2_ppm"), estimate)
     )
     has_reading = reading.isNotNull() & ~reading.isin(*_NO_GAS_READING) & ~F.col("_ohms").eqNullSafe(0.0)
+    outgoing = json_values.quote(F.to_json(F.when(F.col("enriched"), with_estimate).otherwise(members)))
     parsed = (
         compute_once(device_messages(messages, routing.DATA), _members=json_values.members(F.col("payload")))
         .withColumn("_reading", F.to_json(members["mq_rs"]))
         .withColumn("_ohms", ohms)
         .withColumn("enriched", has_reading)
-        .withColumn("_json", json_values.quote(F.to_json(F.when(F.col("enriched"), with_estimate).otherwise(members))))
     )
-    return _with_envelope(parsed, F.col("_json"), members, "not_json_object").drop("_members", "_reading", "_ohms", "_json")
+    return _with_envelope(parsed, outgoing, members, "not_json_object").drop("_members", "_reading", "_ohms")
 
 
 def _with_envelope(messages: DataFrame, payload_json: Column, parsed: Column, otherwise: str) -> DataFrame:

@@ -14,7 +14,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from siloscope.operators.skew import compute_once
+from siloscope.operators.projection import compute_once
 
 SLICE_ROWS_SETTING = "spark.siloscope.sliceRows"
 _DEFAULT_SLICE_ROWS = 25_000

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from siloscope.functions import json_values, plain_json
 from siloscope.functions.calibration import BASELINE_OHMS, co2_ppm
 from siloscope.functions.times import MICROS
-from siloscope.operators.skew import compute_once
+from siloscope.operators.projection import compute_once
 from siloscope.session import built_once
 
 # The payload members that analytics reads: °C, % humidity, and gas-sensor resistance in ohms.

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from siloscope.functions.risk import CATEGORIES, CRITICAL, HIGH, Conditions, category
 from siloscope.functions.times import seconds_between
 from siloscope.operators.ordering import OrderedGroups
-from siloscope.operators.skew import compute_once
+from siloscope.operators.projection import compute_once
 from siloscope.session import built_once
 
 

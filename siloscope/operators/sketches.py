@@ -63,7 +63,8 @@ def heavy_senders(messages: DataFrame, min_share: float = 0.002) -> DataFrame:
     those are then counted, so the ids of the rest of the fleet are never shuffled.
     """
     senders = device_messages(messages, routing.DATA, routing.HELLO).select("device_id")
-    candidates = senders.freqItems(["device_id"], min_share / 2).select(F.explode("device_id_freqItems").alias("candidate"))
+    sketch = senders.freqItems(["device_id"], min_share / 2)
+    candidates = sketch.select(F.explode("device_id_freqItems").alias("candidate"))
     counts = (
         senders.join(F.broadcast(candidates), F.col("device_id") == F.col("candidate"), "left")
         .groupBy(F.col("candidate").alias("device_id"))

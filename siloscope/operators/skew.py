@@ -1,17 +1,16 @@
-"""Joins and layouts that stay balanced when one key holds a large share of all rows."""
+"""Joins that stay balanced when one key holds a large share of all rows."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 BROADCAST_BYTES_SETTING = "spark.siloscope.broadcastBytes"
 STREAM_SALTS_SETTING = "spark.siloscope.streamSalts"
 _DEFAULT_BROADCAST_BYTES = 64 << 20
 _DEFAULT_STREAM_SALTS = 16
-_WRITE_LANES = 16
 
 
 def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "left") -> DataFrame:
@@ -55,24 +54,3 @@ def fits_broadcast(table: DataFrame) -> bool:
             row_bytes += F.coalesce(F.octet_length(name), F.lit(0))
     measured = table.agg(F.sum(row_bytes)).first()[0] or 0
     return measured <= int(settings.get(BROADCAST_BYTES_SETTING, str(_DEFAULT_BROADCAST_BYTES)))
-
-
-def gathered(rows: DataFrame, partition: str, *order: str) -> DataFrame:
-    """Lay rows out for writing as a few sorted files per partition, without sampling them first.
-
-    Each partition is written in several lanes, by the first column of ``order``. Adaptive execution merges
-    small lanes into one file, and splits a hot one over as many files as it needs.
-    """
-    laned = rows.withColumn("_lane", F.pmod(F.hash(order[0]), F.lit(_WRITE_LANES)))
-    return laned.hint("rebalance", partition, "_lane").drop("_lane").sortWithinPartitions(partition, *order)
-
-
-def compute_once(rows: DataFrame, **columns: Column) -> DataFrame:
-    """Add or replace columns that are expensive to compute, such that later filters reuse them.
-
-    Spark pushes a filter below an ordinary projection by copying the projected expression into it once
-    per use, which would parse each payload many times. It cannot push one below a generator.
-    """
-    kept = [name for name in rows.columns if name not in columns]
-    computed = F.struct(*(value.alias(name) for name, value in columns.items()))
-    return rows.select(*kept, F.inline(F.array(computed)))

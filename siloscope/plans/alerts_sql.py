@@ -64,6 +64,8 @@ COMPANY_EVENTS = """
           UNION ALL SELECT 'newDataProcess', metric_id, silo_id, created_at FROM stored_metrics) e
     JOIN silos USING (silo_id) WHERE company_id IS NOT NULL"""
 
+_LIMITED_MEANS = {"temperature": "avg_temperature", "humidity": "avg_humidity", "air_quality": "avg_co2_ppm"}
+
 LIMIT_BREACHES = " UNION ALL ".join(
     f"""SELECT silo_id, '{end}_{measure}' AS limit_name, limit_value, count(excess) AS checked,
                count(*) FILTER (excess > 0) AS breaches, max(excess) FILTER (excess > 0) AS worst_excess,
@@ -72,7 +74,7 @@ LIMIT_BREACHES = " UNION ALL ".join(
                      {sign} * ({recorded(mean)} - limit_value) AS excess
               FROM silos s LEFT JOIN stored_metrics USING (silo_id))
         WHERE limit_value IS NOT NULL GROUP BY silo_id, limit_value"""
-    for measure, mean in (("temperature", "avg_temperature"), ("humidity", "avg_humidity"), ("air_quality", "avg_co2_ppm"))
+    for measure, mean in _LIMITED_MEANS.items()
     for end, sign in (("max", 1), ("min", -1))
 )
 
@@ -100,7 +102,8 @@ ALERT_BURSTS = """
     )
     SELECT silo_id, alert_type, min(created_at) AS started_at, max(created_at) AS ended_at,
            first(alert_id ORDER BY created_at, alert_id) AS first_alert_id, count(*) AS alert_count,
-           count(*) FILTER (alert_level = 'critical') AS critical_count, count(*) FILTER (NOT email_sent) AS unsent_count,
+           count(*) FILTER (alert_level = 'critical') AS critical_count,
+           count(*) FILTER (NOT email_sent) AS unsent_count,
            max(current_value) FILTER (isfinite(current_value)) AS peak_value
     FROM numbered GROUP BY silo_id, alert_type, burst"""
 

@@ -86,7 +86,9 @@ def company_riskiest_silos(spark: SparkSession, data_dir: str) -> DataFrame:
 def silo_status_board(spark: SparkSession, data_dir: str) -> DataFrame:
     """One dashboard row per silo."""
     tables = Tables(spark, data_dir)
-    return dashboards.status_board(*(tables[name] for name in ("silos", "companies", "devices", "alerts", "stored_metrics")))
+    return dashboards.status_board(
+        tables["silos"], tables["companies"], tables["devices"], tables["alerts"], tables["stored_metrics"]
+    )
 
 
 def sensor_data_quality(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,6 +12,7 @@ from siloscope.registry.entities import COMPANIES, DEVICES, ENTITIES, METRICS, S
 from siloscope.sources.schemas import column_types
 from siloscope.sources.tables import Tables
 
+_PUBLIC_DEVICE = ("device_id", "device_name", "silo_id", "is_online", "last_seen_at", "created_at")
 _PUBLIC_USER = ("user_id", "company_id", "user_name", "email", "user_role", "mfa")
 
 
@@ -99,7 +100,7 @@ def upsert_devices(spark: SparkSession, data_dir: str) -> DataFrame:
         requests.with_request_counts(store, DEVICES, "POST", "requests_applied")
         .join(known, "device_id", "left")
         .fillna(True, ["is_new"])
-        .select("device_id", "device_name", "silo_id", "is_online", "last_seen_at", "created_at", "is_new", "requests_applied")
+        .select(*_PUBLIC_DEVICE, "is_new", "requests_applied")
     )
 
 

@@ -64,11 +64,12 @@ def requests_for(entity: Entity, verb: str) -> str:
 
 def receipts(entity: Entity, no_parent: str, success: str, is_duplicate: str = "false") -> str:
     """Every POST with its status and, if that is ``success``, the columns of the new row."""
-    values = ", ".join(
-        f"if(is_stored, coalesce({_value(entity, member)}, {'NULL' if member.default is None else repr(member.default)}),"
-        f" NULL) AS {member.column}"
-        for member in entity.members
-    )
+
+    def stored(member: Member) -> str:
+        default = "NULL" if member.default is None else repr(member.default)
+        return f"if(is_stored, coalesce({_value(entity, member)}, {default}), NULL) AS {member.column}"
+
+    values = ", ".join(map(stored, entity.members))
     return f"""
         SELECT request_id, status, {values}, if(is_stored, requested_at, NULL) AS created_at,
                if(is_stored, request_id - (SELECT min(request_id) FROM api_requests) + 1
@@ -176,7 +177,8 @@ ONLINE_BY_SILO = """
 
 LOOKUP_ANSWERS = """
     WITH directory (entity, target_key, row_key, row_label, created_at, parent_id, parent_name) AS (
-        SELECT 'companies', company_id::VARCHAR, company_id::VARCHAR, company_name, created_at, NULL, NULL FROM companies
+        SELECT 'companies', company_id::VARCHAR, company_id::VARCHAR, company_name, created_at, NULL, NULL
+            FROM companies
         UNION ALL SELECT 'users', user_id::VARCHAR, user_id::VARCHAR, user_name, u.created_at, company_id, company_name
             FROM users u LEFT JOIN companies USING (company_id)
         UNION ALL SELECT 'user_by_email', email, user_id::VARCHAR, user_name, u.created_at, company_id, company_name
@@ -197,9 +199,10 @@ LOOKUP_ANSWERS = """
 
 
 def _audit(entity: Entity) -> str:
-    parent = entity.parent
-    is_null = f"{parent.key} IS NULL" if parent else "false"
-    is_missing = f"{parent.key} IS NOT NULL AND {parent.key} NOT IN (SELECT {parent.key} FROM {parent.table})" if parent else "false"
+    is_null = is_missing = "false"
+    if parent := entity.parent:
+        is_null = f"{parent.key} IS NULL"
+        is_missing = f"NOT {is_null} AND {parent.key} NOT IN (SELECT {parent.key} FROM {parent.table})"
     clashes = " OR ".join([f"count(*) OVER (PARTITION BY {column}) > 1" for column in entity.unique] or ["false"])
     return f"""
         SELECT '{entity.table}' AS table_name, count(*) AS row_count, count(*) FILTER ({is_null}) AS null_parents,

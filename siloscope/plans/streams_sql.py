@@ -88,7 +88,8 @@ BRIDGE_TRANSITIONS = transitions(150, ">=")
 
 SYNCED_REGISTRY = f"""
     SELECT device_id, silo_id, is_online AS was_online,
-           (is_online OR received_at IS NOT NULL) AND coalesce({NOW} - epoch_us(seen_at) <= 60000000, true) AS is_online,
+           (is_online OR received_at IS NOT NULL)
+               AND coalesce({NOW} - epoch_us(seen_at) <= 60000000, true) AS is_online,
            seen_at AS last_seen_at
     FROM (SELECT *, greatest(last_seen_at, received_at) AS seen_at
           FROM devices LEFT JOIN (FROM ({HEARTBEATS}) WHERE next IS NULL) USING (device_id))"""

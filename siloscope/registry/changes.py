@@ -73,8 +73,9 @@ def gives(column: str) -> Column:
 
 def refuse(changes: DataFrame, reason: str, condition: Column) -> DataFrame:
     """Refuse the changes that meet ``condition``, unless a reason that ranks higher already does."""
-    stands = F.col("reason").isin(*REASONS[: REASONS.index(reason)])
-    return changes.withColumn("reason", F.when(stands, F.col("reason")).when(condition, reason).otherwise(F.col("reason")))
+    given = F.col("reason")
+    outranks = given.isin(*REASONS[: REASONS.index(reason)])
+    return changes.withColumn("reason", F.when(outranks, given).when(condition, reason).otherwise(given))
 
 
 def applied(changes: DataFrame, *verbs: str) -> DataFrame:
@@ -122,7 +123,10 @@ def _overwritten(rows: DataFrame, changes: DataFrame, entity: Entity, how: str)
 
 @built_once
 def _overwriting_steps(entity: Entity) -> tuple[list[Column], dict[str, Column]]:
-    net = [F.min_by("requested_at", "request_id").alias("first_at"), F.max_by("requested_at", "request_id").alias("last_at")]
+    net = [
+        F.min_by("requested_at", "request_id").alias("first_at"),
+        F.max_by("requested_at", "request_id").alias("last_at"),
+    ]
     final = {"updated_at": F.coalesce("last_at", "updated_at")} if "updated_at" in entity.columns else {}
     for name in (member.column for member in entity.members if member.column != entity.key):
         net.append(F.max(F.when(gives(name), F.struct("request_id", name))).alias(f"last_{name}"))

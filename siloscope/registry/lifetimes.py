@@ -30,7 +30,8 @@ def lifetimes(rows: DataFrame, entity: Entity, removals: DataFrame | None) -> Da
 def check_targets(changes: DataFrame, entity: Entity, own: DataFrame) -> DataFrame:
     """Refuse each PATCH and DELETE whose row is not present at that moment."""
     is_present = F.coalesce(F.col("request_id") <= F.col("removed_at"), F.lit(False))
-    return refuse(lookup(changes, own, entity.key), "not_found", (F.col("verb") != "POST") & ~is_present).drop("removed_at")
+    is_missing = (F.col("verb") != "POST") & ~is_present
+    return refuse(lookup(changes, own, entity.key), "not_found", is_missing).drop("removed_at")
 
 
 def check_parents(changes: DataFrame, entity: Entity, parents: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Judging a table's changes as if they were handled one at a time, in request order."""
+"""Deciding a table's changes as if they were handled one at a time, in request order."""
 
 from __future__ import annotations
 
@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from siloscope.operators.skew import lookup
-from siloscope.registry import lifetimes
 from siloscope.registry.changes import (
     applied,
     inserted_rows,
@@ -20,6 +19,14 @@ from siloscope.registry.changes import (
     with_new_ids,
 )
 from siloscope.registry.entities import COMPANIES, ENTITIES, Entity, children_of
+from siloscope.registry.lifetimes import (
+    NEVER,
+    cascading_removals,
+    check_parents,
+    check_targets,
+    direct_removals,
+    lifetimes,
+)
 from siloscope.registry.uniqueness import check_uniqueness
 from siloscope.session import concurrently
 from siloscope.sources.scratch import materialize
@@ -43,7 +50,7 @@ class IdRange:
 
 @dataclass(frozen=True)
 class Settlement:
-    """Judged ``changes`` to one table, and the ``removals`` of its stored rows, if there can be any."""
+    """Decided ``changes`` to one table, and the ``removals`` of its stored rows, if there can be any."""
 
     entity: Entity
     verbs: Sequence[str]
@@ -54,7 +61,7 @@ class Settlement:
     @property
     def new_rows(self) -> DataFrame:
         """The inserted rows, less those whose parent a later request removes."""
-        lasting = self.changes.where(F.col("parent_removed_at") == lifetimes.NEVER) if self.parents else self.changes
+        lasting = self.changes.where(F.col("parent_removed_at") == NEVER) if self.parents else self.changes
         return inserted_rows(lasting, self.entity)
 
     @property
@@ -76,7 +83,8 @@ class Settlement:
             rows = registered_devices(rows, self.changes)
         if entity.outlives_parent and self.parents.removals is not None:
             key = entity.parent.key
-            rows = lookup(rows, self.parents.removals, key).withColumn(key, F.when(F.col("removed_at").isNull(), F.col(key)))
+            surviving_parent = F.when(F.col("removed_at").isNull(), F.col(key))
+            rows = lookup(rows, self.parents.removals, key).withColumn(key, surviving_parent)
         return entity.shape(rows)
 
 
@@ -88,30 +96,32 @@ def settle(
     parents: Parents | None = None,
     ids: IdRange | None = None,
 ) -> Settlement:
-    """Judge the requests that have one of ``verbs`` for ``entity`` against its stored ``rows``.
+    """Decide the requests that have one of ``verbs`` for ``entity`` against its stored ``rows``.
 
-    Requests address stored rows only: the ids that this call generates were unknown to their senders.
+    Each check needs the one before it: parents decide which requests may claim unique values, those
+    decide which moves happen, the moves decide when rows are removed, and that decides which requests
+    find their row. Requests address stored rows only, as their senders cannot know the ids made here.
     """
     changes = read_changes(requests, entity, verbs)
     addresses_rows = set(verbs) != {"POST"}
     cascade = None if parents is None or entity.outlives_parent else parents.removals
 
     if parents is not None:
-        changes = lifetimes.check_parents(changes, entity, lifetimes.lifetimes(parents.rows, entity.parent, parents.removals))
+        changes = check_parents(changes, entity, lifetimes(parents.rows, entity.parent, parents.removals))
     if entity.unique:
         if addresses_rows:
-            changes = lifetimes.check_targets(changes, entity, lifetimes.lifetimes(rows, entity, None))
+            changes = check_targets(changes, entity, lifetimes(rows, entity, None))
         changes = check_uniqueness(materialize(changes), entity, rows, cascade)
     elif "DELETE" in verbs or cascade is not None:
         changes = materialize(changes)
 
     removals = None
     if cascade is not None:
-        removals = materialize(lifetimes.cascading_removals(rows, changes, entity, cascade))
+        removals = materialize(cascading_removals(rows, changes, entity, cascade))
     elif "DELETE" in verbs:
-        removals = lifetimes.direct_removals(rows, changes, entity)
+        removals = direct_removals(rows, changes, entity)
     if addresses_rows:
-        changes = lifetimes.check_targets(changes, entity, lifetimes.lifetimes(rows, entity, removals))
+        changes = check_targets(changes, entity, lifetimes(rows, entity, removals))
     if ids is not None:
         changes = with_new_ids(changes, entity, ids.highest_id, ids.first_request_id)
     row_key = F.when(F.col("reason").isNull(), F.col(entity.key).cast("string"))
@@ -140,13 +150,14 @@ def settle_all(
         return with_children(entity, closures)
 
     deletes = read_changes(requests, COMPANIES, ["DELETE"])
-    closures = materialize(lifetimes.direct_removals(rows[COMPANIES], deletes, COMPANIES))
+    closures = materialize(direct_removals(rows[COMPANIES], deletes, COMPANIES))
     return list(chain.from_iterable(concurrently(spark, branch, [COMPANIES, *children_of(COMPANIES)])))
 
 
 def outcomes(changes: DataFrame) -> DataFrame:
-    """One row per judged request: its ``status`` and, if that is 'applied', the key of its row as text."""
-    return changes.select("request_id", "verb", "entity", F.coalesce("reason", F.lit("applied")).alias("status"), "row_key")
+    """One row per decided request: its ``status`` and, if that is 'applied', the key of its row as text."""
+    status = F.coalesce("reason", F.lit("applied")).alias("status")
+    return changes.select("request_id", "verb", "entity", status, "row_key")
 
 
 def unroutable(requests: DataFrame) -> DataFrame:

@@ -69,7 +69,8 @@ def _claims(changes: DataFrame, entity: Entity, rows: DataFrame, parent_removals
         held = source.withColumns({"at": F.lit(BEGINNING), "holder": key.cast("string"), "granted": F.lit(True)})
         return held.select(key, "at", "holder", "granted", F.inline(F.array(*claims)))
 
-    standing = stored(rows, *values.values()).join(requested.select("slot", "value").distinct(), ["slot", "value"], "left_semi")
+    sought = requested.select("slot", "value").distinct()
+    standing = stored(rows, *values.values()).join(sought, sought.columns, "left_semi")
     if parent_removals is not None:
         standing = standing.unionByName(stored(doomed_rows(rows, entity, parent_removals), place))
     claims = standing.unionByName(requested, allowMissingColumns=True)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from siloscope.functions import json_values
 from siloscope.functions.times import parse_iso_time
-from siloscope.operators.skew import compute_once
+from siloscope.operators.projection import compute_once
 from siloscope.registry.entities import ENTITIES
 from siloscope.session import built_once
 
@@ -55,7 +55,7 @@ def _validation_steps() -> tuple[Column, Column]:
 
     def described(entry: Column) -> Column:
         rule, kind = F.try_element_at(form, entry["key"]), json_values.variant_kind(entry["value"])
-        return F.struct(entry["key"].alias("name"), entry["value"].alias("value"), rule.alias("rule"), kind.alias("kind"))
+        return entry.withField("rule", rule).withField("kind", kind)
 
     def offends(member: Column) -> Column:
         rule, kind, text = member["rule"], member["kind"], member["value"].try_cast("string")
@@ -69,9 +69,9 @@ def _validation_steps() -> tuple[Column, Column]:
         return ~F.coalesce(fits, F.lit(False))
 
     required = F.map_keys(F.map_filter(form, lambda _, rule: rule["required"] & (verb == "POST")))
-    wrong = F.filter(F.transform(F.map_entries(members), described), offends)["name"]
-    offenders = F.concat(wrong, F.array_except(required, F.map_keys(members)))
-    problems = F.when(verb == "DELETE", F.array()).when(members.isNull(), F.lit(["body"])).otherwise(F.sort_array(offenders))
+    wrong = F.filter(F.transform(F.map_entries(members), described), offends)["key"]
+    offenders = F.sort_array(F.concat(wrong, F.array_except(required, F.map_keys(members))))
+    problems = F.when(verb == "DELETE", F.array()).when(members.isNull(), F.lit(["body"])).otherwise(offenders)
     return json_values.members(F.col("body")), problems
 
 

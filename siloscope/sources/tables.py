@@ -11,6 +11,9 @@ from pyspark.sql import functions as F
 from siloscope.sources.schemas import SCHEMAS, column_types
 from siloscope.sources.store import Store
 
+# From this many splits on, a scan is parallel enough not to be worth shuffling.
+_ENOUGH_SPLITS = 6
+
 
 class SchemaMismatch(ValueError):
     """A table's files do not have the declared columns and types."""
@@ -59,12 +62,12 @@ class Tables:
 
 
 def use_all_cores(scan: DataFrame, name: str) -> DataFrame:
-    """Spread a scan of table ``name`` over the cluster if it has too few splits. A large one is left alone.
+    """Spread a scan of table ``name`` over the cluster if it is just a file or two.
 
     Rows go by their id; history goes by device and five minutes, so that windows still combine map-side.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    if scan.rdd.getNumPartitions() >= 0.75 * cores:
+    if scan.rdd.getNumPartitions() >= min(cores, _ENOUGH_SPLITS):
         return scan
     keys = ["device_id", F.expr("epoch_s DIV 300")] if name == "sensor_history" else scan.columns[:1]
     return scan.repartition(cores, *keys)
@@ -82,7 +85,7 @@ def stream_table(
 
     A backlog is worked off oldest file first, ``files_per_batch`` at a time; None takes it all at once.
     """
-    reader = spark.readStream.format(file_format).schema(SCHEMAS[name]).options(timeZone="UTC", recursiveFileLookup=True)
+    reader = spark.readStream.schema(SCHEMAS[name]).options(timeZone="UTC", recursiveFileLookup=True)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.load(str(folder))
+    return reader.load(str(folder), file_format)

@@ -98,7 +98,8 @@ def start_transitions(
         beats, set_aside = heartbeats(batch).select("device_id", "received_at", F.lit(True).alias("is_new")), []
         if span.reaches_back_to(clock):
             is_current = rule.is_online("received_at", from_micros(clock))
-            beats, set_aside = beats.where(is_current), [append("late_heartbeats", heartbeats(batch).where(~is_current))]
+            beats = beats.where(is_current)
+            set_aside.append(append("late_heartbeats", heartbeats(batch).where(~is_current)))
         if "online_devices" in store:
             beats = beats.union(store.read("online_devices").select("device_id", "last_seen_at", F.lit(False)))
 

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from siloscope.jobs.layout import by_company, by_hour
 from siloscope.models.spoilage import Scorer
 from siloscope.operators import envelopes, feeds, windows
-from siloscope.operators.alerts import ALERTING_COLUMNS, window_alerts
+from siloscope.operators.alerts import ALERT_INPUTS, window_alerts
 from siloscope.operators.readings import ALLOWED_DELAY_SECONDS, CLIMATE, delay_seconds
 from siloscope.operators.windows import WINDOW_KEY, ReportSettings
 from siloscope.sources.scratch import materialize
@@ -41,7 +41,8 @@ def start_window_report(
     def handle(batch: DataFrame, commit: Commit) -> None:
         closed, late = unbundle(batch, store)
         laid_out = by_hour(closed, "period_start", *WINDOW_KEY)
-        commit(append("window_metrics", scorer.score(laid_out) if scorer else laid_out, "hour"), append("late_readings", late))
+        scored = scorer.score(laid_out) if scorer else laid_out
+        commit(append("window_metrics", scored, "hour"), append("late_readings", late))
 
     outputs = bundle(closed=windows.score_windows(watermarked, settings), late=history.where(~is_timely))
     return start_service(outputs, store, schedule, handle)
@@ -79,7 +80,7 @@ def start_threshold_alerts(
             append("records_set_aside", set_aside),
         )
 
-    report = windows.score_windows(distinct, settings).select(*ALERTING_COLUMNS)
+    report = windows.score_windows(distinct, settings).select(*ALERT_INPUTS)
     outputs = bundle(closed=report, set_aside=envelopes.quarantined(decoded))
     return start_service(outputs, store, schedule, handle)
 

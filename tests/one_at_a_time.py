@@ -60,13 +60,18 @@ class Service:
     def __init__(self, folder):
         self.requests = sorted(stored_rows(folder, "api_requests"), key=lambda request: request["request_id"])
         self.tables = {
-            entity: {str(row[entity.key]): {**dict.fromkeys(entity.columns), **row} for row in stored_rows(folder, entity.table)}
+            entity: {
+                str(row[entity.key]): {**dict.fromkeys(entity.columns), **row}
+                for row in stored_rows(folder, entity.table)
+            }
             for entity in ENTITIES
         }
 
     def run(self, entity=None, verbs=("POST", "PATCH", "DELETE")):
         """Handle the chosen requests, and return the status of each by its id."""
-        chosen = (each for each in self.requests if each["verb"] in verbs and (not entity or each["entity"] == entity.name))
+        chosen = (
+            each for each in self.requests if each["verb"] in verbs and (not entity or each["entity"] == entity.name)
+        )
         return {request["request_id"]: self.handle(request) for request in chosen}
 
     def rows(self, entity):

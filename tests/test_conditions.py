@@ -119,15 +119,33 @@ def test_a_record_can_raise_both_alerts_but_nan_raises_none(spark):
 
 
 def test_a_burst_survives_a_gap_of_exactly_ten_minutes(spark):
-    raised = [{"alert_id": 9 - number, "silo_id": 1, "created_at": at(second)} for number, second in enumerate([0, 0, 600, 1200.000001])]
+    raised = [
+        {"alert_id": 9 - number, "silo_id": 1, "created_at": at(second)}
+        for number, second in enumerate([0, 0, 600, 1200.000001])
+    ]
     bursts = alerts.bursts(frame(spark, "alerts", [*raised, {"alert_id": 1}]))
     assert values(bursts, "started_at", "first_alert_id", "alert_count") == [(START, 8, 3), (at(1200.000001), 6, 1)]
 
 
 def test_a_long_period_holds_an_episode_together(spark):
-    periods = [(0, 1000, 76), (100, 200, 76), (300, 400, 76), (1000, 1100, 76), (1100, 1200, 50), (1200, 1300, 76), (1400, 1300, 76)]
+    periods = [
+        (0, 1000, 76),
+        (100, 200, 76),
+        (300, 400, 76),
+        (1000, 1100, 76),
+        (1100, 1200, 50),
+        (1200, 1300, 76),
+        (1400, 1300, 76),
+    ]
     records = [
-        {"metric_id": number, "silo_id": 1, "period_start": at(start), "period_end": at(end), "avg_temperature": 26, "avg_humidity": h}
+        {
+            "metric_id": number,
+            "silo_id": 1,
+            "period_start": at(start),
+            "period_end": at(end),
+            "avg_temperature": 26,
+            "avg_humidity": h,
+        }
         for number, (start, end, h) in enumerate(periods)
     ]
     episodes = risk.high_risk_episodes(frame(spark, "stored_metrics", records))
@@ -150,18 +168,40 @@ def test_a_stuck_run_crosses_hours_and_silence_but_not_another_value(spark):
 
 
 def test_the_pooled_deviation_keeps_its_precision(spark):
-    temperatures = {f"d{device}": [1e7 + (device * count % 5) / 64 for count in range(1 + device)] for device in range(9)}
-    entries = [entry(name, *numbered) for name, sent in temperatures.items() for numbered in enumerate({"temperature": t} for t in sent)]
+    temperatures = {
+        f"d{device}": [1e7 + (device * count % 5) / 64 for count in range(1 + device)] for device in range(9)
+    }
+    entries = [
+        entry(name, *numbered)
+        for name, sent in temperatures.items()
+        for numbered in enumerate({"temperature": t} for t in sent)
+    ]
     devices = frame(spark, "devices", [{"device_id": name, "silo_id": 1} for name in [*temperatures, "blank"]])
-    hourly = rollups.hourly_rollup(readings(spark, [*entries, entry("blank", 0, {})]), devices, frame(spark, "silos", [{"silo_id": 1}]))
+    hourly = rollups.hourly_rollup(
+        readings(spark, [*entries, entry("blank", 0, {})]), devices, frame(spark, "silos", [{"silo_id": 1}])
+    )
     exact = pytest.approx(statistics.stdev(t for sent in temperatures.values() for t in sent), rel=1e-6)
-    assert values(hourly, "scope_kind", "device_count", "std_temperature") == [("fleet", 10, exact), ("silo", 10, exact)]
+    assert values(
+        hourly, "scope_kind", "device_count", "std_temperature"
+    ) == [("fleet", 10, exact), ("silo", 10, exact)]
 
 
 def test_window_bodies_are_valid_and_read_back_as_the_report(spark, data_dir):
     bodies = conditions.window_record_bodies(spark, data_dir)
-    assert json.loads(bodies.first().body).keys() >= {"siloId", "averageAirQuality", "alertsCount", "spoilageRiskCategory"}
-    as_request = {"request_id": F.lit(0), "requested_at": F.lit(START), "verb": F.lit("POST"), "entity": F.lit("metrics")}
-    posted = read_changes(bodies.withColumns(as_request).withColumnRenamed("device_id", "target_key"), METRICS, ["POST"])
+    assert json.loads(bodies.first().body).keys() >= {
+        "siloId",
+        "averageAirQuality",
+        "alertsCount",
+        "spoilageRiskCategory",
+    }
+    as_request = {
+        "request_id": F.lit(0),
+        "requested_at": F.lit(START),
+        "verb": F.lit("POST"),
+        "entity": F.lit("metrics"),
+    }
+    posted = read_changes(
+        bodies.withColumns(as_request).withColumnRenamed("device_id", "target_key"), METRICS, ["POST"]
+    )
     expected = f"SELECT * EXCLUDE (device_id, reading_count, corr_hum_co2), device_id AS target_key FROM ({conditions_sql.WINDOW_REPORT})"
     assert_same_rows(dicts(posted), run_sql(data_dir, expected).to_pylist())

@@ -53,7 +53,10 @@ def test_ingest_delay(spark, data_dir):
         FROM ({telemetry_sql.DECODED_RECORDS}) GROUP BY ALL"""
     found = estimates.approx_ingest_delay(spark, data_dir)
     for estimate, truth in paired(found, run_sql(data_dir, exact), "log_partition", "hour_start"):
-        assert (estimate["records"], estimate["bad_records"]) == (truth["records"], truth["records"] - len(truth["delays"]))
+        assert (estimate["records"], estimate["bad_records"]) == (
+            truth["records"],
+            truth["records"] - len(truth["delays"]),
+        )
         assert estimate["max_delay_s"] == max(truth["delays"])
         for percent in (50, 95, 99):
             assert_is_quantile(estimate[f"p{percent}_delay_s"], truth["delays"], percent / 100, 0.002)

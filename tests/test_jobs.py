@@ -24,7 +24,9 @@ PERIOD = {"periodStart": "2025-03-11T01:00:00-03:00", "periodEnd": "2025-03-11T0
 @pytest.fixture
 def farm(tables):
     return tables.put(
-        companies=[{"company_id": number, "company_name": f"farm {number}", "cnpj": str(number)} for number in (7, 8, 15)],
+        companies=[
+            {"company_id": number, "company_name": f"farm {number}", "cnpj": str(number)} for number in (7, 8, 15)
+        ],
         silos=[{"silo_id": 1, "company_id": 7, "silo_name": "north", "max_temperature": 30, "max_humidity": 80}],
         devices=[{"device_id": "a", "silo_id": 1}, {"device_id": "lost", "silo_id": 9}, {"device_id": "spare"}],
     )
@@ -50,7 +52,11 @@ def warm(second, temperature, delay=0, device_id="a"):
 
 
 def test_the_report_names_what_it_could_not_place_and_can_be_rerun(farm, store):
-    farm.put(sensor_history=[warm(0, 20, device_id=name) for name in ("a", "lost", "spare", "stranger")] + [entry("a", 1, "{")])
+    farm.put(
+        sensor_history=[
+            warm(0, 20, device_id=name) for name in ("a", "lost", "spare", "stranger")
+        ] + [entry("a", 1, "{")]
+    )
     reports.report_windows(farm, store)
     reports.report_windows(farm, store)
     assert values(store.read("window_metrics"), "device_id", "reading_count") == [("a", 2), ("lost", 1)]
@@ -80,7 +86,9 @@ def test_a_backfill_corrects_only_windows_with_late_readings_and_only_once(farm,
     reports.backfill_late_windows(farm, store)
     corrections = values(store.read("window_corrections"), "period_start", "max_delay_s", "old_avg_temperature")
     assert corrections == [(at(0), 600.5, 20), (at(600), 900, None)]
-    assert values(store.read("window_metrics"), "period_start", "avg_temperature") == [(at(0), 25), (at(300), 20), (at(600), 24)]
+    assert values(
+        store.read("window_metrics"), "period_start", "avg_temperature"
+    ) == [(at(0), 25), (at(300), 20), (at(600), 24)]
     assert store.read("late_readings").count() == 2
 
 
@@ -91,7 +99,9 @@ def test_redoing_a_day_leaves_the_others(tables, store):
 
     reports.roll_up_days(tables.put(stored_metrics=records(1, 1, 1, 5)), store)
     reports.roll_up_days(tables.put(stored_metrics=records(10, 20, 25, 99)), store, date(2025, 3, 11))
-    assert values(store.read("silo_days"), "report_date", "avg_temperature") == [(date(2025, 3, 11), 20), (date(2025, 3, 12), 5)]
+    assert values(
+        store.read("silo_days"), "report_date", "avg_temperature"
+    ) == [(date(2025, 3, 11), 20), (date(2025, 3, 12), 5)]
 
 
 def test_device_sketches_outlive_the_history(tables, store):
@@ -119,6 +129,12 @@ def test_a_trim_rewrites_only_the_boundary_hour(tables, store, monkeypatch):
     assert newest_hour in store.folders("sensor_history")
 
 
+def test_a_trim_can_be_limited_to_some_devices(farm, store):
+    farm.put(sensor_history=[warm(0, 20, device_id=name) for name in ("a", "stranger")])
+    history.trim_history(farm, store, START_S + 60, retention_seconds=60, only_devices=farm["devices"])
+    assert values(store.read("retention_report"), "device_id", "removed", "kept") == [("a", 1, 0), ("stranger", 0, 1)]
+
+
 def test_the_whole_system_resumes_after_any_stage(farm, store, monkeypatch):
     payloads = ['{"temperature": 40}', '{"temperature":40}', '{"temperature": 31}', "{"]
     farm.put(raw_messages=[message(seq, "devices/a/data", 0.1 * seq, text) for seq, text in enumerate(payloads)])
@@ -143,7 +159,13 @@ def test_intake_stores_alerts_and_notifies_once(farm, store):
         intake.take_in_records(farm.put(api_requests=posts + more), store)
         intake.take_in_alerts(farm, store)
 
-    stored = values(store.read("stored_metrics").where("metric_id > 20"), "period_start", "period_end", "risk_category", "corr_temp_hum")
+    stored = values(
+        store.read("stored_metrics").where("metric_id > 20"),
+        "period_start",
+        "period_end",
+        "risk_category",
+        "corr_temp_hum",
+    )
     assert stored == [(at(0), at(300.25), "ALTO", 0)] * 2
     raised = dict(values(store.read("alerts").where("alert_id > 50"), "alert_id", "alert_level"))
     assert sorted(raised.values()) == ["critical"] * 4 + ["info"]
@@ -163,7 +185,11 @@ def test_a_feed_shows_a_company_only_its_own_events(farm, store):
     assert values(feed, "event_no", "event_name", "record_id") == [(1, "newDataProcess", 9), (2, "newAlert", 1)]
     assert len(feed.inputFiles()) < len(store.read("company_feed").inputFiles())
     document = json.loads(feed.where("event_no = 2").first().document)
-    assert (document["alert_id"], document["message"], document["created_at"]) == (1, None, "2025-03-11T04:00:00.000000Z")
+    assert (
+        document["alert_id"],
+        document["message"],
+        document["created_at"],
+    ) == (1, None, "2025-03-11T04:00:00.000000Z")
     assert values(store.read("undeliverable"), "record_id", "reason") == [(4, "no_company"), (5, "no_silo")]
 
 
@@ -178,7 +204,10 @@ def test_every_kind_of_problem_in_a_body(tables, store):
         ("PATCH", "users", {"mfaEnabledAt": None, "email": "o'é@a.b.c"}, ""),
         ("PATCH", "users", {"mfaEnabledAt": "2025-03-11T00:00:00"}, "mfaEnabledAt"),
         ("PATCH", "metrics", {"periodStart": "2024-02-29T23:59:59.123456789+23:59"}, ""),
-        *(("PATCH", "users", {"email": text}, "email") for text in ("a@b", "a@b..c", "a b@c.d", "a@b.c\n", "@b.c", "a@b@c.d")),
+        *(
+            ("PATCH", "users", {"email": text}, "email")
+            for text in ("a@b", "a@b..c", "a b@c.d", "a@b.c\n", "@b.c", "a@b@c.d")
+        ),
         *(
             ("PATCH", "metrics", {"periodEnd": text}, "periodEnd")
             for text in ("2025-02-29T00:00:00", "2025-03-11T24:00:00", "2025-03-11 00:00:00", "2025-03-11", "", 0)
@@ -194,7 +223,11 @@ def test_every_kind_of_problem_in_a_body(tables, store):
 
 
 def test_a_patch_tells_absent_from_null(farm, store):
-    bodies = [{"maxTemperature": None, "companyId": 8}, {"companyId": 0, "grain": "corn"}, {"companyId": 99, "grain": "rye"}]
+    bodies = [
+        {"maxTemperature": None, "companyId": 8},
+        {"companyId": 0, "grain": "corn"},
+        {"companyId": 99, "grain": "rye"},
+    ]
     farm.put(api_requests=[request(number, "PATCH", "silos", 1, body) for number, body in enumerate(bodies)])
     for _ in range(2):
         requests.apply_requests(farm, store, SILOS, ["PATCH"])
@@ -209,7 +242,13 @@ def test_a_verb_that_a_table_does_not_offer_is_an_error(farm, store):
 
 
 def test_refused_requests_keep_no_secrets(farm, store):
-    body = {"name": "n", "email": "n@example.com", "password": "made-up-password", "mfaSecret": "made-up-seed", "companyId": 1}
+    body = {
+        "name": "n",
+        "email": "n@example.com",
+        "password": "made-up-password",
+        "mfaSecret": "made-up-seed",
+        "companyId": 1,
+    }
     requests.apply_requests(farm.put(api_requests=[request(1, "POST", "users", body=body)]), store, USERS, ["POST"])
     assert values(store.read("refused_requests"), "reason") == ["no_parent"]
     assert "made-up" not in str([dicts(store.read(table)) for table in store.tables])
@@ -233,22 +272,37 @@ def test_later_corrections_rewrite_only_their_day(farm, store, monkeypatch):
 
 
 def test_deleting_a_missing_row_leaves_those_that_point_to_it(farm, store):
-    deletes = [request(1, "DELETE", "companies", 7), request(2, "DELETE", "silos", 9), request(3, "DELETE", "alerts", 1)]
-    farm.put(api_requests=deletes, alerts=[{"alert_id": number, "silo_id": silo_id} for number, silo_id in enumerate([1, 1, 9])])
+    deletes = [
+        request(1, "DELETE", "companies", 7),
+        request(2, "DELETE", "silos", 9),
+        request(3, "DELETE", "alerts", 1),
+    ]
+    farm.put(
+        api_requests=deletes,
+        alerts=[{"alert_id": number, "silo_id": silo_id} for number, silo_id in enumerate([1, 1, 9])],
+    )
     requests.delete_with_cascades(farm, store)
     assert values(store.read("devices"), "device_id", "silo_id") == [("a", None), ("lost", 9), ("spare", None)]
     assert values(store.read("alerts"), "alert_id") == [2]
-    assert values(store.read("effects").where("table_name = 'alerts'"), "row_key", "cause") == [("0", "cascade"), ("1", "direct")]
+    assert values(
+        store.read("effects").where("table_name = 'alerts'"), "row_key", "cause"
+    ) == [("0", "cascade"), ("1", "direct")]
     assert values(store.read("refused_requests"), "request_id") == [2]
 
 
 def test_an_export_reports_clashes_and_bad_parents(farm, store):
     emails = {1: "x@example.com", 2: "x@example.com", 3: "X@example.com"}
-    exports.export_registry(farm.put(users=[{"user_id": key, "company_id": 7, "email": text} for key, text in emails.items()]), store)
+    exports.export_registry(
+        farm.put(users=[{"user_id": key, "company_id": 7, "email": text} for key, text in emails.items()]), store
+    )
     offending = values(store.read("offending_rows"), "table_name", "row_key")
     assert offending == [("devices", "lost"), ("devices", "spare"), ("users", "1"), ("users", "2")]
 
 
 def test_a_copy_with_a_value_in_the_wrong_column_differs(spark):
-    original, shifted = (frame(spark, "companies", [{"company_id": 1, name: ""}]) for name in ("description", "address"))
-    assert integrity.differing_tables({"same": original, "other": original}, {"same": original, "other": shifted}) == ["other"]
+    original, shifted = (
+        frame(spark, "companies", [{"company_id": 1, name: ""}]) for name in ("description", "address")
+    )
+    assert integrity.differing_tables(
+        {"same": original, "other": original}, {"same": original, "other": shifted}
+    ) == ["other"]

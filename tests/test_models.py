@@ -13,7 +13,7 @@ from siloscope.plans import conditions_sql, spoilage, spoilage_sql, streams
 from siloscope.session import small_table
 from siloscope.sources.store import Store
 from siloscope.sources.tables import Tables
-from tests.support import assert_same_rows, at, dicts, frame, run_sql, values
+from tests.support import at, dicts, frame, run_sql, values
 
 LABELLED = "FROM spoilage_samples WHERE spoiled IN (0, 1)"
 DAY = 86_400
@@ -54,11 +54,15 @@ def test_the_forest_does_at_least_as_well_as_the_rule_on_the_latest_month(traine
 def test_a_reloaded_model_gives_the_same_scores(spark, trained, data_dir):
     store, model_folder = trained
     rescored = Scorer.load(model_folder).score(Tables(spark, data_dir)["spoilage_samples"])
-    assert values(rescored, "sample_id", "risk_probability") == values(store.read("sample_scores"), "sample_id", "risk_probability")
+    assert values(rescored, "sample_id", "risk_probability") == values(
+        store.read("sample_scores"), "sample_id", "risk_probability"
+    )
 
 
 def assert_agrees_with_the_rule(scores, ruled, *key):
-    both = scores.toArrow().to_pandas().merge(ruled.to_pandas(), on=list(key), suffixes=("", "_by_rule"), validate="1:1")
+    both = scores.toArrow().to_pandas().merge(
+        ruled.to_pandas(), on=list(key), suffixes=("", "_by_rule"), validate="1:1"
+    )
     assert len(both) == ruled.num_rows == scores.count()
     assert (both.scorer == "model").all()
     assert both.rule_probability.to_numpy() == pytest.approx(both.risk_probability_by_rule.to_numpy())
@@ -74,7 +78,9 @@ def test_stored_records_under_a_saved_model(spark, data_dir):
 
 def test_live_windows_under_a_saved_model(spark, data_dir):
     scores = streams.stream_model_scoring(spark, data_dir)
-    assert_agrees_with_the_rule(scores, run_sql(data_dir, conditions_sql.TIMELY_WINDOW_REPORT), "device_id", "period_start")
+    assert_agrees_with_the_rule(
+        scores, run_sql(data_dir, conditions_sql.TIMELY_WINDOW_REPORT), "device_id", "period_start"
+    )
 
 
 @pytest.mark.parametrize("is_missing", [True, False])
@@ -88,26 +94,39 @@ def test_an_unusable_model_leaves_the_rule_in_use(tables, store, tmp_path, is_mi
 
 
 def test_samples_of_one_class_fit_nothing(spark, tables, store, tmp_path):
-    tables.put(spoilage_samples=[{"sample_id": day, "observed_at": at(day * DAY), "spoiled": 0, "avg_humidity": 60} for day in (0, 99)])
+    tables.put(
+        spoilage_samples=[
+            {"sample_id": day, "observed_at": at(day * DAY), "spoiled": 0, "avg_humidity": 60} for day in (0, 99)
+        ]
+    )
     scoring.train_model(tables, store, tmp_path / "model")
     assert values(store.read("sample_scores"), "risk_probability") == [0.05, 0.05]
     assert not Path(tmp_path / "model").exists()
     assert spoilage.logistic_spoilage_model(spark, tables.folder).isEmpty()
-    assert values(spoilage.spoilage_feature_importance(spark, tables.folder), "importance", "mean_spoiled") == [(0, None)] * 10
+    assert values(
+        spoilage.spoilage_feature_importance(spark, tables.folder), "importance", "mean_spoiled"
+    ) == [(0, None)] * 10
     assert values(spoilage.compare_spoilage_models(spark, tables.folder), "auc", "is_best") == [(None, False)] * 12
 
 
 def test_the_split_is_by_time_and_leaves_out_the_unlabelled(spark):
     labels = [(0, 1), (0.000001, 0), (30 * DAY, None), (1, 2)]
-    samples = [{"sample_id": number, "observed_at": at(second), "spoiled": label} for number, (second, label) in enumerate(labels)]
+    samples = [
+        {"sample_id": number, "observed_at": at(second), "spoiled": label}
+        for number, (second, label) in enumerate(labels)
+    ]
     splits = values(with_split(frame(spark, "spoilage_samples", samples)), "sample_id", "data_split")
     assert [split for _, split in splits] == ["train", "test", "unlabelled", "unlabelled"]
 
 
 def test_importance_goes_to_the_feature_that_decides(spark):
     draws = numpy.random.default_rng(0).uniform(1, 9, (200, 2)).tolist()
-    samples = [{"std_humidity": signal, "std_temperature": noise, "spoiled": int(signal > 5)} for signal, noise in draws]
-    first, second, *constants = dicts(feature_importance(frame(spark, "spoilage_samples", samples)).orderBy("importance_rank"))
+    samples = [
+        {"std_humidity": signal, "std_temperature": noise, "spoiled": int(signal > 5)} for signal, noise in draws
+    ]
+    first, second, *constants = dicts(
+        feature_importance(frame(spark, "spoilage_samples", samples)).orderBy("importance_rank")
+    )
     assert (first["feature"], second["feature"]) == ("humid_variability", "temp_variability")
     assert first["importance"] > 0.6
     assert first["importance"] + second["importance"] == pytest.approx(1)
@@ -136,7 +155,10 @@ def test_logistic_weights_are_those_of_newtons_method(spark, data_dir):
 def test_auc_counts_ties_as_half(spark):
     scores = [("mixed", 1, 0.9), ("mixed", 1, 0.5), ("mixed", 0, 0.5), ("mixed", 0, 0.1), ("sound", 0, 0.5)]
     measured = accuracy(small_table(spark, scores, "part STRING, spoiled INT, risk_probability DOUBLE"), "part")
-    assert values(measured, "part", "auc", "squared_error") == [("mixed", 0.875, pytest.approx(0.13)), ("sound", None, 0.25)]
+    assert values(measured, "part", "auc", "squared_error") == [
+        ("mixed", 0.875, pytest.approx(0.13)),
+        ("sound", None, 0.25),
+    ]
 
 
 def test_cross_validation_on_unseen_silos(spark, data_dir):
@@ -177,6 +199,9 @@ def test_regimes_are_a_good_and_stable_clustering(spark, data_dir):
 
 def test_few_distinct_silos_give_as_many_clusters(spark, tables):
     temperatures = {1: 30, 2: 10, 3: 30, 4: 20, 5: 0, None: 20}
-    records = [{"silo_id": key, "avg_temperature": t, "avg_humidity": 60.1, "avg_co2_ppm": 400} for key, t in temperatures.items()]
+    records = [
+        {"silo_id": key, "avg_temperature": t, "avg_humidity": 60.1, "avg_co2_ppm": 400}
+        for key, t in temperatures.items()
+    ]
     clusters = spoilage.silo_condition_clusters(spark, tables.put(stored_metrics=records).folder)
     assert values(clusters, "silo_id", "cluster_id", "distance") == [(1, 1, 0), (2, 2, 0), (3, 1, 0), (4, 3, 0)]

@@ -46,7 +46,9 @@ TEMPERATURES = {
     '{"temperature": 1, "tags": [], "temperature": 2}': 2.0,
     '{"temperature": 3, "probe": {"temperature": 9}}': 3.0,
     '"{\\"temperature\\": 24.5}"': 24.5,
-    **dict.fromkeys(f'{{"temperature": {text}}}' for text in ('"true"', '"21,5"', '"1d"', '"0x1p3"', '""', "null", "[1]")),
+    **dict.fromkeys(
+        f'{{"temperature": {text}}}' for text in ('"true"', '"21,5"', '"1d"', '"0x1p3"', '""', "null", "[1]")
+    ),
     '{"temperature": {"raw": 1}}': None,
     '{"Temperature": 1}': None,
     '{"air_temperature": 1}': None,
@@ -100,7 +102,9 @@ def test_skipping_the_parser_never_changes_a_result(spark):
 
     def number():
         digits = "".join(draw.choices("0019", k=draw.randint(1, 9)))
-        return draw.choice(["", "-"]) + digits + draw.choice(["", "." + "".join(draw.choices("0057", k=draw.randint(1, 8)))])
+        return draw.choice(["", "-"]) + digits + draw.choice(
+            ["", "." + "".join(draw.choices("0057", k=draw.randint(1, 8)))]
+        )
 
     def value():
         return draw.choice([number()] * 6 + ["null", '"a b"', '", "', '"/:{"', '"\\/"', '"é"', f'{{"x": {number()}}}'])
@@ -151,14 +155,25 @@ def test_a_key_gives_back_the_whole_device_id(spark):
 
 def test_a_payload_cannot_forge_its_envelope(spark):
     payloads = ['{"n": 1}', "null", '"text"', '1,"device_id":"other"', '1] ,"device_id":"other"', "", None]
-    landed = frame(spark, "raw_messages", [message(seq, 'devices/"é\\/data', 1.9, text) for seq, text in enumerate(payloads)])
-    wrapped = [json.loads(text) if text else reason for _, text, reason in values(messages.wrap(landed), "seq", "envelope", "reason")]
+    landed = frame(
+        spark, "raw_messages", [message(seq, 'devices/"é\\/data', 1.9, text) for seq, text in enumerate(payloads)]
+    )
+    wrapped = [
+        json.loads(text) if text else reason
+        for _, text, reason in values(messages.wrap(landed), "seq", "envelope", "reason")
+    ]
     forwarded = [envelope('"é\\', 1, payload) for payload in ({"n": 1}, None, "text", 1)]
     assert wrapped == [*forwarded[:3], "not_json", forwarded[3], "no_payload", "no_payload"]
 
 
 def test_the_legacy_bridge_adds_an_estimate_and_keeps_the_rest(spark):
-    estimates = [(7000, 59.8), (True, pytest.approx(116.6020682 * 5500**2.7690348537, rel=1e-13)), ("7000", None), (-5, None), ([0], None)]
+    estimates = [
+        (7000, 59.8),
+        (True, pytest.approx(116.6020682 * 5500**2.7690348537, rel=1e-13)),
+        ("7000", None),
+        (-5, None),
+        ([0], None),
+    ]
     cases = [({"co2_ppm": 1, "mq_rs": ohms, "z": {"é": None}}, {"co2_ppm": ppm}) for ohms, ppm in estimates]
     cases += [({"co2_ppm": 1, "mq_rs": nothing}, {}) for nothing in (None, False, 0, 0.0, "", [], {})] + [({}, {})]
     landed = [message(seq, "devices/A/data", 0, json.dumps(payload)) for seq, (payload, _) in enumerate(cases)]
@@ -176,7 +191,10 @@ def test_each_bad_record_is_isolated_with_its_reason(spark):
         **dict.fromkeys([None, "", "{broken", "{'device_id': 'a'}", '{"device_id": "a", "payload": "\\q}'], "not_json"),
         **dict.fromkeys(["[{}]", "null", "7", '"ping"'], "not_object"),
         **dict.fromkeys(['{"device_id": 7}', '{"device_id": ["a"]}'], "bad_field"),
-        **{f'{{"timestamp": {text}}}': "bad_field" for text in ('"7"', "7.0", "7e2", "-1", "253402300800", "true", "9" * 30)},
+        **{
+            f'{{"timestamp": {text}}}': "bad_field"
+            for text in ('"7"', "7.0", "7e2", "-1", "253402300800", "true", "9" * 30)
+        },
         **dict.fromkeys(['{"timestamp": 0}', ' {"timestamp": 253402300799}', '{"Timestamp": "soon"}'], "ok"),
     }
     decoded = envelopes.decode(frame(spark, "envelope_log", [record(*numbered) for numbered in enumerate(statuses)]))
@@ -208,7 +226,11 @@ def test_the_last_arrival_wins_even_if_it_is_older(spark):
 
 
 def test_a_channel_carries_only_its_device(spark):
-    log = frame(spark, "envelope_log", [record(number, envelope(name, 1, [number])) for number, name in enumerate(["a", "A", "a:b"])])
+    log = frame(
+        spark,
+        "envelope_log",
+        [record(number, envelope(name, 1, [number])) for number, name in enumerate(["a", "A", "a:b"])],
+    )
     followed = envelopes.follow_devices(envelopes.device_updates(envelopes.envelopes(log)), "a")
     assert values(followed, "device_id", "epoch_s", "payload") == [("a", START_S + 1, "[0]")]
 
@@ -216,11 +238,17 @@ def test_a_channel_carries_only_its_device(spark):
 def test_a_chart_point_needs_both_members_but_not_their_values(spark):
     both = {"temperature": 20, "humidity": None}
     payloads = [both, {**both, "tags": []}, {"temperature": 20}, json.dumps(json.dumps(both))]
-    points = history.chart_points(frame(spark, "sensor_history", [entry("a", *numbered) for numbered in enumerate(payloads)]))
-    assert values(points, "ts_ms", "temperature", "humidity") == [((START_S + second) * 1000, 20.0, None) for second in (0, 1)]
+    points = history.chart_points(
+        frame(spark, "sensor_history", [entry("a", *numbered) for numbered in enumerate(payloads)])
+    )
+    assert values(points, "ts_ms", "temperature", "humidity") == [
+        ((START_S + second) * 1000, 20.0, None) for second in (0, 1)
+    ]
 
 
 def test_the_census_counts_a_repeated_member_once(spark):
     payloads = ['{"a": 1, "a": "x", "\\u0062": null}', '"{\\"a\\": \\"1\\"}"', "[1]"]
     census = quality.member_census(frame(spark, "sensor_history", [entry("d", 0, text) for text in payloads]))
-    assert values(census, "member_name", "json_kind", "entries", "legacy_entries") == [("a", "string", 2, 1), ("b", "null", 1, 0)]
+    assert values(
+        census, "member_name", "json_kind", "entries", "legacy_entries"
+    ) == [("a", "string", 2, 1), ("b", "null", 1, 0)]

@@ -21,9 +21,15 @@ def test_the_registry_keeps_a_device_at_exactly_60_seconds(spark, tables):
     heard = beats(("a", 10), ("a", 10), ("a", 70), ("a", 131), ("stranger", 0), end=191)
     tables.put(raw_messages=heard, devices=[{"device_id": "a"}, {"device_id": "mute"}])
     transitions = presence.presence_transitions(spark, tables.folder)
-    assert values(transitions, "changed_at", "new_state") == [(at(10), "online"), (at(130), "offline"), (at(131), "online")]
+    assert values(transitions, "changed_at", "new_state") == [
+        (at(10), "online"),
+        (at(130), "offline"),
+        (at(131), "online"),
+    ]
     uptime = presence.device_uptime(spark, tables.folder)
-    assert values(uptime, "device_id", "sessions", "online_s", "longest_outage_s") == [("a", 2, 180, 10), ("mute", 0, 0, 191)]
+    assert values(
+        uptime, "device_id", "sessions", "online_s", "longest_outage_s"
+    ) == [("a", 2, 180, 10), ("mute", 0, 0, 191)]
 
 
 def test_a_span_of_no_length_has_no_uptime(spark, tables):

@@ -47,12 +47,17 @@ def test_sliced_numbering_equals_a_plain_window(skewed):
 @pytest.mark.parametrize("inclusive", [True, False])
 def test_as_of_equals_a_search_per_probe(skewed, inclusive):
     probes, events = skewed.where("id % 2 = 0"), skewed.where("id % 2 = 1")
-    counted = as_of(Timeline(probes, "at", "id"), Timeline(events, "at", "id"), ["key"], inclusive=inclusive, seen=(F.sum, F.lit(1)))
+    counted = as_of(
+        Timeline(probes, "at", "id"), Timeline(events, "at", "id"), ["key"], inclusive=inclusive, seen=(F.sum, F.lit(1))
+    )
     times = {}
     for key, moment in values(events.dropna(), "key", "at"):
         times.setdefault(key, []).append(moment)
     search = bisect.bisect_right if inclusive else bisect.bisect_left
-    expected = [(number, search(times.get(key, []), moment) or None) for number, key, moment in values(probes, "id", "key", "at")]
+    expected = [
+        (number, search(times.get(key, []), moment) or None)
+        for number, key, moment in values(probes, "id", "key", "at")
+    ]
     assert values(counted, "id", "seen") == expected
 
 
@@ -64,7 +69,9 @@ def test_a_lookup_between_two_aggregations_still_splits_its_hot_key(spark, skewe
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
     }
     with overriding(spark, adaptive):
-        totals = lookup(skewed, skewed.groupBy("key").count(), "key").groupBy("key").agg(F.sum(F.col("id") / F.col("count")))
+        totals = lookup(
+            skewed, skewed.groupBy("key").count(), "key"
+        ).groupBy("key").agg(F.sum(F.col("id") / F.col("count")))
         totals.collect()
         assert "skew=true" in plan_of(totals)
 

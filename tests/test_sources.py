@@ -8,9 +8,11 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from siloscope.session import concurrently
 from siloscope.sources import connectors
+from siloscope.sources.files import Files
 from siloscope.sources.schemas import column_types
-from siloscope.sources.scratch import SHARED_FOLDER_SETTING, materialize, shared_folder
+from siloscope.sources.scratch import SHARED_FOLDER_SETTING, materialize, scratch_folder, scratch_scope, shared_folder
 from siloscope.sources.store import Store, append, replace, replace_partitions
 from siloscope.sources.tables import SchemaMismatch, Tables
 from tests.support import START, arrow_table, dicts, frame, record, values
@@ -27,7 +29,9 @@ def test_only_the_named_partitions_are_replaced(spark, store):
     assert values(store.read("numbers"), "id") == [*range(-10, 0), 5, 6]
     assert values(store.read("numbers", {0}), "id", "part") == [(5, 0), (6, 0)]
     assert len(before & set(store.folders("numbers"))) == 1
-    assert store.unused_folders() == sorted(f"{store.root}/{folder}" for folder in before - set(store.folders("numbers")))
+    assert store.unused_folders() == sorted(
+        f"{store.root}/{folder}" for folder in before - set(store.folders("numbers"))
+    )
     assert all(Path(folder).exists() for folder in store.unused_folders())
 
 
@@ -91,10 +95,20 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
     assert shared_folder(spark).removeprefix("file:") in first
 
 
+def test_a_scope_removes_its_own_scratch_folders_and_no_others(spark):
+    outside = scratch_folder(spark)
+    with scratch_scope():
+        inside = concurrently(spark, scratch_folder, [spark, spark])
+    files = Files(spark, outside)
+    assert [files.exists(folder) for folder in (outside, *inside, scratch_folder(spark))] == [True, False, False, True]
+
+
 @pytest.mark.parametrize("master", ["yarn", "spark://host:7077", "local-cluster[2,1,1024]"])
 def test_a_cluster_never_falls_back_to_a_local_folder(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
-    assert shared_folder(SimpleNamespace(sparkContext=context, conf={SHARED_FOLDER_SETTING: "hdfs:/shared"})) == "hdfs:/shared"
+    assert shared_folder(
+        SimpleNamespace(sparkContext=context, conf={SHARED_FOLDER_SETTING: "hdfs:/shared"})
+    ) == "hdfs:/shared"
     with pytest.raises(RuntimeError, match=SHARED_FOLDER_SETTING):
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
 

@@ -11,6 +11,7 @@ from pyspark.errors import StreamingQueryException
 
 from siloscope.plans import streams
 from siloscope.registry.entities import ALERTS
+from siloscope.session import overriding
 from siloscope.sources.store import Store
 from siloscope.sources.tables import stream_table
 from siloscope.streaming import bridge, ingest, presence, reports, requests
@@ -62,6 +63,12 @@ def state_rows(query):
     return sum(operator["numRowsTotal"] for operator in query.lastProgress["stateOperators"])
 
 
+@pytest.fixture(autouse=True)
+def few_state_stores(spark):
+    with overriding(spark, {"spark.sql.shuffle.partitions": "2"}):
+        yield
+
+
 @pytest.fixture
 def farm(tables):
     return tables.put(
@@ -72,7 +79,9 @@ def farm(tables):
 
 def test_the_bridge_forwards_each_message_once_through_crashes_and_feeds_ingest(spark, tables, store, monkeypatch):
     feeder = Feeder(store, "raw_messages", bridge.start_bridge)
-    feeder.crash(monkeypatch, message(2, "devices/a/data", 1, "2"), message(1, "devices/a/data", 0, "1"), after_commit=False)
+    feeder.crash(
+        monkeypatch, message(2, "devices/a/data", 1, "2"), message(1, "devices/a/data", 0, "1"), after_commit=False
+    )
     feeder.crash(monkeypatch, after_commit=True)
     feeder.run(message(3, "devices/a/data", 2, "3"), message(4, "devices/a/data", 3, "{"))
     log = feeder.values("envelope_log", "log_offset", "log_partition", "record_key")
@@ -80,7 +89,9 @@ def test_the_bridge_forwards_each_message_once_through_crashes_and_feeds_ingest(
     assert feeder.values("rejected_messages", "seq", "reason") == [(4, "not_json")]
 
     history = Store.scratch(spark)
-    ingest.start_ingest(stream_table(spark, "envelope_log", f"{store.root}/envelope_log"), tables, history).awaitTermination()
+    ingest.start_ingest(
+        stream_table(spark, "envelope_log", f"{store.root}/envelope_log"), tables, history
+    ).awaitTermination()
     assert values(history.read("sensor_history"), "payload") == ["1", "2", "3"]
     assert values(history.read("last_state"), "log_partition", "payload") == [(log[0][1], "3")]
 
@@ -141,7 +152,9 @@ def test_dedupe_remembers_for_the_retention_and_no_longer(store, monkeypatch):
     feeder = Feeder(store, "envelope_log", partial(ingest.start_dedupe, retention_seconds=100))
     original, ahead = envelope("a", 0, {"n": 1}), envelope("fast", 198, {})
     feeder.crash(monkeypatch, record(1, original, 0), record(2, ahead, 99), after_commit=True)
-    assert state_rows(feeder.run(record(3, json.dumps(original, indent=1), 99.5), record(4, envelope("b", 0, {}), 99.5))) == 3
+    assert state_rows(
+        feeder.run(record(3, json.dumps(original, indent=1), 99.5), record(4, envelope("b", 0, {}), 99.5))
+    ) == 3
     assert state_rows(feeder.run(record(5, original, 100), record(6, ahead, 297))) == 1
     assert state_rows(feeder.run(record(7, envelope("a", 297, {}), 297))) == 2
     assert feeder.values("distinct_envelopes", "device_id") == ["a", "a", "b", "fast"]
@@ -165,7 +178,9 @@ def test_a_window_closes_after_the_delay_and_a_fast_clock_cannot_hurry_it(farm,
 
 
 def test_a_stream_falls_back_to_the_rule_without_a_model(farm, store, tmp_path):
-    feeder = Feeder(store, "sensor_history", partial(reports.start_window_report, tables=farm, model_folder=tmp_path / "none"))
+    feeder = Feeder(
+        store, "sensor_history", partial(reports.start_window_report, tables=farm, model_folder=tmp_path / "none")
+    )
     end_stream(store)
     feeder.run(entry("a", 0, {"humidity": 60}))
     assert feeder.values("window_metrics", "scorer", "rule_probability", "risk_probability") == [("rule", 0.05, 0.05)]
@@ -184,10 +199,14 @@ def test_alerts_from_the_log_count_a_resend_once(farm, store, monkeypatch):
 
 def test_the_registry_follows_heartbeats_in_any_order(tables, store):
     stored = {"beating": (False, None), "never": (True, None), "future": (False, at(900)), "silent": (True, at(0))}
-    tables.put(devices=[{"device_id": name, "is_online": flag, "last_seen_at": seen} for name, (flag, seen) in stored.items()])
+    tables.put(
+        devices=[{"device_id": name, "is_online": flag, "last_seen_at": seen} for name, (flag, seen) in stored.items()]
+    )
     feeder = Feeder(store, "raw_messages", partial(presence.start_registry_sync, tables=tables))
     feeder.run(message(9, "devices/silent/data", 70))
-    feeder.run(*(message(seq, f"devices/{name}/hello", 10) for seq, name in enumerate(["beating", "future", "stranger"])))
+    feeder.run(
+        *(message(seq, f"devices/{name}/hello", 10) for seq, name in enumerate(["beating", "future", "stranger"]))
+    )
     assert feeder.values("devices", "device_id", "is_online", "last_seen_at") == [
         ("beating", True, at(10)),
         ("future", True, at(900)),
@@ -235,7 +254,9 @@ def test_a_silent_sample_fleet_goes_offline(spark, data_dir):
 def test_limits_change_for_later_records_across_restarts(farm, store):
     def post(number):
         period = dict.fromkeys(("periodStart", "periodEnd"), "2025-03-11T04:00:00")
-        return request(number, "POST", "metrics", body={"siloId": 1, **period, "averageTemperature": 35, "averageHumidity": 70})
+        return request(
+            number, "POST", "metrics", body={"siloId": 1, **period, "averageTemperature": 35, "averageHumidity": 70}
+        )
 
     def patch(number, **body):
         return request(number, "PATCH", "silos", 1, body)
@@ -255,7 +276,17 @@ def test_an_edit_is_applied_once_and_not_after_a_delete(tables, store, monkeypat
     tables.put(alerts=[{"alert_id": 1}, {"alert_id": 2, "message": "old"}])
     start = partial(requests.start_request_merge, tables=tables, entity=ALERTS, verbs=["PATCH", "DELETE"])
     feeder = Feeder(store, "api_requests", start)
-    feeder.crash(monkeypatch, request(1, "DELETE", "alerts", 1), request(2, "PATCH", "alerts", 2, {"message": None}), after_commit=True)
+    feeder.crash(
+        monkeypatch,
+        request(1, "DELETE", "alerts", 1),
+        request(2, "PATCH", "alerts", 2, {"message": None}),
+        after_commit=True,
+    )
     feeder.run(request(3, "PATCH", "alerts", 1, {}), request(4, "PATCH", "alerts", 2, {"emailSent": True}))
     assert feeder.values("alerts", "alert_id", "message", "email_sent") == [(2, None, True)]
-    assert feeder.values("outcomes", "request_id", "status") == [(1, "applied"), (2, "applied"), (3, "not_found"), (4, "applied")]
+    assert feeder.values("outcomes", "request_id", "status") == [
+        (1, "applied"),
+        (2, "applied"),
+        (3, "not_found"),
+        (4, "applied"),
+    ]
