@@ -203,5 +203,7 @@ def test_window_bodies_are_valid_and_read_back_as_the_report(spark, data_dir):
     posted = read_changes(
         bodies.withColumns(as_request).withColumnRenamed("device_id", "target_key"), METRICS, ["POST"]
     )
-    expected = f"SELECT * EXCLUDE (device_id, reading_count, corr_hum_co2), device_id AS target_key FROM ({conditions_sql.WINDOW_REPORT})"
+    expected = f"""
+        SELECT * EXCLUDE (device_id, reading_count, corr_hum_co2), device_id AS target_key
+        FROM ({conditions_sql.WINDOW_REPORT})"""
     assert_same_rows(dicts(posted), run_sql(data_dir, expected).to_pylist())
