@@ -12,6 +12,7 @@ from siloscope.operators.messages import envelope_text
 from siloscope.operators.ordering import Timeline, as_of
 from siloscope.operators.projection import compute_once
 from siloscope.operators.readings import with_measures
+from siloscope.operators.skew import lookup
 from siloscope.session import built_once
 
 # What an envelope without a device or without a payload is taken to have.
@@ -149,6 +150,7 @@ def latest_states(candidates: DataFrame) -> DataFrame:
 
     The result is itself a set of candidates, so merging in any order, or twice, gives the same states.
     """
+    # Structs compare field by field, and 'log' sorts after 'history'.
     precedence = F.struct("origin", "written_at", *POSITION, "epoch_s", "payload")
     return candidates.groupBy("device_id").agg(F.max(precedence).alias("state")).select("device_id", "state.*")
 
@@ -165,9 +167,10 @@ def device_updates(arrivals: DataFrame) -> DataFrame:
     )
 
 
-def follow_devices(updates: DataFrame, *device_ids: str) -> DataFrame:
-    """What a client of these devices' channels receives, parsed back into envelopes."""
-    wanted = updates.where(F.col("channel").isin([routing.CHANNEL_PREFIX + each for each in device_ids]))
+def follow_devices(updates: DataFrame, followed: DataFrame) -> DataFrame:
+    """What a client of the ``followed`` devices' channels receives, parsed back into envelopes."""
+    channels = followed.select(routing.channel("device_id").alias("channel")).distinct()
+    wanted = lookup(updates, channels, "channel", "left_semi")
     message = F.col("message").cast("binary").alias("record_value")
     return accepted(decode(wanted.select(*POSITION, "arrived_at", message)))
 

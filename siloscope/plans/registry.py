@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from siloscope.jobs import exports, requests
+from siloscope.jobs.stored_tables import insert_receipts, with_request_counts
 from siloscope.plans.running import run_job
 from siloscope.registry import integrity, views
 from siloscope.registry.entities import COMPANIES, DEVICES, ENTITIES, METRICS, SILOS, USERS, Entity
@@ -74,7 +75,7 @@ def validate_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _inserts(spark: SparkSession, data_dir: str, entity: Entity) -> DataFrame:
     store = run_job(spark, data_dir, requests.apply_requests, entity, ["POST"])
-    return requests.insert_receipts(store, entity, applied="inserted").drop("updated_at")
+    return insert_receipts(store, entity, applied="inserted").drop("updated_at")
 
 
 def insert_companies(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,7 +98,7 @@ def upsert_devices(spark: SparkSession, data_dir: str) -> DataFrame:
     store = run_job(spark, data_dir, requests.apply_requests, DEVICES, ["POST"])
     known = Tables(spark, data_dir)["devices"].select("device_id", F.lit(False).alias("is_new"))
     return (
-        requests.with_request_counts(store, DEVICES, "POST", "requests_applied")
+        with_request_counts(store, DEVICES, "POST", "requests_applied")
         .join(known, "device_id", "left")
         .fillna(True, ["is_new"])
         .select(*_PUBLIC_DEVICE, "is_new", "requests_applied")
@@ -106,7 +107,7 @@ def upsert_devices(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _patched(spark: SparkSession, data_dir: str, entity: Entity, *verbs: str) -> DataFrame:
     store = run_job(spark, data_dir, requests.apply_requests, entity, verbs)
-    return requests.with_request_counts(store, entity, "PATCH", "patches")
+    return with_request_counts(store, entity, "PATCH", "patches")
 
 
 def patch_companies(spark: SparkSession, data_dir: str) -> DataFrame:

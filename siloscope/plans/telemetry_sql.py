@@ -113,6 +113,11 @@ DEVICE_LAST_STATE = f"""
     QUALIFY row_number() OVER (
         PARTITION BY device_id ORDER BY arrived_at DESC, log_partition DESC, log_offset DESC) = 1"""
 
+FOLLOWED_UPDATES = f"""
+    SELECT log_partition, log_offset, arrived_at, device_id, epoch_s, temperature, humidity
+    FROM ({readings_of(ENVELOPES)})
+    WHERE device_id IN (SELECT target_key FROM api_requests WHERE verb = 'GET' AND entity = 'device_updates')"""
+
 _LAST_STORED_SECOND = f"(SELECT {whole_seconds('max(stored_at)')} FROM sensor_history)"
 
 RECENT_HISTORY = f"""

@@ -231,7 +231,8 @@ def test_a_channel_carries_only_its_device(spark):
         "envelope_log",
         [record(number, envelope(name, 1, [number])) for number, name in enumerate(["a", "A", "a:b"])],
     )
-    followed = envelopes.follow_devices(envelopes.device_updates(envelopes.envelopes(log)), "a")
+    chosen = frame(spark, "devices", [{"device_id": "a"}] * 2)
+    followed = envelopes.follow_devices(envelopes.device_updates(envelopes.envelopes(log)), chosen)
     assert values(followed, "device_id", "epoch_s", "payload") == [("a", START_S + 1, "[0]")]
 
 
