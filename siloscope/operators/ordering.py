@@ -17,13 +17,13 @@ from pyspark.sql import functions as F
 from siloscope.operators.projection import compute_once
 
 SLICE_ROWS_SETTING = "spark.siloscope.sliceRows"
-_DEFAULT_SLICE_ROWS = 25_000
+_DEFAULT_SLICE_ROWS = 5_000
 
 # An input of no more than this many slices' worth of rows is too small to be worth cutting.
-_MIN_SLICES = 8
+_MIN_SLICES = 32
 
 # Bounds both things that are broadcast here, the cuts and the per-slice summaries, whatever the input.
-MAX_CUTS = 32_768
+MAX_CUTS = 131_072
 
 Running = tuple[Callable[[Column], Column], Column]
 

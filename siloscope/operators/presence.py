@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from siloscope.functions.times import MICROS, MINUTE, floor_div, plus_seconds, seconds_between
 from siloscope.operators.sessions import sessionize
-from siloscope.operators.skew import lookup
+from siloscope.operators.skew import enrich
 from siloscope.operators.spans import Span
 
 
@@ -170,7 +170,7 @@ def coverage_gaps(
     )
     gap_s = seconds_between("gap_start", "gap_end")
     return (
-        _coverage(watched, "silo_id", lookup(beats, assigned, "device_id", "inner"), span, rule)
+        _coverage(watched, "silo_id", enrich(beats, assigned, "device_id", ["seq"]), span, rule)
         .select("silo_id", F.inline(outages), "company_id", "device_count")
         .where(gap_s >= min_gap_seconds)
         .select("silo_id", "gap_start", "gap_end", gap_s.alias("gap_s"), "company_id", "device_count")

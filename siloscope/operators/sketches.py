@@ -9,7 +9,7 @@ from siloscope.functions import routing
 from siloscope.functions.numbers import is_finite
 from siloscope.functions.times import DAY, HOUR, period_start
 from siloscope.operators.messages import device_messages
-from siloscope.operators.readings import delay_seconds
+from siloscope.operators.readings import delay_seconds, typed_readings
 from siloscope.operators.skew import enrich, lookup
 
 # 2^14 HyperLogLog registers: at most 16 KB per hour, with a standard error under 1 %.
@@ -41,14 +41,14 @@ def active_devices(sketches: DataFrame) -> DataFrame:
     return merged.select(*key, "entries", F.hll_sketch_estimate("devices").alias("approx_devices"))
 
 
-def condition_quantiles(readings: DataFrame, devices: DataFrame, silos: DataFrame) -> DataFrame:
+def condition_quantiles(history: DataFrame, devices: DataFrame, silos: DataFrame) -> DataFrame:
     """The 5th, 50th and 95th percentile of each measure per grain, as a guide to setting limits."""
     measures = ["temperature", "humidity", "co2_ppm"]
     levels = {"p05": 0.05, "p50": 0.5, "p95": 0.95}
     grains = lookup(devices.select("device_id", "silo_id"), silos.select("silo_id", "grain"), "silo_id", "inner")
     quantiles = F.percentile_approx("value", list(levels.values()), _QUANTILE_ACCURACY)
     return (
-        enrich(readings, grains.drop("silo_id"), "device_id", ["epoch_s", *measures])
+        enrich(typed_readings(history), grains.drop("silo_id"), "device_id", ["epoch_s", *measures], source=history)
         .unpivot("grain", measures, "measure_name", "value")
         .where(is_finite(F.col("value")))
         .groupBy("grain", "measure_name")

@@ -12,6 +12,10 @@ STREAM_SALTS_SETTING = "spark.siloscope.streamSalts"
 _DEFAULT_BROADCAST_BYTES = 64 << 20
 _DEFAULT_STREAM_SALTS = 16
 
+# A sketch names at most 1 / share keys, so salting adds at most 100 × 4,096 rows to a table.
+_HOT_SHARE = 0.01
+_HOT_KEY_SALTS = 4_096
+
 
 def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "left") -> DataFrame:
     """Join ``rows``, whose keys may be hot, to a ``table`` that has few rows per key.
@@ -27,19 +31,24 @@ def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str
     return left.join(right, ["_key_hash", *keys], how).drop("_key_hash")
 
 
-def enrich(rows: DataFrame, table: DataFrame, on: str, spread_by: Sequence[str]) -> DataFrame:
-    """Inner ``lookup`` for telemetry, where avoiding a shuffle is worth measuring the table first.
+def enrich(
+    rows: DataFrame, table: DataFrame, on: str, spread_by: Sequence[str], source: DataFrame | None = None
+) -> DataFrame:
+    """Inner ``lookup`` for telemetry, whose volume makes it worth measuring both sides first.
 
-    A stateful stream has no adaptive execution. If the table is too large to broadcast, each key of a
-    stream is therefore salted by the ``spread_by`` columns.
+    A table within the size limit is broadcast. Otherwise the frequent keys are salted by the ``spread_by``
+    columns, and only their rows of the table are copied. They are counted in ``source`` if that has the
+    same keys and is cheaper to read. A stream cannot be counted in advance, so all its keys get a few salts.
     """
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), on)
-    if not rows.isStreaming:
-        return lookup(rows, table, on, "inner")
-    salts = int(rows.sparkSession.conf.get(STREAM_SALTS_SETTING, str(_DEFAULT_STREAM_SALTS)))
-    salted = rows.withColumn("_salt", F.pmod(F.hash(*spread_by), F.lit(salts)))
-    copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+    if rows.isStreaming:
+        salts = F.lit(int(rows.sparkSession.conf.get(STREAM_SALTS_SETTING, str(_DEFAULT_STREAM_SALTS))))
+    else:
+        frequent = (rows if source is None else source).freqItems([on], _HOT_SHARE).first()[0]
+        salts = F.when(F.col(on).isin(frequent), _HOT_KEY_SALTS).otherwise(1)
+    salted = rows.withColumn("_salt", F.pmod(F.hash(*spread_by), salts))
+    copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return salted.join(copies, [on, "_salt"]).drop("_salt")
 
 

@@ -113,7 +113,8 @@ def silo_readings(entries: DataFrame, limits: DataFrame, settings: ReportSetting
 
     Payloads are parsed first, so that a registry too large to broadcast shuffles numbers and no text.
     """
-    return enrich(typed_readings(entries, settings.baseline_ohms), limits, "device_id", ["epoch_s", *_MEASURES])
+    readings = typed_readings(entries, settings.baseline_ohms)
+    return enrich(readings, limits, "device_id", ["epoch_s", *_MEASURES], source=entries)
 
 
 def score_windows(readings: DataFrame, settings: ReportSettings = ReportSettings(), **more: Column) -> DataFrame:

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from siloscope.jobs.reports import sketch_active_devices
 from siloscope.operators import envelopes, sketches
-from siloscope.operators.readings import typed_readings
 from siloscope.plans.running import run_job
 from siloscope.sources.tables import Tables
 
@@ -19,8 +18,7 @@ def approx_active_devices(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_condition_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The usual range of temperature, humidity and CO₂ for each grain."""
     tables = Tables(spark, data_dir)
-    readings = typed_readings(tables.parallel("sensor_history"))
-    return sketches.condition_quantiles(readings, tables["devices"], tables["silos"])
+    return sketches.condition_quantiles(tables.parallel("sensor_history"), tables["devices"], tables["silos"])
 
 
 def approx_heavy_senders(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -25,7 +25,7 @@ LOCAL_SETTINGS = {
 # Forces on small tables the paths that large ones take, in a session with other conventions.
 AS_IF_LARGE = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
-    SLICE_ROWS_SETTING: "8",
+    SLICE_ROWS_SETTING: "2",
     "spark.sql.session.timeZone": "Asia/Kathmandu",
     "spark.sql.ansi.enabled": "false",
 }

@@ -84,6 +84,14 @@ def test_a_registry_is_broadcast_only_under_its_size_limit(spark, skewed):
             assert "Broadcast" not in plan_of(enrich(skewed, registry, "key", ["id"]))
 
 
+def test_beyond_the_limit_a_hot_key_is_salted_even_without_adaptive_execution(spark, skewed):
+    registry = skewed.select("key").distinct()
+    with overriding(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}):
+        joined = enrich(skewed, registry, "key", ["id"]).withColumn("task", F.spark_partition_id())
+        assert values(joined, "id") == values(skewed.dropna(), "id")
+        assert max(values(joined.groupBy("task").count(), "count")) < ROWS / 6
+
+
 def test_the_report_parses_once_and_shuffles_once(spark, data_dir):
     tables = Tables(spark, data_dir)
     plan = plan_of(windows.window_report(tables["sensor_history"], tables["devices"], tables["silos"]))
