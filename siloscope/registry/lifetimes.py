@@ -1,12 +1,14 @@
 """When stored rows stop existing, on the clock of request ids.
 
-Knowing each row's ``removed_at`` turns "is it present at this moment?" into a join and a comparison,
-which lets requests be judged all at once instead of one by one. A row is present up to and including
-the request that removes it.
+Knowing each removed row's ``removed_at`` turns "is it present at this moment?" into a join and a comparison,
+which lets requests be decided all at once instead of one by one. A row is present up to and including the
+request that removes it.
 """
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,33 +21,40 @@ BEGINNING = -(2**63)
 NEVER = 2**63 - 1
 
 
-def lifetimes(rows: DataFrame, entity: Entity, removals: DataFrame | None) -> DataFrame:
-    """The key and ``removed_at`` of every stored row."""
-    keys = rows.select(entity.key)
-    if removals is None:
-        return keys.withColumn("removed_at", F.lit(NEVER))
-    return keys.join(removals, entity.key, "left").withColumn("removed_at", F.coalesce("removed_at", F.lit(NEVER)))
+@dataclass(frozen=True)
+class Parents:
+    """The parent table as stored and, if the same requests remove some of its rows, when they do."""
+
+    rows: DataFrame
+    removals: DataFrame | None = None
+
+
+def check_targets(changes: DataFrame, entity: Entity, rows: DataFrame) -> DataFrame:
+    """Refuse each PATCH and DELETE that names no stored row."""
+    joined = lookup(changes, rows.select(entity.key, F.lit(True).alias("is_stored")), entity.key)
+    return refuse(joined, "not_found", (F.col("verb") != "POST") & F.col("is_stored").isNull()).drop("is_stored")
 
 
-def check_targets(changes: DataFrame, entity: Entity, own: DataFrame) -> DataFrame:
-    """Refuse each PATCH and DELETE whose row is not present at that moment."""
-    is_present = F.coalesce(F.col("request_id") <= F.col("removed_at"), F.lit(False))
-    is_missing = (F.col("verb") != "POST") & ~is_present
-    return refuse(lookup(changes, own, entity.key), "not_found", is_missing).drop("removed_at")
+def check_removals(changes: DataFrame, entity: Entity, removals: DataFrame) -> DataFrame:
+    """Refuse the changes that come after their row was removed."""
+    is_too_late = F.col("request_id") > F.col("removed_at")
+    return refuse(lookup(changes, removals, entity.key), "not_found", is_too_late).drop("removed_at")
 
 
-def check_parents(changes: DataFrame, entity: Entity, parents: DataFrame) -> DataFrame:
+def check_parents(changes: DataFrame, entity: Entity, parents: Parents) -> DataFrame:
     """Refuse changes that name a parent that is not present at that moment; add ``parent_removed_at``."""
     key = entity.parent.key
-    joined = lookup(changes, parents.withColumnRenamed("removed_at", "parent_removed_at"), key)
+    lives, removed_at = parents.rows.select(key), F.lit(NEVER)
+    if parents.removals is not None:
+        lives, removed_at = lives.join(parents.removals, key, "left"), F.coalesce("removed_at", removed_at)
+    joined = lookup(changes, lives.select(key, removed_at.alias("parent_removed_at")), key)
     is_present = F.coalesce(F.col("request_id") <= F.col("parent_removed_at"), F.lit(False))
     return refuse(joined, "no_parent", gives(key) & ~is_present)
 
 
-def direct_removals(rows: DataFrame, changes: DataFrame, entity: Entity) -> DataFrame:
-    """The first DELETE that names each stored row."""
-    first = applied(changes, "DELETE").groupBy(entity.key).agg(F.min("request_id").alias("removed_at"))
-    return first.join(rows.select(entity.key), entity.key)
+def direct_removals(changes: DataFrame, entity: Entity) -> DataFrame:
+    """The first DELETE of each row, from changes whose targets are checked."""
+    return applied(changes, "DELETE").groupBy(entity.key).agg(F.min("request_id").alias("removed_at"))
 
 
 def doomed_rows(rows: DataFrame, entity: Entity, parent_removals: DataFrame) -> DataFrame:
@@ -70,5 +79,5 @@ def cascading_removals(rows: DataFrame, changes: DataFrame, entity: Entity, pare
         .rows.where(F.col("parent_removed_at") < F.coalesce("left_at", F.lit(NEVER)))
         .select(entity.key, F.col("parent_removed_at").alias("removed_at"))
     )
-    either = fatal.unionByName(direct_removals(rows, changes, entity))
+    either = fatal.unionByName(direct_removals(changes, entity))
     return either.groupBy(entity.key).agg(F.min("removed_at").alias("removed_at"))

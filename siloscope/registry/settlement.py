@@ -21,25 +21,18 @@ from siloscope.registry.changes import (
 from siloscope.registry.entities import COMPANIES, ENTITIES, Entity, children_of
 from siloscope.registry.lifetimes import (
     NEVER,
+    Parents,
     cascading_removals,
     check_parents,
+    check_removals,
     check_targets,
     direct_removals,
-    lifetimes,
 )
 from siloscope.registry.uniqueness import check_uniqueness
 from siloscope.session import concurrently
 from siloscope.sources.scratch import materialize
 
 
-@dataclass(frozen=True)
-class Parents:
-    """The parent table as stored and, if the same requests remove some of its rows, when they do."""
-
-    rows: DataFrame
-    removals: DataFrame | None = None
-
-
 @dataclass(frozen=True)
 class IdRange:
     """New rows are numbered from above ``highest_id``, starting at request ``first_request_id``."""
@@ -98,30 +91,29 @@ def settle(
 ) -> Settlement:
     """Decide the requests that have one of ``verbs`` for ``entity`` against its stored ``rows``.
 
-    Each check needs the one before it: parents decide which requests may claim unique values, those
-    decide which moves happen, the moves decide when rows are removed, and that decides which requests
-    find their row. Requests address stored rows only, as their senders cannot know the ids made here.
+    Each check needs the one before it: targets and parents decide which requests may claim unique values,
+    those decide which moves happen, the moves decide when rows are removed, and that decides which requests
+    come too late. Requests address stored rows only, as their senders cannot know the ids made here.
     """
     changes = read_changes(requests, entity, verbs)
-    addresses_rows = set(verbs) != {"POST"}
-    cascade = None if parents is None or entity.outlives_parent else parents.removals
-
+    if set(verbs) != {"POST"}:
+        changes = check_targets(changes, entity, rows)
     if parents is not None:
-        changes = check_parents(changes, entity, lifetimes(parents.rows, entity.parent, parents.removals))
-    if entity.unique:
-        if addresses_rows:
-            changes = check_targets(changes, entity, lifetimes(rows, entity, None))
-        changes = check_uniqueness(materialize(changes), entity, rows, cascade)
-    elif "DELETE" in verbs or cascade is not None:
+        changes = check_parents(changes, entity, parents)
+
+    cascade = None if parents is None or entity.outlives_parent else parents.removals
+    removes_rows = "DELETE" in verbs or cascade is not None
+    if entity.unique or removes_rows:
         changes = materialize(changes)
+    if entity.unique:
+        changes = check_uniqueness(changes, entity, rows, cascade)
 
     removals = None
-    if cascade is not None:
-        removals = materialize(cascading_removals(rows, changes, entity, cascade))
-    elif "DELETE" in verbs:
-        removals = direct_removals(rows, changes, entity)
-    if addresses_rows:
-        changes = check_targets(changes, entity, lifetimes(rows, entity, removals))
+    if removes_rows:
+        is_direct = cascade is None
+        removals = direct_removals(changes, entity) if is_direct else cascading_removals(rows, changes, entity, cascade)
+        removals = materialize(removals)
+        changes = check_removals(changes, entity, removals)
     if ids is not None:
         changes = with_new_ids(changes, entity, ids.highest_id, ids.first_request_id)
     row_key = F.when(F.col("reason").isNull(), F.col(entity.key).cast("string"))
@@ -149,8 +141,8 @@ def settle_all(
             return [settle(requests, entity, entity.verbs, rows[entity], None, ids[entity])]
         return with_children(entity, closures)
 
-    deletes = read_changes(requests, COMPANIES, ["DELETE"])
-    closures = materialize(direct_removals(rows[COMPANIES], deletes, COMPANIES))
+    deletes = check_targets(read_changes(requests, COMPANIES, ["DELETE"]), COMPANIES, rows[COMPANIES])
+    closures = materialize(direct_removals(deletes, COMPANIES))
     return list(chain.from_iterable(concurrently(spark, branch, [COMPANIES, *children_of(COMPANIES)])))
 
 

@@ -75,7 +75,7 @@ def _claims(changes: DataFrame, entity: Entity, rows: DataFrame, parent_removals
         standing = standing.unionByName(stored(doomed_rows(rows, entity, parent_removals), place))
     claims = standing.unionByName(requested, allowMissingColumns=True)
     return (
-        lookup(claims, direct_removals(rows, changes, entity), entity.key)
+        lookup(claims, direct_removals(changes, entity), entity.key)
         .withColumn("until", F.coalesce("removed_at", F.lit(NEVER)))
         .select(*_CLAIM, "granted")
     )

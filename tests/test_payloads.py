@@ -71,6 +71,19 @@ def test_a_temperature_in_every_spelling(spark):
     assert_same_rows(dicts(typed_readings(stored)), expected)
 
 
+def test_huge_and_deeply_nested_payloads_are_read_whole_or_not_at_all(spark):
+    wide = {f"m{number}": number for number in range(50_000)}
+    payloads = [json.dumps({**rest, "temperature": 7}) for rest in (wide, {"log": "x" * 2**21}, {"log": 'é"' * 2**19})]
+    payloads += [json.dumps(payloads[0]), '{"temperature": 7, "a": ' + "[" * 50_000]
+    log = [
+        record(number, f'{{"device_id": "a", "payload": {text}, "timestamp": 1}}')
+        for number, text in enumerate(payloads)
+    ]
+    decoded = typed_readings(envelopes.decode(frame(spark, "envelope_log", log)))
+    stored = typed_readings(frame(spark, "sensor_history", [entry("a", *numbered) for numbered in enumerate(payloads)]))
+    assert values(decoded, "temperature") == values(stored, "temperature") == [None, 7, 7, 7, 7]
+
+
 def as_measure(value):
     try:
         return float(value)
