@@ -12,14 +12,13 @@ from siloscope.jobs.layout import by_hour
 from siloscope.operators import envelopes, history
 from siloscope.operators.envelopes import POSITION
 from siloscope.operators.history import CHART_POINTS, ENTRY, RETENTION_SECONDS
-from siloscope.operators.readings import delay_seconds
 from siloscope.operators.spans import Span
 from siloscope.session import union_all
 from siloscope.sources.scratch import cached, materialize
 from siloscope.sources.store import Commit, Store, Write, append, partitions_in, replace, replace_partitions
 from siloscope.sources.tables import Tables
 from siloscope.streaming.service import Schedule, bundle, start_service, unbundle
-from siloscope.streaming.watermarks import with_arrival_watermark
+from siloscope.streaming.watermarks import arrives_within, with_arrival_watermark
 
 
 def start_ingest(
@@ -101,7 +100,7 @@ def start_dedupe(
     A record that arrives that long or longer after or before its own time goes to ``late_envelopes``.
     """
     arrivals = envelopes.accepted(envelopes.decode(log))
-    is_timely = F.abs(delay_seconds("arrived_at")) < retention_seconds
+    is_timely = arrives_within("arrived_at", retention_seconds, inclusive=False)
     timely = arrivals.where(is_timely).select(*ENTRY, F.timestamp_seconds("epoch_s").alias("ts"))
     distinct = _first_sightings(with_arrival_watermark(timely, log.select("arrived_at"), store, retention_seconds))
 

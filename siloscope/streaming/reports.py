@@ -10,13 +10,13 @@ from siloscope.jobs.layout import by_company, by_hour
 from siloscope.models.spoilage import Scorer
 from siloscope.operators import envelopes, feeds, windows
 from siloscope.operators.alerts import ALERT_INPUTS, window_alerts
-from siloscope.operators.readings import ALLOWED_DELAY_SECONDS, CLIMATE, delay_seconds
+from siloscope.operators.readings import ALLOWED_DELAY_SECONDS, CLIMATE
 from siloscope.operators.windows import WINDOW_KEY, ReportSettings
 from siloscope.sources.scratch import materialize
 from siloscope.sources.store import Commit, Store, append
 from siloscope.sources.tables import Tables
 from siloscope.streaming.service import Schedule, bundle, start_service, unbundle
-from siloscope.streaming.watermarks import with_arrival_watermark
+from siloscope.streaming.watermarks import arrives_within, with_arrival_watermark
 
 
 def start_window_report(
@@ -34,7 +34,7 @@ def start_window_report(
     Assignments and limits are also read at the start, so that one window is judged by one set of them.
     """
     scorer = model_folder and Scorer.load(model_folder)
-    is_timely = F.abs(delay_seconds("stored_at")) <= allowed_delay_seconds
+    is_timely = arrives_within("stored_at", allowed_delay_seconds)
     readings = windows.silo_readings(history.where(is_timely), _device_limits(tables), settings)
     watermarked = with_arrival_watermark(readings, history.select("stored_at"), store, allowed_delay_seconds)
 
@@ -60,7 +60,7 @@ def start_threshold_alerts(
 
     Undecodable records, and those that came too late or too early, go to ``records_set_aside``.
     """
-    is_untimely = F.abs(delay_seconds("arrived_at")) > allowed_delay_seconds
+    is_untimely = ~arrives_within("arrived_at", allowed_delay_seconds)
     decoded = envelopes.decode(log).withColumn("status", F.when(is_untimely, "late").otherwise(F.col("status")))
     readings = windows.silo_readings(envelopes.accepted(decoded), _device_limits(tables), settings)
     watermarked = with_arrival_watermark(readings, log.select("arrived_at"), store, allowed_delay_seconds)

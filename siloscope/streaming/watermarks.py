@@ -5,9 +5,10 @@ from __future__ import annotations
 import json
 import uuid
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from siloscope.operators.readings import delay_seconds
 from siloscope.sources.files import Files
 from siloscope.sources.store import Store
 
@@ -15,8 +16,17 @@ from siloscope.sources.store import Store
 _END_OF_TIME_S = 221_845_392_000
 
 
-def with_arrival_watermark(rows: DataFrame, arrivals: DataFrame, store: Store, delay_seconds: int) -> DataFrame:
-    """Watermark the ``ts`` of rows that arrive at most ``delay_seconds`` after it.
+def arrives_within(arrival: str, seconds: int, inclusive: bool = True) -> Column:
+    """Whether a row's own time is this close to its ``arrival``, either way. Others must be set aside.
+
+    So must rows from before 1970, where a watermark starts, or it would drop them without a trace.
+    """
+    distance = F.abs(delay_seconds(arrival))
+    return (distance <= seconds if inclusive else distance < seconds) & (F.col("epoch_s") > 0)
+
+
+def with_arrival_watermark(rows: DataFrame, arrivals: DataFrame, store: Store, seconds: int) -> DataFrame:
+    """Watermark the ``ts`` of rows that arrive at most ``seconds`` after it.
 
     ``arrivals`` is a stream of one column, the times at which rows came in. Together with the ticks of
     ``advance_clock`` it is the clock. A plain watermark follows the greatest ``ts``, so one device running
@@ -32,7 +42,7 @@ def with_arrival_watermark(rows: DataFrame, arrivals: DataFrame, store: Store, d
     clock = arrivals.toDF("ts").union(ticks.select(F.timestamp_seconds("epoch_s")))
 
     # One second more, because a row exactly at the watermark counts as late.
-    delay = f"{delay_seconds + 1} seconds"
+    delay = f"{seconds + 1} seconds"
     with_rows = rows.withColumn("_is_row", F.lit(True)).unionByName(clock, allowMissingColumns=True)
     both = with_rows.withWatermark("ts", delay).unionByName(clock.withWatermark("ts", delay), allowMissingColumns=True)
     # A filter that did not mention ts would be pushed below the watermarks and hide the clock from them.
