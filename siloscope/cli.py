@@ -190,6 +190,7 @@ def _parameters(function: Callable) -> list[inspect.Parameter]:
 
 
 def build_parser() -> argparse.ArgumentParser:
+    """The parser, with one command per job and service."""
     parser = argparse.ArgumentParser(prog="siloscope", description=__doc__.splitlines()[0])
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
     for name, function in {**JOBS, **SERVICES}.items():
@@ -202,6 +203,7 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def main(argv: Sequence[str] | None = None) -> None:
+    """Run one command, in the active session if there is one."""
     given = build_parser().parse_args(argv)
     function: Callable = given.function
     spark = SparkSession.getActiveSession() or build_session(f"siloscope {given.command}")

@@ -60,10 +60,12 @@ def variant_kind(value: Column) -> Column:
 
 
 def is_object(text: Column) -> Column:
+    """Whether text starts as a JSON object does, valid or not."""
     return _opener(text) == "{"
 
 
 def is_string(text: Column) -> Column:
+    """Whether text starts as a JSON string does, valid or not."""
     return _opener(text) == '"'
 
 

@@ -34,6 +34,7 @@ STANDARD_VALUE = f"{_object(_STANDARD_SCALAR)}|{_STANDARD_STRING}"
 
 
 def compact(standard_value: Column) -> Column:
+    """A ``STANDARD_VALUE`` without spaces between its tokens. The strings in such an object have none."""
     return F.when(standard_value.startswith("{"), F.replace(standard_value, F.lit(" "))).otherwise(standard_value)
 
 

@@ -17,6 +17,8 @@ USUAL_CO2 = 400.0
 
 
 class Category(NamedTuple):
+    """A band of risk that starts at probability ``floor``."""
+
     floor: float
     label: str
     marker: str
@@ -30,7 +32,7 @@ CATEGORIES = (
     Category(0.4, "MODERADO", "yellow", "Adjust ventilation if needed."),
     Category(0.0, "BAIXO", "green", "Conditions are safe."),
 )
-CRITICAL, HIGH, MODERATE, LOW = (category.label for category in CATEGORIES)
+CRITICAL, HIGH, MODERATE, LOW = (each.label for each in CATEGORIES)
 
 # The inputs of a spoilage model, in the order of its feature vector.
 FEATURES = (

@@ -18,6 +18,7 @@ ROOM_PREFIX = "company-"
 
 
 def topic(device_id: Column, kind: str) -> Column:
+    """The topic on which a device sends or receives messages of this kind."""
     return F.concat(F.lit("devices/"), device_id, F.lit(f"/{kind}"))
 
 
@@ -32,14 +33,17 @@ def is_topic(name: Column, kind: str) -> Column:
 
 
 def history_key(device_id: Column | str) -> Column:
+    """The key under which clients ask for a device's history."""
     return F.concat(F.lit(HISTORY_PREFIX), device_id)
 
 
 def state_key(device_id: Column | str) -> Column:
+    """The key under which clients ask for a device's last state."""
     return F.concat(F.lit(STATE_PREFIX), device_id)
 
 
 def channel(device_id: Column | str) -> Column:
+    """The channel that carries a device's live updates."""
     return F.concat(F.lit(CHANNEL_PREFIX), device_id)
 
 

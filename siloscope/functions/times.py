@@ -28,6 +28,7 @@ def period_start(instant: Column | str, seconds: int) -> Column:
 
 
 def plus_seconds(instant: Column | str, seconds: int) -> Column:
+    """The instant this many seconds later, or earlier if negative."""
     return F.timestamp_micros(F.unix_micros(instant) + seconds * MICROS)
 
 

@@ -47,6 +47,7 @@ class Backlog:
 
 
 def cursor_name(entity: Entity, verbs: Sequence[str]) -> str:
+    """Jobs that apply the same requests share a cursor, so that no request is applied by two of them."""
     return f"last {'/'.join(sorted(verbs))} {entity.name}"
 
 

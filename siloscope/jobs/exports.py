@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from siloscope.jobs.layout import by_company
+from siloscope.jobs.layout import with_company_bucket
 from siloscope.operators import feeds
 from siloscope.registry import integrity, views
 from siloscope.registry.entities import ENTITIES
@@ -38,7 +38,9 @@ def export_rosters(tables: Tables, store: Store) -> None:
 def rebuild_company_feed(tables: Tables, store: Store) -> None:
     """Write every stored record and alert to ``company_feed`` in order, and the unowned to ``undeliverable``."""
     events = feeds.company_events(tables["stored_metrics"], tables["alerts"], tables["silos"])
+    # Numbering has brought each company's events together already, so they need no second shuffle.
+    feed = feeds.in_room_order(with_company_bucket(events)).sortWithinPartitions("bucket", "company_id", "event_no")
     store.commit(
-        replace("company_feed", by_company(feeds.in_room_order(feeds.deliverable(events))), "bucket"),
+        replace("company_feed", feed, "bucket"),
         replace("undeliverable", feeds.undeliverable(events)),
     )

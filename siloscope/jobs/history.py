@@ -33,6 +33,7 @@ def read_history(store: Store, since_s: int) -> DataFrame:
 
 
 def last_stored_second(history: DataFrame) -> int:
+    """The epoch second of the latest write, or 0 for an empty history."""
     return (Span.of(history, "stored_at").last or 0) // MICROS
 
 
@@ -52,15 +53,18 @@ def trim_history(
     """Remove expired entries from ``sensor_history``, and report per device in ``retention_report``.
 
     An empty store starts from the input table. After that, expired hours are dropped whole and only the
-    hour on the boundary is rewritten. The present defaults to the time of the last write.
+    hour on the boundary is rewritten. The present defaults to the time of the last write. Given a table of
+    ``only_devices``, all other devices keep their entries.
     """
     before = store.read(HISTORY) if HISTORY in store else tables[HISTORY]
     now_s = last_stored_second(before) if now_s is None else now_s
     hours = expiring_hours(store, now_s, retention_seconds)
-    examined, stays = store.read(HISTORY, hours) if HISTORY in store else before, is_retained(now_s, retention_seconds)
+    examined = store.read(HISTORY, hours) if HISTORY in store else before
+    stays = is_retained(now_s, retention_seconds)
     if only_devices is not None:
         chosen = only_devices.select("device_id", F.lit(True).alias("is_chosen")).distinct()
-        examined, stays = lookup(examined, chosen, "device_id"), stays | F.col("is_chosen").isNull()
+        examined = lookup(examined, chosen, "device_id")
+        stays |= F.col("is_chosen").isNull()
 
     kept = examined.where(stays).select(*before.columns)
     store.commit(replace_partitions(HISTORY, history_layout(kept), "hour", hours))

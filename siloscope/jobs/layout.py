@@ -37,10 +37,14 @@ def by_day(rows: DataFrame, at: Column | str, *order: str) -> DataFrame:
     return gathered(rows.withColumn("day", period_number(at, DAY)), "day", *order)
 
 
+def with_company_bucket(events: DataFrame) -> DataFrame:
+    """The events that have a company, with the ``bucket`` of the feed that they belong in."""
+    return deliverable(events).withColumn("bucket", F.pmod("company_id", F.lit(COMPANY_BUCKETS)))
+
+
 def by_company(events: DataFrame) -> DataFrame:
-    """Ready the events that have a company for a feed partitioned by ``bucket``."""
-    bucketed = deliverable(events).withColumn("bucket", F.pmod("company_id", F.lit(COMPANY_BUCKETS)))
-    return gathered(bucketed, "bucket", "company_id", "created_at")
+    """Ready events for a feed partitioned by ``bucket``."""
+    return gathered(with_company_bucket(events), "bucket", "company_id", "created_at")
 
 
 def read_company_feed(store: Store, company_id: int) -> DataFrame:

@@ -49,14 +49,18 @@ def report_cycle(tables: Tables, store: Store, cutoff_s: int, settings: ReportSe
 
     Each window that got a reading since the saved cursor is recomputed from all its readings, under the
     assignments and limits of this moment. The cursor is committed with the records, so a cycle that is
-    interrupted or repeated does no harm.
+    interrupted or repeated does no harm. Everything stored by the cut-off must be in the history already.
     """
     cursor_s = store.progress.get("reported_through_s")
     if cursor_s is not None and cutoff_s <= cursor_s:
         return
-    history = _stored_between(tables["sensor_history"], None, cutoff_s * MICROS)
-    arrived = _stored_between(history, cursor_s and cursor_s * MICROS, cutoff_s * MICROS)
-    affected = _entries_sharing_a_window(history, arrived, settings)
+    history, cursor = tables["sensor_history"], None if cursor_s is None else cursor_s * MICROS
+    arrived = _stored_between(history, cursor, cutoff_s * MICROS)
+    affected = use_all_cores(arrived, "sensor_history")
+    if cursor is not None:
+        affected = affected.unionByName(
+            _entries_sharing_a_window(_stored_between(history, None, cursor), arrived, settings)
+        )
     report = materialize(windows.window_report(affected, tables["devices"], tables["silos"], settings))
     upsert = upsert_by_hour(store, "window_metrics", report, "period_start", WINDOW_KEY)
     store.commit(upsert, progress={"reported_through_s": cutoff_s})

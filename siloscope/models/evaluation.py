@@ -23,6 +23,7 @@ _COMPARISON = "model_name STRING, fold INT, train_rows BIGINT, test_rows BIGINT,
 
 
 def boosted() -> GBTClassifier:
+    """Gradient-boosted trees, few and shallow because they are fitted one after another."""
     return GBTClassifier(labelCol="spoiled", maxIter=15, maxDepth=3, stepSize=0.2, minInstancesPerNode=10, seed=SEED)
 
 

@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 
 
 class Scale(NamedTuple):
+    """A column's mean and sample deviation."""
+
     column: str
     mean: float | None
     std: float

@@ -24,6 +24,7 @@ SEED = 42
 
 
 def forest() -> RandomForestClassifier:
+    """The forest. Rows remember their node, so the growing trees need not be sent to every task."""
     return RandomForestClassifier(
         labelCol="spoiled",
         numTrees=100,
@@ -44,10 +45,12 @@ def with_split(samples: DataFrame, test_days: int = TEST_DAYS) -> DataFrame:
 
 
 def training_rows(samples: DataFrame) -> DataFrame:
+    """The labelled samples from before the held-out days."""
     return with_split(samples).where(F.col("data_split") == "train")
 
 
 def feature_vector() -> Column:
+    """The ten features of a period record as one MLlib vector."""
     return array_to_vector(F.array(*feature_columns()))
 
 

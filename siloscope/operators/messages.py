@@ -74,6 +74,7 @@ def envelope_text(device_id: Column, payload_json: Column, epoch_s: Column) -> C
 
 
 def rejected_messages(wrapped: DataFrame) -> DataFrame:
+    """The data messages that were not forwarded, as they came and with the reason."""
     return wrapped.where(F.col("reason").isNotNull()).select("seq", "topic", "payload", "received_at", "reason")
 
 

@@ -42,6 +42,7 @@ def falling(integer: Column | str) -> Column:
 
 
 def newest_first(instant: Column | str) -> Column:
+    """A sort key that rises as time goes back."""
     return falling(F.unix_micros(instant))
 
 

@@ -40,6 +40,7 @@ REGISTRY_RULE = PresenceRule(timeout_seconds=60, online_at_timeout=True)
 
 
 def last_seen(beats: DataFrame) -> DataFrame:
+    """The time of each device's latest heartbeat."""
     return beats.groupBy("device_id").agg(F.max("received_at").alias("last_seen_at"))
 
 
@@ -68,6 +69,7 @@ def has_timed_out(now: Column, rule: PresenceRule = REGISTRY_RULE) -> Column:
 
 
 def switch_off_silent(devices: DataFrame, now: Column, rule: PresenceRule = REGISTRY_RULE) -> DataFrame:
+    """The registry with every device that ``has_timed_out`` flagged offline."""
     return devices.withColumn("is_online", F.col("is_online") & ~has_timed_out(now, rule))
 
 

@@ -33,6 +33,7 @@ def with_advice(scored: DataFrame) -> DataFrame:
 
 @built_once
 def feature_columns() -> tuple[Column, ...]:
+    """The named model features, in the order of the feature vector."""
     return tuple(value.alias(name) for name, value in Conditions.of_record().features().items())
 
 

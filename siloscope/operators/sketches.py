@@ -30,6 +30,7 @@ def hourly_device_sketches(history: DataFrame) -> DataFrame:
 
 
 def merge_device_sketches(sketches: DataFrame, *keys: str) -> DataFrame:
+    """One sketch per group, in which a device that is in several parts counts once."""
     return sketches.groupBy(*keys).agg(F.sum("entries").alias("entries"), F.hll_union_agg("devices").alias("devices"))
 
 

@@ -8,10 +8,12 @@ from siloscope.registry.entities import ALERTS, METRICS
 
 
 def is_breach(mean: str, limit: str) -> str:
+    """Whether a mean is above a limit that is switched on."""
     return f"coalesce({limit} <> 0 AND {mean} > {limit} AND NOT isnan({mean}), false)"
 
 
 def alerts_of(records: str) -> str:
+    """One row per record and breached alert rule."""
     return " UNION ALL ".join(
         f"""SELECT r.*, '{measure}' AS alert_type, 'critical' AS alert_level, 'company-' || company_id AS room,
                    r.avg_{measure} AS current_value, s.max_{measure} AS limit_value

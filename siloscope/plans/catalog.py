@@ -11,6 +11,7 @@ from siloscope.plans import alerts, conditions, estimates, presence, registry, s
 
 
 def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """Every public function of the query modules."""
     return {
         name: function
         for module in (conditions, telemetry, spoilage, alerts, presence, registry, streams, estimates)

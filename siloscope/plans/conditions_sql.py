@@ -4,7 +4,7 @@ from siloscope.plans.spoilage_sql import SCORED_RECORDS, recorded, with_rule_ris
 from siloscope.plans.telemetry_sql import READINGS, json_kind, readings_of, with_members
 
 _PERIOD_START = "to_timestamp(floor(epoch_s / 300) * 300)"
-_DELAY = "(epoch_us(stored_at) - epoch_s * 1000000) / 1e6"
+STORAGE_DELAY = "(epoch_us(stored_at) - epoch_s * 1000000) / 1e6"
 
 
 def _or_zero(value: str) -> str:
@@ -33,6 +33,7 @@ _STATISTICS = f"""
 
 
 def report_of(entries: str) -> str:
+    """The scored windows of these history entries."""
     windows = f"""
         SELECT device_id, {_PERIOD_START} AS period_start, silo_id, {_STATISTICS},
                count(*) FILTER (temperature > temp_limit) / count(*) * 100 AS pct_over_temp,
@@ -52,19 +53,18 @@ WINDOW_STATISTICS = f"""
 
 WINDOW_REPORT = report_of("FROM sensor_history")
 
-TIMELY_WINDOW_REPORT = report_of(f"FROM sensor_history WHERE abs({_DELAY}) <= 600")
-
 WINDOW_CORRECTIONS = f"""
     WITH late AS (
-        SELECT device_id, {_PERIOD_START} AS period_start, count(*) AS late_count, max({_DELAY}) AS max_delay_s
-        FROM sensor_history WHERE {_DELAY} > 600 GROUP BY ALL
+        SELECT device_id, {_PERIOD_START} AS period_start, count(*) AS late_count, max({STORAGE_DELAY}) AS max_delay_s
+        FROM sensor_history WHERE {STORAGE_DELAY} > 600 GROUP BY ALL
     )
     SELECT device_id, period_start, whole.silo_id, late_count, max_delay_s, whole.reading_count,
            whole.avg_temperature, whole.avg_humidity, whole.environment_score, whole.risk_category,
            timely.avg_temperature AS old_avg_temperature, timely.risk_category AS old_risk_category
     FROM late
     JOIN ({WINDOW_REPORT}) whole USING (device_id, period_start)
-    LEFT JOIN ({report_of(f"FROM sensor_history WHERE {_DELAY} <= 600")}) timely USING (device_id, period_start)"""
+    LEFT JOIN ({report_of(f"FROM sensor_history WHERE {STORAGE_DELAY} <= 600")}) timely
+        USING (device_id, period_start)"""
 
 HOURLY_CONDITIONS = f"""
     SELECT CASE grouping(silo_id, company_id) WHEN 1 THEN 'silo' WHEN 2 THEN 'company' ELSE 'fleet' END AS scope_kind,
@@ -143,7 +143,7 @@ DATA_QUALITY = f"""
            count(*) FILTER (NOT isfinite(temperature) OR NOT isfinite(humidity)) AS non_finite,
            100 * count(*) FILTER (isfinite(temperature) AND isfinite(humidity) AND isfinite(co2_ppm)) / count(*)
                AS complete_pct,
-           count(*) FILTER ({_DELAY} > 600) AS late, max(nullif(gap, 0)) AS longest_silence_s
+           count(*) FILTER ({STORAGE_DELAY} > 600) AS late, max(nullif(gap, 0)) AS longest_silence_s
     FROM (SELECT *, epoch_s - lag(epoch_s) OVER (PARTITION BY device_id ORDER BY epoch_s) AS gap FROM ({READINGS}))
     GROUP BY device_id"""
 

@@ -12,6 +12,7 @@ HEARTBEATS = f"""
 
 
 def transitions(timeout_seconds: int, exceeds: str) -> str:
+    """Online and offline events, where ``exceeds`` is the comparison by which a gap is too long."""
     timeout = timeout_seconds * 1_000_000
     return f"""
         SELECT device_id, received_at AS changed_at, 'online' AS new_state, received_at AS last_seen_at

@@ -5,7 +5,7 @@ them with a service that handles one request at a time.
 """
 
 from siloscope.plans.telemetry_sql import json_kind, strict_json
-from siloscope.registry.entities import ALERTS, DEVICES, ENTITIES, METRICS, SILOS, USERS, Entity, Member
+from siloscope.registry.entities import DEVICES, ENTITIES, METRICS, SILOS, USERS, Entity, Member
 
 _FORMS = ", ".join(
     f"('{entity.name}', '{member.name}', '{member.kind}', {member.required}, {member.default is not None}, "
@@ -81,6 +81,7 @@ def receipts(entity: Entity, no_parent: str, success: str, is_duplicate: str = "
 
 
 def applied_patches(entity: Entity) -> str:
+    """The valid PATCHes of stored rows that name no missing parent."""
     return f"""
         SELECT r.*, t.{entity.key} FROM ({requests_for(entity, "PATCH")}) r
         JOIN {entity.table} t ON r.target_key = t.{entity.key}::VARCHAR
@@ -88,6 +89,8 @@ def applied_patches(entity: Entity) -> str:
 
 
 def patched_table(entity: Entity, columns: str, with_deletes: bool = False) -> str:
+    """The key, the space-separated ``columns`` and the number of patches of each remaining row."""
+
     def final(column: str) -> str:
         member = next((member for member in entity.members if member.column == column), None)
         if member is None:
@@ -120,10 +123,6 @@ INSERTED_USERS = f"""
 
 PATCHED_SILOS = patched_table(SILOS, f"company_id silo_name description grain in_use {_LIMITS.replace(',', '')}")
 
-MERGED_ALERTS = patched_table(
-    ALERTS, "silo_id alert_type alert_level current_value email_sent message created_at", with_deletes=True
-)
-
 MERGED_METRICS = patched_table(
     METRICS,
     """silo_id period_start period_end avg_temperature avg_humidity avg_co2_ppm max_temperature min_temperature

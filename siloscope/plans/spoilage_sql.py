@@ -2,6 +2,7 @@
 
 
 def recorded(column: str) -> str:
+    """The value if it is finite and not 0."""
     return f"if(isfinite({column}) AND {column} <> 0, {column}, NULL)"
 
 
@@ -15,6 +16,7 @@ def _with_inputs(records: str) -> str:
 
 
 def with_rule_risk(records: str) -> str:
+    """Add the rule's branch, probability and category."""
     return f"""
         SELECT * EXCLUDE (t, h, c, st, sh, pt, ph),
                CASE WHEN t > 25 AND h > 75 THEN 1 WHEN t > 20 AND h > 70 THEN 2
@@ -31,6 +33,7 @@ def with_rule_risk(records: str) -> str:
 
 
 def features_of(records: str, keep: str) -> str:
+    """The columns in ``keep`` and the ten model features."""
     return f"""
         SELECT {keep}, t AS avg_temperature, h AS avg_humidity, c AS avg_co2_ppm,
                (t / 20) * (h / 100) AS temp_humidity_interaction, st AS temp_variability, sh AS humid_variability,

@@ -1,9 +1,9 @@
 """What the streaming services have written at the end of their input, in DuckDB SQL."""
 
 from siloscope.plans.alerts_sql import alerts_of, is_breach
-from siloscope.plans.conditions_sql import report_of
+from siloscope.plans.conditions_sql import STORAGE_DELAY, report_of
 from siloscope.plans.presence_sql import HEARTBEATS, NOW, transitions
-from siloscope.plans.registry_sql import applied_patches, receipts
+from siloscope.plans.registry_sql import applied_patches, patched_table, receipts
 from siloscope.plans.telemetry_sql import (
     CHART_SERIES,
     ENVELOPES,
@@ -13,7 +13,7 @@ from siloscope.plans.telemetry_sql import (
     strict_json,
     whole_seconds,
 )
-from siloscope.registry.entities import METRICS, SILOS
+from siloscope.registry.entities import ALERTS, METRICS, SILOS
 
 BRIDGED_ENVELOPES = f"""
     SELECT seq, device_id, epoch_s, {json_kind("doc")} AS payload_kind,
@@ -67,6 +67,8 @@ CHART_TAILS = f"""
            ts_ms, temperature, humidity
     FROM ({CHART_SERIES}) QUALIFY point_rank <= 60"""
 
+TIMELY_WINDOW_REPORT = report_of(f"FROM sensor_history WHERE abs({STORAGE_DELAY}) <= 600")
+
 ALERTS_FROM_LOG = f"""
     SELECT device_id, period_start, alert_type, silo_id, room, reading_count, current_value, limit_value,
            period_end AS created_at
@@ -84,6 +86,10 @@ LIVE_LIMIT_ALERTS = " UNION ALL ".join(
     for measure, member in (("temperature", "maxTemperature"), ("humidity", "maxHumidity"))
 )
 
+MERGED_ALERTS = patched_table(
+    ALERTS, "silo_id alert_type alert_level current_value email_sent message created_at", with_deletes=True
+)
+
 BRIDGE_TRANSITIONS = transitions(150, ">=")
 
 SYNCED_REGISTRY = f"""

@@ -2,6 +2,7 @@
 
 
 def messages_on(kind: str) -> str:
+    """The messages of one kind, with their device and their time in microseconds."""
     return f"""
         SELECT *, split_part(topic, '/', 2) AS device_id, epoch_us(received_at) AS micros
         FROM raw_messages WHERE regexp_full_match(topic, 'devices/[^/]*/{kind}')"""
@@ -14,6 +15,7 @@ def strict_json(text: str) -> str:
 
 
 def json_kind(value: str) -> str:
+    """The kind of a JSON value, by the library's names."""
     return f"""
         CASE WHEN json_type({value}) = 'VARCHAR' THEN 'string'
              WHEN json_type({value}) IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN 'number'
@@ -21,6 +23,7 @@ def json_kind(value: str) -> str:
 
 
 def whole_seconds(instant: str) -> str:
+    """The epoch second that holds an instant."""
     return f"floor(epoch_us({instant}) / 1e6)::BIGINT"
 
 
@@ -47,6 +50,7 @@ def _measure(name: str) -> str:
 
 
 def readings_of(entries: str) -> str:
+    """Add the time, the measures and the calibrated CO₂."""
     return f"""
         SELECT *, make_timestamptz(epoch_s * 1000000) AS ts,
                CASE WHEN isfinite(mq_rs) AND mq_rs > 0

@@ -68,6 +68,7 @@ def _typed(value: Column, entity: Entity, member: Member) -> Column:
 
 
 def gives(column: str) -> Column:
+    """Whether a change sets this column, be it to null."""
     return F.array_contains("given", column)
 
 
@@ -79,6 +80,7 @@ def refuse(changes: DataFrame, reason: str, condition: Column) -> DataFrame:
 
 
 def applied(changes: DataFrame, *verbs: str) -> DataFrame:
+    """The changes with one of ``verbs`` that no check has refused so far."""
     return changes.where(F.col("reason").isNull() & F.col("verb").isin(*verbs))
 
 

@@ -186,4 +186,5 @@ ENTITIES = (COMPANIES, USERS, SILOS, DEVICES, ALERTS, METRICS)
 
 
 def children_of(entity: Entity) -> list[Entity]:
+    """The tables whose rows point to this one's."""
     return [child for child in ENTITIES if child.parent is entity]

@@ -82,6 +82,7 @@ def concurrently(
 
 
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
+    """All rows of several tables that have the same columns."""
     return reduce(DataFrame.unionByName, parts)
 
 

@@ -103,6 +103,8 @@ class Store:
 
     def read(self, table: str, partitions: Container[int] | None = None) -> DataFrame:
         """Read a table, or only some of its partitions without even listing the others."""
+        if table not in self:
+            raise KeyError(f"{self.root} has no table {table}, only: {', '.join(self.tables) or 'none'}")
         return self._scan(table, self._state["tables"][table], partitions)
 
     def commit(

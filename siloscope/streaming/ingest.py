@@ -31,7 +31,8 @@ def start_ingest(
     """Keep ``sensor_history``, ``last_state`` and ``device_feed`` current from the log.
 
     History and states start from the stored history. Undecodable records go to ``quarantined_records``.
-    The result does not depend on the order of batches, or on how often the log is read.
+    The result does not depend on the order of batches, or on how often the log is read. Each batch is
+    compared with the stored hours that it touches, so a large fleet is best served by batches of minutes.
     """
 
     def handle(batch: DataFrame, commit: Commit) -> None:
@@ -98,6 +99,7 @@ def start_dedupe(
     """Append each distinct envelope once to ``distinct_envelopes``, remembering it for the retention only.
 
     A record that arrives that long or longer after or before its own time goes to ``late_envelopes``.
+    The log must come in the order in which its records arrived.
     """
     arrivals = envelopes.accepted(envelopes.decode(log))
     is_timely = arrives_within("arrived_at", retention_seconds, inclusive=False)

@@ -1,4 +1,7 @@
-"""The window report and its alerts as continuous streams. Each window is emitted once, when it closes."""
+"""The window report and its alerts as continuous streams. Each window is emitted once, when it closes.
+
+The input must come in the order in which its rows arrived, since that is the clock that closes windows.
+"""
 
 from __future__ import annotations
 
@@ -31,7 +34,7 @@ def start_window_report(
     """Append each closed window to ``window_metrics``, and readings that came too late or early to ``late_readings``.
 
     Given a ``model_folder``, windows are scored by the model that it holds when the service starts.
-    Assignments and limits are also read at the start, so that one window is judged by one set of them.
+    Assignments and limits are also read at the start; restart the service to pick up changes to them.
     """
     scorer = model_folder and Scorer.load(model_folder)
     is_timely = arrives_within("stored_at", allowed_delay_seconds)
@@ -67,8 +70,9 @@ def start_threshold_alerts(
 
     # An aggregation, unlike dropDuplicates on a stream, collapses a flood of copies before the shuffle. It
     # holds a reading back until the watermark passes, which its window has to wait for anyway.
-    reading = ["device_id", "silo_id", "ts", *CLIMATE, "co2_ppm", "temp_limit", "hum_limit"]
-    distinct = watermarked.groupBy(*reading, F.unhex(F.sha2("payload", 256)).alias("digest")).count()
+    copies = watermarked.groupBy("device_id", "ts", F.unhex(F.sha2("payload", 256)).alias("digest"))
+    carried = ("silo_id", *CLIMATE, "co2_ppm", "temp_limit", "hum_limit")
+    distinct = copies.agg(*(F.max(name).alias(name) for name in carried))
 
     def handle(batch: DataFrame, commit: Commit) -> None:
         closed, set_aside = unbundle(batch, store)

@@ -2,6 +2,7 @@
 
 import json
 import math
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime, timedelta, timezone
 from pathlib import Path
 
@@ -120,6 +121,17 @@ class MadeTables(Tables):
         return self
 
 
+def check_selected(fixture_request, check):
+    """Run ``check`` on the ``query`` of every selected test that uses a fixture, and return the futures.
+
+    They run a few at a time, because one small query leaves most cores idle.
+    """
+    users = (item for item in fixture_request.session.items if fixture_request.fixturename in item.fixturenames)
+    queries = [item.callspec.params["query"] for item in users]
+    with ThreadPoolExecutor(4) as pool:
+        return {query: pool.submit(check, query) for query in queries}
+
+
 def run_sql(folder, statement):
     """The result of DuckDB SQL over the tables in ``folder``, as an Arrow table."""
     with duckdb.connect() as connection:

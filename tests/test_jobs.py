@@ -10,6 +10,7 @@ import pytest
 
 from siloscope.jobs import exports, history, intake, messaging, reports, requests
 from siloscope.jobs.layout import read_company_feed
+from siloscope.jobs.stored_tables import with_request_counts
 from siloscope.operators import sketches
 from siloscope.registry import integrity
 from siloscope.registry.entities import DEVICES, METRICS, SILOS, USERS
@@ -231,7 +232,7 @@ def test_a_patch_tells_absent_from_null(farm, store):
     farm.put(api_requests=[request(number, "PATCH", "silos", 1, body) for number, body in enumerate(bodies)])
     for _ in range(2):
         requests.apply_requests(farm, store, SILOS, ["PATCH"])
-    patched = requests.with_request_counts(store, SILOS, "PATCH", "patches")
+    patched = with_request_counts(store, SILOS, "PATCH", "patches")
     shown = ("company_id", "grain", "max_temperature", "max_humidity", "updated_at", "patches")
     assert values(patched, *shown) == [(8, "corn", None, 80, at(1), 2)]
 

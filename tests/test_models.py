@@ -9,7 +9,7 @@ from siloscope.functions.risk import CRITICAL, FEATURES, LOW
 from siloscope.jobs import scoring
 from siloscope.models.evaluation import accuracy
 from siloscope.models.spoilage import Scorer, feature_importance, with_split
-from siloscope.plans import conditions_sql, spoilage, spoilage_sql, streams
+from siloscope.plans import spoilage, spoilage_sql, streams, streams_sql
 from siloscope.session import small_table
 from siloscope.sources.store import Store
 from siloscope.sources.tables import Tables
@@ -79,7 +79,7 @@ def test_stored_records_under_a_saved_model(spark, data_dir):
 def test_live_windows_under_a_saved_model(spark, data_dir):
     scores = streams.stream_model_scoring(spark, data_dir)
     assert_agrees_with_the_rule(
-        scores, run_sql(data_dir, conditions_sql.TIMELY_WINDOW_REPORT), "device_id", "period_start"
+        scores, run_sql(data_dir, streams_sql.TIMELY_WINDOW_REPORT), "device_id", "period_start"
     )
 
 
