@@ -94,7 +94,7 @@ def similar_pairs(docs: DataFrame, shingle_words: int = 5, similarity: float = 0
     """
     corpus = _Corpus(_ids_and_texts(docs), shingle_words, similarity)
     everyone = postings(corpus.classes, F.col("rank"), F.col("item")).withColumn("seeks", F.lit(True))
-    links = corpus.verified(join, corpus.blocks, corpus.all_candidates(join, everyone))
+    links = verified(corpus.join, corpus.blocks, all_candidates(corpus.join, everyone))
     for side, name in (("partner", "class_id"), ("item", "other_id")):
         links = lookup(links, corpus.classes.select(F.col("item").alias(side), _id_of("rank").alias(name)), side)
     return links.select("class_id", "other_id"), corpus.members(corpus.classes, class_id="rank")

@@ -160,7 +160,7 @@ def parse_archive(path: str, content: bytes) -> Iterator[dict]:
     """The records of one file, with the columns of ``RECORDS``."""
     stream: BinaryIO = io.BytesIO(content)
     if content.startswith(b"\x1f\x8b"):
-        stream = io.BufferedReader(gzip.GzipFile(fileobj=stream), 1 << 16)
+        stream = gzip.GzipFile(fileobj=stream)
     number = 0
     try:
         while version := stream.readline():
