@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 
 from siloscope.llm.blocks import Columns, TextBlocks, block_of, indexes_of, with_plain_names
 from siloscope.llm.columns import text_or_empty
-from siloscope.llm.components import connected_components
 from siloscope.llm.kernels.overlap import TokenSets, least_overlap, prefix_lengths
 from siloscope.llm.kernels.words import hashed_shingles
 from siloscope.llm.set_join import (
@@ -33,8 +32,9 @@ from siloscope.llm.set_join import (
     profile_items,
     verified,
 )
-from siloscope.llm.steps import salted_lookup, stored, stored_result
-from siloscope.operators.skew import lookup
+from siloscope.llm.steps import stored, stored_result
+from siloscope.operators.components import connected_components
+from siloscope.operators.skew import lookup, salted_lookup
 
 _MOST_MATCHES = 8
 _SKETCH_WORDS = 16

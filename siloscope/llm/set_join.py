@@ -25,8 +25,8 @@ from pyspark.sql.types import StructType
 from siloscope.llm.blocks import Columns, TextBlocks, addresses, answered_counts, block_of, indexes_of, table_maker
 from siloscope.llm.kernels.arrays import as_lists, mix, ranges, run_heads
 from siloscope.llm.kernels.overlap import Postings, TokenSets, plausible_pairs, prefix_lengths
-from siloscope.llm.steps import group_count, salted_lookup, stored
-from siloscope.operators.skew import lookup
+from siloscope.llm.steps import group_count, stored
+from siloscope.operators.skew import lookup, salted_lookup
 
 TILE_POSTINGS_SETTING = "spark.siloscope.tilePostings"
 _DEFAULT_TILE_POSTINGS = 4096

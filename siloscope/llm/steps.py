@@ -1,8 +1,9 @@
-"""Spark steps that several operators share: durable intermediate tables, salted joins and training samples."""
+"""Spark steps that several operators share: durable intermediate tables and training samples."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
+from contextlib import AbstractContextManager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,7 +23,7 @@ _PARQUET_OPTIONS = {
 }
 
 
-def freeing_shuffles(spark: SparkSession):
+def freeing_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
     """A block in which each finished write gives back the disk space of the shuffles that fed it."""
     return overriding(spark, _FREE_SHUFFLE_FILES)
 
@@ -48,24 +49,6 @@ def group_count(spark: SparkSession, amount: int, per_group: int) -> int:
     return max(-(-amount // per_group), spark.sparkContext.defaultParallelism)
 
 
-def salted_lookup(
-    rows: DataFrame, table: DataFrame, on: str | Sequence[str], spread_by: str, how: str = "inner"
-) -> DataFrame:
-    """Join ``rows``, whose keys may be hot, to a ``table`` with few rows per key. ``rows`` are read twice.
-
-    Each key is dealt over as many salts as there are shuffle partitions, by the ``spread_by`` column. A row of
-    the table is copied only to the salts that its key really has, so a rare key costs next to nothing.
-    """
-    keys = [on] if isinstance(on, str) else list(on)
-    salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(spread_by), salts))
-    copies = salted.select(*keys, "_salt").distinct().join(table, keys)
-    # Without a computed key, Spark could keep the partitioning by key alone that the first join left behind.
-    lane = F.xxhash64(*keys, "_salt")
-    joined = salted.withColumn("_lane", lane).join(copies.withColumn("_lane", lane), [*keys, "_salt", "_lane"], how)
-    return joined.drop("_salt", "_lane")
-
-
 def labelled_sample(docs: DataFrame, labels: DataFrame, max_rows: int) -> DataFrame:
     """At most ``max_rows`` documents with their label, the same on every run: doc_id, draw, label, text.
 

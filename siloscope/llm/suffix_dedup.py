@@ -35,7 +35,8 @@ from siloscope.llm.columns import text_or_empty
 from siloscope.llm.kernels.anchors import AnchoredRuns, anchored_runs, unique_windows
 from siloscope.llm.kernels.arrays import as_lists, bounds_of, true_runs
 from siloscope.llm.kernels.words import concatenate
-from siloscope.llm.steps import group_count, salted_lookup, stored, stored_result
+from siloscope.llm.steps import group_count, stored, stored_result
+from siloscope.operators.skew import salted_lookup
 from siloscope.session import union_all
 
 _EXCERPTS = "address long, n_windows int, fingerprint long, anchor int, copies long, excerpt binary"

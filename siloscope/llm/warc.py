@@ -23,8 +23,8 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from siloscope.llm.columns import text_or_empty
-from siloscope.llm.steps import freeing_shuffles, salted_lookup, stored
-from siloscope.operators.skew import lookup
+from siloscope.llm.steps import freeing_shuffles, stored
+from siloscope.operators.skew import lookup, salted_lookup
 from siloscope.sources.scratch import scratch_scope
 
 RECORDS = (

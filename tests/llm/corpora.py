@@ -6,8 +6,8 @@ import string
 from collections import Counter
 
 from siloscope.llm.blocks import BLOCK_BYTES_SETTING
-from siloscope.llm.components import TASK_LINKS_SETTING
 from siloscope.llm.set_join import TILE_POSTINGS_SETTING
+from siloscope.operators.components import TASK_LINKS_SETTING
 from siloscope.session import small_table
 
 # Forces on small tables the paths that large ones take: many blocks, split lists, and no broadcast.
