@@ -66,6 +66,8 @@ def trim_history(
         examined = lookup(examined, chosen, "device_id")
         stays |= F.col("is_chosen").isNull()
 
-    kept = examined.where(stays).select(*before.columns)
-    store.commit(replace_partitions(HISTORY, history_layout(kept), "hour", hours))
-    store.commit(replace("retention_report", retention_report(examined.where(~stays), store.read(HISTORY))))
+    kept, removed = examined.where(stays).select(*before.columns), examined.where(~stays)
+    store.commit(
+        replace_partitions(HISTORY, history_layout(kept), "hour", hours),
+        derive=lambda written: [replace("retention_report", retention_report(removed, written[HISTORY]))],
+    )

@@ -33,21 +33,12 @@ def to_kafka_records(log: DataFrame) -> DataFrame:
     return log.select(F.col("record_key").alias("key"), F.col("record_value").alias("value"))
 
 
-def stream_kafka_log(
-    spark: SparkSession,
-    servers: str,
-    topic: str,
-    *,
-    starting_offsets: str = "latest",
-    records_per_batch: int = 1_000_000_000,
-) -> DataFrame:
-    """Follow a topic of envelopes. A new consumer starts at the end of the log by default."""
-    options = {
-        "kafka.bootstrap.servers": servers,
-        "subscribe": topic,
-        "startingOffsets": starting_offsets,
-        "maxOffsetsPerTrigger": records_per_batch,
-    }
+def stream_kafka_log(spark: SparkSession, servers: str, topic: str, *, starting_offsets: str = "latest") -> DataFrame:
+    """Follow a topic of envelopes. A new consumer starts at the end of the log by default.
+
+    A batch reads every partition to its end, so that a lagging one cannot fall behind the others' clock.
+    """
+    options = {"kafka.bootstrap.servers": servers, "subscribe": topic, "startingOffsets": starting_offsets}
     return from_kafka_records(spark.readStream.format("kafka").options(**options).load())
 
 

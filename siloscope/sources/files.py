@@ -45,6 +45,10 @@ class Files:
 
         return folder, remove
 
+    def remove_own_folder(self, folder: str) -> None:
+        """Remove a folder that the caller itself has made during this run."""
+        self._system.delete(self._path(folder), True)
+
     def read_text(self, path: str) -> str:
         stream = self._system.open(self._path(path))
         try:

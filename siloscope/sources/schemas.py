@@ -51,7 +51,14 @@ SCHEMAS = {
     ),
 }
 
+# Columns that period records gain once this library scores or takes them in. An input table need not have them.
+SCORE_COLUMNS = ("environment_score", "risk_probability", "risk_category")
+
 
 def column_types(table: str) -> dict[str, str]:
     """Map each declared column of ``table`` to its lower-case SQL type, in column order."""
     return dict(column.lower().split() for column in SCHEMAS[table].split(","))
+
+
+# What a period record says of its readings.
+STATISTIC_COLUMNS = tuple(name for name, kind in column_types("stored_metrics").items() if kind == "double")

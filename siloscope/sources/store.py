@@ -7,15 +7,17 @@ write goes to a new folder, and one small commit file then says which folders ma
     <root>/_commits/0000000003.json
 
 The commit file also holds the job's progress (a cursor, a batch id), so progress is saved exactly when
-the rows are. A store has one writer at a time. It never deletes; see ``Store.unused_folders``.
+the rows are. A store has one writer at a time. That writer removes the folders that it has written itself,
+once they have been replaced for a while, and no others; see ``Store.unused_folders`` for the rest.
 """
 
 from __future__ import annotations
 
 import json
+import time
 import uuid
 from collections import Counter
-from collections.abc import Callable, Container
+from collections.abc import Callable, Container, Iterable
 from dataclasses import dataclass
 from typing import Any
 
@@ -30,15 +32,23 @@ from siloscope.sources.scratch import scratch_folder
 # ``Store.commit``, possibly wrapped so that it also records a stage or a batch as done.
 Commit = Callable[..., None]
 
+# How long a reader may go on using a version after it has been replaced.
+GRACE_SECONDS_SETTING = "spark.siloscope.graceSeconds"
+_DEFAULT_GRACE_SECONDS = 1_800
+
 
 @dataclass(frozen=True)
 class Write:
-    """New rows for one table. ``supersedes`` names the partitions they replace; ``None`` is all."""
+    """New rows for one table. ``supersedes`` names the partitions they replace; ``None`` is all.
+
+    ``visible`` is a SQL condition that from now on hides the table's other rows, without rewriting their files.
+    """
 
     table: str
     rows: DataFrame
     partition_by: str | None
     supersedes: Container[int] | None
+    visible: str | None = None
 
 
 def replace(table: str, rows: DataFrame, partition_by: str | None = None) -> Write:
@@ -69,6 +79,8 @@ class Store:
         self.root = str(root).rstrip("/")
         self._files = Files(spark, self.root)
         self._commits = f"{self.root}/_commits"
+        self._written: set[str] = set()
+        self._replaced_at: dict[str, float] = {}
         self._state = {"version": 0, "tables": {}, "progress": {}}
         if names := self._files.names(self._commits):
             self._state = json.loads(self._files.read_text(f"{self._commits}/{names[-1]}"))
@@ -111,15 +123,20 @@ class Store:
         self,
         *writes: Write,
         progress: dict[str, Any] | None = None,
+        derive: Callable[[dict[str, DataFrame]], Iterable[Write]] | None = None,
         verify: Callable[[dict[str, DataFrame]], None] | None = None,
     ) -> None:
         """Write at most one change per table, then publish them all together with ``progress``.
 
-        ``verify`` sees the changed tables as written, before anyone else can, and raises to refuse them.
+        ``derive`` and ``verify`` see the changed tables as written, before anyone else can. The first returns
+        further writes for the same commit, and the second raises to refuse it.
         """
         version = self.version + 1
         label = f"commit=v{version}-{uuid.uuid4().hex[:12]}"
         written = dict(concurrently(self.spark, lambda write: self._write(write, label), writes))
+        if derive:
+            derived = derive({table: self._scan(table, entry) for table, entry in written.items()})
+            written.update(concurrently(self.spark, lambda write: self._write(write, label), derived))
         if verify:
             verify({table: self._scan(table, entry) for table, entry in written.items()})
         state = {
@@ -129,6 +146,7 @@ class Store:
         }
         self._files.publish_text(self._commits, f"{version:010d}.json", json.dumps(state))
         self._state = state
+        self._free_replaced_folders()
 
     def compact(self) -> None:
         """Rewrite every partition, or unpartitioned table, that appends have spread over several folders."""
@@ -151,6 +169,17 @@ class Store:
                 unused += [f"{self.root}/{part}" for part in parts if part not in live]
         return unused
 
+    def _free_replaced_folders(self) -> None:
+        live, now = {folder for table in self.tables for folder in self.folders(table)}, time.monotonic()
+        grace = float(self.spark.conf.get(GRACE_SECONDS_SETTING, str(_DEFAULT_GRACE_SECONDS)))
+        for folder in self._written - live:
+            if now - self._replaced_at.setdefault(folder, now) >= grace:
+                self._written.remove(folder)
+                del self._replaced_at[folder]
+                whole = "/".join(folder.split("/")[:2])
+                has_siblings = any(other.startswith(f"{whole}/") for other in self._written)
+                self._files.remove_own_folder(f"{self.root}/{folder if has_siblings else whole}")
+
     def _write(self, write: Write, label: str) -> tuple[str, dict[str, Any]]:
         folder = f"{write.table}/{label}"
         write.rows.write.parquet(f"{self.root}/{folder}", partitionBy=write.partition_by)
@@ -160,8 +189,14 @@ class Store:
             for old in self.folders(write.table)
             if write.supersedes is not None and _partition_of(old) not in write.supersedes
         ]
-        schema = write.rows.schema.toNullable().jsonValue()
-        return write.table, {"schema": schema, "partition_by": write.partition_by, "folders": kept + added}
+        self._written.update(added or [folder])
+        before = {} if write.supersedes is None else self._state["tables"].get(write.table, {})
+        return write.table, {
+            "schema": write.rows.schema.toNullable().jsonValue(),
+            "partition_by": write.partition_by,
+            "visible": write.visible or before.get("visible"),
+            "folders": kept + added,
+        }
 
     def _partition_folders(self, folder: str) -> list[str]:
         return [f"{folder}/{name}" for name in self._files.names(f"{self.root}/{folder}") if "=" in name]
@@ -177,7 +212,7 @@ class Store:
             nulls = [F.lit(None).cast(column.dataType).alias(column.name) for column in schema]
             return self.spark.range(0).select(*nulls).limit(0)
         reader = self.spark.read.schema(schema).option("basePath", f"{self.root}/{table}")
-        return reader.parquet(*paths).select(*schema.names)
+        return reader.parquet(*paths).select(*schema.names).where(entry.get("visible") or "true")
 
 
 def _partition_of(folder: str) -> int | None:

@@ -8,7 +8,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from siloscope.sources.schemas import SCHEMAS, column_types
+from siloscope.sources.schemas import SCHEMAS, SCORE_COLUMNS, column_types
 from siloscope.sources.store import Store
 
 # From this many splits on, a scan is parallel enough not to be worth shuffling.
@@ -24,7 +24,8 @@ class Tables:
     """The input tables, kept in ``folder`` as ``<name>.parquet`` (a file, or a folder of files).
 
     ``stores`` chains jobs: a table named there is read from the latest commit of the store at that
-    location instead. Every read lists the files again, so a periodic job sees changes between cycles.
+    location instead, with any scores that it has there. Every read lists the files again, so a periodic job
+    or a running service sees changes.
     """
 
     spark: SparkSession
@@ -33,7 +34,8 @@ class Tables:
 
     def __getitem__(self, name: str) -> DataFrame:
         if name in self.stores:
-            return Store(self.spark, self.stores[name]).read(name).select(*column_types(name))
+            stored = Store(self.spark, self.stores[name]).read(name)
+            return stored.select(*column_types(name), *(score for score in SCORE_COLUMNS if score in stored.columns))
         return self.spark.read.schema(SCHEMAS[name]).parquet(self._path(name))
 
     def parallel(self, name: str) -> DataFrame:
@@ -79,11 +81,12 @@ def stream_table(
     folder: str,
     *,
     file_format: str = "parquet",
-    files_per_batch: int | None = 10_000,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """Follow the files that land under ``folder`` as a stream with the schema of table ``name``.
 
-    A backlog is worked off oldest file first, ``files_per_batch`` at a time; None takes it all at once.
+    A batch takes all that has landed. ``files_per_batch`` cuts a backlog by file age instead, which is not the
+    order of its rows, so a service that closes windows should read it while ``holding_clock``.
     """
     reader = spark.readStream.schema(SCHEMAS[name]).options(timeZone="UTC", recursiveFileLookup=True)
     if files_per_batch:

@@ -8,12 +8,12 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from siloscope.session import concurrently
+from siloscope.session import concurrently, overriding
 from siloscope.sources import connectors
 from siloscope.sources.files import Files
 from siloscope.sources.schemas import column_types
 from siloscope.sources.scratch import SHARED_FOLDER_SETTING, materialize, scratch_folder, scratch_scope, shared_folder
-from siloscope.sources.store import Store, append, replace, replace_partitions
+from siloscope.sources.store import GRACE_SECONDS_SETTING, Store, append, replace, replace_partitions
 from siloscope.sources.tables import SchemaMismatch, Tables
 from tests.support import START, arrow_table, dicts, frame, record, values
 
@@ -35,6 +35,16 @@ def test_only_the_named_partitions_are_replaced(spark, store):
     assert all(Path(folder).exists() for folder in store.unused_folders())
 
 
+def test_a_writer_frees_its_own_replaced_folders_and_no_others(spark, store):
+    store.commit(replace("numbers", numbers(spark, 5), "part"))
+    inherited, successor = store.folders("numbers"), Store(spark, store.root)
+    with overriding(spark, {GRACE_SECONDS_SETTING: "0"}):
+        successor.commit(replace("numbers", numbers(spark, 20), "part"))
+        successor.commit(replace_partitions("numbers", numbers(spark, 0), "part", {0}))
+    assert values(successor.read("numbers"), "id") == list(range(10, 20))
+    assert successor.unused_folders() == [f"{store.root}/{folder}" for folder in inherited]
+
+
 def test_an_empty_table_keeps_its_schema(spark, store):
     store.commit(replace("numbers", numbers(spark, 0), "part"))
     assert store.read("numbers").dtypes == [("id", "bigint"), ("part", "bigint")]
@@ -105,12 +115,15 @@ def test_a_scope_removes_its_own_scratch_folders_and_no_others(spark):
 
 @pytest.mark.parametrize("master", ["yarn", "spark://host:7077", "local-cluster[2,1,1024]"])
 def test_a_cluster_never_falls_back_to_a_local_folder(master):
-    context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
-    assert shared_folder(
-        SimpleNamespace(sparkContext=context, conf={SHARED_FOLDER_SETTING: "hdfs:/shared"})
-    ) == "hdfs:/shared"
+    def session(file_system, **settings):
+        hadoop = SimpleNamespace(hadoopConfiguration=lambda: {"fs.defaultFS": file_system})
+        context = SimpleNamespace(master=master, getCheckpointDir=lambda: None, _jsc=hadoop)
+        return SimpleNamespace(sparkContext=context, conf=settings)
+
+    assert shared_folder(session("file:///", **{SHARED_FOLDER_SETTING: "hdfs:/shared"})) == "hdfs:/shared"
+    assert shared_folder(session("hdfs://names:8020")) == "hdfs://names:8020/tmp"
     with pytest.raises(RuntimeError, match=SHARED_FOLDER_SETTING):
-        shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+        shared_folder(session("file:///"))
 
 
 def test_log_records_survive_the_shape_of_a_kafka_topic(spark):
