@@ -35,6 +35,15 @@ def export_rosters(tables: Tables, store: Store) -> None:
     store.commit(replace("company_rosters", rosters))
 
 
+def export_pages(tables: Tables, store: Store, page_size: int = views.PAGE_SIZE) -> None:
+    """Write ``roster_pages`` and ``online_pages``: companies' users and silos, and silos' online devices, in pages."""
+    silos = tables["silos"]
+    store.commit(
+        replace("roster_pages", views.roster_pages(tables["companies"], tables["users"], silos, page_size)),
+        replace("online_pages", views.online_pages(silos, tables["devices"], page_size)),
+    )
+
+
 def rebuild_company_feed(tables: Tables, store: Store) -> None:
     """Write every stored record and alert to ``company_feed`` in order, and the unowned to ``undeliverable``."""
     events = feeds.company_events(tables["stored_metrics"], tables["alerts"], tables["silos"])

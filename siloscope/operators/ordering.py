@@ -15,15 +15,20 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from siloscope.operators.projection import compute_once
+from siloscope.sources.scratch import materialize
 
 SLICE_ROWS_SETTING = "spark.siloscope.sliceRows"
 _DEFAULT_SLICE_ROWS = 5_000
 
-# An input of no more than this many slices' worth of rows is too small to be worth cutting.
+# An input of no more than this many slices' worth of rows is too small to be worth sampling.
 _MIN_SLICES = 32
 
-# Bounds both things that are broadcast here, the cuts and the per-slice summaries, whatever the input.
+# A group in which the sample falls fewer times than this is not hot, and stays whole.
+_HOT_CUTS = 4
+
+# These bound the broadcast of the cuts in rows and in bytes, whatever the input.
 MAX_CUTS = 131_072
+CUT_TEXT_CHARS = 64
 
 Running = tuple[Callable[[Column], Column], Column]
 
@@ -54,6 +59,7 @@ class OrderedGroups:
     keys: Sequence[str]
     order: Sequence[Column | str]
     is_cut: bool
+    has_windows: bool = False
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> OrderedGroups:
@@ -63,27 +69,32 @@ class OrderedGroups:
         """
         slice_rows = int(rows.sparkSession.conf.get(SLICE_ROWS_SETTING, str(_DEFAULT_SLICE_ROWS)))
         total = rows.count()
+        uncut = cls(rows.withColumn("_slice", F.lit(None).cast("int")), keys, order, False)
         if total <= _MIN_SLICES * slice_rows:
-            return cls(rows.withColumn("_slice", F.lit(None).cast("int")), keys, order, False)
+            return uncut
 
         expected_cuts = min(total / slice_rows, MAX_CUTS / 2)
         cut_limit = min(int(2 * expected_cuts) + 16, MAX_CUTS)
         group = F.xxhash64(*keys)
-        position = F.struct(*(_column(part).alias(f"part{index}") for index, part in enumerate(order)))
-        draw = F.xxhash64(*keys, position) / 2.0**64 + 0.5
-        cuts = (
+        position = _bounded_position(rows, order)
+        draw = F.xxhash64(*keys, *order) / 2.0**64 + 0.5
+        cuts = materialize(
             rows.select(group.alias("_group"), position.alias("_cut"), draw.alias("_draw"))
             .where(F.col("_draw") < expected_cuts / total)
             .orderBy("_draw", "_group", "_cut")
             .limit(cut_limit)
             .groupBy("_group")
             .agg(F.sort_array(F.collect_list("_cut")).alias("_cuts"))
+            .where(F.size("_cuts") >= _HOT_CUTS)
         )
+        most_cuts = cuts.agg(F.max(F.size("_cuts"))).first()[0]
+        if most_cuts is None:
+            return uncut
         sliced = rows.withColumn("_group", group).join(F.broadcast(cuts), "_group", "left")
 
         # A row's slice is the number of cuts at or before it, found by bisection.
         sliced = sliced.withColumn("_slice", F.when(F.col("_cuts").isNotNull(), 0))
-        for bit in reversed(range(cut_limit.bit_length())):
+        for bit in reversed(range(most_cuts.bit_length())):
             further = F.col("_slice") + (1 << bit)
             is_passed = F.get("_cuts", further - 1) <= position
             sliced = sliced.withColumn("_slice", F.when(is_passed, further).otherwise(F.col("_slice")))
@@ -102,12 +113,14 @@ class OrderedGroups:
         return self._running(columns, -1)
 
     def _running(self, columns: dict[str, Running], last_row: int) -> OrderedGroups:
+        # A step on slices reads its input twice, which must not mean redoing the step before it.
+        sliced = materialize(self.sliced) if self.is_cut and self.has_windows else self.sliced
         in_slice = (
             Window.partitionBy(*self.keys, "_slice")
             .orderBy(*self.order)
             .rowsBetween(Window.unboundedPreceding, last_row)
         )
-        result = self.sliced.withColumns(
+        result = sliced.withColumns(
             {name: aggregate(value).over(in_slice) for name, (aggregate, value) in columns.items()}
         )
         if not self.is_cut:
@@ -118,8 +131,8 @@ class OrderedGroups:
             Window.partitionBy(*self.keys).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
         )
         carried = [agg(F.col(name)).over(earlier_slices).alias(name) for name, (agg, _) in columns.items()]
-        carries = (
-            self.sliced.where(F.col("_slice").isNotNull())
+        carries = materialize(
+            sliced.where(F.col("_slice").isNotNull())
             .groupBy(*self.keys, "_slice")
             .agg(*(aggregate(value).alias(name) for name, (aggregate, value) in columns.items()))
             .select(piece, F.struct(*carried).alias("_carry"))
@@ -128,8 +141,8 @@ class OrderedGroups:
             name: _COMBINE[aggregate](F.col("_carry")[name], F.col(name))
             for name, (aggregate, _) in columns.items()
         }
-        result = result.select("*", piece).join(F.broadcast(carries), "_piece", "left")
-        return replace(self, sliced=result.withColumns(combined).drop("_piece", "_carry"))
+        result = result.select("*", piece).join(carries, "_piece", "left")
+        return replace(self, sliced=result.withColumns(combined).drop("_piece", "_carry"), has_windows=True)
 
 
 def numbered(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], name: str) -> DataFrame:
@@ -195,5 +208,22 @@ def ordered_lists(rows: DataFrame, key: str, order: str, item: Column, name: str
     )
 
 
+def paged_lists(rows: DataFrame, key: str, order: str, item: Column, page_size: int) -> DataFrame:
+    """The same lists in pages of bounded size: the key, ``page_no`` from 1, and ``items``. No task sees a whole list."""
+    placed = numbered(rows.where(F.col(key).isNotNull()).select(key, order, item.alias("item")), [key], [order], "place")
+    page_no = F.expr(f"(place - 1) DIV {page_size} + 1").alias("page_no")
+    return placed.groupBy(key, page_no).agg(F.sort_array(F.collect_list("item")).alias("items"))
+
+
+def _bounded_position(rows: DataFrame, order: Sequence[Column | str]) -> Column:
+    """A row's place as a struct of bounded size. A long text is cut short, and what follows it is left out."""
+    parts, is_whole = [], F.lit(True)
+    for part, (_, kind) in zip(map(_column, order), rows.select(*order).dtypes, strict=True):
+        parts.append(F.when(is_whole, F.substring(part, 1, CUT_TEXT_CHARS) if kind == "string" else part))
+        if kind == "string":
+            is_whole &= F.coalesce(F.length(part), F.lit(0)) < CUT_TEXT_CHARS
+    return F.struct(*(part.alias(f"part{index}") for index, part in enumerate(parts)))
+
+
 def _column(value: Column | str) -> Column:
     return F.col(value) if isinstance(value, str) else value
