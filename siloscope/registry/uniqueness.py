@@ -13,8 +13,8 @@ Every stored value and every requested one becomes a claim::
 Each pass then settles, in parallel, every open request whose outcome no longer depends on another open
 one. That covers all uncontested requests in the first pass and all who crowd on one value in the second,
 however many they are. What is left are true chains, which no parallel method shortens in general. From the
-second pass on, the earliest of those are also replayed in order in a block of bounded size, so a long
-chain takes one pass per block instead of one per link.
+second pass on, those are split into chains that share neither a row nor a value, and the earliest block of
+each is replayed in order, all chains side by side. So only the longest chain counts, at one pass per block.
 """
 
 from __future__ import annotations
@@ -22,7 +22,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from siloscope.operators.ordering import OrderedGroups, falling
+from siloscope.operators.components import connected_components
+from siloscope.operators.ordering import OrderedGroups, falling, numbered
 from siloscope.operators.skew import lookup
 from siloscope.registry.changes import applied, gives, refuse
 from siloscope.registry.entities import Entity
@@ -167,13 +168,13 @@ def _still_relevant(requests: DataFrame) -> DataFrame:
 
 
 def _replay_earliest(requests: DataFrame) -> DataFrame:
-    """Settle one block of the earliest requests in order. No later request can affect them."""
+    """Settle, in order, one block of the earliest requests of every chain. No other request can affect them."""
 
     # Nested, so that it is sent to the executors by value and they need not have this package.
-    def replay_block(batches):
+    def replay_block(rows):
         import pyarrow
 
-        block = {row["at"]: row["claims"] for batch in batches for row in batch.to_pylist()}
+        block = {row["at"]: row["claims"] for row in rows.to_pylist()}
         rivals = {}
         for claims in block.values():
             for rival in filter(None, (claim["rival"] for claim in claims)):
@@ -196,13 +197,28 @@ def _replay_earliest(requests: DataFrame) -> DataFrame:
             for claim in block[now] if verdicts.get(now) else rivals.get(now, ()):
                 if not is_removed(claim["holder"], now):
                     in_slot[claim["holder"], claim["slot"]] = on_value[claim["slot"], claim["value"]] = claim
-        if verdicts:
-            yield pyarrow.record_batch({"at": list(verdicts), "replayed": list(verdicts.values())})
+        return pyarrow.table({"at": list(verdicts), "replayed": list(verdicts.values())})
 
     size = int(requests.sparkSession.conf.get(BLOCK_REQUESTS_SETTING, str(_DEFAULT_BLOCK_REQUESTS)))
-    block = requests.select("at", "claims").orderBy("at").limit(size).coalesce(1)
+    chained = materialize(_open_chains(requests))
+    earliest = numbered(chained, ["chain"], ["at"], "place").where(F.col("place") <= size)
+    # Chains do not disturb each other, so short ones can share a task.
+    tasks = max(-(-chained.count() // size), requests.sparkSession.sparkContext.defaultParallelism)
+    blocks = earliest.select("at", "claims", F.pmod(F.xxhash64("chain"), tasks).alias("task")).groupBy("task")
     return (
-        requests.join(block.mapInArrow(replay_block, "at BIGINT, replayed BOOLEAN"), "at", "left")
+        requests.join(blocks.applyInArrow(replay_block, "at BIGINT, replayed BOOLEAN"), "at", "left")
         .withColumn("verdict", F.coalesce("verdict", "replayed"))
         .drop("replayed")
     )
+
+
+def _open_chains(requests: DataFrame) -> DataFrame:
+    """Number the requests by ``chain``, which is all that rows and values connect, if it has an open request."""
+    claims = requests.select(F.inline("claims"))
+    holders = F.explode(F.array_compact(F.array("holder", "rival.holder"))).alias("holder")
+    links = claims.select("slot", "value", holders).select(F.xxhash64("holder"), F.xxhash64("slot", "value"))
+    components = connected_components(links.toDF("row", "value").distinct())
+    placed = lookup(requests.withColumn("node", F.xxhash64(F.col("claims")[0]["holder"])), components, "node")
+    chained = placed.withColumn("chain", F.coalesce("root", "node"))
+    still_open = chained.where(F.col("verdict").isNull()).select("chain").distinct()
+    return lookup(chained, still_open, "chain", "left_semi").select("chain", "at", "claims")
