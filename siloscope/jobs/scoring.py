@@ -2,32 +2,37 @@
 
 from __future__ import annotations
 
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from siloscope.models.evaluation import accuracy
 from siloscope.models.spoilage import Scorer, training_rows, with_split
-from siloscope.sources.store import Store, replace
+from siloscope.sources.store import Store, Write, replace
 from siloscope.sources.tables import Tables
 
 
-def save_model(tables: Tables, model_folder: str) -> Scorer:
+def save_model(tables: Tables, model_folder: str, partitions: int | None = None) -> Scorer:
     """Fit the forest on the labelled samples before the latest month, and save it in a new folder."""
-    scorer = Scorer.fit(training_rows(tables.parallel("spoilage_samples")))
+    scorer = Scorer.fit(training_rows(tables["spoilage_samples"]), partitions=partitions)
     scorer.save(model_folder)
     return scorer
 
 
-def train_model(tables: Tables, store: Store, model_folder: str) -> None:
+def train_model(tables: Tables, store: Store, model_folder: str, partitions: int | None = None) -> None:
     """Fit and save the forest, and check it on the latest month.
 
     Writes ``sample_scores``, and ``training_report`` with the size, ROC AUC and mean squared error of the
     'train', 'test' and 'unlabelled' samples.
     """
-    scored = save_model(tables, model_folder).score(with_split(tables.parallel("spoilage_samples")))
-    store.commit(replace("sample_scores", scored.select("sample_id", "data_split", "spoiled", "risk_probability")))
-    scores = store.read("sample_scores")
-    sizes = scores.groupBy("data_split").agg(F.count("*").alias("samples"))
-    store.commit(replace("training_report", sizes.join(accuracy(scores, "data_split"), "data_split")))
+
+    def report(written: dict[str, DataFrame]) -> list[Write]:
+        scores = written["sample_scores"]
+        sizes = scores.groupBy("data_split").agg(F.count("*").alias("samples"))
+        return [replace("training_report", sizes.join(accuracy(scores, "data_split"), "data_split"))]
+
+    scored = save_model(tables, model_folder, partitions).score(with_split(tables.parallel("spoilage_samples")))
+    shown = scored.select("sample_id", "data_split", "spoiled", "risk_probability")
+    store.commit(replace("sample_scores", shown), derive=report)
 
 
 def score_records(tables: Tables, store: Store, model_folder: str) -> None:

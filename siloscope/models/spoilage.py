@@ -22,6 +22,9 @@ logger = logging.getLogger(__name__)
 TEST_DAYS = 30
 SEED = 42
 
+_MIN_PARTITIONS = 8
+_PARTITION_ROWS = 250_000
+
 
 def forest() -> RandomForestClassifier:
     """The forest. Rows remember their node, so the growing trees need not be sent to every task."""
@@ -61,9 +64,16 @@ class Scorer:
     model: PipelineModel | None = None
 
     @classmethod
-    def fit(cls, samples: DataFrame, classifier: Estimator | None = None) -> Scorer:
-        """Fit the forest, or ``classifier``, on labelled samples. With one class there is nothing to fit."""
-        with cached(samples.select("spoiled", feature_vector().alias("unscaled"))) as rows:
+    def fit(cls, samples: DataFrame, classifier: Estimator | None = None, partitions: int | None = None) -> Scorer:
+        """Fit the forest, or ``classifier``, on labelled samples. With one class there is nothing to fit.
+
+        The forest draws its bootstrap samples partition by partition. So rows are dealt and sorted by their id,
+        into a number of ``partitions`` that by default follows from their count alone, and the same samples give
+        the same model however they are split and on any cluster.
+        """
+        partitions = partitions or max(_MIN_PARTITIONS, samples.count() // _PARTITION_ROWS)
+        dealt = samples.repartition(partitions, "sample_id").sortWithinPartitions("sample_id")
+        with cached(dealt.select("spoiled", feature_vector().alias("unscaled"))) as rows:
             if rows.select("spoiled").distinct().count() < 2:
                 logger.warning("the samples do not have both outcomes; the rule stays in use")
                 return cls()
