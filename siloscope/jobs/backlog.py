@@ -2,36 +2,63 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from siloscope.registry.entities import Entity
+from siloscope.registry.changes import REQUEST_IDENTITY
+from siloscope.registry.entities import ENTITIES, Entity
 from siloscope.registry.settlement import IdRange
 from siloscope.session import union_all
-from siloscope.sources.store import Store
+from siloscope.sources.store import Store, Write, append
+
+# The route of write requests for which there is no table or no such verb.
+UNROUTABLE = "unroutable"
+
+
+def routes(entity: Entity, verbs: Iterable[str]) -> list[str]:
+    """A route is one verb on one table."""
+    return [f"{verb} {entity.name}" for verb in verbs]
+
+
+ALL_ROUTES = tuple(route for entity in ENTITIES for route in routes(entity, entity.verbs))
 
 
 @dataclass(frozen=True)
 class Backlog:
-    """The requests that the job called ``cursor`` has yet to handle, and the range of their ids."""
+    """The requests on some routes that are yet to be handled, and the range of their ids.
+
+    Each route has one cursor in a store, so however jobs overlap, no request is applied twice. A request that
+    lands after a higher id on its route was handled cannot be put back in its place, and is ``stale``.
+    """
 
-    cursor: str
     requests: DataFrame
     first_id: int | None
     last_id: int | None
-    handled_id: int | None
-    has_handled_ones: bool
+    cursors: dict[str, int | None]
+    stale: DataFrame | None
 
     @classmethod
-    def of(cls, requests: DataFrame, store: Store, cursor: str) -> Backlog:
-        handled_id = store.progress.get(cursor)
-        is_new = F.lit(True) if handled_id is None else F.col("request_id") > handled_id
+    def of(cls, requests: DataFrame, store: Store, wanted: Sequence[str], action: str = "applied") -> Backlog:
+        """A job that only looks at requests names another ``action``, and so has cursors of its own."""
+        addressed = F.concat_ws(" ", "verb", "entity")
+        is_write = F.col("verb").isin("POST", "PATCH", "DELETE")
+        route = F.when(addressed.isin(*ALL_ROUTES), addressed).when(is_write, UNROUTABLE)
+        cursors = {mark: store.progress.get(mark) for mark in (f"last {action} {name}" for name in wanted)}
+        handled_id = F.lit(None).cast("bigint")
+        for name, cursor in zip(wanted, cursors.values(), strict=True):
+            handled_id = handled_id if cursor is None else F.when(route == name, cursor).otherwise(handled_id)
+
+        own = requests.where(route.isin(*wanted))
+        is_new = F.coalesce(F.col("request_id") > handled_id, F.lit(True))
         new_id = F.when(is_new, F.col("request_id"))
-        first_id, last_id, handled = requests.agg(F.min(new_id), F.max(new_id), F.count_if(~is_new)).first()
-        return cls(cursor, requests.where(is_new), first_id, last_id, handled_id, handled > 0)
+        first_id, last_id, older = own.agg(F.min(new_id), F.max(new_id), F.count_if(~is_new)).first()
+        stale = own.where(~is_new).select(*REQUEST_IDENTITY)
+        for known in {"outcomes", "stale_requests"}.intersection(store.tables) if older else ():
+            stale = stale.join(store.read(known), "request_id", "left_anti")
+        return cls(own.where(is_new), first_id, last_id, cursors, stale if older and not stale.isEmpty() else None)
 
     @property
     def id_span(self) -> int:
@@ -39,16 +66,18 @@ class Backlog:
 
     @property
     def progress(self) -> dict[str, int | None]:
-        return {self.cursor: self.handled_id if self.last_id is None else self.last_id}
+        def later(*ids: int | None) -> int | None:
+            return max((each for each in ids if each is not None), default=None)
 
-    def is_done_in(self, store: Store) -> bool:
-        """True if there is nothing to do. A first run writes its tables even without any request."""
-        return self.last_id is None and self.cursor in store.progress
+        return {mark: later(cursor, self.last_id) for mark, cursor in self.cursors.items()}
 
+    @property
+    def stale_writes(self) -> list[Write]:
+        return [] if self.stale is None else [append("stale_requests", self.stale)]
 
-def cursor_name(entity: Entity, verbs: Sequence[str]) -> str:
-    """Jobs that apply the same requests share a cursor, so that no request is applied by two of them."""
-    return f"last {'/'.join(sorted(verbs))} {entity.name}"
+    def is_done_in(self, store: Store) -> bool:
+        """True if there is nothing to do. A first run writes its tables even without any request."""
+        return self.last_id is None and self.stale is None and self.cursors.keys() <= store.progress.keys()
 
 
 def reserve_ids(
@@ -56,18 +85,17 @@ def reserve_ids(
 ) -> tuple[dict[Entity, IdRange], dict[str, int]]:
     """Id ranges above every id that the ``used`` tables mention, and the progress that keeps them reserved.
 
-    As with a database sequence, the id of a row that is deleted later is never given out again.
+    As with a database sequence, the id of a row that is deleted later is never given out again. The tables are
+    scanned only the first time, since the store remembers how far it has counted.
     """
-    ids = (
-        rows.select(F.lit(entity.table).alias("table"), F.col(entity.key).alias("id"))
+    marks = {entity: f"highest {entity.key}" for entity in used}
+    ids = [
+        rows.select(F.lit(marks[entity]).alias("mark"), F.col(entity.key).alias("id"))
         for entity, sources in used.items()
+        if marks[entity] not in store.progress
         for rows in sources
-    )
-    highest_seen = dict(union_all(ids).groupBy("table").max("id").collect())
-    ranges, progress = {}, {}
-    for entity in used:
-        mark = f"highest {entity.key}"
-        highest = max(highest_seen.get(entity.table) or 0, store.progress.get(mark, 0))
-        ranges[entity] = IdRange(highest, backlog.first_id or 0)
-        progress[mark] = highest + per_request * backlog.id_span
-    return ranges, progress
+    ]
+    known = store.progress | (dict(union_all(ids).groupBy("mark").max("id").collect()) if ids else {})
+    highest = {entity: max(known.get(mark) or 0, 0) for entity, mark in marks.items()}
+    ranges = {entity: IdRange(highest[entity], backlog.first_id or 0) for entity in used}
+    return ranges, {mark: highest[entity] + per_request * backlog.id_span for entity, mark in marks.items()}

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from siloscope.jobs.layout import by_day
 from siloscope.operators.skew import lookup
 from siloscope.registry.changes import refused
-from siloscope.registry.entities import Entity
+from siloscope.registry.entities import ALERTS, Entity
 from siloscope.registry.settlement import Settlement, outcomes
 from siloscope.session import union_all
 from siloscope.sources.store import Store, Write, append, partitions_in
@@ -40,15 +40,16 @@ def addition_write(tables: Tables, store: Store, entity: Entity, new_rows: DataF
     return table_write(store, entity, new_rows, set())
 
 
-def settled_write(tables: Tables, store: Store, settled: Settlement) -> Write:
-    """Write the outcome of a settlement, rewriting as little of the table as its layout allows."""
+def settled_write(tables: Tables, store: Store, settled: Settlement, *more_rows: DataFrame) -> Write:
+    """Write the outcome of a settlement and any ``more_rows``, rewriting as little as the table's layout allows."""
     entity = settled.entity
     if set(settled.verbs) == {"POST"} and entity.has_generated_key:
-        return addition_write(tables, store, entity, settled.new_rows)
+        return addition_write(tables, store, entity, union_all([settled.new_rows, *more_rows]))
+    rows, days = current(tables, store, entity), None
     if entity.grows_with_time and entity.table in store:
         days = partitions_in(store.read(entity.table).join(settled.altered_keys, entity.key, "left_semi"), "day")
-        return table_write(store, entity, settled.apply_to(store.read(entity.table, days)), days)
-    return table_write(store, entity, settled.apply_to(current(tables, store, entity)))
+        rows = store.read(entity.table, days)
+    return table_write(store, entity, union_all([settled.apply_to(rows), *more_rows]), days)
 
 
 def request_logs(*decided: DataFrame) -> list[Write]:
@@ -75,3 +76,20 @@ def with_request_counts(store: Store, entity: Entity, verb: str, name: str) -> D
     counts = _outcomes(store, entity, verb).where(F.col("status") == "applied").groupBy(entity.key).count()
     rows = store.read(entity.table).join(counts, entity.key, "left")
     return rows.select(*entity.columns, F.coalesce("count", F.lit(0)).alias(name))
+
+
+def rows_by_origin(store: Store, entity: Entity) -> DataFrame:
+    """A table after a replay, with ``table_name``, ``parent_id`` and a ``row_key`` that does not depend on new ids.
+
+    The key of an inserted row is 'new:' and its request's id, and that of a raised alert ends in its type.
+    """
+    rows, row_key = entity.shape(store.read(entity.table)), F.col(entity.key).cast("string")
+    if entity.has_generated_key:
+        posts = _outcomes(store, entity, "POST").where(F.col("status") == "applied")
+        origins = posts.select(entity.key, F.format_string("new:%d", "request_id").alias("origin"))
+        if entity is ALERTS:
+            raised = store.read("raised_alerts")
+            origins = origins.union(raised.select("alert_id", F.format_string("new:%d:%s", "request_id", "alert_type")))
+        rows, row_key = rows.join(origins, entity.key, "left"), F.coalesce("origin", row_key)
+    parent_id = F.col(entity.parent.key) if entity.parent else F.lit(None).cast("bigint")
+    return rows.withColumns({"table_name": F.lit(entity.table), "row_key": row_key, "parent_id": parent_id})

@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
+from functools import partial, reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from siloscope.jobs import exports, requests
-from siloscope.jobs.stored_tables import insert_receipts, with_request_counts
+from siloscope.jobs.stored_tables import insert_receipts, rows_by_origin, with_request_counts
 from siloscope.plans.running import run_job
 from siloscope.registry import integrity, views
 from siloscope.registry.entities import COMPANIES, DEVICES, ENTITIES, METRICS, SILOS, USERS, Entity
-from siloscope.sources.schemas import column_types
+from siloscope.sources.schemas import SCORE_COLUMNS, STATISTIC_COLUMNS, column_types
 from siloscope.sources.tables import Tables
 
 _PUBLIC_DEVICE = ("device_id", "device_name", "silo_id", "is_online", "last_seen_at", "created_at")
@@ -52,6 +54,20 @@ def online_by_silo(spark: SparkSession, data_dir: str) -> DataFrame:
     return views.online_by_silo(tables["silos"], tables["devices"])
 
 
+def company_roster_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every company's users and silos in pages of a thousand, so that no company is too large for a row."""
+    pages = run_job(spark, data_dir, exports.export_pages).read("roster_pages")
+    size = F.size("items").cast("bigint").alias("item_count")
+    return pages.select("company_id", "list_name", "page_no", size, views.spelled_list("items").alias("item_list"))
+
+
+def online_device_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every silo's online devices in pages of a thousand, so that no silo is too large for a row."""
+    tables = Tables(spark, data_dir)
+    size, ids = F.size("items").cast("bigint").alias("online_count"), F.concat_ws(",", "items").alias("device_ids")
+    return views.online_pages(tables["silos"], tables["devices"]).select("silo_id", "page_no", size, ids)
+
+
 def lookup_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """The answer to every request for one row by its id or email."""
     tables = Tables(spark, data_dir)
@@ -138,3 +154,20 @@ def cascade_delete(spark: SparkSession, data_dir: str) -> DataFrame:
 def registry_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     """The outcome of every write request, each seeing the effects of all before it."""
     return run_job(spark, data_dir, requests.replay_requests).read("outcomes").drop("row_key")
+
+
+def registry_replay_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every row that the six tables hold after all write requests, raised alerts included and secrets left out."""
+    store = run_job(spark, data_dir, requests.replay_requests)
+    side_by_side = partial(DataFrame.unionByName, allowMissingColumns=True)
+    # The wording of a raised alert is a template of ours, and no outcome of the requests.
+    is_raised = (F.col("table_name") == "alerts") & F.col("row_key").like("new:%:%")
+    return reduce(side_by_side, (rows_by_origin(store, entity) for entity in ENTITIES)).select(
+        *("table_name", "row_key", "parent_id", "created_at", "company_name", "cnpj", "description", "address"),
+        *("user_name", "email", "user_role", "mfa", "mfa_enabled_at"),
+        *("silo_name", "grain", "in_use", "max_air_quality", "min_air_quality"),
+        *("device_name", "is_online", "last_seen_at"),
+        *("alert_type", "alert_level", "current_value", "email_sent"),
+        F.when(~is_raised, F.col("message")).alias("message"),
+        *("period_start", "period_end", *STATISTIC_COLUMNS, *SCORE_COLUMNS),
+    )

@@ -174,6 +174,20 @@ ONLINE_BY_SILO = """
            coalesce(string_agg(device_id, ',' ORDER BY device_id) FILTER (is_online), '') AS online_device_ids
     FROM silos LEFT JOIN devices USING (silo_id) GROUP BY ALL"""
 
+ROSTER_PAGES = """
+    SELECT company_id, list_name, page_no, count(*) AS item_count,
+           string_agg(id || ':' || name, '|' ORDER BY id) AS item_list
+    FROM (SELECT *, (row_number() OVER (PARTITION BY company_id, list_name ORDER BY id) - 1) // 1000 + 1 AS page_no
+          FROM (SELECT company_id, 'users' AS list_name, user_id AS id, user_name AS name FROM users
+                UNION ALL SELECT company_id, 'silos', silo_id, silo_name FROM silos))
+    WHERE company_id IN (SELECT company_id FROM companies) GROUP BY ALL"""
+
+ONLINE_PAGES = """
+    SELECT silo_id, page_no, count(*) AS online_count, string_agg(device_id, ',' ORDER BY device_id) AS device_ids
+    FROM (SELECT *, (row_number() OVER (PARTITION BY silo_id ORDER BY device_id) - 1) // 1000 + 1 AS page_no
+          FROM devices WHERE is_online)
+    WHERE silo_id IN (SELECT silo_id FROM silos) GROUP BY ALL"""
+
 LOOKUP_ANSWERS = """
     WITH directory (entity, target_key, row_key, row_label, created_at, parent_id, parent_name) AS (
         SELECT 'companies', company_id::VARCHAR, company_id::VARCHAR, company_name, created_at, NULL, NULL

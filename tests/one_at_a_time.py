@@ -4,7 +4,7 @@ import json
 import re
 from datetime import datetime, timezone
 
-from siloscope.registry.entities import ENTITIES, children_of
+from siloscope.registry.entities import ALERTS, ENTITIES, METRICS, SILOS, children_of
 from tests.support import stored_rows
 
 BY_NAME = {entity.name: entity for entity in ENTITIES}
@@ -112,8 +112,18 @@ class Service:
         table[key].update(given)
         if "updated_at" in entity.columns:
             table[key]["updated_at"] = request["requested_at"]
+        if entity is METRICS and verb == "POST":
+            self.raise_alerts(key, table[key])
         return "applied"
 
+    def raise_alerts(self, key, record):
+        """The alerts get no message, whose wording other tests read."""
+        for measure in ("temperature", "humidity"):
+            mean, limit = record[f"avg_{measure}"], self.tables[SILOS][str(record["silo_id"])][f"max_{measure}"]
+            if limit and mean is not None and mean > limit:
+                alert = [None, record["silo_id"], measure, "critical", mean, False, None, *[record["created_at"]] * 2]
+                self.tables[ALERTS][(*key, measure)] = dict(zip(ALERTS.columns, alert, strict=True))
+
     def delete(self, entity, key):
         gone = self.tables[entity].pop(key)[entity.key]
         for child in children_of(entity):
