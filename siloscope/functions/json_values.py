@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 
 from siloscope.functions import plain_json
 
+# Any JSON string, as a pattern.
+STRING = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
+
 _BROKEN = "_broken_json"
 _STRICT = {
     "allowSingleQuotes": "false",
@@ -97,6 +100,27 @@ def compact(text: Column) -> Column:
     return F.when(is_standard, plain_json.compact(text)).otherwise(using(_as_list(text), spell))
 
 
+def without_spacing(valid: Column) -> Column:
+    """Valid JSON text without the white space between its tokens. Numbers and escapes keep their spelling."""
+    return F.regexp_replace(valid, rf"({STRING})|[ \t\r\n]++", "$1")
+
+
+def is_valid(text: Column) -> Column:
+    """Whether text is exactly one JSON value.
+
+    The parser ignores what follows a value, so it must also reach a marker that the text cannot have supplied.
+    """
+    marker = F.md5(text)
+    values = _as_list(F.concat(text, F.lit(',"'), marker, F.lit('"')))
+    return F.get(values, 1).eqNullSafe(marker) & text.isNotNull()
+
+
+def as_sent(text: Column) -> Column:
+    """A JSON value in its sender's own spelling, less the spacing; null if invalid."""
+    is_standard = text.rlike(rf"\A(?:{plain_json.STANDARD_VALUE})\z")
+    return F.when(is_standard, plain_json.compact(text)).when(is_valid(text), without_spacing(text))
+
+
 def unwrap(text: Column) -> Column:
     """The text that a JSON string holds; any other text as it is."""
     return F.when(is_string(text), F.try_parse_json(text).cast("string")).otherwise(text)

@@ -2,28 +2,32 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from siloscope.functions.times import DAY, HOUR, period_number
 from siloscope.operators.feeds import deliverable
-from siloscope.sources.store import Store, Write, partitions_in, replace_partitions
+from siloscope.sources.store import Store, Write, partitions_in, replace, replace_partitions
 
 # A folder per company would make millions of tiny files, so companies share buckets of sorted files.
 COMPANY_BUCKETS = 8
 
+# Tables with a few rows per device are divided into this many buckets, so that a batch rewrites only its own.
+DEVICE_BUCKETS_SETTING = "spark.siloscope.deviceBuckets"
+_DEFAULT_DEVICE_BUCKETS = 8
+
 _WRITE_LANES = 16
 
 
-def gathered(rows: DataFrame, partition: str, *order: str) -> DataFrame:
+def gathered(rows: DataFrame, partition: str, *order: str, lane_by: Column | None = None) -> DataFrame:
     """Lay rows out for writing as a few sorted files per partition, without sampling them first.
 
-    Each partition is written in several lanes, by the first column of ``order``. Adaptive execution merges
-    small lanes into one file, and splits a hot one over as many files as it needs.
+    Each partition is written in several lanes, by ``lane_by`` or the first column of ``order``. Adaptive execution
+    merges small lanes into one file, and splits a hot one over as many files as it needs.
     """
-    laned = rows.withColumn("_lane", F.pmod(F.hash(order[0]), F.lit(_WRITE_LANES)))
+    laned = rows.withColumn("_lane", F.pmod(F.xxhash64(order[0] if lane_by is None else lane_by), F.lit(_WRITE_LANES)))
     return laned.hint("rebalance", partition, "_lane").drop("_lane").sortWithinPartitions(partition, *order)
 
 
@@ -62,3 +66,28 @@ def upsert_by_hour(store: Store, table: str, rows: DataFrame, at: str, key: Sequ
     if hours & store.partitions(table):
         rows = rows.unionByName(store.read(table, hours).drop("hour").join(rows, list(key), "left_anti"))
     return replace_partitions(table, by_hour(rows, at, *key), "hour", hours)
+
+
+def device_buckets(store: Store) -> dict[str, int]:
+    """The store's number of device buckets, as progress to commit. It is fixed by the first commit."""
+    default = int(store.spark.conf.get(DEVICE_BUCKETS_SETTING, str(_DEFAULT_DEVICE_BUCKETS)))
+    return {"device_buckets": store.progress.get("device_buckets", default)}
+
+
+def merge_by_device(
+    store: Store,
+    table: str,
+    start: Callable[[], DataFrame],
+    changed: DataFrame,
+    merge: Callable[[DataFrame], DataFrame],
+) -> Write:
+    """Rewrite the buckets of the ``changed`` devices as ``merge`` of what they hold; at first, of all of ``start``."""
+    bucket = F.pmod(F.hash("device_id"), F.lit(device_buckets(store)["device_buckets"]))
+
+    def laid_out(known: DataFrame) -> DataFrame:
+        return gathered(merge(known).withColumn("bucket", bucket), "bucket", "device_id")
+
+    if table not in store:
+        return replace(table, laid_out(start()), "bucket")
+    touched = partitions_in(changed.withColumn("bucket", bucket), "bucket")
+    return replace_partitions(table, laid_out(store.read(table, touched).drop("bucket")), "bucket", touched)

@@ -7,16 +7,16 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from siloscope.functions.times import DAY, MICROS, from_micros, period_start
+from siloscope.functions.times import DAY, MICROS, from_micros
 from siloscope.jobs.layout import by_hour, gathered, upsert_by_hour
 from siloscope.operators import rollups, sketches, windows
 from siloscope.operators.history import extent_by_device
 from siloscope.operators.readings import ALLOWED_DELAY_SECONDS, delay_seconds
-from siloscope.operators.skew import lookup
+from siloscope.operators.skew import fits_broadcast, lookup
 from siloscope.operators.spans import Span
 from siloscope.operators.windows import WINDOW_KEY, ReportSettings
 from siloscope.sources.scratch import materialize
-from siloscope.sources.store import Store, append, replace, replace_partitions
+from siloscope.sources.store import Store, Write, append, replace, replace_partitions
 from siloscope.sources.tables import Tables, use_all_cores
 
 
@@ -33,14 +33,21 @@ def report_windows(
         history = history.where(delay_seconds("stored_at") <= max_delay_seconds)
     report = windows.window_report(use_all_cores(history, "sensor_history"), devices, silos, settings)
 
-    assigned = windows.assigned_devices(devices)
-    misplaced = lookup(assigned, silos.select("silo_id"), "silo_id", "left_anti")
-    start = period_start(F.timestamp_seconds("epoch_s"), settings.window_seconds).alias("period_start")
-    device_windows = history.select("device_id", start).distinct()
+    # Readings are filtered before they are counted only if that takes no shuffle; otherwise the counts are.
+    assigned = windows.assigned_devices(devices).select("device_id")
+    if fits_broadcast(assigned):
+        unmapped = extent_by_device(history.join(F.broadcast(assigned), "device_id", "left_anti"))
+    else:
+        unmapped = extent_by_device(history).join(assigned, "device_id", "left_anti")
+
+    def without_silo(written: dict[str, DataFrame]) -> list[Write]:
+        misplaced = lookup(written["window_metrics"], silos.select("silo_id"), "silo_id", "left_anti")
+        return [replace("windows_without_silo", misplaced.select(*WINDOW_KEY, "silo_id"))]
+
     store.commit(
         replace("window_metrics", by_hour(report, "period_start", *WINDOW_KEY), "hour"),
-        replace("unmapped_devices", extent_by_device(history).join(assigned, "device_id", "left_anti")),
-        replace("windows_without_silo", lookup(device_windows, misplaced, "device_id", "inner")),
+        replace("unmapped_devices", unmapped),
+        derive=without_silo,
     )
 
 
@@ -52,8 +59,14 @@ def report_cycle(tables: Tables, store: Store, cutoff_s: int, settings: ReportSe
     interrupted or repeated does no harm. Everything stored by the cut-off must be in the history already.
     """
     cursor_s = store.progress.get("reported_through_s")
-    if cursor_s is not None and cutoff_s <= cursor_s:
-        return
+    if cursor_s is None or cutoff_s > cursor_s:
+        report = touched_windows(tables, cursor_s, cutoff_s, settings)
+        upsert = upsert_by_hour(store, "window_metrics", report, "period_start", WINDOW_KEY)
+        store.commit(upsert, progress={"reported_through_s": cutoff_s})
+
+
+def touched_windows(tables: Tables, cursor_s: int | None, cutoff_s: int, settings: ReportSettings) -> DataFrame:
+    """The windows that got a reading after ``cursor_s``, scored over all their readings stored by ``cutoff_s``."""
     history, cursor = tables["sensor_history"], None if cursor_s is None else cursor_s * MICROS
     arrived = _stored_between(history, cursor, cutoff_s * MICROS)
     affected = use_all_cores(arrived, "sensor_history")
@@ -61,9 +74,7 @@ def report_cycle(tables: Tables, store: Store, cutoff_s: int, settings: ReportSe
         affected = affected.unionByName(
             _entries_sharing_a_window(_stored_between(history, None, cursor), arrived, settings)
         )
-    report = materialize(windows.window_report(affected, tables["devices"], tables["silos"], settings))
-    upsert = upsert_by_hour(store, "window_metrics", report, "period_start", WINDOW_KEY)
-    store.commit(upsert, progress={"reported_through_s": cutoff_s})
+    return materialize(windows.window_report(affected, tables["devices"], tables["silos"], settings))
 
 
 def backfill_late_windows(

@@ -14,6 +14,7 @@ from siloscope.operators.projection import compute_once
 from siloscope.operators.readings import with_measures
 from siloscope.operators.skew import lookup
 from siloscope.session import built_once
+from siloscope.sources.scratch import materialize
 
 # What an envelope without a device or without a payload is taken to have.
 UNKNOWN_DEVICE = "unknown"
@@ -31,21 +32,39 @@ _USUAL_ENVELOPE = (
     r'"timestamp": ?+[1-9]\d{0,10}+\}\z'
 )
 
+# In any envelope without spacing, the text that stands between "payload" and a few plain members around it.
+_PLAIN_MEMBER = rf'{json_values.STRING}:(?:{json_values.STRING}|[^,"{{}}\[\]]++)'
+_SENT_PAYLOAD = rf'(?s)\A\{{(?:{_PLAIN_MEMBER},){{0,16}}?"payload":(.*?)(?:,{_PLAIN_MEMBER}){{0,16}}+\}}\z'
+
 _OUTCOME = ("status", "device_id", "epoch_s", "payload")
 
 POSITION = ("log_partition", "log_offset")
 
 
+def redeliveries(log: DataFrame) -> DataFrame:
+    """The positions that a log delivers more than once, with their ``surplus``. Only the positions are shuffled."""
+    return materialize(log.groupBy(*POSITION).agg((F.count("*") - 1).alias("surplus")).where("surplus > 0"))
+
+
+def collapse_redeliveries(records: DataFrame) -> DataFrame:
+    """One row per record, in a single pass that shuffles all of them. It suits one batch of a stream."""
+    first_delivery = F.min("arrived_at").alias("arrived_at")
+    return records.groupBy(*records.drop("record_key", "arrived_at").columns).agg(first_delivery)
+
+
 def distinct_records(log: DataFrame) -> DataFrame:
-    """One row per record of a log that may deliver a record several times."""
-    return log.groupBy(*log.drop("record_key", "arrived_at").columns).agg(F.min("arrived_at").alias("arrived_at"))
+    """One row per record of a whole log. Only the records that were delivered again are regrouped."""
+    repeated = redeliveries(log)
+    singles = log.join(repeated, list(POSITION), "left_anti").drop("record_key")
+    return singles.unionByName(collapse_redeliveries(lookup(log, repeated, POSITION, "left_semi")))
 
 
 def decode(records: DataFrame) -> DataFrame:
     """Add each record's ``status`` and, if it is 'ok', its envelope's fields with defaults filled in.
 
     The other statuses are 'not_utf8', 'not_json', 'not_object' and 'bad_field'. The ``payload`` is JSON
-    text as ``json_values.compact`` spells it, so equal payloads are equal strings.
+    text as it was sent, less the spacing. Only in an envelope with further nested members, or dozens of plain
+    ones, are its numbers and escapes respelled.
     """
     steps = _decoding_steps()
     for name, value in steps.items():
@@ -77,11 +96,13 @@ def _parsed_outcome(text: Column, found: Column) -> Column:
     # Reading the payload as text keeps its member order but unquotes a string, so look again at those.
     payload_type = F.schema_of_variant(json_values.fields(text, "payload VARIANT")["payload"])
     is_string = text.rlike(_MAY_HAVE_STRING_PAYLOAD) & (payload_type == "STRING")
+    respelled = F.when(is_string, json_values.quote(payload)).otherwise(payload)
+    sent = F.regexp_extract(json_values.without_spacing(text), _SENT_PAYLOAD, 1)
     envelope = _outcome(
         "ok",
         F.coalesce(device.try_cast("string"), F.lit(UNKNOWN_DEVICE)),
         F.coalesce(stamp.try_cast("bigint"), F.unix_seconds("arrived_at")),
-        F.when(is_string, json_values.quote(payload)).otherwise(F.coalesce(payload, F.lit(EMPTY_PAYLOAD))),
+        F.when(payload.isNull(), EMPTY_PAYLOAD).when(json_values.is_valid(sent), sent).otherwise(respelled),
     )
     device_fits = _is_absent(device) | (F.schema_of_variant(device) == "STRING")
     stamp_fits = _is_absent(stamp) | (
@@ -120,12 +141,17 @@ def envelopes(log: DataFrame) -> DataFrame:
     return accepted(decode(distinct_records(log)))
 
 
-def last_state(arrivals: DataFrame) -> DataFrame:
-    """Each device's last envelope by arrival. It ``is_stale`` if an earlier one had a newer time."""
+def last_state(log: DataFrame) -> DataFrame:
+    """Each device's last envelope in a log by arrival. It ``is_stale`` if an earlier one had a newer time.
+
+    A second delivery cannot change which envelope is last, so it is only subtracted from ``updates``.
+    """
+    repeated = collapse_redeliveries(lookup(log, redeliveries(log), POSITION, "inner"))
+    weighted = log.drop("record_key").withColumn("surplus", F.lit(-1)).unionByName(repeated)
     last = F.max(F.struct("arrived_at", *POSITION, "epoch_s", "payload"))
-    states = arrivals.groupBy("device_id").agg(
-        last.alias("last"), F.count("*").alias("updates"), (F.max("epoch_s") > last["epoch_s"]).alias("is_stale")
-    )
+    is_stale = F.max("epoch_s") > last["epoch_s"]
+    by_device = decode(weighted).where(F.col("status") == "ok").groupBy("device_id")
+    states = by_device.agg(last.alias("last"), (-F.sum("surplus")).alias("updates"), is_stale.alias("is_stale"))
     return with_measures(states.select("device_id", "last.*", "updates", "is_stale"))
 
 
@@ -167,12 +193,11 @@ def device_updates(arrivals: DataFrame) -> DataFrame:
     )
 
 
-def follow_devices(updates: DataFrame, followed: DataFrame) -> DataFrame:
-    """What a client of the ``followed`` devices' channels receives, parsed back into envelopes."""
-    channels = followed.select(routing.channel("device_id").alias("channel")).distinct()
-    wanted = lookup(updates, channels, "channel", "left_semi")
-    message = F.col("message").cast("binary").alias("record_value")
-    return accepted(decode(wanted.select(*POSITION, "arrived_at", message)))
+def follow_devices(arrivals: DataFrame, subscribed: DataFrame) -> DataFrame:
+    """The envelopes that some client hears: those that arrive at or after their device's first subscription."""
+    opened = subscribed.groupBy("device_id").agg(F.min("requested_at").alias("opened_at"))
+    followed = lookup(arrivals, opened, "device_id", "inner")
+    return followed.where(F.col("arrived_at") >= F.col("opened_at")).select(*arrivals.columns)
 
 
 def subscriptions(requests: DataFrame) -> DataFrame:

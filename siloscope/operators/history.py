@@ -15,16 +15,22 @@ RETENTION_SECONDS = 18_000
 CHART_POINTS = 60
 
 ENTRY = ("device_id", "epoch_s", "payload")
+IDENTITY = ("device_id", "epoch_s", "digest")
 
 
-def with_compact_payloads(history: DataFrame) -> DataFrame:
-    """Respell payloads as the log decoder does, so that copies compare equal. Broken text stays."""
-    return compute_once(history, payload=F.coalesce(json_values.compact(F.col("payload")), F.col("payload")))
+def with_digest(entries: DataFrame) -> DataFrame:
+    """Add the ``digest`` by which payloads compare: that of their standard spelling, or of broken text as it is.
 
+    Spacing, escapes and the spelling of a fraction make no difference then, but the order of members does.
+    """
+    spelled = F.coalesce(json_values.compact(F.col("payload")), F.col("payload"))
+    return compute_once(entries, digest=F.unhex(F.md5(spelled)))
 
-def without_copies(entries: DataFrame, stored_at: str = "stored_at") -> DataFrame:
-    """Collapse equal entries, which keep their earliest time. Different payloads in one second all stay."""
-    return entries.groupBy(*ENTRY).agg(F.min(stored_at).alias("stored_at"))
+
+def without_copies(entries: DataFrame, *least: str) -> DataFrame:
+    """Collapse equal entries, keeping the ``least`` of these columns. Different payloads in one second all stay."""
+    digested = entries if "digest" in entries.columns else with_digest(entries)
+    return digested.groupBy(*IDENTITY).agg(*(F.min(name).alias(name) for name in ("payload", *least)))
 
 
 def is_retained(now_s: int, retention_seconds: int = RETENTION_SECONDS) -> Column:

@@ -31,7 +31,7 @@ def heartbeats(messages: DataFrame) -> DataFrame:
 
 def wrap(messages: DataFrame) -> DataFrame:
     """Give each data message its ``envelope``, or the ``reason`` why its payload cannot be forwarded."""
-    checked = compute_once(device_messages(messages, routing.DATA), _json=json_values.compact(F.col("payload")))
+    checked = compute_once(device_messages(messages, routing.DATA), _json=json_values.as_sent(F.col("payload")))
     return _with_envelope(checked, F.col("_json"), F.col("_json"), "not_json").drop("_json")
 
 

@@ -120,7 +120,8 @@ DEVICE_LAST_STATE = f"""
 FOLLOWED_UPDATES = f"""
     SELECT log_partition, log_offset, arrived_at, device_id, epoch_s, temperature, humidity
     FROM ({readings_of(ENVELOPES)})
-    WHERE device_id IN (SELECT target_key FROM api_requests WHERE verb = 'GET' AND entity = 'device_updates')"""
+    WHERE EXISTS (FROM api_requests WHERE verb = 'GET' AND entity = 'device_updates'
+                                      AND target_key = device_id AND requested_at <= arrived_at)"""
 
 _LAST_STORED_SECOND = f"(SELECT {whole_seconds('max(stored_at)')} FROM sensor_history)"
 

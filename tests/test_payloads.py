@@ -14,7 +14,7 @@ from siloscope.functions.calibration import co2_ppm, legacy_co2_ppm
 from siloscope.operators import envelopes, history, messages, quality
 from siloscope.operators.readings import MEASURES, typed_readings
 from siloscope.session import small_table
-from tests.support import START, START_S, assert_same_rows, dicts, entry, envelope, frame, message, record, values
+from tests.support import START, START_S, assert_same_rows, dicts, entry, envelope, frame, message, record, request, values
 
 
 def evaluate(spark, kind, inputs, expression):
@@ -131,12 +131,14 @@ def test_skipping_the_parser_never_changes_a_result(spark):
     def spellings(lead):
         sent = F.concat(F.lit(lead + '{"device_id": "é: 1", "payload": '), text, F.lit(', "timestamp": 17}'))
         log = payloads.withColumns({"record_value": sent.cast("binary"), "arrived_at": F.lit(START)})
-        decoded = envelopes.decode(log).withColumn("compact", json_values.compact(F.concat(F.lit(lead), text)))
-        return values(decoded, "text", "status", "device_id", "epoch_s", "payload", "compact")
+        decoded = envelopes.decode(log).withColumns(
+            {spell.__name__: spell(F.concat(F.lit(lead), text)) for spell in (json_values.compact, json_values.as_sent)}
+        )
+        return values(decoded, "text", "status", "device_id", "epoch_s", "compact", "payload", "as_sent")
 
     parsed = spellings(" ")
     assert spellings("") == parsed
-    assert all(payload == compact for *_, payload, compact in parsed)
+    assert all(payload == as_sent for *_, payload, as_sent in parsed)
 
 
 def test_compact_json_ignores_spacing_but_not_order_or_kind(spark):
@@ -175,8 +177,32 @@ def test_a_payload_cannot_forge_its_envelope(spark):
         json.loads(text) if text else reason
         for _, text, reason in values(messages.wrap(landed), "seq", "envelope", "reason")
     ]
-    forwarded = [envelope('"é\\', 1, payload) for payload in ({"n": 1}, None, "text", 1)]
-    assert wrapped == [*forwarded[:3], "not_json", forwarded[3], "no_payload", "no_payload"]
+    forwarded = [envelope('"é\\', 1, payload) for payload in ({"n": 1}, None, "text")]
+    assert wrapped == [*forwarded, "not_json", "not_json", "no_payload", "no_payload"]
+
+
+def test_numbers_and_escapes_keep_their_spelling_through_bridge_and_decoder(spark):
+    kept = {
+        "1e400": "1e400",
+        " 12345678901234567890.5\n": "12345678901234567890.5",
+        '{ "t" : 30.50, "u": ["\\u00e9 \\" é", -0.0], "payload": 1}': '{"t":30.50,"u":["\\u00e9 \\" é",-0.0],"payload":1}',
+        '"\\/,\\"timestamp\\":1}"': '"\\/,\\"timestamp\\":1}"',
+        json.dumps({f"m{number}": "\n" for number in range(20_000)}): None,
+    }
+    landed = frame(spark, "raw_messages", [message(seq, "devices/a/data", 0, text) for seq, text in enumerate(kept)])
+    decoded = envelopes.decode(messages.log_records(messages.wrap(landed)))
+    expected = [text or sent.replace(" ", "") for sent, text in kept.items()]
+    assert [payload for _, payload in values(decoded, "log_offset", "payload")] == expected
+
+
+def test_a_payload_is_found_among_other_members(spark):
+    expected = {
+        '{"timestamp": 1, "v": "\\"payload\\":0", "payload": [1.50], "w": null}': "[1.50]",
+        '{"meta": {"payload": 0}, "payload": [1.5]}': "[1.5]",
+        '{"payload": [1.5], "meta": {"a": 1}}': "[1.5]",
+    }
+    log = frame(spark, "envelope_log", [record(offset, text) for offset, text in enumerate(expected)])
+    assert [payload for _, payload in values(envelopes.decode(log), "log_offset", "payload")] == list(expected.values())
 
 
 def test_the_legacy_bridge_adds_an_estimate_and_keeps_the_rest(spark):
@@ -234,19 +260,16 @@ def test_envelope_defaults_and_payload_kinds(spark):
 def test_the_last_arrival_wins_even_if_it_is_older(spark):
     older = record(2, envelope("a", 10, {"humidity": 60}), 31)
     log = frame(spark, "envelope_log", [record(1, envelope("a", 30, {"temperature": 20}), 30), older, older])
-    states = envelopes.last_state(envelopes.envelopes(log))
+    states = envelopes.last_state(log)
     assert values(states, "log_offset", "temperature", "humidity", "updates", "is_stale") == [(2, None, 60.0, 2, True)]
 
 
-def test_a_channel_carries_only_its_device(spark):
-    log = frame(
-        spark,
-        "envelope_log",
-        [record(number, envelope(name, 1, [number])) for number, name in enumerate(["a", "A", "a:b"])],
-    )
-    chosen = frame(spark, "devices", [{"device_id": "a"}] * 2)
-    followed = envelopes.follow_devices(envelopes.device_updates(envelopes.envelopes(log)), chosen)
-    assert values(followed, "device_id", "epoch_s", "payload") == [("a", START_S + 1, "[0]")]
+def test_a_client_hears_only_its_device_and_only_from_its_subscription_on(spark):
+    sent = [("a", 9.999999), ("a", 10), ("a", 10.000001), ("a", 30), ("A", 30), ("a:b", 30)]
+    log = [record(offset, envelope(name, 1, {}), second) for offset, (name, second) in enumerate(sent)]
+    asked = frame(spark, "api_requests", [request(second, "GET", "device_updates", "a") for second in (10, 20)])
+    heard = envelopes.follow_devices(envelopes.envelopes(frame(spark, "envelope_log", log)), envelopes.subscriptions(asked))
+    assert values(heard, "log_offset") == [1, 2, 3]
 
 
 def test_a_chart_point_needs_both_members_but_not_their_values(spark):

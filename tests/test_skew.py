@@ -4,10 +4,11 @@ import bisect
 import re
 
 import pytest
-from pyspark.sql import Window
+from pyspark.sql import DataFrameWriter, Window
 from pyspark.sql import functions as F
 
-from siloscope.operators import envelopes, ordering, windows
+from siloscope.jobs import messaging, reports
+from siloscope.operators import envelopes, messages, ordering, windows
 from siloscope.operators.ordering import SLICE_ROWS_SETTING, OrderedGroups, Timeline, as_of, numbered
 from siloscope.operators.skew import BROADCAST_BYTES_SETTING, enrich, lookup
 from siloscope.plans import alerts, presence
@@ -28,6 +29,14 @@ def skewed(spark):
         yield spark.range(ROWS).select("id", key.alias("key"), F.when(is_hot, 7).otherwise(number % 11).alias("at"))
 
 
+@pytest.fixture
+def written(monkeypatch):
+    """Every DataFrame that is written as Parquet during the test, so that a job's own plans can be read."""
+    frames, write = [], DataFrameWriter.parquet
+    monkeypatch.setattr(DataFrameWriter, "parquet", lambda to, *a, **k: frames.append(to._df) or write(to, *a, **k))
+    return frames
+
+
 def test_no_slice_holds_much_of_a_hot_key_even_at_one_instant(skewed):
     sizes = values(OrderedGroups.of(skewed, ["key"], ["at", "id"]).sliced.groupBy("key", "_slice").count(), "count")
     assert sum(sizes) == ROWS
@@ -39,6 +48,24 @@ def test_the_number_of_cuts_is_bounded_whatever_the_input(skewed, monkeypatch):
     assert OrderedGroups.of(skewed, ["key"], ["id"]).sliced.agg(F.max("_slice")).first()[0] <= 16
 
 
+def test_only_hot_keys_are_cut_and_long_texts_do_not_enter_the_cuts(skewed, written):
+    texts = skewed.withColumn("text", F.concat(F.md5(F.col("at").cast("string")), F.lit("x" * 500), F.col("id") % 7))
+    order = ["text", "id"]
+    assert set(values(OrderedGroups.of(texts, ["key"], order).sliced.dropna(subset="_slice"), "key")) == {"hot", None}
+    assert written[0].select(F.inline("_cuts")).agg(F.max(F.length("part0"))).first()[0] == ordering.CUT_TEXT_CHARS
+    plain = texts.withColumn("rank", F.row_number().over(Window.partitionBy("key").orderBy(order)))
+    assert values(numbered(texts, ["key"], order, "rank"), "id", "rank") == values(plain, "id", "rank")
+
+
+def test_chained_steps_on_slices_do_not_redo_each_other(skewed, written):
+    steps = OrderedGroups.of(skewed, ["key"], ["id"])
+    for name in ("first", "second", "third"):
+        steps = steps.so_far(**{name: (F.sum, F.col("at"))})
+    plans = [plan_of(rows) for rows in (*written, steps.rows)]
+    assert sum(plan.count("Range (") for plan in plans) == 3
+    assert max(plan.count("Window [") for plan in plans) == 1
+
+
 def test_sliced_numbering_equals_a_plain_window(skewed):
     plain = skewed.withColumn("rank", F.row_number().over(Window.partitionBy("key").orderBy("at", "id")))
     assert values(numbered(skewed, ["key"], ["at", "id"], "rank"), "id", "rank") == values(plain, "id", "rank")
@@ -100,6 +127,28 @@ def test_the_report_parses_once_and_shuffles_once(spark, data_dir):
     assert "stored_at" not in plan
 
 
+def test_the_report_job_reads_payloads_once_and_the_history_twice(spark, data_dir, store, written):
+    reports.report_windows(Tables(spark, data_dir), store)
+    scans = [scan for rows in written for scan in re.findall(r"FileScan parquet \[(.*?)\]", plan_of(rows))]
+    assert (sum("epoch_s" in scan for scan in scans), sum("payload" in scan for scan in scans)) == (2, 1)
+
+
+def test_the_log_is_decoded_once_and_its_bytes_are_not_regrouped_whole(spark, data_dir, store, written):
+    messaging.decode_log(Tables(spark, data_dir), store)
+    positions, decoding, quarantine = map(plan_of, written)
+    assert "record_value" not in positions and "from_json" not in quarantine
+    assert decoding.count("Generate inline") == 1
+    singles, _, repeated = decoding.partition("HashAggregate")
+    assert "LeftAnti" in singles and "LeftSemi" in repeated and "LeftAnti" not in repeated
+
+
+def test_the_log_is_written_by_more_tasks_than_it_has_partitions(spark, data_dir):
+    records = messages.log_records(messages.wrap(Tables(spark, data_dir)["raw_messages"]), partitions=1)
+    with overriding(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        tasks = values(messaging.log_layout(records).withColumn("task", F.spark_partition_id()), "record_key", "task")
+    assert len({task for _, task in tasks}) > 4 and len(set(tasks)) == len(dict(tasks))
+
+
 def test_a_filter_on_decoded_records_does_not_decode_them_again(spark, data_dir):
     decoded = envelopes.decode(Tables(spark, data_dir)["envelope_log"])
     filtered = decoded.where("status = 'ok' AND epoch_s > 0 AND device_id <> ''")
@@ -116,3 +165,9 @@ def test_presence_pushes_its_filters_to_the_scan_and_reads_no_payload(spark, dat
     assert "StringEndsWith(topic,/hello)" in plan
     assert "GreaterThanOrEqual(received_at" in plan
     assert "payload" not in plan
+
+
+def test_pages_hold_a_hot_list_whole_and_in_order(skewed):
+    pages = ordering.paged_lists(skewed, "key", "id", F.col("id"), 300).where("key = 'hot'").orderBy("page_no").collect()
+    assert [item for page in pages for item in page["items"]] == list(range(0, ROWS, 3))
+    assert [len(page["items"]) for page in pages] == [300] * 33 + [100]
