@@ -2,6 +2,7 @@
 
 from siloscope.plans.spoilage_sql import SCORED_RECORDS, recorded, with_rule_risk
 from siloscope.plans.telemetry_sql import READINGS, json_kind, readings_of, with_members
+from siloscope.sources.schemas import STATISTIC_COLUMNS
 
 _PERIOD_START = "to_timestamp(floor(epoch_s / 300) * 300)"
 STORAGE_DELAY = "(epoch_us(stored_at) - epoch_s * 1000000) / 1e6"
@@ -47,9 +48,14 @@ def report_of(entries: str) -> str:
     return f"SELECT * EXCLUDE (branch) FROM ({with_rule_risk(windows)})"
 
 
-WINDOW_STATISTICS = f"""
-    SELECT device_id, {_PERIOD_START} AS period_start, {_STATISTICS}
-    FROM ({READINGS}) GROUP BY device_id, period_start"""
+def statistics_of(entries: str, *more: str) -> str:
+    """The statistics of every sender's windows over these entries, and any ``more`` aggregates."""
+    return f"""
+        SELECT device_id, {_PERIOD_START} AS period_start, {", ".join((_STATISTICS, *more))}
+        FROM ({readings_of(entries)}) GROUP BY device_id, period_start"""
+
+
+WINDOW_STATISTICS = statistics_of("FROM sensor_history")
 
 WINDOW_REPORT = report_of("FROM sensor_history")
 
@@ -177,3 +183,18 @@ MEMBER_CENSUS = f"""
     FROM (SELECT *, unnest(json_keys(members)) AS member_name, unnest(json_extract(members, '$.*')) AS value
           FROM ({with_members("FROM sensor_history")}))
     GROUP BY member_name, json_kind"""
+
+_OWN_STATISTICS = ", ".join(f"r.{name}" for name in STATISTIC_COLUMNS)
+
+# All but the ids, which are open for reported windows.
+STORED_AND_REPORTED_RECORDS = f"""
+    SELECT 'report' AS origin, device_id AS source_key, period_start, silo_id, silo_name,
+           'company-' || company_id AS room, period_end, {_OWN_STATISTICS},
+           environment_score, risk_probability, risk_category,
+           coalesce(s.max_temperature <> 0 AND avg_temperature > s.max_temperature, false)::BIGINT AS temperature_alerts,
+           coalesce(s.max_humidity <> 0 AND avg_humidity > s.max_humidity, false)::BIGINT AS humidity_alerts
+    FROM ({WINDOW_REPORT}) r JOIN silos s USING (silo_id)
+    UNION ALL
+    SELECT 'stored', metric_id::VARCHAR, period_start, silo_id, silo_name, NULL, period_end, {_OWN_STATISTICS},
+           NULL, NULL, NULL, 0, 0
+    FROM stored_metrics r LEFT JOIN silos USING (silo_id)"""

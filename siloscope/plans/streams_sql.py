@@ -1,7 +1,7 @@
 """What the streaming services have written at the end of their input, in DuckDB SQL."""
 
 from siloscope.plans.alerts_sql import alerts_of, is_breach
-from siloscope.plans.conditions_sql import STORAGE_DELAY, report_of
+from siloscope.plans.conditions_sql import STORAGE_DELAY, report_of, statistics_of
 from siloscope.plans.presence_sql import HEARTBEATS, NOW, transitions
 from siloscope.plans.registry_sql import applied_patches, patched_table, receipts
 from siloscope.plans.telemetry_sql import (
@@ -69,10 +69,17 @@ CHART_TAILS = f"""
 
 TIMELY_WINDOW_REPORT = report_of(f"FROM sensor_history WHERE abs({STORAGE_DELAY}) <= 600")
 
+_TIMELY_ENTRIES = f"{_DISTINCT_ENTRIES} WHERE abs(delay_s) <= 600"
+
+# The log's windows before any registry is applied, each with the readings that limits are compared with.
+LOG_WINDOWS = f"""
+    SELECT * EXCLUDE (corr_hum_co2)
+    FROM ({statistics_of(_TIMELY_ENTRIES, "list(temperature) AS temperature", "list(humidity) AS humidity")})"""
+
 ALERTS_FROM_LOG = f"""
     SELECT device_id, period_start, alert_type, silo_id, room, reading_count, current_value, limit_value,
            period_end AS created_at
-    FROM ({alerts_of(report_of(f"{_DISTINCT_ENTRIES} WHERE abs(delay_s) <= 600"))})"""
+    FROM ({alerts_of(report_of(_TIMELY_ENTRIES))})"""
 
 LIVE_LIMIT_ALERTS = " UNION ALL ".join(
     f"""FROM (SELECT r.request_id, '{measure}' AS alert_type, r.silo_id, r.avg_{measure} AS current_value,

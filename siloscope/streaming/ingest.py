@@ -7,18 +7,22 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from siloscope.functions.times import HOUR, MICROS, floor_div
-from siloscope.jobs.history import HISTORY, expiring_hours, history_layout
-from siloscope.jobs.layout import by_hour
+from siloscope.jobs.history import HISTORY, history_layout
+from siloscope.jobs.layout import by_hour, device_buckets, merge_by_device
 from siloscope.operators import envelopes, history
 from siloscope.operators.envelopes import POSITION
-from siloscope.operators.history import CHART_POINTS, ENTRY, RETENTION_SECONDS
+from siloscope.operators.history import CHART_POINTS, ENTRY, IDENTITY, RETENTION_SECONDS
 from siloscope.operators.spans import Span
 from siloscope.session import union_all
 from siloscope.sources.scratch import cached, materialize
-from siloscope.sources.store import Commit, Store, Write, append, partitions_in, replace, replace_partitions
+from siloscope.sources.store import Commit, Store, Write, append, partitions_in, replace_partitions
 from siloscope.sources.tables import Tables
 from siloscope.streaming.service import Schedule, bundle, start_service, unbundle
-from siloscope.streaming.watermarks import arrives_within, with_arrival_watermark
+from siloscope.streaming.watermarks import Watermark, arrives_within, clock_ticks
+
+REMEMBERED = "remembered_envelopes"
+
+_NARROWED_HOURS = 24
 
 
 def start_ingest(
@@ -31,8 +35,8 @@ def start_ingest(
     """Keep ``sensor_history``, ``last_state`` and ``device_feed`` current from the log.
 
     History and states start from the stored history. Undecodable records go to ``quarantined_records``.
-    The result does not depend on the order of batches, or on how often the log is read. Each batch is
-    compared with the stored hours that it touches, so a large fleet is best served by batches of minutes.
+    The result does not depend on the order of batches, or on how often the log is read. A batch is compared
+    with the digests of the stored seconds that it touches, and rewrites only the state buckets of its devices.
     """
 
     def handle(batch: DataFrame, commit: Commit) -> None:
@@ -44,7 +48,7 @@ def start_ingest(
                 _merge_states(arrivals, tables, store),
                 _append_by_arrival("device_feed", envelopes.device_updates(arrivals)),
                 _append_by_arrival("quarantined_records", envelopes.quarantined(decoded)),
-                progress={"clock": now},
+                progress={"clock": now, **device_buckets(store)},
             )
 
     return start_service(log, store, schedule, handle)
@@ -54,7 +58,8 @@ def start_last_state(log: DataFrame, tables: Tables, store: Store, schedule: Sch
     """Keep ``last_state`` current, starting from the stored history. A replayed record changes nothing."""
 
     def handle(batch: DataFrame, commit: Commit) -> None:
-        commit(_merge_states(batch, tables, store))
+        with cached(batch):
+            commit(_merge_states(batch, tables, store), progress=device_buckets(store))
 
     return start_service(envelopes.accepted(envelopes.decode(log)), store, schedule, handle)
 
@@ -80,15 +85,19 @@ def start_chart_tail(
 ) -> StreamingQuery:
     """Keep each device's latest chart ``points`` in ``chart_tail``, starting from the stored history."""
 
+    def stored_points() -> DataFrame:
+        return history.chart_points(envelopes.states_from_history(tables.parallel(HISTORY)), *POSITION)
+
     def handle(batch: DataFrame, commit: Commit) -> None:
-        live = history.chart_points(envelopes.envelopes(batch), *POSITION)
-        if "chart_tail" in store:
+        arrivals = envelopes.accepted(envelopes.decode(envelopes.collapse_redeliveries(batch)))
+        live = materialize(history.chart_points(arrivals, *POSITION), store.spark)
+
+        def merge(buffered: DataFrame) -> DataFrame:
             # A record delivered again is either still in its buffer, or too old to get back into it.
-            buffered = store.read("chart_tail").drop("point_rank")
-            live = live.join(buffered.dropna(subset=list(POSITION)), list(POSITION), "left_anti")
-        else:
-            buffered = history.chart_points(tables.parallel(HISTORY))
-        commit(replace("chart_tail", history.chart_tail(buffered.unionByName(live, allowMissingColumns=True), points)))
+            unseen = live.join(buffered.dropna(subset=list(POSITION)), list(POSITION), "left_anti")
+            return history.chart_tail(buffered.drop("point_rank").unionByName(unseen), points)
+
+        commit(merge_by_device(store, "chart_tail", stored_points, live, merge), progress=device_buckets(store))
 
     return start_service(log, store, schedule, handle)
 
@@ -98,30 +107,50 @@ def start_dedupe(
 ) -> StreamingQuery:
     """Append each distinct envelope once to ``distinct_envelopes``, remembering it for the retention only.
 
-    A record that arrives that long or longer after or before its own time goes to ``late_envelopes``.
-    The log must come in the order in which its records arrived.
+    Payloads compare as they were sent, apart from spacing. A record goes to ``late_envelopes`` if it arrives the
+    retention or more after or before its own time, or so far out of turn that its copies may be forgotten.
+    Digests are kept by hour in ``remembered_envelopes``, and an hour is dropped once no copy can count.
     """
-    arrivals = envelopes.accepted(envelopes.decode(log))
-    is_timely = arrives_within("arrived_at", retention_seconds, inclusive=False)
-    timely = arrivals.where(is_timely).select(*ENTRY, F.timestamp_seconds("epoch_s").alias("ts"))
-    distinct = _first_sightings(with_arrival_watermark(timely, log.select("arrived_at"), store, retention_seconds))
 
     def handle(batch: DataFrame, commit: Commit) -> None:
-        new, late = unbundle(batch, store)
-        commit(append("distinct_envelopes", new), append("late_envelopes", late))
-
-    outputs = bundle(new=distinct.select(*ENTRY), late=arrivals.where(~is_timely))
-    return start_service(outputs, store, schedule, handle, output_mode="update")
-
-
-def _first_sightings(watermarked: DataFrame) -> DataFrame:
-    """Each distinct row once, in the batch that first brings it; for a query in update mode.
-
-    ``dropDuplicates`` on a stream sends every copy to one task, whereas an aggregation collapses them on
-    the map side. On a stream the current time is that of the batch, and is the same when a batch is redone.
-    """
-    sightings = watermarked.withColumn("seen_at", F.current_timestamp()).groupBy(*watermarked.columns)
-    return sightings.agg((F.min("seen_at") == F.max("seen_at")).alias("is_new")).where("is_new").drop("is_new")
+        decoded, ticks = unbundle(batch, store)
+        arrivals = envelopes.accepted(decoded)
+        watermark = Watermark.of(store, decoded.select("arrived_at"), ticks, retention_seconds)
+        is_timely = arrives_within("arrived_at", retention_seconds, inclusive=False)
+        if watermark.before is not None:
+            is_timely &= F.col("epoch_s") >= watermark.before // HOUR * HOUR
+
+        new = arrivals.where(is_timely).select(*ENTRY).distinct().withColumn("digest", F.unhex(F.md5("payload")))
+        if REMEMBERED in store:
+            new = new.join(_same_seconds(store, REMEMBERED, arrivals.where(is_timely)), list(IDENTITY), "left_anti")
+        new = materialize(new)
+        forgotten = _hours_before(store, REMEMBERED, watermark.after)
+        commit(
+            append("distinct_envelopes", new.select(*ENTRY)),
+            append("late_envelopes", arrivals.where(~is_timely)),
+            replace_partitions(REMEMBERED, history_layout(new.select(*IDENTITY)), "hour", forgotten),
+            progress=watermark.progress,
+        )
+
+    decoded = envelopes.decode(log).drop("record_key", "record_value")
+    return start_service(bundle(decoded=decoded, ticks=clock_ticks(store)), store, schedule, handle)
+
+
+def _hours_before(store: Store, table: str, epoch_s: int | None) -> set[int]:
+    """The stored hours that are over by this second."""
+    return set() if epoch_s is None else {hour for hour in store.partitions(table) if hour < epoch_s // HOUR}
+
+
+def _same_seconds(store: Store, table: str, entries: DataFrame) -> DataFrame:
+    """The stored rows from the stretch of each hour that ``entries`` cover. Other hours are not even listed."""
+    by_hours = entries.groupBy(floor_div(F.col("epoch_s"), HOUR))
+    stretches = sorted(by_hours.agg(F.min("epoch_s"), F.max("epoch_s")).collect())
+    # A few stray entries in other hours do not pay for a filter each.
+    recent = stretches[-_NARROWED_HOURS:]
+    is_near = F.col("epoch_s") < recent[0][0] * HOUR if len(stretches) > len(recent) else F.lit(False)
+    for _, first_s, last_s in recent:
+        is_near |= F.col("epoch_s").between(first_s, last_s)
+    return store.read(table, {hour for hour, _, _ in stretches}).where(is_near)
 
 
 def _append_by_arrival(table: str, records: DataFrame) -> Write:
@@ -135,7 +164,7 @@ def _unseen_records(batch: DataFrame, store: Store) -> tuple[DataFrame, int | No
     batch reaches back in time, and only for that stretch.
     """
     span, clock = Span.of(batch, "arrived_at"), store.progress.get("clock")
-    records = envelopes.distinct_records(batch)
+    records = envelopes.collapse_redeliveries(batch)
     if span.reaches_back_to(clock):
         hours = range(span.first // (HOUR * MICROS), span.last // (HOUR * MICROS) + 1)
         for table in {"device_feed", "quarantined_records"}.intersection(store.tables):
@@ -145,39 +174,37 @@ def _unseen_records(batch: DataFrame, store: Store) -> tuple[DataFrame, int | No
 
 
 def _merge_states(arrivals: DataFrame, tables: Tables, store: Store) -> Write:
-    known = store.read("last_state") if "last_state" in store else envelopes.states_from_history(tables[HISTORY])
-    return replace("last_state", envelopes.latest_states(known.unionByName(envelopes.states_from_log(arrivals))))
+    def merge(known: DataFrame) -> DataFrame:
+        return envelopes.latest_states(known.unionByName(envelopes.states_from_log(arrivals)))
+
+    return merge_by_device(store, "last_state", lambda: envelopes.states_from_history(tables[HISTORY]), arrivals, merge)
 
 
 def _merge_history(arrivals: DataFrame, tables: Tables, store: Store, now: int | None, retention_seconds: int) -> Write:
-    """Append the entries that the history lacks, and drop the expired ones.
+    """Append the entries that the history lacks, and hide the expired ones until their whole hour can be dropped.
 
-    An hour is rewritten only if it lies on the retention boundary, or if a copy turns out to have arrived
-    before the entry that is stored. ``is_new`` tells entries from the log from those it started with.
+    An hour is rewritten only if a copy turns out to have arrived before the entry that is stored. ``is_new`` tells
+    entries from the log from those it started with.
     """
-    now_s = (now or 0) // MICROS
-    stays = F.lit(True) if now is None else history.is_retained(now_s, retention_seconds)
+    oldest_s = None if now is None else now // MICROS - retention_seconds + 1
+    stays = "true" if now is None else f"epoch_s >= {oldest_s}"
     entries = arrivals.where(stays).select(*ENTRY, F.col("arrived_at").alias("stored_at"), F.lit(True).alias("is_new"))
 
     def merged(*parts: DataFrame) -> DataFrame:
-        firsts = (F.min(name).alias(name) for name in ("stored_at", "is_new"))
-        return union_all(parts).groupBy(*ENTRY).agg(*firsts)
+        return history.without_copies(union_all(parts), "stored_at", "is_new")
 
     if HISTORY not in store:
-        start = history.with_compact_payloads(tables.parallel(HISTORY).where(stays))
-        return replace(HISTORY, history_layout(merged(start.withColumn("is_new", F.lit(False)), entries)), "hour")
+        start = tables.parallel(HISTORY).where(stays).withColumn("is_new", F.lit(False))
+        return Write(HISTORY, history_layout(merged(start, entries)), "hour", None, stays)
 
-    hours = partitions_in(entries.withColumn("hour", floor_div(F.col("epoch_s"), HOUR)), "hour")
-    distinct = merged(entries)
+    distinct = materialize(merged(entries))
     copies = materialize(
-        store.read(HISTORY, hours)
-        .join(distinct.select(*ENTRY, F.col("stored_at").alias("arrived_at")), list(ENTRY))
-        .select(*ENTRY, "hour", (F.col("arrived_at") < F.col("stored_at")).alias("is_earlier"))
+        _same_seconds(store, HISTORY, distinct)
+        .join(distinct.select(*IDENTITY, F.col("stored_at").alias("arrived_at")), list(IDENTITY))
+        .select(*IDENTITY, "hour", (F.col("arrived_at") < F.col("stored_at")).alias("is_earlier"))
     )
     amended = partitions_in(copies.where("is_earlier"), "hour")
-    additions = distinct.join(copies.where("NOT is_earlier"), list(ENTRY), "left_anti")
+    additions = distinct.join(copies.where("NOT is_earlier"), list(IDENTITY), "left_anti")
     if amended:
         additions = merged(additions, store.read(HISTORY, amended).drop("hour"))
-    trimmed = expiring_hours(store, now_s, retention_seconds) - amended
-    rows = additions.unionByName(store.read(HISTORY, trimmed).drop("hour")).where(stays)
-    return replace_partitions(HISTORY, history_layout(rows), "hour", amended | trimmed)
+    return Write(HISTORY, history_layout(additions), "hour", amended | _hours_before(store, HISTORY, oldest_s), stays)

@@ -76,7 +76,12 @@ def start_watchdog(
 
 
 def _registry(tables: Tables, store: Store) -> DataFrame:
-    return store.read("devices") if "devices" in store else tables["devices"]
+    """The registry as it is now, with the flag and the last-seen time that the service keeps for known devices."""
+    devices, kept = tables["devices"], ("is_online", "last_seen_at")
+    if "devices" not in store:
+        return devices
+    joined = devices.join(store.read("devices").select("device_id", F.struct(*kept).alias("kept")), "device_id", "left")
+    return joined.withColumns({name: F.nvl2("kept", f"kept.{name}", name) for name in kept}).drop("kept")
 
 
 def start_transitions(

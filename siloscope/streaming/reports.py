@@ -1,25 +1,33 @@
 """The window report and its alerts as continuous streams. Each window is emitted once, when it closes.
 
-The input must come in the order in which its rows arrived, since that is the clock that closes windows.
+The time of arrival is the clock that closes windows. Every input row is either counted in a window or listed in a
+table of what was set aside, and that includes a row that turns up after its window has closed. To work off a backlog
+that is not in arrival order in several batches, run the service while ``holding_clock``.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from siloscope.functions import routing
+from siloscope.functions.times import period_start
 from siloscope.jobs.layout import by_company, by_hour
 from siloscope.models.spoilage import Scorer
 from siloscope.operators import envelopes, feeds, windows
-from siloscope.operators.alerts import ALERT_INPUTS, window_alerts
-from siloscope.operators.readings import ALLOWED_DELAY_SECONDS, CLIMATE
+from siloscope.operators.alerts import ALERT_RULES, is_breach, raise_alerts, shape_window_alerts, window_alerts
+from siloscope.operators.history import without_copies
+from siloscope.operators.readings import ALLOWED_DELAY_SECONDS, typed_readings
+from siloscope.operators.skew import lookup
 from siloscope.operators.windows import WINDOW_KEY, ReportSettings
 from siloscope.sources.scratch import materialize
-from siloscope.sources.store import Commit, Store, append
+from siloscope.sources.store import Commit, Store, Write, append
 from siloscope.sources.tables import Tables
+from siloscope.streaming.live_registry import LiveRegistry, registry_requests
+from siloscope.streaming.open_windows import close_windows, is_open
 from siloscope.streaming.service import Schedule, bundle, start_service, unbundle
-from siloscope.streaming.watermarks import arrives_within, with_arrival_watermark
+from siloscope.streaming.watermarks import Watermark, arrives_within, clock_ticks
 
 
 def start_window_report(
@@ -33,22 +41,28 @@ def start_window_report(
 ) -> StreamingQuery:
     """Append each closed window to ``window_metrics``, and readings that came too late or early to ``late_readings``.
 
-    Given a ``model_folder``, windows are scored by the model that it holds when the service starts.
-    Assignments and limits are also read at the start; restart the service to pick up changes to them.
+    Assignments and limits are read anew for every batch, and windows of devices without a silo are counted in
+    ``unassigned_windows``. Given a ``model_folder``, windows are scored by the model that it holds at the start.
     """
     scorer = model_folder and Scorer.load(model_folder)
-    is_timely = arrives_within("stored_at", allowed_delay_seconds)
-    readings = windows.silo_readings(history.where(is_timely), _device_limits(tables), settings)
-    watermarked = with_arrival_watermark(readings, history.select("stored_at"), store, allowed_delay_seconds)
 
     def handle(batch: DataFrame, commit: Commit) -> None:
-        closed, late = unbundle(batch, store)
-        laid_out = by_hour(closed, "period_start", *WINDOW_KEY)
-        scored = scorer.score(laid_out) if scorer else laid_out
-        commit(append("window_metrics", scored, "hour"), append("late_readings", late))
+        rows, ticks = unbundle(batch, store)
+        watermark = Watermark.of(store, rows.select("stored_at"), ticks, allowed_delay_seconds)
+        is_timely = arrives_within("stored_at", allowed_delay_seconds) & is_open(store)
+        closing = close_windows(store, rows.where(is_timely), watermark.after, settings.window_seconds)
+        devices = tables["devices"]
+        report = windows.window_report(closing.entries, devices, tables["silos"], settings)
+        laid_out = by_hour(report, "period_start", *WINDOW_KEY)
+        commit(
+            closing.write,
+            append("window_metrics", scorer.score(laid_out) if scorer else laid_out, "hour"),
+            _unassigned(closing.entries, devices, settings),
+            append("late_readings", rows.where(~is_timely)),
+            progress={**watermark.progress, **closing.progress},
+        )
 
-    outputs = bundle(closed=windows.score_windows(watermarked, settings), late=history.where(~is_timely))
-    return start_service(outputs, store, schedule, handle)
+    return start_service(bundle(rows=history, ticks=clock_ticks(store)), store, schedule, handle)
 
 
 def start_threshold_alerts(
@@ -61,34 +75,92 @@ def start_threshold_alerts(
 ) -> StreamingQuery:
     """Raise alerts straight from the log into ``window_alerts`` and ``company_feed``; copies count once.
 
-    Undecodable records, and those that came too late or too early, go to ``records_set_aside``.
+    Assignments and limits are read anew for every batch. Undecodable records, and those that came too late or too
+    early, go to ``records_set_aside``, and windows of devices without a silo to ``unassigned_windows``.
     """
-    is_untimely = ~arrives_within("arrived_at", allowed_delay_seconds)
-    decoded = envelopes.decode(log).withColumn("status", F.when(is_untimely, "late").otherwise(F.col("status")))
-    readings = windows.silo_readings(envelopes.accepted(decoded), _device_limits(tables), settings)
-    watermarked = with_arrival_watermark(readings, log.select("arrived_at"), store, allowed_delay_seconds)
-
-    # An aggregation, unlike dropDuplicates on a stream, collapses a flood of copies before the shuffle. It
-    # holds a reading back until the watermark passes, which its window has to wait for anyway.
-    copies = watermarked.groupBy("device_id", "ts", F.unhex(F.sha2("payload", 256)).alias("digest"))
-    carried = ("silo_id", *CLIMATE, "co2_ppm", "temp_limit", "hum_limit")
-    distinct = copies.agg(*(F.max(name).alias(name) for name in carried))
 
     def handle(batch: DataFrame, commit: Commit) -> None:
-        closed, set_aside = unbundle(batch, store)
-        silos = tables["silos"]
-        alerts = window_alerts(closed, silos)
+        decoded, ticks = unbundle(batch, store)
+        records = _marking_late(decoded, store, allowed_delay_seconds)
+        watermark = Watermark.of(store, records.select("arrived_at"), ticks, allowed_delay_seconds)
+        closing = close_windows(store, envelopes.accepted(records), watermark.after, settings.window_seconds)
+        entries, devices, silos = materialize(without_copies(closing.entries)), tables["devices"], tables["silos"]
+        alerts = materialize(window_alerts(windows.window_report(entries, devices, silos, settings), silos))
         commit(
+            closing.write,
             append("window_alerts", alerts),
             append("company_feed", by_company(feeds.alert_events(alerts, silos)), "bucket"),
-            append("records_set_aside", set_aside),
+            _unassigned(entries, devices, settings),
+            append("records_set_aside", envelopes.quarantined(records)),
+            progress={**watermark.progress, **closing.progress},
+        )
+
+    return start_service(bundle(decoded=envelopes.decode(log), ticks=clock_ticks(store)), store, schedule, handle)
+
+
+def start_live_report(
+    log: DataFrame,
+    requests: DataFrame,
+    tables: Tables,
+    store: Store,
+    schedule: Schedule = Schedule(),
+    settings: ReportSettings = ReportSettings(),
+    allowed_delay_seconds: int = ALLOWED_DELAY_SECONDS,
+) -> StreamingQuery:
+    """Report windows and raise alerts from the log, while a second stream of requests changes the registry.
+
+    Each window is judged by the registry as it was at the window's end, so it closes only when both streams have
+    passed that time, or ``advance_clock`` says so. It goes to ``window_metrics`` with its room, limits and alert
+    flags. The other tables are those of ``start_threshold_alerts``.
+    """
+
+    def handle(batch: DataFrame, commit: Commit) -> None:
+        decoded, new_requests, ticks = unbundle(batch, store)
+        records = _marking_late(decoded, store, allowed_delay_seconds)
+        watermark = Watermark.of(store, records.select("arrived_at"), ticks, allowed_delay_seconds)
+        registry = LiveRegistry(tables, store, new_requests, ticks, watermark.after, settings.window_seconds)
+        closing = close_windows(store, envelopes.accepted(records), registry.known_through_s, settings.window_seconds)
+        entries = materialize(without_copies(closing.entries))
+        placed = materialize(registry.at_window_ends(_window_sizes(entries, settings)))
+
+        assigned = placed.where(F.col("silo_id").isNotNull())
+        limits = assigned.select(*WINDOW_KEY, "silo_id", "temp_limit", "hum_limit")
+        readings = typed_readings(entries, settings.baseline_ohms).withColumn("period_start", _window_of(settings))
+        scored = windows.score_windows(lookup(readings, limits, WINDOW_KEY, "inner"), settings)
+        owners = assigned.select(*WINDOW_KEY, "silo_name", "company_id", *(rule.limit_in_force for rule in ALERT_RULES))
+        report = materialize(scored.join(owners, list(WINDOW_KEY)).withColumn("room", routing.room(F.col("company_id"))))
+
+        flags = {f"{r.alert_type}_alert": is_breach(F.col(r.mean), F.col(r.limit_in_force)) for r in ALERT_RULES}
+        alerts = shape_window_alerts(raise_alerts(report), "silo_name", "company_id")
+        commit(
+            closing.write,
+            *registry.writes(),
+            append("window_metrics", by_hour(report.withColumns(flags), "period_start", *WINDOW_KEY), "hour"),
+            append("window_alerts", alerts),
+            append("company_feed", by_company(feeds.events_of_owned(alerts, feeds.ALERT_EVENT, "alert_id")), "bucket"),
+            append("unassigned_windows", placed.where(F.isnull("silo_id")).select(*WINDOW_KEY, "reading_count")),
+            append("records_set_aside", envelopes.quarantined(records)),
+            progress={**watermark.progress, **closing.progress, **registry.progress},
         )
 
-    report = windows.score_windows(distinct, settings).select(*ALERT_INPUTS)
-    outputs = bundle(closed=report, set_aside=envelopes.quarantined(decoded))
-    return start_service(outputs, store, schedule, handle)
+    both = bundle(decoded=envelopes.decode(log), requests=registry_requests(requests), ticks=clock_ticks(store))
+    return start_service(both, store, schedule, handle)
+
+
+def _marking_late(decoded: DataFrame, store: Store, allowed_delay_seconds: int) -> DataFrame:
+    is_timely = arrives_within("arrived_at", allowed_delay_seconds) & is_open(store)
+    return decoded.withColumn("status", F.when(~is_timely, "late").otherwise(F.col("status")))
+
+
+def _window_of(settings: ReportSettings) -> Column:
+    return period_start(F.timestamp_seconds("epoch_s"), settings.window_seconds)
+
+
+def _window_sizes(entries: DataFrame, settings: ReportSettings) -> DataFrame:
+    by_window = entries.groupBy("device_id", _window_of(settings).alias("period_start"))
+    return by_window.agg(F.count("*").alias("reading_count"))
 
 
-def _device_limits(tables: Tables) -> DataFrame:
-    """Joined once, not again for every batch."""
-    return materialize(windows.device_limits(tables["devices"], tables["silos"]))
+def _unassigned(entries: DataFrame, devices: DataFrame, settings: ReportSettings) -> Write:
+    sizes = _window_sizes(entries, settings)
+    return append("unassigned_windows", lookup(sizes, windows.assigned_devices(devices), "device_id", "left_anti"))

@@ -1,14 +1,24 @@
-"""Watermarks that a device with a wrong clock cannot push forward, and that silence need not hold back."""
+"""The clock of a service that closes windows or forgets state.
+
+Spark's own watermark follows the greatest event time and drops what falls behind it without a trace. Here time is
+that of arrival, so a device with a wrong clock cannot push it forward, and it is committed with each batch, so that
+the service can tell which rows are behind it and set them aside.
+"""
 
 from __future__ import annotations
 
 import json
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from siloscope.functions.times import MICROS
 from siloscope.operators.readings import delay_seconds
+from siloscope.operators.spans import Span
 from siloscope.sources.files import Files
 from siloscope.sources.store import Store
 
@@ -17,48 +27,64 @@ _END_OF_TIME_S = 221_845_392_000
 
 
 def arrives_within(arrival: str, seconds: int, inclusive: bool = True) -> Column:
-    """Whether a row's own time is this close to its ``arrival``, either way. Others must be set aside.
-
-    So must rows from before 1970, where a watermark starts, or it would drop them without a trace.
-    """
+    """Whether a row's own time is this close to its ``arrival``, either way. Others must be set aside."""
     distance = F.abs(delay_seconds(arrival))
-    return (distance <= seconds if inclusive else distance < seconds) & (F.col("epoch_s") > 0)
+    return distance <= seconds if inclusive else distance < seconds
 
 
-def with_arrival_watermark(rows: DataFrame, arrivals: DataFrame, store: Store, seconds: int) -> DataFrame:
-    """Watermark the ``ts`` of rows that arrive at most ``seconds`` after it.
+@dataclass(frozen=True)
+class Watermark:
+    """The earliest ``epoch_s`` that a timely row can still have, ``before`` and ``after`` a batch; None at first."""
 
-    ``arrivals`` is a stream of one column, the times at which rows came in. Together with the ticks of
-    ``advance_clock`` it is the clock. A plain watermark follows the greatest ``ts``, so one device running
-    fast would make it drop other devices' punctual rows. Spark uses the least of a query's watermarks, so
-    with one on rows and clock together, and one on the clock alone, it follows the clock exactly. State
-    is dropped as soon as no row can need it, and no sooner.
-    """
-    spark = rows.sparkSession
-    if spark.conf.get("spark.sql.streaming.multipleWatermarkPolicy").lower() != "min":
-        raise ValueError("spark.sql.streaming.multipleWatermarkPolicy must be 'min'")
-    Files(spark, store.root).make_folder(_clock_folder(store))
-    ticks = spark.readStream.schema("epoch_s BIGINT").json(_clock_folder(store))
-    clock = arrivals.toDF("ts").union(ticks.select(F.timestamp_seconds("epoch_s")))
-
-    # One second more, because a row exactly at the watermark counts as late.
-    delay = f"{seconds + 1} seconds"
-    with_rows = rows.withColumn("_is_row", F.lit(True)).unionByName(clock, allowMissingColumns=True)
-    both = with_rows.withWatermark("ts", delay).unionByName(clock.withWatermark("ts", delay), allowMissingColumns=True)
-    # A filter that did not mention ts would be pushed below the watermarks and hide the clock from them.
-    return both.where(F.col("_is_row") | F.col("ts").isNull()).drop("_is_row")
-
-
-def advance_clock(store: Store, epoch_s: int) -> None:
+    before: int | None
+    after: int | None
+    clock: int | None
+
+    @classmethod
+    def of(cls, store: Store, arrivals: DataFrame, ticks: DataFrame, delay_seconds: int) -> Watermark:
+        """Move the store's clock on by a batch's ``arrivals``, a column of instants, and its ``clock_ticks``."""
+        progress = store.progress
+        clock = Span.of(arrivals.toDF("at").union(ticks), "at").advance(progress.get("clock"))
+        before = progress.get("watermark_s")
+        if clock is None or progress.get("clock_is_held"):
+            return cls(before, before, clock)
+        after = -(-clock // MICROS) - delay_seconds
+        return cls(before, after if before is None else max(before, after), clock)
+
+    @property
+    def progress(self) -> dict[str, int | None]:
+        return {"clock": self.clock, "watermark_s": self.after}
+
+
+def clock_ticks(store: Store) -> DataFrame:
+    """The stream of the instants given to ``advance_clock``."""
+    Files(store.spark, store.root).make_folder(_clock_folder(store))
+    ticks = store.spark.readStream.schema("epoch_s BIGINT").json(_clock_folder(store))
+    return ticks.select(F.timestamp_seconds("epoch_s").alias("at"))
+
+
+def advance_clock(store: Store, epoch_s: int | None) -> None:
     """Tell the store's service that everything up to ``epoch_s`` has arrived, though its input is quiet."""
     tick = json.dumps({"epoch_s": epoch_s})
     Files(store.spark, store.root).publish_text(_clock_folder(store), f"{uuid.uuid4().hex}.json", tick)
 
 
 def end_stream(store: Store) -> None:
-    """Close every window after the service's next batch. Rows that arrive later still are dropped."""
+    """Close every window with the service's next batch. Rows that arrive later still are set aside."""
     advance_clock(store, _END_OF_TIME_S)
 
 
+@contextmanager
+def holding_clock(store: Store) -> Iterator[None]:
+    """Let the store's service work off a backlog in any order and batch size, closing and forgetting nothing.
+
+    Its first batch after the block catches up. If the block fails, the clock stays held for the next attempt.
+    """
+    store.commit(progress={"clock_is_held": True})
+    yield
+    store.commit(progress={"clock_is_held": False})
+    advance_clock(store, None)
+
+
 def _clock_folder(store: Store) -> str:
     return f"{store.root}/clock"

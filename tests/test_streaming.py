@@ -2,22 +2,39 @@
 
 import json
 import time
+from collections import deque
 from functools import partial
+from itertools import product
 from pathlib import Path
 
 import pyarrow.parquet
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from siloscope.plans import streams
-from siloscope.registry.entities import ALERTS
+from siloscope.plans import alerts_sql, streams, streams_sql
+from siloscope.registry.entities import ALERTS, DEVICES, SILOS
 from siloscope.session import overriding
-from siloscope.sources.store import Store
-from siloscope.sources.tables import stream_table
+from siloscope.sources.store import GRACE_SECONDS_SETTING, Store
+from siloscope.sources.tables import Tables, stream_table
 from siloscope.streaming import bridge, ingest, presence, reports, requests
+from siloscope.streaming.replay import replay
 from siloscope.streaming.service import Schedule
-from siloscope.streaming.watermarks import advance_clock, end_stream
-from tests.support import START_S, arrow_table, at, dicts, entry, envelope, message, record, request, values
+from siloscope.streaming.watermarks import advance_clock, end_stream, holding_clock
+from tests.one_at_a_time import Service
+from tests.support import (
+    START_S,
+    arrow_table,
+    assert_same_rows,
+    at,
+    dicts,
+    entry,
+    envelope,
+    message,
+    record,
+    request,
+    run_sql,
+    values,
+)
 
 HOUR = 3_600
 
@@ -32,7 +49,9 @@ class Feeder:
 
     def land(self, *rows):
         path = self.landing / f"{len(list(self.landing.iterdir()))}.parquet"
-        pyarrow.parquet.write_table(arrow_table(self.table, rows), path)
+        draft = path.with_name("_draft")
+        pyarrow.parquet.write_table(arrow_table(self.table, rows), draft)
+        draft.rename(path)
 
     def run(self, *rows, **options):
         if rows:
@@ -59,12 +78,8 @@ class Feeder:
         return values(self.store.read(table), *columns)
 
 
-def state_rows(query):
-    return sum(operator["numRowsTotal"] for operator in query.lastProgress["stateOperators"])
-
-
 @pytest.fixture(autouse=True)
-def few_state_stores(spark):
+def few_partitions(spark):
     with overriding(spark, {"spark.sql.shuffle.partitions": "2"}):
         yield
 
@@ -101,7 +116,7 @@ def test_ingest_merges_copies_in_any_order_and_expires_old_entries(tables, store
     feeder = Feeder(store, "envelope_log", partial(ingest.start_ingest, tables=tables))
     resent, broken = envelope("a", HOUR, {"t": 3}), record(7, b"\xff", HOUR + 9)
     feeder.run(record(6, resent, HOUR + 9), broken)
-    assert feeder.values("sensor_history", "payload") == ['{"t":1,"h":2}', '{"t":3}', "{oops"]
+    assert feeder.values("sensor_history", "payload") == ['{"t": 1, "h": 2}', '{"t":3}', "{oops"]
 
     early = [record(1, envelope("a", 0, {"t": 1, "h": 2}), 5), record(2, envelope("a", 0, {"h": 2, "t": 1}), 6)]
     later_hour = feeder.store.folders("sensor_history")[-1]
@@ -111,7 +126,7 @@ def test_ingest_merges_copies_in_any_order_and_expires_old_entries(tables, store
 
     assert feeder.values("sensor_history", "payload", "stored_at", "is_new") == [
         ('{"h":2,"t":1}', at(6), True),
-        ('{"t":1,"h":2}', at(5), False),
+        ('{"t": 1, "h": 2}', at(5), False),
         ('{"t":3}', at(HOUR + 9), True),
         ("{}", at(2 * HOUR), True),
     ]
@@ -148,17 +163,44 @@ def test_a_chart_tail_takes_a_late_point_only_if_it_belongs(tables, store):
     assert feeder.values("chart_tail", "ts_ms") == [(START_S + second) * 1000 for second in (25, 30, 40)]
 
 
-def test_dedupe_remembers_for_the_retention_and_no_longer(store, monkeypatch):
+def test_a_batch_rewrites_only_its_own_devices_and_the_store_stops_growing(spark, tables, store):
+    tables.put(sensor_history=[entry(f"idle{number}", 0, {}) for number in range(40)])
+    feeder, folders, files = Feeder(store, "envelope_log", None), [], []
+    with overriding(spark, {GRACE_SECONDS_SETTING: "0"}):
+        for hour in range(5):
+            feeder.land(record(hour, envelope("a", hour * HOUR + 9, {}), hour * HOUR + 9))
+            log = stream_table(spark, "envelope_log", feeder.landing)
+            ingest.start_ingest(log, tables, store, retention_seconds=HOUR).awaitTermination()
+            folders.append(set(store.folders("last_state")))
+            files.append([len(list(Path(store.root, name).rglob("*.parquet"))) for name in ("sensor_history", "last_state")])
+    assert len(folders[-1]) > 2 and len(folders[-1] - folders[0]) == 1
+    assert files[2] == files[3] == files[4]
+    assert values(store.read("sensor_history"), "epoch_s") == [START_S + 4 * HOUR + 9]
+
+
+def test_dedupe_remembers_for_the_retention_and_then_forgets_the_hour(store, monkeypatch):
     feeder = Feeder(store, "envelope_log", partial(ingest.start_dedupe, retention_seconds=100))
     original, ahead = envelope("a", 0, {"n": 1}), envelope("fast", 198, {})
     feeder.crash(monkeypatch, record(1, original, 0), record(2, ahead, 99), after_commit=True)
-    assert state_rows(
-        feeder.run(record(3, json.dumps(original, indent=1), 99.5), record(4, envelope("b", 0, {}), 99.5))
-    ) == 3
-    assert state_rows(feeder.run(record(5, original, 100), record(6, ahead, 297))) == 1
-    assert state_rows(feeder.run(record(7, envelope("a", 297, {}), 297))) == 2
-    assert feeder.values("distinct_envelopes", "device_id") == ["a", "a", "b", "fast"]
-    assert feeder.values("late_envelopes", "log_offset") == [5]
+    feeder.run(record(3, json.dumps(original, indent=1), 99.5), record(4, envelope("b", 0, {}), 99.5))
+    feeder.run(record(5, original, 100), record(6, ahead, 297))
+    assert feeder.values("remembered_envelopes", "device_id") == ["a", "b", "fast"]
+    feeder.run(record(8, envelope("c", HOUR + 100, {}), HOUR + 100))
+    assert feeder.values("remembered_envelopes", "device_id") == ["c"]
+    feeder.run(record(7, original, 1))
+    assert feeder.values("distinct_envelopes", "device_id") == ["a", "b", "c", "fast"]
+    assert feeder.values("late_envelopes", "log_offset") == [5, 7]
+
+
+def test_respelled_payloads_are_one_entry_of_the_history_but_different_messages(spark, tables, store):
+    payloads = ['{"t":30.5}', '{"t": 30.5}', '{"t":30.50}', '{"\\u0074":30.5}', '{"t":1}', '{"t":1.0}']
+    feeder = Feeder(store, "envelope_log", ingest.start_dedupe)
+    feeder.run(*(record(n, f'{{"payload":{text},"timestamp":{START_S}}}') for n, text in enumerate(payloads)))
+    assert feeder.values("distinct_envelopes", "payload") == sorted({text.replace(" ", "") for text in payloads})
+    history = Store.scratch(spark)
+    ingest.start_ingest(stream_table(spark, "envelope_log", feeder.landing), tables, history).awaitTermination()
+    stored = values(history.read("sensor_history"), "payload")
+    assert sorted(repr(json.loads(text)["t"]) for text in stored) == ["1", "1.0", "30.5"]
 
 
 def test_a_window_closes_after_the_delay_and_a_fast_clock_cannot_hurry_it(farm, store, monkeypatch):
@@ -168,15 +210,108 @@ def test_a_window_closes_after_the_delay_and_a_fast_clock_cannot_hurry_it(farm,
 
     last_in_time, too_late = entry("a", 299, {"temperature": 20}, delay=600), entry("a", 298, {}, delay=603)
     feeder.crash(monkeypatch, last_in_time, too_late, after_commit=True)
-    assert state_rows(feeder.run()) == 1
+    feeder.run()
+    assert feeder.values("open_readings", "device_id") == ["fast"]
     assert feeder.values("window_metrics", "device_id", "avg_temperature") == [("a", 15)]
     assert feeder.values("late_readings", "epoch_s") == [START_S + 298]
 
     advance_clock(store, START_S + 2_101)
-    assert state_rows(feeder.run()) == 0
+    feeder.run()
+    assert feeder.values("open_readings", "device_id") == []
     assert feeder.values("window_metrics", "device_id") == ["a", "fast"]
 
 
+def test_a_reading_that_lands_after_its_window_closed_is_set_aside(farm, store):
+    feeder = Feeder(store, "sensor_history", partial(reports.start_window_report, tables=farm))
+    feeder.run(entry("a", 0, {}), entry("stranger", 0, {}), entry("a", 900, {}))
+    end_stream(store)
+    feeder.run(entry("a", 299, {}), entry("a", 300, {}))
+    assert feeder.values("window_metrics", "period_start", "reading_count") == [(at(0), 1), (at(300), 1), (at(900), 1)]
+    assert feeder.values("unassigned_windows", "device_id", "reading_count") == [("stranger", 1)]
+    assert feeder.values("late_readings", "epoch_s") == [START_S + 299]
+
+
+def test_a_backlog_from_the_bridge_raises_every_alert_in_small_batches(spark, data_dir, store):
+    tables, log = Tables(spark, data_dir), Store.scratch(spark)
+    replay(tables, "raw_messages", partial(bridge.start_bridge, store=log), batches=1)
+
+    def run(**options):
+        backlog = stream_table(spark, "envelope_log", f"{log.root}/envelope_log", **options)
+        reports.start_threshold_alerts(backlog, tables, store).awaitTermination()
+
+    end_stream(store)
+    with holding_clock(store):
+        run(files_per_batch=len(log.read("envelope_log").inputFiles()) // 3)
+    run()
+    expected = run_sql(data_dir, alerts_sql.ALERTS_FROM_MESSAGES).select(["device_id", "period_start", "alert_type"])
+    assert values(store.read("window_alerts"), *expected.column_names) == sorted(zip(*expected.to_pydict().values()))
+    assert store.version > 5 and store.read("records_set_aside").isEmpty()
+
+
+def test_a_running_report_follows_new_devices_and_limits(spark, farm, store):
+    feeder = Feeder(store, "sensor_history", None)
+    history = stream_table(spark, "sensor_history", feeder.landing)
+    query = reports.start_window_report(history, farm, store, Schedule(every_seconds=1), allowed_delay_seconds=0)
+    for second in (0, 600):
+        feeder.land(*(entry(name, second, {"temperature": 25}) for name in ("a", "new")), entry("clock", second + 300, {}))
+        query.processAllAvailable()
+        farm.put(silos=[{"silo_id": 1, "max_temperature": 20}], devices=[{"device_id": "new", "silo_id": 1}])
+    query.stop()
+    reported = values(store.read("window_metrics"), "period_start", "device_id", "pct_over_temp")
+    assert reported == [(at(0), "a", 0), (at(600), "new", 100)]
+
+
+def test_each_window_is_judged_by_the_registry_at_its_end(spark, farm, store):
+    farm.put(companies=[{"company_id": number, "company_name": str(number), "cnpj": str(number)} for number in (7, 8)])
+    asked = Feeder(Store(spark, f"{store.root}-requests"), "api_requests", None)
+
+    def start(log, store):
+        return reports.start_live_report(log, stream_table(spark, "api_requests", asked.landing), farm, store)
+
+    feeder, sent = Feeder(store, "envelope_log", start), product(("a", "new"), range(0, 1_500, 300))
+    asked.land(request(299, "PATCH", "silos", 1, {"maxTemperature": 20}), request(300, "PATCH", "silos", 1, {"companyId": 8}))
+    feeder.run(*(record(n, envelope(name, second, {"temperature": 25}), second) for n, (name, second) in enumerate(sent)))
+    assert feeder.values("window_metrics", "period_start") == [at(0)]
+
+    behind_a_later_one = {**request(901, "PATCH", "silos", 1, {"maxTemperature": None}), "requested_at": at(800)}
+    registration = request(899, "POST", "devices", body={"id": "new", "name": "n", "siloId": 1})
+    asked.land(registration, request(900, "GET", "users", 1), behind_a_later_one, request(1_200, "DELETE", "companies", 8))
+    end_stream(store)
+    feeder.run()
+    assert feeder.values("window_metrics", "period_start", "device_id", "room", "temperature_limit") == [
+        (at(0), "a", "company-7", 20),
+        (at(300), "a", "company-8", 20),
+        *((at(second), name, "company-8", limit) for second, limit in ((600, 20), (900, None)) for name in ("a", "new")),
+    ]
+    assert feeder.values("company_feed", "room") == ["company-7", *["company-8"] * 3]
+    unassigned = [("a", at(1_200)), ("new", at(0)), ("new", at(300)), ("new", at(1_200))]
+    assert feeder.values("unassigned_windows", "device_id", "period_start") == unassigned
+    assert feeder.values("pending_requests", "request_id") == feeder.values("open_readings", "epoch_s") == []
+
+
+def test_the_live_report_on_the_sample_tables(spark, data_dir):
+    assert_same_rows(dicts(streams.stream_report_live_registry(spark, data_dir)), list(live_windows(data_dir)))
+
+
+def live_windows(folder):
+    """The log's windows, each placed by handling the requests one at a time up to its end."""
+    service = Service(folder)
+    waiting = deque(service.requests)
+    for window in sorted(run_sql(folder, streams_sql.LOG_WINDOWS).to_pylist(), key=lambda row: row["period_end"]):
+        while waiting and waiting[0]["requested_at"] < window["period_end"]:
+            service.handle(waiting.popleft())
+        silo_id = service.tables[DEVICES].get(window["device_id"], {}).get("silo_id")
+        silo = service.tables[SILOS].get(str(silo_id), {})
+        window.update(silo_id=silo_id, room=None if silo.get("company_id") is None else f"company-{silo['company_id']}")
+        for measure, share, fallback in (("temperature", "pct_over_temp", 40), ("humidity", "pct_over_hum", 80)):
+            limit, applies = silo.get(f"max_{measure}"), silo.get(f"max_{measure}", fallback)
+            over = [value for value in window.pop(measure) if None not in (value, applies) and not value <= applies]
+            window[share], window[f"{measure}_limit"] = 100 * len(over) / window["reading_count"], limit
+            window[f"{measure}_alert"] = bool(limit) and window[f"avg_{measure}"] > limit
+        if silo_id:
+            yield window
+
+
 def test_a_stream_falls_back_to_the_rule_without_a_model(farm, store, tmp_path):
     feeder = Feeder(
         store, "sensor_history", partial(reports.start_window_report, tables=farm, model_folder=tmp_path / "none")
@@ -215,6 +350,16 @@ def test_the_registry_follows_heartbeats_in_any_order(tables, store):
     ]
 
 
+def test_a_device_that_is_registered_later_goes_online(tables, store):
+    feeder = Feeder(store, "raw_messages", partial(presence.start_registry_sync, tables=tables))
+    tables.put(devices=[{"device_id": "a"}, {"device_id": "removed"}])
+    feeder.run(message(1, "devices/a/hello", 0))
+    tables.put(devices=[{"device_id": "a", "silo_id": 5}, {"device_id": "new"}])
+    feeder.run(message(2, "devices/new/hello", 10))
+    registry = feeder.values("devices", "device_id", "silo_id", "is_online", "last_seen_at")
+    assert registry == [("a", 5, True, at(0)), ("new", None, True, at(10))]
+
+
 def test_silence_causes_an_event_and_the_device_is_forgotten(store):
     feeder = Feeder(store, "raw_messages", presence.start_transitions)
     feeder.run(message(1, "devices/a/hello", 0))
