@@ -10,9 +10,9 @@ import inspect
 from collections.abc import Callable, Sequence
 from datetime import date
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
-from siloscope.jobs import exports, history, intake, messaging, reports, requests, scoring
+from siloscope.jobs import exports, history, intake, messaging, records, reports, requests, scoring
 from siloscope.operators.windows import ReportSettings
 from siloscope.plans.catalog import named_queries
 from siloscope.registry.entities import ENTITIES, Entity
@@ -25,6 +25,7 @@ from siloscope.streaming import bridge, ingest, presence
 from siloscope.streaming import reports as live_reports
 from siloscope.streaming import requests as live_requests
 from siloscope.streaming.service import Schedule
+from siloscope.streaming.watermarks import holding_clock
 
 
 def run_query(tables: Tables, store: Store, name: str) -> None:
@@ -51,6 +52,7 @@ def compact(store: Store) -> None:
 JOBS = {
     "report": reports.report_windows,
     "report-cycle": reports.report_cycle,
+    "record-cycle": records.record_cycle,
     "backfill": reports.backfill_late_windows,
     "daily-rollup": reports.roll_up_days,
     "sketch-devices": reports.sketch_active_devices,
@@ -68,6 +70,7 @@ JOBS = {
     "cascade-delete": requests.delete_with_cascades,
     "export-registry": exports.export_registry,
     "export-rosters": exports.export_rosters,
+    "export-pages": exports.export_pages,
     "rebuild-feed": exports.rebuild_company_feed,
     "train": scoring.train_model,
     "score": scoring.score_records,
@@ -85,6 +88,7 @@ SERVICES = {
     "stream-dedupe": ingest.start_dedupe,
     "stream-report": live_reports.start_window_report,
     "stream-alerts": live_reports.start_threshold_alerts,
+    "stream-live-report": live_reports.start_live_report,
     "stream-registry-sync": presence.start_registry_sync,
     "stream-watchdog": presence.start_watchdog,
     "stream-transitions": presence.start_transitions,
@@ -126,8 +130,11 @@ _OPTIONS = {
     "model_folder": {"help": "where the spoilage model is saved"},
     "log_partitions": {"type": int, "help": "number of partitions of the log"},
     "points": {"type": int, "help": "chart points to keep per device"},
+    "page_size": {"type": int, "help": "items per page of a list"},
+    "partitions": {"type": int, "help": "partitions of the training rows, if not by their number"},
+    "files_per_batch": {"type": int, "help": "work off the backlog at the start in batches of this many files"},
     "every_seconds": {"type": int, "help": "keep running, with a batch this often; 0 stops when caught up"},
-    "checkpoint": {"help": "folder for offsets and state, if not inside the store"},
+    "checkpoint": {"help": "folder for offsets, if not inside the store"},
     "name": {"choices": sorted(named_queries()), "metavar": "QUERY", "help": "one of: %(choices)s"},
     "table": {"help": "the table to print"},
     "rows": {"type": int, "help": "how many rows to print"},
@@ -143,7 +150,7 @@ def _add_option(parser: argparse.ArgumentParser, name: str, default: object) ->
     parser.add_argument(f"--{name.replace('_', '-')}", **option)
 
 
-def _add_parameter(parser: argparse.ArgumentParser, name: str, default: object) -> None:
+def _add_parameter(parser: argparse.ArgumentParser, name: str, default: object, is_first: bool) -> None:
     if name == "tables":
         parser.add_argument("--input", required=True, help="folder that holds the tables as <name>.parquet")
         parser.add_argument(
@@ -159,8 +166,11 @@ def _add_parameter(parser: argparse.ArgumentParser, name: str, default: object)
         formats, source = ["parquet", "json"], f"folder in which {_STREAMS[name]} rows land"
         if name == "log":
             formats, source = [*formats, "kafka"], f"{source}, or SERVERS/TOPIC for Kafka"
-        parser.add_argument("--source", required=True, help=source)
-        parser.add_argument("--format", default="parquet", choices=formats, help="format of the source")
+        prefix = "--" if is_first else f"--{name}-"
+        parser.add_argument(f"{prefix}source", dest=f"{name}_source", required=True, help=source)
+        parser.add_argument(f"{prefix}format", dest=f"{name}_format", default="parquet", choices=formats)
+        if is_first:
+            _add_option(parser, "files_per_batch", None)
     elif isinstance(default, (ReportSettings, Schedule)):
         for field, value in vars(default).items():
             _add_option(parser, field, value)
@@ -177,13 +187,18 @@ def _argument(spark: SparkSession, name: str, given: argparse.Namespace) -> obje
         return ReportSettings(given.window_seconds, given.baseline_ohms)
     if name == "schedule":
         return Schedule(given.every_seconds or None, given.checkpoint)
-    if name in _STREAMS and given.format == "kafka":
-        return stream_kafka_log(spark, *given.source.rsplit("/", 1))
     if name in _STREAMS:
-        return stream_table(spark, _STREAMS[name], given.source, file_format=given.format)
+        return _stream(spark, name, given)
     return getattr(given, name)
 
 
+def _stream(spark: SparkSession, name: str, given: argparse.Namespace, files_per_batch: int | None = None) -> DataFrame:
+    source, file_format = getattr(given, f"{name}_source"), getattr(given, f"{name}_format")
+    if file_format == "kafka":
+        return stream_kafka_log(spark, *source.rsplit("/", 1))
+    return stream_table(spark, _STREAMS[name], source, file_format=file_format, files_per_batch=files_per_batch)
+
+
 def _parameters(function: Callable) -> list[inspect.Parameter]:
     """Keyword-only parameters are for callers in Python."""
     return [each for each in inspect.signature(function).parameters.values() if each.kind != each.KEYWORD_ONLY]
@@ -197,8 +212,8 @@ def build_parser() -> argparse.ArgumentParser:
         description = inspect.getdoc(function).replace("``", "")
         command = commands.add_parser(name, help=description.splitlines()[0], description=description)
         command.set_defaults(function=function)
-        for parameter in _parameters(function):
-            _add_parameter(command, parameter.name, parameter.default)
+        for place, parameter in enumerate(_parameters(function)):
+            _add_parameter(command, parameter.name, parameter.default, is_first=place == 0)
     return parser
 
 
@@ -207,6 +222,12 @@ def main(argv: Sequence[str] | None = None) -> None:
     given = build_parser().parse_args(argv)
     function: Callable = given.function
     spark = SparkSession.getActiveSession() or build_session(f"siloscope {given.command}")
-    result = function(**{each.name: _argument(spark, each.name, given) for each in _parameters(function)})
-    if given.command in SERVICES:
-        result.awaitTermination()
+    arguments = {each.name: _argument(spark, each.name, given) for each in _parameters(function)}
+    if given.command not in SERVICES:
+        function(**arguments)
+        return
+    if given.files_per_batch:
+        backlog = {name: _stream(spark, name, given, given.files_per_batch) for name in arguments if name in _STREAMS}
+        with holding_clock(arguments["store"]):
+            function(**{**arguments, **backlog, "schedule": Schedule(checkpoint=given.checkpoint)}).awaitTermination()
+    function(**arguments).awaitTermination()

@@ -2,16 +2,22 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from siloscope.functions import routing
 from siloscope.functions.times import MICROS, floor_div
-from siloscope.jobs import reports
+from siloscope.jobs import exports, records, reports
 from siloscope.operators import dashboards, quality, rollups, windows
+from siloscope.operators.alerts import ALERT_RULES
 from siloscope.operators.readings import typed_readings, with_measures
+from siloscope.operators.skew import lookup
 from siloscope.plans.running import run_job
 from siloscope.registry.entities import METRICS
 from siloscope.registry.views import post_body
+from siloscope.sources.schemas import SCORE_COLUMNS, STATISTIC_COLUMNS
 from siloscope.sources.store import Store
 from siloscope.sources.tables import Tables
 
@@ -35,14 +41,45 @@ def silo_window_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_job(spark, data_dir, reports.report_windows).read("window_metrics").drop("hour")
 
 
-def window_report_cycles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The same report built by three periodic cycles, each of which resumes from the saved cursor."""
-    tables, root = Tables(spark, data_dir), Store.scratch(spark).root
+def _three_cycles(tables: Tables, cycle: Callable[[Tables, Store, int], None]) -> Store:
+    """Run a periodic job up to three cut-offs that each find new readings, reopening its store each time."""
+    root = Store.scratch(tables.spark).root
     due = -floor_div(-F.unix_micros("stored_at"), CYCLE_SECONDS * MICROS) * CYCLE_SECONDS
     busy_cutoffs = tables["sensor_history"].select(due.alias("cutoff_s")).distinct()
     for cutoff_s in busy_cutoffs.agg(F.percentile_approx("cutoff_s", [0.33, 0.66, 1.0])).first()[0] or [0]:
-        reports.report_cycle(tables, Store(spark, root), cutoff_s)
-    return Store(spark, root).read("window_metrics").drop("hour")
+        cycle(tables, Store(tables.spark, root), cutoff_s)
+    return Store(tables.spark, root)
+
+
+def window_report_cycles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same report built by three periodic cycles, each of which resumes from the saved cursor."""
+    return _three_cycles(Tables(spark, data_dir), reports.report_cycle).read("window_metrics").drop("hour")
+
+
+def report_cycles_to_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All period records, exported and read back after three cycles have stored their windows and raised alerts."""
+    store, export = _three_cycles(Tables(spark, data_dir), records.record_cycle), Store.scratch(spark)
+    exports.export_registry(Tables(spark, data_dir, dict.fromkeys(("stored_metrics", "alerts"), store.root)), export)
+
+    origins = store.read(records.WINDOW_RECORDS)
+    counts = {f"{rule.alert_type}_alerts": F.count_if(F.col("alert_type") == rule.alert_type) for rule in ALERT_RULES}
+    raised = records.reserved_alert_ids(origins).join(export.read("alerts"), "alert_id").groupBy("metric_id")
+    described = (
+        lookup(export.read("stored_metrics"), export.read("silos").select("silo_id", "silo_name", "company_id"), "silo_id")
+        .join(origins.select("metric_id", "device_id"), "metric_id", "left")
+        .join(raised.agg(*(count.alias(name) for name, count in counts.items())), "metric_id", "left")
+    )
+    is_reported = F.col("device_id").isNotNull()
+    return described.fillna(0, list(counts)).select(
+        F.when(is_reported, "report").otherwise("stored").alias("origin"),
+        F.coalesce("device_id", F.col("metric_id").cast("string")).alias("source_key"),
+        *("period_start", "metric_id", "silo_id", "silo_name"),
+        F.when(is_reported, routing.room(F.col("company_id"))).alias("room"),
+        "period_end",
+        *STATISTIC_COLUMNS,
+        *SCORE_COLUMNS,
+        *counts,
+    )
 
 
 def window_record_bodies(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from siloscope.jobs import scoring
-from siloscope.models import evaluation, logistic, regimes, spoilage
-from siloscope.operators import risk
+from siloscope.models import drift, evaluation, logistic, regimes, spoilage
+from siloscope.operators import risk, windows
 from siloscope.plans.running import run_job
 from siloscope.sources.scratch import scratch_folder
 from siloscope.sources.tables import Tables
@@ -52,8 +52,14 @@ def compare_spoilage_models(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def spoilage_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which features the forest relies on."""
-    samples = Tables(spark, data_dir).parallel("spoilage_samples")
-    return spoilage.feature_importance(spoilage.training_rows(samples))
+    return spoilage.feature_importance(spoilage.training_rows(Tables(spark, data_dir)["spoilage_samples"]))
+
+
+def spoilage_feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far today's windows have moved from the forest's training samples, to tell when it needs retraining."""
+    tables = Tables(spark, data_dir)
+    live = windows.window_report(tables.parallel("sensor_history"), tables["devices"], tables["silos"])
+    return drift.feature_drift(spoilage.training_rows(tables["spoilage_samples"]), live)
 
 
 def logistic_spoilage_model(spark: SparkSession, data_dir: str) -> DataFrame:

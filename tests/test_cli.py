@@ -32,7 +32,8 @@ def test_a_service_reads_landed_json(spark, store, tmp_path):
     (tmp_path / "landing").mkdir()
     landed = {"seq": 1, "topic": "devices/a/hello", "received_at": "2025-03-11T04:00:01"}
     (tmp_path / "landing/first.json").write_text(json.dumps(landed))
-    main(["stream-transitions", "--source", str(tmp_path / "landing"), "--format", "json", "--store", store.root])
+    source = ["--source", str(tmp_path / "landing"), "--format", "json", "--files-per-batch", "1"]
+    main(["stream-transitions", *source, "--store", store.root])
     assert values(Store(spark, store.root).read("presence_events"), "device_id", "changed_at") == [("a", at(1))]
 
 

@@ -8,14 +8,15 @@ from datetime import date
 
 import pytest
 
-from siloscope.jobs import exports, history, intake, messaging, reports, requests
+from siloscope.jobs import exports, history, intake, messaging, records, reports, requests
 from siloscope.jobs.layout import read_company_feed
 from siloscope.jobs.stored_tables import with_request_counts
-from siloscope.operators import sketches
-from siloscope.registry import integrity
+from siloscope.operators import dashboards, sketches
+from siloscope.registry import integrity, views
 from siloscope.registry.entities import DEVICES, METRICS, SILOS, USERS
 from siloscope.sources.files import Files
 from siloscope.sources.store import Store
+from siloscope.sources.tables import Tables
 from tests.support import START_S, at, dicts, entry, frame, message, request, values
 
 HOUR, DAY = 3_600, 86_400
@@ -81,6 +82,32 @@ def test_cycles_complete_touched_windows_under_the_limits_of_the_moment(farm, st
     assert earlier_hour in store.folders("window_metrics")
 
 
+def test_a_late_reading_corrects_a_stored_record_and_its_alerts(spark, farm, store, monkeypatch):
+    readings = [warm(0, 35), warm(1, 15, 500), warm(300, 29), warm(301, 41, 200), warm(0, 99, device_id="lost")]
+    older = {"metric_id": 20, "silo_id": 1, "created_at": at(-DAY)}
+    farm.put(sensor_history=readings, alerts=[{"alert_id": 50}], stored_metrics=[older])
+    records.record_cycle(farm, store, START_S + 300)
+    ids, other_day = values(store.read("stored_metrics"), "period_end", "metric_id"), store.folders("stored_metrics")[0]
+    assert values(store.read("alerts"), "current_value") == [None, 35]
+
+    store = interrupt(monkeypatch, store, lambda: records.record_cycle(farm, store, START_S + 600))
+    for cutoff in (600, 600, 900):
+        records.record_cycle(farm, store, START_S + cutoff)
+    assert values(store.read("stored_metrics"), "period_end", "metric_id") == ids
+    assert values(store.read("stored_metrics").where("metric_id > 20"), "avg_temperature") == [25, 35]
+    assert values(store.read("alerts").where("alert_id > 50"), "created_at", "alert_level") == [(at(600), "critical")]
+    assert values(read_company_feed(store, 7), "event_name") == ["newAlert"] * 2 + ["newDataProcess"] * 2
+    assert values(store.read("refused_windows"), "device_id", "reason") == [("lost", "no_silo")]
+    assert other_day in store.folders("stored_metrics")
+
+    export = Store.scratch(spark)
+    exports.export_registry(Tables(spark, farm.folder, {"stored_metrics": store.root}), export)
+    served = Tables(spark, farm.folder, {"stored_metrics": export.root})["stored_metrics"]
+    assert values(views.metrics_with_silo(served, farm["silos"]), "environment_score") == [None, 85, 85]
+    board = dashboards.status_board(farm["silos"], farm["companies"], farm["devices"], farm["alerts"], served)
+    assert values(board, "avg_temperature") == [35]
+
+
 def test_a_backfill_corrects_only_windows_with_late_readings_and_only_once(farm, store):
     farm.put(sensor_history=[warm(0, 20), warm(1, 30, 600.5), warm(300, 20, 600), warm(600, 24, 900)])
     reports.backfill_late_windows(farm, store)
@@ -94,12 +121,12 @@ def test_a_backfill_corrects_only_windows_with_late_readings_and_only_once(farm,
 
 
 def test_redoing_a_day_leaves_the_others(tables, store):
-    def records(*means):
+    def daily(*means):
         periods = [{"period_start": at(start), "period_end": at(start + 300)} for start in (0, 0, 300, DAY)]
         return [{"silo_id": 1, "avg_temperature": mean, **period} for mean, period in zip(means, periods)]
 
-    reports.roll_up_days(tables.put(stored_metrics=records(1, 1, 1, 5)), store)
-    reports.roll_up_days(tables.put(stored_metrics=records(10, 20, 25, 99)), store, date(2025, 3, 11))
+    reports.roll_up_days(tables.put(stored_metrics=daily(1, 1, 1, 5)), store)
+    reports.roll_up_days(tables.put(stored_metrics=daily(10, 20, 25, 99)), store, date(2025, 3, 11))
     assert values(
         store.read("silo_days"), "report_date", "avg_temperature"
     ) == [(date(2025, 3, 11), 20), (date(2025, 3, 12), 5)]
@@ -128,6 +155,7 @@ def test_a_trim_rewrites_only_the_boundary_hour(tables, store, monkeypatch):
         assert values(store.read("retention_report"), "removed", "kept") == [(removed, 2)]
         assert values(store.read("sensor_history"), "epoch_s") == [START_S + 101, START_S + 2 * HOUR]
     assert newest_hour in store.folders("sensor_history")
+    assert store.version == 3
 
 
 def test_a_trim_can_be_limited_to_some_devices(farm, store):
@@ -151,6 +179,29 @@ def test_the_whole_system_resumes_after_any_stage(farm, store, monkeypatch):
     assert (alert["current_value"], alert["silo_name"], window["avg_temperature"]) == (35.5, "north", 35.5)
 
 
+def test_a_changed_limit_redoes_only_the_last_stages(farm, store):
+    farm.put(raw_messages=[message(1, "devices/a/data", 0, '{"temperature": 35}')])
+    for limit, alerts in ((40, 0), (30, 1)):
+        messaging.messages_to_alerts(farm.put(silos=[{"silo_id": 1, "max_temperature": limit}]), store)
+        assert store.read("window_alerts").count() == alerts
+    assert store.version == 6
+
+
+def test_any_mix_of_request_jobs_inserts_once_and_reports_a_request_that_lands_late(farm, store):
+    early, late = (request(n, "POST", "silos", body={"name": "new", "grain": "rye", "companyId": 7}) for n in (10, 5))
+    farm.put(api_requests=[early, request(11, "DELETE", "silos", 1)])
+    requests.apply_requests(farm, store, SILOS, ["POST"])
+    requests.apply_requests(farm, store, SILOS, ["POST", "PATCH"])
+    requests.delete_with_cascades(farm, store)
+    requests.replay_requests(farm, store)
+    assert "stale_requests" not in store
+    for _ in range(2):
+        requests.apply_requests(farm.put(api_requests=[early, late]), store, SILOS, ["POST"])
+    assert values(store.read("silos"), "silo_name") == ["new"]
+    assert values(store.read("outcomes"), "request_id", "status") == [(10, "applied"), (11, "applied")]
+    assert values(store.read("stale_requests"), "request_id") == [5]
+
+
 def test_intake_stores_alerts_and_notifies_once(farm, store):
     hot = {"siloId": 1, **PERIOD, "averageTemperature": 31, "averageHumidity": 81, "spoilageRiskCategory": "ALTO"}
     posts = [request(1, "POST", "metrics", body=hot), request(2, "POST", "metrics", body={**hot, "siloId": 9})]

@@ -8,8 +8,8 @@ import pytest
 from siloscope.functions.risk import CRITICAL, FEATURES, LOW
 from siloscope.jobs import scoring
 from siloscope.models.evaluation import accuracy
-from siloscope.models.spoilage import Scorer, feature_importance, with_split
-from siloscope.plans import spoilage, spoilage_sql, streams, streams_sql
+from siloscope.models.spoilage import Scorer, feature_importance, forest, with_split
+from siloscope.plans import conditions_sql, spoilage, spoilage_sql, streams, streams_sql
 from siloscope.session import small_table
 from siloscope.sources.store import Store
 from siloscope.sources.tables import Tables
@@ -39,14 +39,14 @@ def test_the_forest_does_at_least_as_well_as_the_rule_on_the_latest_month(traine
     store, _ = trained
     scores = store.read("sample_scores").toPandas()
     assert scores.risk_probability.between(0, 1).all()
-    forest = scores[scores.data_split == "test"]
+    tested = scores[scores.data_split == "test"]
     rule = run_sql(data_dir, spoilage_sql.with_rule_risk(LABELLED)).to_pandas()
-    rule = rule[rule.sample_id.isin(forest.sample_id)]
-    assert pairwise_auc(forest) >= pairwise_auc(rule) - 0.02
-    assert squared_error(forest) <= squared_error(rule)
+    rule = rule[rule.sample_id.isin(tested.sample_id)]
+    assert pairwise_auc(tested) >= pairwise_auc(rule) - 0.02
+    assert squared_error(tested) <= squared_error(rule)
 
     report = {row.pop("data_split"): row for row in dicts(store.read("training_report"))}
-    measured = {"samples": len(forest), "auc": pairwise_auc(forest), "squared_error": squared_error(forest)}
+    measured = {"samples": len(tested), "auc": pairwise_auc(tested), "squared_error": squared_error(tested)}
     assert report["test"] == pytest.approx(measured)
     assert report["unlabelled"] == {"samples": scores.spoiled.isna().sum(), "auc": None, "squared_error": None}
 
@@ -59,6 +59,15 @@ def test_a_reloaded_model_gives_the_same_scores(spark, trained, data_dir):
     )
 
 
+def test_the_forest_does_not_depend_on_how_its_samples_are_split(spark, data_dir):
+    samples = Tables(spark, data_dir)["spoilage_samples"].where("spoiled IN (0, 1)")
+    first, second = (
+        values(Scorer.fit(split, forest().setNumTrees(5)).score(samples), "sample_id", "risk_probability")
+        for split in (samples, samples.repartition(7))
+    )
+    assert first == second
+
+
 def assert_agrees_with_the_rule(scores, ruled, *key):
     both = scores.toArrow().to_pandas().merge(
         ruled.to_pandas(), on=list(key), suffixes=("", "_by_rule"), validate="1:1"
@@ -205,3 +214,23 @@ def test_few_distinct_silos_give_as_many_clusters(spark, tables):
     ]
     clusters = spoilage.silo_condition_clusters(spark, tables.put(stored_metrics=records).folder)
     assert values(clusters, "silo_id", "cluster_id", "distance") == [(1, 1, 0), (2, 2, 0), (3, 1, 0), (4, 3, 0)]
+
+
+def test_feature_drift_is_close_to_the_exact_distance(spark, data_dir):
+    earlier = "observed_at <= (SELECT max(observed_at) FROM spoilage_samples) - INTERVAL 720 HOURS"
+    train, live = (
+        run_sql(data_dir, spoilage_sql.features_of(rows, "silo_id")).to_pandas()
+        for rows in (f"{LABELLED} AND {earlier}", conditions_sql.WINDOW_REPORT)
+    )
+    drift = {row.pop("feature_name"): row for row in dicts(spoilage.spoilage_feature_drift(spark, data_dir))}
+    for name in FEATURES:
+        learned, current = (numpy.sort(side[name].round(6)) for side in (train, live))
+        shares = [numpy.searchsorted(side, [*learned, *current], "right") / len(side) for side in (learned, current)]
+        assert drift[name] == {
+            "train_rows": len(train),
+            "live_rows": len(live),
+            "train_mean": pytest.approx(train[name].mean()),
+            "live_mean": pytest.approx(live[name].mean()),
+            "outside_rows": ((current < learned[0]) | (current > learned[-1])).sum(),
+            "distance": pytest.approx(abs(shares[0] - shares[1]).max(), abs=0.002),
+        }
