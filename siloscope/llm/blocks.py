@@ -59,7 +59,9 @@ def table_maker(schema: str | StructType) -> Callable[[Columns | None], pa.Table
     return lambda columns: arrow_schema.empty_table() if columns is None else pa.table(dict(columns), arrow_schema)
 
 
-def bounded_batches(batches: Iterable[pa.RecordBatch], max_bytes: int, column: str = "text") -> Iterator[pa.RecordBatch]:
+def bounded_batches(
+    batches: Iterable[pa.RecordBatch], max_bytes: int, column: str = "text"
+) -> Iterator[pa.RecordBatch]:
     """Cut batches into even ones that exceed ``max_bytes`` of a column by less than one row."""
     for batch in batches:
         sizes = pc.binary_length(batch[column]).fill_null(0).to_numpy().astype(np.int64) + _ROW_OVERHEAD_BYTES
@@ -95,7 +97,10 @@ class TextBlocks:
         return self.table.mapInArrow(each_block, schema)
 
     def map_with(
-        self, notes: DataFrame, work: Callable[[int, pa.RecordBatch, pa.Table], Columns | None], schema: str | StructType
+        self,
+        notes: DataFrame,
+        work: Callable[[int, pa.RecordBatch, pa.Table], Columns | None],
+        schema: str | StructType,
     ) -> DataFrame:
         """Call ``work(block, rows, its_notes)`` for each block. ``notes`` has a ``block`` column."""
         as_table = table_maker(schema)

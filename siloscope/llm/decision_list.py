@@ -49,7 +49,9 @@ class DecisionList:
         return outcome
 
     @classmethod
-    def learn(cls, statistics: Statistics, bad: np.ndarray, min_precision: float = 0.8, min_support: int = 3) -> DecisionList:
+    def learn(
+        cls, statistics: Statistics, bad: np.ndarray, min_precision: float = 0.8, min_support: int = 3
+    ) -> DecisionList:
         """Learn from rows in random order, of which those marked ``bad`` should be rejected.
 
         A rule is kept if, among the rows that it was not grown on, it rejects at least ``min_support`` bad ones
@@ -79,7 +81,9 @@ def _grow(statistics: Statistics, bad: np.ndarray, rows: np.ndarray) -> Rule:
     rule: list[Threshold] = []
     while bad[rows].any() and not bad[rows].all():
         options = [
-            _best_cut(name, above, values[rows], bad[rows]) for name, values in statistics.items() for above in (True, False)
+            _best_cut(name, above, values[rows], bad[rows])
+            for name, values in statistics.items()
+            for above in (True, False)
         ]
         gain, _, threshold = max(options, key=lambda option: option[:2])
         if gain <= 0:

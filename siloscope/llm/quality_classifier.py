@@ -78,7 +78,9 @@ class SubwordClassifier:
     bias: np.ndarray
 
     @classmethod
-    def fit(cls, docs: DataFrame, labels: DataFrame, settings: ClassifierSettings = ClassifierSettings()) -> SubwordClassifier:
+    def fit(
+        cls, docs: DataFrame, labels: DataFrame, settings: ClassifierSettings = ClassifierSettings()
+    ) -> SubwordClassifier:
         """Learn from the texts of ``docs`` (doc_id, text) and from ``labels`` (doc_id, label from 0 on).
 
         Labels that are null or name no class are ignored. Without any, all classes are equally likely.

@@ -129,7 +129,7 @@ def _excerpts(data: bytes, runs: AnchoredRuns, window: int, places: np.ndarray,
     wanted = np.flatnonzero(copies)
     firsts: dict[bytes, int] = {}
     spans = zip(runs.starts[wanted].tolist(), (runs.starts + runs.n_windows + window - 1)[wanted].tolist())
-    carriers = np.fromiter((firsts.setdefault(data[start:end], row) for row, (start, end) in enumerate(spans)), np.int64)
+    carriers = np.array([firsts.setdefault(data[start:end], row) for row, (start, end) in enumerate(spans)], np.int64)
     contents = [None] * len(wanted)
     for excerpt, row in firsts.items():
         contents[row] = excerpt

@@ -62,7 +62,7 @@ def wildcard_rules(patterns: DataFrame, priority: int = -1) -> DataFrame:
 
 
 def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow") -> DataFrame:
-    """Give each row of ``pages`` (page_id, url) its ``host``, ``path``, deciding ``rule``, ``priority`` and ``verdict``.
+    """Give each row of ``pages`` (page_id, url) its ``host``, ``path``, ``rule``, ``priority`` and ``verdict``.
 
     The host follows the first ``://`` and has A-Z lower-cased; the path ends before any query or fragment. Of the
     rules that fit, the highest priority wins, then the verdict and name that sort last, so ``block`` beats ``allow``.
@@ -85,7 +85,8 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow") -> Da
     winner = F.max(F.struct("priority", "verdict", "rule")).alias("winner")
     decided = candidates.where(F.regexp_like(subject, F.col("regex"))).groupBy(*key).agg(winner)
     verdict = F.coalesce("winner.verdict", F.lit(default)).alias("verdict")
-    return parsed.join(decided, key, "left").select("page_id", "host", "path", "winner.rule", "winner.priority", verdict)
+    judged = parsed.join(decided, key, "left")
+    return judged.select("page_id", "host", "path", "winner.rule", "winner.priority", verdict)
 
 
 def rule_index(rules: DataFrame, url_tokens: DataFrame) -> DataFrame:

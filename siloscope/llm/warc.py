@@ -33,6 +33,8 @@ RECORDS = (
     "fields map<string, string>, payload_bytes long, payload_digest string, payload binary, error string"
 )
 
+_RESPONSE = ("start_line", "fields", "declared_digest", "payload_bytes", "payload_digest", "payload")
+
 _CRLF = "\r\n"
 _BLANK_LINE = re.compile(rb"\r?\n\r?\n")
 _BATCH_BYTES = 4 << 20
@@ -125,7 +127,7 @@ def assemble_captures(records: DataFrame) -> DataFrame:
     captures = primary.join(chosen, ["file", "record_no"], "left_semi").select(
         F.col("record_id").alias("capture_id"),
         *("record_type", "target_uri", "date", "refers_to"),
-        F.struct("start_line", "fields", "declared_digest", "payload_bytes", "payload_digest", "payload").alias("response"),
+        F.struct(*_RESPONSE).alias("response"),
     )
 
     handles = F.explode(F.array_append("concurrent_to", F.col("record_id"))).alias("handle")
@@ -262,6 +264,7 @@ def _transaction(captured_at: str) -> Column:
         line("Content-Length", F.col("n_bytes")),
         F.lit(_CRLF),
     )
+    notes = F.concat_ws("", line("page-id", F.col("page_id")))
     concurrent = line("WARC-Concurrent-To", _record_id("capture", "response"))
     return F.concat_ws(
         2 * _CRLF,
@@ -276,7 +279,7 @@ def _transaction(captured_at: str) -> Column:
             line("WARC-Refers-To", _record_id("original", "response")),
             line("WARC-Refers-To-Target-URI", F.col("original_url")),
         ),
-        record("metadata", "metadata", "application/warc-fields", F.concat_ws("", line("page-id", F.col("page_id"))), concurrent),
+        record("metadata", "metadata", "application/warc-fields", notes, concurrent),
     )
 
 

@@ -20,9 +20,9 @@ AS_IF_LARGE = {
 }
 
 # Extra columns named like the operators' own, and one whose name is awkward to refer to.
-CLASHING = ("size", "block", "item", "words", "kept", "score", "row", "hits", "lane", "token", "host", "n_removed", "a.b")
+CLASHING = tuple("size block item words kept score row hits lane token host n_removed a.b".split())
 
-_VOCABULARY = [a + b for a in ("ba", "Ko", "mé", "ÜL", "zi", "日本", "t-", "x1") for b in ("n", "ra", "SS", "🙂", "o.", "ppe")]
+_VOCABULARY = [a + b for a in "ba Ko mé ÜL zi 日本 t- x1".split() for b in "n ra SS 🙂 o. ppe".split()]
 _LOWER_ASCII = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 
 
@@ -51,7 +51,8 @@ def awkward_documents(seed=0):
     """Rows of (doc_id, text, source): nulls everywhere, empty and very long texts, copies, ties and repeated rows."""
     rng = random.Random(seed)
     passage, boilerplate, popular = prose(rng, 70), prose(rng, 12), prose(rng, 60)
-    texts = [None, None, "", " \t\n\r\v\f", "\n\n", "one", "ONE", "two words", "a\u00a0b\u2028c \x00 \x1f", "w" * 900, "la " * 400]
+    texts = [None, None, "", " \t\n\r\v\f", "\n\n", "one", "ONE", "two words", "a\u00a0b\u2028c \x00 \x1f"]
+    texts += ["w" * 900, "la " * 400]
     texts += ["\n".join(prose(rng, rng.randrange(1, 40)) for _ in range(rng.randrange(1, 6))) for _ in range(40)]
     texts += [f"{boilerplate}\n{prose(rng, 20)} {passage} {prose(rng, 20)}\n" for _ in range(25)]
     texts += [popular] * 10 + [edited(rng, popular, rng.randrange(1, 14)) for _ in range(70)]
@@ -59,8 +60,10 @@ def awkward_documents(seed=0):
     very_long = prose(rng, 30_000, 5_000)
     texts += [very_long, edited(rng, very_long, 20)]
     ids = rng.sample(range(-50, 5_000), len(texts))
-    rows = [(doc_id, text, rng.choice(["web", "web", "web", "Books", "é", "", None])) for doc_id, text in zip(ids, texts)]
-    return [*rows, rows[45], rows[45], (None, prose(rng, 60), "web"), (None, popular, None), (ids[46], prose(rng, 55), "é")]
+    sources = ["web", "web", "web", "Books", "é", "", None]
+    rows = [(doc_id, text, rng.choice(sources)) for doc_id, text in zip(ids, texts)]
+    without_id = [(None, prose(rng, 60), "web"), (None, popular, None)]
+    return [*rows, rows[45], rows[45], *without_id, (ids[46], prose(rng, 55), "é")]
 
 
 def table(spark, rows, schema="doc_id long, text string, source string"):

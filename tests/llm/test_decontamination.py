@@ -32,14 +32,17 @@ def by_searching(rows, items, window):
 
 
 def reported(found):
-    return bag((*r[:3], tuple(at for span in r.spans for at in range(*span)), tuple(r.item_ids)) for r in found.collect())
+    return bag(
+        (*row[:3], tuple(at for span in row.spans for at in range(*span)), tuple(row.item_ids))
+        for row in found.collect()
+    )
 
 
 @pytest.fixture(scope="module")
 def items(rows):
     rng = random.Random(3)
     sources = [tokens for _, text, _ in rows if len(tokens := words(text)) > 30]
-    quotes = [", ".join(tokens[at : at + rng.randrange(3, 25)]) for tokens in sources[::4] for at in [rng.randrange(20)]]
+    quotes = [", ".join(tokens[rng.randrange(20) :][: rng.randrange(3, 25)]) for tokens in sources[::4]]
     padded = [f"{prose(rng, 6)} {quote} {prose(rng, 6)}" for quote in quotes[::2]]
     texts = [*quotes[1::2], *padded, None, "", "?!", "one", "LA " * 12, " ".join(sources[-7][-10:])]
     return [*enumerate(texts), (0, texts[0]), (None, " ".join(sources[2][:11]))]

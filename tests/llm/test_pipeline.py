@@ -7,7 +7,7 @@ import pytest
 import corpus_pipeline
 from siloscope.llm.steps import stored
 from siloscope.session import small_table
-from tests.llm.corpora import prose, table, words
+from tests.llm.corpora import bag, prose, table, words
 
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
 
@@ -46,7 +46,7 @@ def test_each_stage_removes_its_own_kind_of_document(spark, tmp_path):
         assert {row.doc_id for row in docs.collect()} == remaining
 
     expected = texts | planted | {203: fresh}
-    assert sorted((row.text, row.n_chars) for row in docs.collect()) == sorted((expected[n], len(expected[n])) for n in remaining)
+    assert bag(docs.select("text", "n_chars").collect()) == bag((expected[n], len(expected[n])) for n in remaining)
     blocks = corpus_pipeline.mixing(spark, docs, folder).collect()
     assert {doc_id for block in blocks for doc_id in block.doc_ids} == remaining
     n_words = sum(len(words(expected[n])) for n in remaining)

@@ -44,7 +44,8 @@ def test_a_score_is_the_softmax_of_the_mean_vector_of_the_whole_text(large, docs
 
     def alone(text):
         buckets = np.concatenate([found for found, _ in model.settings.features(pa.array([text or ""]))])
-        odds = np.exp(model.embeddings[buckets].sum(axis=0, dtype=float) / max(len(buckets), 1) @ model.output + model.bias)
+        mean = model.embeddings[buckets].sum(axis=0, dtype=float) / max(len(buckets), 1)
+        odds = np.exp(mean @ model.output + model.bias)
         return odds[1] / odds.sum()
 
     found = sorted((str(row.doc_id), row.probabilities[1]) for row in model.predict(docs).collect())
@@ -98,7 +99,8 @@ def test_a_conjunction_is_found_and_noise_is_pruned():
     statistics = {name: rng.random(3000) for name in "xyz"}
     bad = ((statistics["x"] > 0.6) & (statistics["y"] <= 0.3)) ^ (rng.random(3000) < 0.02)
     first = DecisionList.learn(statistics, bad).rules[0]
-    assert {(test.statistic, test.above, round(test.value, 1)) for test in first} == {("x", True, 0.6), ("y", False, 0.3)}
+    thresholds = {(test.statistic, test.above, round(test.value, 1)) for test in first}
+    assert thresholds == {("x", True, 0.6), ("y", False, 0.3)}
     assert DecisionList.learn(statistics, rng.random(3000) < 0.1).rules == ()
 
 

@@ -24,7 +24,8 @@ def folder(data_dir):
 
 
 def read(folder, name, *columns):
-    return list(zip(*pyarrow.parquet.read_table(f"{folder}/{name}.parquet", columns=list(columns)).to_pydict().values()))
+    table = pyarrow.parquet.read_table(f"{folder}/{name}.parquet", columns=list(columns))
+    return list(zip(*table.to_pydict().values()))
 
 
 @pytest.fixture(scope="module")
@@ -47,7 +48,10 @@ def test_language_model_scores(spark, folder, sample):
 
 
 def test_repeated_passages(spark, folder, sample):
-    expected = ((n, size, size - len(kept), len(spans), sha256(kept)) for n, size, spans, kept in by_counting_windows(sample, 400))
+    expected = (
+        (doc_id, size, size - len(kept), len(spans), sha256(kept))
+        for doc_id, size, spans, kept in by_counting_windows(sample, 400)
+    )
     assert bag(queries.repeated_passages(spark, folder).collect()) == bag(expected)
 
 
@@ -104,6 +108,7 @@ def test_quality_scores(spark, data_dir):
 def test_quality_verdicts(spark, data_dir):
     labels = dict(read(data_dir, "labels", "doc_id", "quality"))
     verdicts = queries.quality_verdicts(spark, data_dir).collect()
-    assert bag(row[:7] for row in verdicts) == bag(by_counting(*row) for row in read(data_dir, "documents", "doc_id", "text"))
+    expected = (by_counting(*row) for row in read(data_dir, "documents", "doc_id", "text"))
+    assert bag(row[:7] for row in verdicts) == bag(expected)
     right = [row.kept == labels[row.doc_id] for row in verdicts if not row.base_failed and row.doc_id in labels]
     assert sum(right) >= 0.95 * len(right) and not any(row.kept and row.base_failed for row in verdicts)

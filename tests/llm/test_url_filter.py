@@ -43,8 +43,10 @@ def test_awkward_urls_get_the_longest_rule_that_fits(request, session):
     spark = request.getfixturevalue(session)
     hosts = ["net", "EXAMPLE.net", "x\n.example.net", "badexample.net", "example.net:80", "example.network", ".net"]
     hosts += ["a.example.com", "example.com", "example.org", "x.é", "x.É", ""]
-    paths = ["", "/", "/en", "/en/x", "/EN/", "/den", "/x/en/", "?q=/en/", "#/en/", "/A+(b)\\E/", "/x.net/", "/" + "y/" * 50_000]
-    urls = [None, "", "example.net/en/", "a?b://x.net/://c", *(f"https://{host}{path}" for host, path in product(hosts, paths))]
+    paths = ["", "/", "/en", "/en/x", "/EN/", "/den", "/x/en/", "?q=/en/", "#/en/", "/A+(b)\\E/"]
+    paths += ["/x.net/", "/" + "y/" * 50_000]
+    urls = [None, "", "example.net/en/", "a?b://x.net/://c"]
+    urls += [f"https://{host}{path}" for host, path in product(hosts, paths)]
     pages = [*enumerate(urls), (20, urls[20]), (20, urls[7]), (None, urls[19]), (None, None)]
     judged = judge_urls(table(spark, pages, PAGES), sites(spark)).drop("priority")
     assert bag(judged.collect()) == bag(by_trying_all(*page) for page in pages)

@@ -16,7 +16,8 @@ HTTP = "application/http"
 
 def record(kind, name, block=b"", content_type="application/warc-fields", **more):
     """A made-up record, as another crawler might write it."""
-    lines = [f"WARC-Type: {kind}", f"warc-record-id: <{name}>", f"Content-Type: {content_type}", f"Content-Length: {len(block)}"]
+    lines = [f"WARC-Type: {kind}", f"warc-record-id: <{name}>"]
+    lines += [f"Content-Type: {content_type}", f"Content-Length: {len(block)}"]
     lines += [f"WARC-{key.replace('_', '-')}: <{value}>" for key, values in more.items() for value in values.split()]
     return "\r\n".join(["WARC/1.0", *lines, "", ""]).encode() + block + b"\r\n\r\n"
 
