@@ -209,8 +209,9 @@ def ordered_lists(rows: DataFrame, key: str, order: str, item: Column, name: str
 
 
 def paged_lists(rows: DataFrame, key: str, order: str, item: Column, page_size: int) -> DataFrame:
-    """The same lists in pages of bounded size: the key, ``page_no`` from 1, and ``items``. No task sees a whole list."""
-    placed = numbered(rows.where(F.col(key).isNotNull()).select(key, order, item.alias("item")), [key], [order], "place")
+    """The same lists in pages, so that no task sees a whole one: the key, ``page_no`` from 1, and ``items``."""
+    items = rows.where(F.col(key).isNotNull()).select(key, order, item.alias("item"))
+    placed = numbered(items, [key], [order], "place")
     page_no = F.expr(f"(place - 1) DIV {page_size} + 1").alias("page_no")
     return placed.groupBy(key, page_no).agg(F.sort_array(F.collect_list("item")).alias("items"))
 

@@ -64,8 +64,9 @@ def report_cycles_to_records(spark: SparkSession, data_dir: str) -> DataFrame:
     origins = store.read(records.WINDOW_RECORDS)
     counts = {f"{rule.alert_type}_alerts": F.count_if(F.col("alert_type") == rule.alert_type) for rule in ALERT_RULES}
     raised = records.reserved_alert_ids(origins).join(export.read("alerts"), "alert_id").groupBy("metric_id")
+    owners = export.read("silos").select("silo_id", "silo_name", "company_id")
     described = (
-        lookup(export.read("stored_metrics"), export.read("silos").select("silo_id", "silo_name", "company_id"), "silo_id")
+        lookup(export.read("stored_metrics"), owners, "silo_id")
         .join(origins.select("metric_id", "device_id"), "metric_id", "left")
         .join(raised.agg(*(count.alias(name) for name, count in counts.items())), "metric_id", "left")
     )

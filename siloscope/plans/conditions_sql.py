@@ -191,7 +191,8 @@ STORED_AND_REPORTED_RECORDS = f"""
     SELECT 'report' AS origin, device_id AS source_key, period_start, silo_id, silo_name,
            'company-' || company_id AS room, period_end, {_OWN_STATISTICS},
            environment_score, risk_probability, risk_category,
-           coalesce(s.max_temperature <> 0 AND avg_temperature > s.max_temperature, false)::BIGINT AS temperature_alerts,
+           coalesce(s.max_temperature <> 0 AND avg_temperature > s.max_temperature, false)::BIGINT
+               AS temperature_alerts,
            coalesce(s.max_humidity <> 0 AND avg_humidity > s.max_humidity, false)::BIGINT AS humidity_alerts
     FROM ({WINDOW_REPORT}) r JOIN silos s USING (silo_id)
     UNION ALL

@@ -7,7 +7,7 @@ state does not grow with time.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from siloscope.functions.times import MICROS, period_number
@@ -81,8 +81,9 @@ class LiveRegistry:
         serial, removals = F.xxhash64(*WINDOW_KEY), self._settled[SILOS].removals
         moves = settings_of(applied(self._settled[DEVICES].changes, "POST"), "device_id", ["silo_id"])
         stored_silo = self._rows[DEVICES].select("device_id", F.col("silo_id").alias("stored_silo"))
-        moved = lookup(with_last_settings(self._with_moment(windows), "moment", serial, moves), stored_silo, "device_id")
-        placed = moved.withColumn("silo_id", F.nullif(in_force("silo_id", "stored_silo"), F.lit(0)))
+        moved = with_last_settings(self._with_moment(windows), "moment", serial, moves)
+        assigned_silo = F.nullif(in_force("silo_id", "stored_silo"), F.lit(0))
+        placed = lookup(moved, stored_silo, "device_id").withColumn("silo_id", assigned_silo)
         is_present = F.coalesce("removed_at", F.lit(NEVER)) >= F.col("moment")
         placed = lookup(placed, removals, "silo_id").withColumn("silo_id", F.when(is_present, F.col("silo_id")))
 
@@ -118,4 +119,5 @@ class LiveRegistry:
         ends = Timeline(numbered.select(everything, "end").distinct(), falling("end"), "end")
         periods = Timeline(self._firsts.select(everything, "*"), falling("period"), "period")
         moments = as_of(ends, periods, ["everything"], moment=(F.min, F.col("request_id")))
-        return lookup(numbered, materialize(moments.select("end", F.coalesce("moment", F.lit(NEVER)).alias("moment"))), "end")
+        moment = F.coalesce("moment", F.lit(NEVER)).alias("moment")
+        return lookup(numbered, materialize(moments.select("end", moment)), "end")

@@ -128,7 +128,8 @@ def start_live_report(
         readings = typed_readings(entries, settings.baseline_ohms).withColumn("period_start", _window_of(settings))
         scored = windows.score_windows(lookup(readings, limits, WINDOW_KEY, "inner"), settings)
         owners = assigned.select(*WINDOW_KEY, "silo_name", "company_id", *(rule.limit_in_force for rule in ALERT_RULES))
-        report = materialize(scored.join(owners, list(WINDOW_KEY)).withColumn("room", routing.room(F.col("company_id"))))
+        room = routing.room(F.col("company_id"))
+        report = materialize(scored.join(owners, list(WINDOW_KEY)).withColumn("room", room))
 
         flags = {f"{r.alert_type}_alert": is_breach(F.col(r.mean), F.col(r.limit_in_force)) for r in ALERT_RULES}
         alerts = shape_window_alerts(raise_alerts(report), "silo_name", "company_id")

@@ -14,7 +14,19 @@ from siloscope.functions.calibration import co2_ppm, legacy_co2_ppm
 from siloscope.operators import envelopes, history, messages, quality
 from siloscope.operators.readings import MEASURES, typed_readings
 from siloscope.session import small_table
-from tests.support import START, START_S, assert_same_rows, dicts, entry, envelope, frame, message, record, request, values
+from tests.support import (
+    START,
+    START_S,
+    assert_same_rows,
+    dicts,
+    entry,
+    envelope,
+    frame,
+    message,
+    record,
+    request,
+    values,
+)
 
 
 def evaluate(spark, kind, inputs, expression):
@@ -185,7 +197,9 @@ def test_numbers_and_escapes_keep_their_spelling_through_bridge_and_decoder(spar
     kept = {
         "1e400": "1e400",
         " 12345678901234567890.5\n": "12345678901234567890.5",
-        '{ "t" : 30.50, "u": ["\\u00e9 \\" é", -0.0], "payload": 1}': '{"t":30.50,"u":["\\u00e9 \\" é",-0.0],"payload":1}',
+        '{ "t" : 30.50, "u": ["\\u00e9 \\" é", -0.0], "payload": 1}': (
+            '{"t":30.50,"u":["\\u00e9 \\" é",-0.0],"payload":1}'
+        ),
         '"\\/,\\"timestamp\\":1}"': '"\\/,\\"timestamp\\":1}"',
         json.dumps({f"m{number}": "\n" for number in range(20_000)}): None,
     }
@@ -268,7 +282,8 @@ def test_a_client_hears_only_its_device_and_only_from_its_subscription_on(spark)
     sent = [("a", 9.999999), ("a", 10), ("a", 10.000001), ("a", 30), ("A", 30), ("a:b", 30)]
     log = [record(offset, envelope(name, 1, {}), second) for offset, (name, second) in enumerate(sent)]
     asked = frame(spark, "api_requests", [request(second, "GET", "device_updates", "a") for second in (10, 20)])
-    heard = envelopes.follow_devices(envelopes.envelopes(frame(spark, "envelope_log", log)), envelopes.subscriptions(asked))
+    arrivals = envelopes.envelopes(frame(spark, "envelope_log", log))
+    heard = envelopes.follow_devices(arrivals, envelopes.subscriptions(asked))
     assert values(heard, "log_offset") == [1, 2, 3]
 
 

@@ -168,6 +168,6 @@ def test_presence_pushes_its_filters_to_the_scan_and_reads_no_payload(spark, dat
 
 
 def test_pages_hold_a_hot_list_whole_and_in_order(skewed):
-    pages = ordering.paged_lists(skewed, "key", "id", F.col("id"), 300).where("key = 'hot'").orderBy("page_no").collect()
+    pages = sorted(ordering.paged_lists(skewed, "key", "id", F.col("id"), 300).where("key = 'hot'").collect())
     assert [item for page in pages for item in page["items"]] == list(range(0, ROWS, 3))
     assert [len(page["items"]) for page in pages] == [300] * 33 + [100]

@@ -172,7 +172,8 @@ def test_a_batch_rewrites_only_its_own_devices_and_the_store_stops_growing(spark
             log = stream_table(spark, "envelope_log", feeder.landing)
             ingest.start_ingest(log, tables, store, retention_seconds=HOUR).awaitTermination()
             folders.append(set(store.folders("last_state")))
-            files.append([len(list(Path(store.root, name).rglob("*.parquet"))) for name in ("sensor_history", "last_state")])
+            roots = (Path(store.root, name) for name in ("sensor_history", "last_state"))
+            files.append([len(list(root.rglob("*.parquet"))) for root in roots])
     assert len(folders[-1]) > 2 and len(folders[-1] - folders[0]) == 1
     assert files[2] == files[3] == files[4]
     assert values(store.read("sensor_history"), "epoch_s") == [START_S + 4 * HOUR + 9]
@@ -253,7 +254,8 @@ def test_a_running_report_follows_new_devices_and_limits(spark, farm, store):
     history = stream_table(spark, "sensor_history", feeder.landing)
     query = reports.start_window_report(history, farm, store, Schedule(every_seconds=1), allowed_delay_seconds=0)
     for second in (0, 600):
-        feeder.land(*(entry(name, second, {"temperature": 25}) for name in ("a", "new")), entry("clock", second + 300, {}))
+        readings = [entry(name, second, {"temperature": 25}) for name in ("a", "new")]
+        feeder.land(*readings, entry("clock", second + 300, {}))
         query.processAllAvailable()
         farm.put(silos=[{"silo_id": 1, "max_temperature": 20}], devices=[{"device_id": "new", "silo_id": 1}])
     query.stop()
@@ -269,19 +271,23 @@ def test_each_window_is_judged_by_the_registry_at_its_end(spark, farm, store):
         return reports.start_live_report(log, stream_table(spark, "api_requests", asked.landing), farm, store)
 
     feeder, sent = Feeder(store, "envelope_log", start), product(("a", "new"), range(0, 1_500, 300))
-    asked.land(request(299, "PATCH", "silos", 1, {"maxTemperature": 20}), request(300, "PATCH", "silos", 1, {"companyId": 8}))
-    feeder.run(*(record(n, envelope(name, second, {"temperature": 25}), second) for n, (name, second) in enumerate(sent)))
+    asked.land(request(299, "PATCH", "silos", 1, {"maxTemperature": 20}))
+    asked.land(request(300, "PATCH", "silos", 1, {"companyId": 8}))
+    warm = {"temperature": 25}
+    feeder.run(*(record(offset, envelope(name, second, warm), second) for offset, (name, second) in enumerate(sent)))
     assert feeder.values("window_metrics", "period_start") == [at(0)]
 
     behind_a_later_one = {**request(901, "PATCH", "silos", 1, {"maxTemperature": None}), "requested_at": at(800)}
     registration = request(899, "POST", "devices", body={"id": "new", "name": "n", "siloId": 1})
-    asked.land(registration, request(900, "GET", "users", 1), behind_a_later_one, request(1_200, "DELETE", "companies", 8))
+    asked.land(registration, request(900, "GET", "users", 1), behind_a_later_one)
+    asked.land(request(1_200, "DELETE", "companies", 8))
     end_stream(store)
     feeder.run()
     assert feeder.values("window_metrics", "period_start", "device_id", "room", "temperature_limit") == [
         (at(0), "a", "company-7", 20),
         (at(300), "a", "company-8", 20),
-        *((at(second), name, "company-8", limit) for second, limit in ((600, 20), (900, None)) for name in ("a", "new")),
+        *((at(600), name, "company-8", 20) for name in ("a", "new")),
+        *((at(900), name, "company-8", None) for name in ("a", "new")),
     ]
     assert feeder.values("company_feed", "room") == ["company-7", *["company-8"] * 3]
     unassigned = [("a", at(1_200)), ("new", at(0)), ("new", at(300)), ("new", at(1_200))]
