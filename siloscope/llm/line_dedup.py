@@ -26,10 +26,14 @@ from siloscope.llm.set_join import (
     verified,
 )
 from siloscope.llm.steps import stored, stored_result
+from siloscope.session import union_all
 
 _COUNTS = ("n_lines", "n_removed")
 _SKETCH_WORDS = 3
 
+# The postings outweigh the corpus. Their lists are independent, so only one wave of them is on disk at a time.
+_WAVES = 2
+
 
 def remove_similar_lines(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
     """Remove from ``docs`` (doc_id, text) each line whose words are like those of any earlier line.
@@ -60,8 +64,11 @@ def drop_similar_lines(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
 
 def _verdicts(blocks: TextBlocks, join: SetJoin) -> DataFrame:
     """The first line with each set of words, and once more, as ``matched``, those that are like an earlier one."""
-    firsts = stored_result(blocks.table.sparkSession, lambda: first_of_each_set(profile_items(join, blocks)).drop(*DIGEST))
-    guesses = stored(first_guesses(join, postings(firsts, F.col("rank"), F.col("item"))))
+    spark = blocks.table.sparkSession
+    firsts = stored_result(spark, lambda: first_of_each_set(stored(profile_items(join, blocks))).drop(*DIGEST))
+    posted = postings(firsts, F.col("rank"), F.col("item"))
+    waves = (posted.where(F.pmod("token", _WAVES) == wave) for wave in range(_WAVES))
+    guesses = union_all([stored(first_guesses(join, wave)) for wave in waves])
     settled = verified(join, blocks, met_often_enough(guesses)).select("item", F.lit(True).alias("matched")).distinct()
 
     still_open = guesses.drop("partner").join(settled, "item", "left")
