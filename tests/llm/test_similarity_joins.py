@@ -1,18 +1,16 @@
 """The joins of lines and of documents lose no pair that comparing all pairs finds."""
 
-import random
 from fractions import Fraction
 from itertools import combinations
 
 import numpy as np
 import pytest
 
-from siloscope.llm.components import connected_components
 from siloscope.llm.jaccard_join import cheapest_matches, drop_near_duplicates, near_duplicate_groups, similar_pairs
 from siloscope.llm.kernels.overlap import TokenSets
 from siloscope.llm.line_dedup import remove_similar_lines
-from siloscope.session import small_table
 from tests.llm.corpora import CLASHING, bag, jaccard_reaches, lower_ascii, table, words
+from tests.test_components import components_of
 
 
 def by_id(row):
@@ -50,15 +48,6 @@ def shingles(text, width):
     return frozenset(tuple(tokens[at : at + width]) for at in range(max(len(tokens) - width + 1, min(len(tokens), 1))))
 
 
-def components_of(n_nodes, links):
-    groups = [{node} for node in range(n_nodes)]
-    for first, second in links:
-        merged = groups[first] | groups[second]
-        for node in merged:
-            groups[node] = merged
-    return groups
-
-
 def groups_of(rows, width, percent):
     """For each row, its shingles and the first row of its group."""
     sets = [shingles(text, width) for _, text, _ in rows]
@@ -99,11 +88,3 @@ def test_a_prefix_grows_only_where_that_saves_verifications():
 @pytest.mark.parametrize("operator", [remove_similar_lines, near_duplicate_groups])
 def test_an_empty_table_stays_empty(no_docs, operator):
     assert operator(no_docs).collect() == []
-
-
-def test_components_of_a_chain_and_a_hub_that_no_task_sees_whole(large):
-    nodes = random.Random(0).sample(range(300), 300)
-    links = [*zip(nodes[:150], nodes[1:151]), *((nodes[-1], other) for other in nodes[160:280])]
-    found = connected_components(small_table(large, links, "a long, b long")).collect()
-    roots = enumerate(map(min, components_of(300, links)))
-    assert bag(found) == bag((node, root) for node, root in roots if node != root)
