@@ -1,4 +1,4 @@
-"""A text classifier on learned embeddings of words and character n-grams (Joulin et al., 2017).
+"""A text classifier on learned embeddings of word and character n-grams (Joulin et al., 2017).
 
 Features are hashed into a table of vectors of fixed size. A document is the mean of its features' vectors, and a
 softmax layer turns that into class probabilities. The model is fitted by stochastic gradient descent on a bounded
@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from siloscope.llm.blocks import bounded_batches
 from siloscope.llm.columns import text_or_empty
-from siloscope.llm.kernels.arrays import as_lists, bounds_of
+from siloscope.llm.kernels.arrays import as_lists, bounds_of, mix, ranges
 from siloscope.llm.kernels.words import hashed_words, is_space
 from siloscope.llm.steps import labelled_sample, stored
 from siloscope.session import small_table
@@ -48,13 +48,17 @@ class ClassifierSettings:
     seed: int = 0
 
     def features(self, texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """For words and for each length of n-gram: the buckets of all occurrences, and the bounds between texts.
+        """For words, word pairs and each length of character n-gram: all buckets, and the bounds between texts.
 
-        An n-gram lies within a word, and may include the space on either side. Case is kept, as it says much
-        about quality.
+        A pair is hashed by the difference of its words, so that all doubled words share one vector; a mean of single
+        words could not show stuttering. A character n-gram lies within a word, and may include the space on either
+        side. Case is kept, as it says much about quality.
         """
         words, n_words = hashed_words(texts, fold_case=False)
-        yield (words >> np.uint64(64 - self.bucket_bits)).astype(np.uint32), bounds_of(n_words)
+        n_pairs = np.maximum(n_words - 1, 0)
+        pairs = mix(np.diff(words)[ranges(bounds_of(n_words)[:-1], n_pairs)])
+        for hashes, counts in ((words, n_words), (pairs, n_pairs)):
+            yield (hashes >> np.uint64(64 - self.bucket_bits)).astype(np.uint32), bounds_of(counts)
 
         padded = [f" {text.decode(errors='replace')} " for text in texts.cast(pa.binary()).to_pylist()]
         starts = bounds_of([len(text) for text in padded])

@@ -55,9 +55,9 @@ def test_a_score_is_the_softmax_of_the_mean_vector_of_the_whole_text(large, docs
     assert np.array_equal(refitted.embeddings, model.embeddings)
 
 
-def test_character_grams_stay_within_words():
+def test_pairs_stay_within_texts_and_character_grams_within_words():
     counts = [np.diff(bounds).tolist() for _, bounds in ClassifierSettings().features(pa.array(["aé\tb", "", "abc"]))]
-    assert counts == [[2, 0, 1], [3, 0, 3], [1, 0, 2], [0, 0, 1]]
+    assert counts == [[2, 0, 1], [1, 0, 0], [3, 0, 3], [1, 0, 2], [0, 0, 1]]
 
 
 def test_without_labels_or_documents_both_classes_are_equally_likely(large, no_docs):

@@ -102,7 +102,7 @@ def test_quality_scores(spark, data_dir):
     scores = queries.quality_scores(spark, data_dir).collect()
     assert all(row.held_out == (fold(row.doc_id, 4) == 2) and row.predicted == (row.score >= 0.7) for row in scores)
     right = [row.predicted == labels[row.doc_id] for row in scores if row.held_out and row.doc_id in labels]
-    assert sum(right) >= 0.9 * len(right)
+    assert sum(right) >= 0.95 * len(right)
 
 
 def test_quality_verdicts(spark, data_dir):
