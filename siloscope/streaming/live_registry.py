@@ -71,6 +71,7 @@ class LiveRegistry:
             self._last_moment = ahead.agg(F.coalesce(F.min("request_id"), F.lit(NEVER))).first()[0]
 
         due, parents = self._pending.where(F.col("request_id") < self._last_moment), None
+        self._has_changes = not due.isEmpty()
         self._rows, self._settled = {entity: current(tables, store, entity) for entity in _VERBS}, {}
         for entity, verbs in _VERBS.items():
             self._settled[entity] = settle(due, entity, verbs, self._rows[entity], parents)
@@ -102,8 +103,9 @@ class LiveRegistry:
 
     def writes(self) -> list[Write]:
         """The three tables at the end of the last closing window, and the requests that are still to take effect."""
+        changed = (entity for entity in _VERBS if self._has_changes or entity.table not in self._store)
         return [
-            *(replace(entity.table, each.apply_to(self._rows[entity])) for entity, each in self._settled.items()),
+            *(replace(entity.table, self._settled[entity].apply_to(self._rows[entity])) for entity in changed),
             replace("pending_requests", self._pending.where(F.col("request_id") >= self._last_moment)),
             replace("first_requests", self._firsts.where(self._is_ahead)),
             *request_logs(*(each.changes for each in self._settled.values())),
