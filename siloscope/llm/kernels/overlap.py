@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from fractions import Fraction
 
 import numpy as np
@@ -82,6 +82,10 @@ class Postings:
     tie: np.ndarray
     sketch: np.ndarray
 
+    def later_first(self) -> Postings:
+        """The same postings with the order of their sets reversed."""
+        return replace(self, rank=~self.rank, tie=~self.tie)
+
 
 def plausible_pairs(
     postings: Postings, seekers: np.ndarray, offers: np.ndarray, threshold: Fraction, best_only: bool

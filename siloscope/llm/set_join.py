@@ -4,7 +4,7 @@ Tokens are ordered by their exact corpus counts. Two sets that reach the thresho
 so only those are posted to inverted lists. Within a list, pairs are ruled out by length, by the token's position
 (Xiao et al., 2008) and by a parity sketch (Sandes et al., 2020). None of the filters ever drops a true pair.
 
-A group of n near copies has n² true pairs, and no caller needs them all. So the join has two rounds. In
+A group of n near copies has n² true pairs, and few callers need them all. So the join has two phases. In
 ``first_guesses`` each posting names one likely partner, which settles nearly all of such a group at linear cost.
 ``all_candidates`` then leaves nothing out, for the sets that are still unsettled.
 """
@@ -109,7 +109,7 @@ def first_guesses(join: SetJoin, posted: DataFrame) -> DataFrame:
     """Let each posting name the likeliest earlier ``partner`` that it finds quickly.
 
     The two are ``required`` to meet in that many lists. A posting that may have further partners is
-    ``unfinished``. Returns the postings that have a partner or share a list with an unfinished one.
+    ``unfinished``. Returns the postings that have a partner, are unfinished, or could partner an unfinished one.
     A long list is cut into tiles in two independent ways, so that guesses within tiles still tie the whole
     list together; its postings come back twice.
     """
@@ -130,7 +130,9 @@ def first_guesses(join: SetJoin, posted: DataFrame) -> DataFrame:
         partners[seekers] = found
         unfinished = shard["tile"].to_numpy() > 0
         unfinished[cut_short] = True
-        wanted = np.flatnonzero((partners >= 0) | np.isin(postings.bucket, postings.bucket[unfinished]))
+        others, open_ones = np.flatnonzero(~unfinished), np.flatnonzero(unfinished)
+        offers, _, _ = plausible_pairs(postings.later_first(), others, open_ones, join.threshold, best_only=True)
+        wanted = np.union1d(np.flatnonzero((partners >= 0) | unfinished), offers)
         kept = shard.drop_columns(["tile", "shard"]).take(wanted)
         named = shard.select(["item", "matches"]).take(pa.array(partners[wanted], mask=partners[wanted] < 0))
         return {
