@@ -5,7 +5,7 @@ them with a service that handles one request at a time.
 """
 
 from siloscope.plans.telemetry_sql import json_kind, strict_json
-from siloscope.registry.entities import DEVICES, ENTITIES, METRICS, SILOS, USERS, Entity, Member
+from siloscope.registry.entities import DEVICES, ENTITIES, METRICS, SILOS, USERS, Entity, Member, children_of
 
 _FORMS = ", ".join(
     f"('{entity.name}', '{member.name}', '{member.kind}', {member.required}, {member.default is not None}, "
@@ -70,10 +70,12 @@ def receipts(entity: Entity, no_parent: str, success: str, is_duplicate: str = "
         return f"if(is_stored, coalesce({_value(entity, member)}, {default}), NULL) AS {member.column}"
 
     values = ", ".join(map(stored, entity.members))
+    first_post = f"SELECT min(request_id) FROM api_requests WHERE verb = 'POST' AND entity = '{entity.name}'"
+    used_ids = " UNION ALL ".join(f"SELECT {entity.key} FROM {each.table}" for each in (entity, *children_of(entity)))
     return f"""
         SELECT request_id, status, {values}, if(is_stored, requested_at, NULL) AS created_at,
-               if(is_stored, request_id - (SELECT min(request_id) FROM api_requests) + 1
-                             + (SELECT greatest(max({entity.key}), 0) FROM {entity.table}), NULL) AS {entity.key}
+               if(is_stored, request_id - ({first_post}) + 1
+                             + (SELECT greatest(max({entity.key}), 0) FROM ({used_ids})), NULL) AS {entity.key}
         FROM (SELECT *, CASE WHEN NOT is_valid THEN 'invalid' WHEN NOT has_parent THEN '{no_parent}'
                              WHEN {is_duplicate} THEN 'duplicate' ELSE '{success}' END AS status
               FROM ({requests_for(entity, "POST")})),
