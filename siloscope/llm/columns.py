@@ -34,11 +34,11 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
-def sliding(items: Column, width: Column | int, combine: Callable[[Column], Column]) -> Column:
-    """``combine`` of every run of ``width`` consecutive items; empty if there are fewer."""
+def sliding(items: Column, width: int, combine: Callable[..., Column]) -> Column:
+    """``combine(*run)`` for every run of ``width`` consecutive items; empty if there are fewer."""
 
     def over(bound: Column) -> Column:
         firsts = F.slice(bound, 1, F.greatest(F.size(bound) - width + 1, F.lit(0)))
-        return F.transform(firsts, lambda _, index: combine(F.slice(bound, index + 1, width)))
+        return F.transform(firsts, lambda first, at: combine(first, *(bound[at + step] for step in range(1, width))))
 
     return let(items, over)

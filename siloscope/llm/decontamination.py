@@ -15,7 +15,7 @@ from siloscope.llm.steps import stored
 from siloscope.operators.skew import enrich
 
 # Digits, ASCII letters and everything beyond ASCII. Punctuation and white space only separate words.
-_WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+_WORD = r"[a-z0-9\x{80}-\x{10FFFF}A-Z]+"
 
 _POSITION_BITS = 31
 _KEY = ("doc_id", "text_hash")
@@ -55,7 +55,7 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = 10, g
     return joined.withColumn("text", text_or_empty("row.text")).where(F.size(_matches()) == 0).select("row.*")
 
 
-def fingerprints(words: Column, gram: Column, choices: Column) -> Column:
+def fingerprints(words: Column, gram: int, choices: int) -> Column:
     """Winnow: of every ``choices`` consecutive k-grams the leftmost lowest, as structs of fingerprint and position."""
 
     def winnow(hashes: Column) -> Column:
@@ -66,7 +66,8 @@ def fingerprints(words: Column, gram: Column, choices: Column) -> Column:
             position = lowest.bitwiseAND((1 << _POSITION_BITS) - 1).cast("int")
             return F.struct(hashes[position].alias("fingerprint"), position.alias("position"))
 
-        return F.transform(F.array_distinct(sliding(F.transform(hashes, located), choices, F.array_min)), kept)
+        grams = F.transform(hashes, located)
+        return F.transform(grams if choices == 1 else F.array_distinct(sliding(grams, choices, F.least)), kept)
 
     return let(sliding(F.transform(words, lambda word: F.xxhash64(word)), gram, F.xxhash64), winnow)
 
@@ -84,34 +85,31 @@ def _hits(docs: DataFrame, benchmark: DataFrame, window: int, gram: int) -> Data
     if not 1 <= gram <= window:
         raise ValueError("a gram must have at least one word and fit in the window")
     index = stored(_index(benchmark, window, gram))
-    # One scheme for whole windows, and at most one for each length up to a gram's if some items are shorter.
-    schemes = [tuple(row) for row in index.select("gram", "choices").distinct().collect()] or [(gram, window - gram + 1)]
-    each_scheme = F.array(*(F.struct(F.lit(size).alias("gram"), F.lit(choices).alias("choices")) for size, choices in schemes))
-    prints = (
-        docs.select("doc_id", F.xxhash64(text_or_empty()).alias("text_hash"), F.explode(F.array(_words())).alias("words"))
-        .select("*", F.inline(each_scheme))
-        .select(*_KEY, F.inline(fingerprints(F.col("words"), F.col("gram"), F.col("choices"))))
-    )
-    joined = enrich(prints, index.drop("gram", "choices"), "fingerprint", _KEY)
+    lengths = [length for (length,) in index.select("needed").distinct().collect()] or [window]
+    schemes = sorted({_scheme(length, window, gram) for length in lengths})
+    winnowed = let(_words(), lambda words: F.concat(*(fingerprints(words, *scheme) for scheme in schemes)))
+    keyed = docs.select("doc_id", F.xxhash64(text_or_empty()).alias("text_hash"), text_or_empty().alias("text"))
+    joined = enrich(keyed.select(*_KEY, F.inline(winnowed)), index, "fingerprint", _KEY)
     hit = F.struct("position", "item_id", "needed", "before", "context")
     return joined.groupBy(*(F.col(name).alias(f"hit_{name}") for name in _KEY)).agg(F.collect_set(hit).alias("hits"))
 
 
+def _scheme(item_words: int, window: int, gram: int) -> tuple[int, int]:
+    """The gram length and number of choices that are sure to find an item. Short ones need every gram kept."""
+    return min(item_words, gram), window - gram + 1 if item_words >= window else 1
+
+
 def _index(benchmark: DataFrame, window: int, gram: int) -> DataFrame:
     """The benchmark's fingerprints, each with the ``context`` of all windows that contain its k-gram."""
-    items = benchmark.select("item_id", F.explode(F.array(_words())).alias("words")).where(F.size("words") > 0)
-    items = items.withColumns(
-        {
-            "needed": F.least(F.size("words"), F.lit(window)),
-            "gram": F.least(F.size("words"), F.lit(gram)),
-            "choices": F.when(F.size("words") >= window, window - gram + 1).otherwise(1),
-        }
-    )
-    before = F.least("position", F.col("needed") - F.col("gram"))
-    context = F.array_join(F.slice("words", F.col("position") - before + 1, before + F.col("needed")), " ")
-    prints = items.select("*", F.inline(fingerprints(F.col("words"), F.col("gram"), F.col("choices"))))
-    details = ("fingerprint", "gram", "choices", "item_id", "needed")
-    return prints.select(*details, before.alias("before"), context.alias("context")).distinct()
+    words, needed = F.col("words"), F.col("needed")
+    items = benchmark.select("item_id", F.explode(F.array(_words())).alias("words"))
+    winnowed = F.when(needed == window, fingerprints(words, *_scheme(window, window, gram)))
+    for length in range(gram, 0, -1):
+        winnowed = winnowed.when(needed >= length, fingerprints(words, *_scheme(length, window, gram)))
+    prints = items.withColumn("needed", F.least(F.size(words), F.lit(window))).select("*", F.inline(winnowed))
+    before = F.least("position", F.greatest(needed - gram, F.lit(0)))
+    context = F.array_join(F.slice(words, F.col("position") - before + 1, before + needed), " ")
+    return prints.select("fingerprint", "item_id", needed, before.alias("before"), context.alias("context")).distinct()
 
 
 def _matches() -> Column:
@@ -122,8 +120,8 @@ def _matches() -> Column:
             origin = hit["position"] - hit["before"]
 
             def around_anchor(agrees: Column) -> Column:
-                left = F.array_position(F.array_append(F.reverse(F.slice(agrees, 1, hit["before"])), False), False)
-                right = F.array_position(F.array_append(F.slice(agrees, hit["before"] + 1, hit["needed"]), False), False)
+                sides = F.reverse(F.slice(agrees, 1, hit["before"])), F.slice(agrees, hit["before"] + 1, hit["needed"])
+                left, right = (F.array_position(F.array_append(side, False), False) for side in sides)
                 start, end = hit["position"] - left + 1, hit["position"] + right - 1
                 match = F.struct(hit["item_id"].alias("item_id"), start.alias("start"), end.alias("end"))
                 return F.when(end - start >= hit["needed"], match)

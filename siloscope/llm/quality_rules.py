@@ -6,6 +6,7 @@ Statistics and verdicts are expressions of Spark's own functions, computed row b
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -90,7 +91,7 @@ def text_statistics(text: Column) -> Column:
             "word_chars": F.length(F.array_join(words, "")),
             "n_symbols": count_matches(text, r"[#*$%&|<>]"),
             "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
-            "n_repeat_words": let(sliding(words, _REPEAT_WORDS, lambda run: F.concat_ws(" ", run)), _words_in_repeats),
+            "n_repeat_words": let(sliding(words, _REPEAT_WORDS, partial(F.concat_ws, " ")), _words_in_repeats),
             "n_lines": F.size(lines),
             "n_distinct_words": F.size(F.array_distinct(words)),
             "n_punctuation": count_matches(text, r"[.,;:!?]"),
