@@ -8,13 +8,13 @@ index. So no block is used twice before all are used once, and the same seed giv
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from siloscope.llm.blocks import table_maker
@@ -28,8 +28,9 @@ Weights = Mapping[str | None, float] | Callable[[Sequence[str | None]], Sequence
 
 MAX_SOURCES = 100_000
 
-# A source is laid out in this many lanes, so that even a huge one never meets in one task.
+# A source is laid out in this many lanes, grouped in bands, so that even a huge one never meets in one task.
 _LANES = 16_384
+_BAND_LANES = 128
 _WORD_WITH_SPACING = WORD + r"[\x20\x09-\x0D]*"
 _DRAWS = "shard long, source_no int, drawn long"
 _SLOTS = "shard long, slot int, source_no int, block long, block_words long"
@@ -117,7 +118,7 @@ class Mix:
         """One row for each block that a document touches, with the piece's place in the document and the block."""
         length, start, end = self.settings.block_words, F.col("start"), F.col("start") + F.col("size")
         touched = F.expr(f"sequence(start DIV {length}, greatest(start, start + size - 1) DIV {length})")
-        # Documents without words all lie at the same few places, so they get made-up blocks that spread them out.
+        # Documents without words all lie at the same few places, so negative block numbers spread them out.
         blocks = F.when(F.col("size") > 0, touched).otherwise(F.array(-1 - F.col("lane")))
         first = F.greatest(start, F.col("block") * length)
         return layout.withColumn("block", F.explode(blocks)).withColumns(
@@ -154,15 +155,23 @@ def _plan(lanes: DataFrame, weights: Weights, settings: MixSettings) -> tuple[Da
 
 
 def _lay_out(sized: DataFrame, lanes: DataFrame, sources: DataFrame) -> DataFrame:
-    """Give each document the ``start`` of its words in its source: a running sum over lanes, then within each."""
-    across = Window.partitionBy("source_key").orderBy("lane")
-    lane_starts = lanes.withColumn("lane_start", F.sum("lane_size").over(across) - F.col("lane_size"))
-    within = Window.partitionBy("source_key", "lane").orderBy("doc_id", "text_hash")
-    running = F.sum("size").over(within.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    """Give each document the ``start`` of its words in its source, by running sums over bands, lanes and rows."""
+
+    def before(size: str, window: WindowSpec) -> Column:
+        return F.sum(size).over(window.rowsBetween(Window.unboundedPreceding, Window.currentRow)) - F.col(size)
+
+    in_source, in_band = Window.partitionBy("source_key"), Window.partitionBy("source_key", "band")
+    in_lane = Window.partitionBy("source_key", "lane").orderBy("doc_id", "text_hash")
+    banded = lanes.withColumn("band", F.expr(f"lane DIV {_BAND_LANES}"))
+    bands = banded.groupBy("source_key", "band").agg(F.sum("lane_size").alias("band_size"))
+    band_starts = bands.withColumn("band_start", before("band_size", in_source.orderBy("band")))
+    # Each window needs its join's shuffle anyway, so nothing here is worth broadcasting.
+    lane_starts = banded.join(band_starts.join(sources, "source_key").hint("merge"), ["source_key", "band"])
+    lane_starts = lane_starts.withColumn("start", F.col("band_start") + before("lane_size", in_band.orderBy("lane")))
     return (
         sized.withColumn("text_hash", F.xxhash64("text"))
-        .join(lane_starts.join(sources, "source_key"), ["source_key", "lane"])
-        .withColumns({"place": F.row_number().over(within), "start": F.col("lane_start") + running - F.col("size")})
+        .join(lane_starts.hint("merge"), ["source_key", "lane"])
+        .withColumns({"place": F.row_number().over(in_lane), "start": F.col("start") + before("size", in_lane)})
     )
 
 
@@ -175,7 +184,7 @@ def _slots(spark: SparkSession, sizes: np.ndarray, quotas: np.ndarray, settings:
     n_shards = -(-int(n_slots.sum()) // settings.shard_blocks)
     as_draws, as_slots = table_maker(_DRAWS), table_maker(_SLOTS)
 
-    def draw(batches):
+    def draw(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for shard in (shard for batch in batches for shard in batch["id"].to_pylist()):
             counts = np.random.default_rng([seed, shard, 0]).multinomial(settings.shard_blocks, n_slots / n_slots.sum())
             # The last shard takes whatever is left, so that chance moves blocks between shards but never a total.
