@@ -131,7 +131,9 @@ class Mix:
 
     def _placed(self, pieces: DataFrame, how: str) -> DataFrame:
         room = F.greatest(F.col("block_words") - F.col("offset"), F.lit(0))
-        return pieces.join(self._slots, ["source_no", "block"], how).withColumn("n_words", F.least("piece_words", room))
+        # Slots grow with the corpus, but Spark would take them for as small as the list of shards, and broadcast them.
+        placed = pieces.join(self._slots.hint("merge"), ["source_no", "block"], how)
+        return placed.withColumn("n_words", F.least("piece_words", room))
 
 
 def _joined(spaced_words: Column, first: Column, count: Column) -> Column:

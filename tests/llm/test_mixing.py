@@ -10,6 +10,7 @@ from siloscope.llm.kernels.permutation import permute
 from siloscope.llm.mixing import Mix, MixSettings, capped_targets
 from siloscope.llm.queries import source_weights
 from tests.llm.corpora import bag, table, words
+from tests.support import plan_of
 
 SETTINGS = MixSettings(budget=1.5, max_repeats=2, block_words=32, shard_blocks=50)
 
@@ -56,6 +57,11 @@ def test_blocks_hold_the_counted_words_however_the_input_is_split(spark, large):
     assert len(set(from_a.values())) > 1 and all(15 < count < 45 for count in from_a.values())
 
 
+def test_only_the_table_of_sources_is_broadcast(spark, rows):
+    plan = plan_of(Mix(table(spark, rows), source_weights, SETTINGS).usage())
+    assert plan.count("BroadcastExchange") == 1 and "BroadcastHashJoin [source_key" in plan
+
+
 def test_an_empty_table_gives_an_empty_mix(no_docs):
     mix = Mix(no_docs, source_weights, SETTINGS)
     assert mix.usage().collect() == mix.blocks().collect() == []
