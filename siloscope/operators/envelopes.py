@@ -15,6 +15,7 @@ from siloscope.operators.readings import with_measures
 from siloscope.operators.skew import lookup
 from siloscope.session import built_once
 from siloscope.sources.scratch import materialize
+from siloscope.sources.tables import use_all_cores
 
 # What an envelope without a device or without a payload is taken to have.
 UNKNOWN_DEVICE = "unknown"
@@ -55,10 +56,15 @@ def collapse_redeliveries(records: DataFrame) -> DataFrame:
 def distinct_records(log: DataFrame) -> DataFrame:
     """One row per record of a whole log. Only the records that were delivered again are regrouped."""
     repeated = redeliveries(log)
-    singles = log.join(repeated, list(POSITION), "left_anti").drop("record_key")
+    singles = _spread(log).join(repeated, list(POSITION), "left_anti")
     return singles.unionByName(collapse_redeliveries(lookup(log, repeated, POSITION, "left_semi")))
 
 
+def _spread(log: DataFrame) -> DataFrame:
+    """Only the branch that is decoded whole is worth spreading if the log is a single file."""
+    return use_all_cores(log.drop("record_key"), "envelope_log")
+
+
 def decode(records: DataFrame) -> DataFrame:
     """Add each record's ``status`` and, if it is 'ok', its envelope's fields with defaults filled in.
 
@@ -147,7 +153,7 @@ def last_state(log: DataFrame) -> DataFrame:
     A second delivery cannot change which envelope is last, so it is only subtracted from ``updates``.
     """
     repeated = collapse_redeliveries(lookup(log, redeliveries(log), POSITION, "inner"))
-    weighted = log.drop("record_key").withColumn("surplus", F.lit(-1)).unionByName(repeated)
+    weighted = _spread(log).withColumn("surplus", F.lit(-1)).unionByName(repeated)
     last = F.max(F.struct("arrived_at", *POSITION, "epoch_s", "payload"))
     is_stale = F.max("epoch_s") > last["epoch_s"]
     by_device = decode(weighted).where(F.col("status") == "ok").groupBy("device_id")

@@ -28,5 +28,5 @@ def approx_heavy_senders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_ingest_delay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Volume, bad records and delay quantiles of the log, per partition and hour."""
-    records = envelopes.distinct_records(Tables(spark, data_dir).parallel("envelope_log"))
+    records = envelopes.distinct_records(Tables(spark, data_dir)["envelope_log"])
     return sketches.ingest_delay(envelopes.decode(records))
