@@ -45,8 +45,8 @@ def stored_result(spark: SparkSession, compute: Callable[[], DataFrame]) -> Data
 
 
 def group_count(spark: SparkSession, amount: int, per_group: int) -> int:
-    """Into how many groups to cut an amount of work, so that each fits a task and every core gets some."""
-    return max(-(-amount // per_group), spark.sparkContext.defaultParallelism)
+    """Into how many groups to cut an amount of work, so that each fits a task and the shuffle's tasks share it."""
+    return max(-(-amount // per_group), int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
 def labelled_sample(docs: DataFrame, labels: DataFrame, max_rows: int) -> DataFrame:
