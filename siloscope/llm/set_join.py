@@ -226,13 +226,14 @@ def postings(sets: DataFrame, rank: Column, tie: Column) -> DataFrame:
     A token is ``crowded`` if its corpus count does not prove that its list fits one tile.
     """
     position = F.col("position")
+    passed_over = F.greatest(position - F.col("matches") + 1, F.lit(0))
     return sets.select("*", F.posexplode("prefix").alias("position", "token")).select(
         "token",
         "item",
         tie.alias("tie"),
         rank.alias("rank"),
         "size",
-        F.least("size", F.col("size") - F.col("loners") - position + F.col("matches") - 1).alias("reach"),
+        (F.col("size") - F.col("loners") - passed_over).alias("reach"),
         "loners",
         "matches",
         (position >= F.col("n_rare")).alias("crowded"),

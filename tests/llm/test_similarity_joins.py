@@ -1,5 +1,6 @@
 """The joins of lines and of documents lose no pair that comparing all pairs finds."""
 
+import random
 from fractions import Fraction
 from itertools import combinations
 
@@ -9,7 +10,9 @@ import pytest
 from siloscope.llm.jaccard_join import cheapest_matches, drop_near_duplicates, near_duplicate_groups, similar_pairs
 from siloscope.llm.kernels.overlap import TokenSets
 from siloscope.llm.line_dedup import remove_similar_lines
-from tests.llm.corpora import CLASHING, bag, jaccard_reaches, lower_ascii, table, words
+from siloscope.llm.set_join import TILE_POSTINGS_SETTING, verified
+from siloscope.session import overriding
+from tests.llm.corpora import CLASHING, bag, edited, jaccard_reaches, lower_ascii, prose, table, words
 from tests.test_components import components_of
 
 
@@ -78,6 +81,21 @@ def test_every_link_between_different_sets_is_listed_once(large, rows):
     assert {row.doc_id: row.class_id for row in members.collect()} == class_ids
 
 
+@pytest.mark.parametrize("operator", [remove_similar_lines, near_duplicate_groups])
+def test_a_large_group_of_near_copies_costs_a_few_verifications_each(spark, monkeypatch, operator):
+    rng, counts = random.Random(4), []
+    original = prose(rng, 150, 500)
+
+    def counting(join, blocks, pairs):
+        counts.append(pairs.count())
+        return verified(join, blocks, pairs)
+
+    monkeypatch.setattr(f"{operator.__module__}.verified", counting)
+    with overriding(spark, {TILE_POSTINGS_SETTING: "200"}):
+        operator(table(spark, [(n, edited(rng, original, 1), None) for n in range(2_000)]))
+    assert 1_000 < sum(counts) < 10 * 2_000
+
+
 def test_a_prefix_grows_only_where_that_saves_verifications():
     sets = TokenSets(np.arange(200, dtype=np.uint64), np.arange(200), np.array([100, 100]))
     rare_then_common, evenly_common = [2] * 11 + [10_000] * 89, [500] * 100
