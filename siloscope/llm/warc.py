@@ -23,6 +23,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from siloscope.llm.columns import text_or_empty
+from siloscope.llm.file_streams import file_pieces, open_files
 from siloscope.llm.steps import freeing_shuffles, stored
 from siloscope.operators.skew import lookup, salted_lookup
 from siloscope.sources.scratch import scratch_scope
@@ -87,29 +88,30 @@ def write_archives(
             records.write.options(**options).text(folder, compression="gzip", lineSep=2 * _CRLF)
 
 
-def read_records(spark: SparkSession, folder: str) -> DataFrame:
+def read_records(spark: SparkSession, folder: str, whole_file_bytes: int = 128 << 20) -> DataFrame:
     """All records of the archives under ``folder``, which may be plain, gzipped whole or gzipped record by record.
 
     An HTTP message is split into ``start_line``, header ``fields`` (names in lower case) and ``payload``, which is
     left as it was sent. A block of WARC fields fills ``fields`` too. Where a file is damaged, its records up to that
-    point are followed by one row with only ``file``, ``record_no`` and ``error``. A file must fit in a task's memory.
+    point are followed by one row with only ``file``, ``record_no`` and ``error``.
+
+    Files of more than ``whole_file_bytes`` are streamed, so only a record has to fit in a task's memory. They give the
+    same records, but Spark itself unpacks them, and fails the job if their compressed bytes are damaged.
     """
     schema = to_arrow_schema(StructType.fromDDL(RECORDS))
 
     def parse(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         records, size = [], 0
-        for batch in batches:
-            for path, content in zip(batch["path"].to_pylist(), batch["content"]):
-                for record in parse_archive(path, content.as_py()):
-                    records.append(record)
-                    size += record.get("payload_bytes", 0) + _RECORD_OVERHEAD_BYTES
-                    if size >= _BATCH_BYTES:
-                        yield pa.RecordBatch.from_pylist(records, schema)
-                        records, size = [], 0
+        for path, content in open_files(batches):
+            for record in parse_archive(path, content):
+                records.append(record)
+                size += record.get("payload_bytes", 0) + _RECORD_OVERHEAD_BYTES
+                if size >= _BATCH_BYTES:
+                    yield pa.RecordBatch.from_pylist(records, schema)
+                    records, size = [], 0
         yield pa.RecordBatch.from_pylist(records, schema)
 
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
-    return files.select("path", "content").mapInArrow(parse, RECORDS)
+    return file_pieces(spark, folder, whole_file_bytes).mapInArrow(parse, RECORDS)
 
 
 def assemble_captures(records: DataFrame) -> DataFrame:
@@ -158,11 +160,9 @@ def assemble_captures(records: DataFrame) -> DataFrame:
     )
 
 
-def parse_archive(path: str, content: bytes) -> Iterator[dict]:
+def parse_archive(path: str, content: io.BufferedReader) -> Iterator[dict]:
     """The records of one file, with the columns of ``RECORDS``."""
-    stream: BinaryIO = io.BytesIO(content)
-    if content.startswith(b"\x1f\x8b"):
-        stream = gzip.GzipFile(fileobj=stream)
+    stream = gzip.GzipFile(fileobj=content, mode="rb") if content.peek().startswith(b"\x1f\x8b") else content
     number = 0
     try:
         while version := stream.readline():

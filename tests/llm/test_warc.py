@@ -3,6 +3,8 @@
 import base64
 import gzip
 import hashlib
+import io
+import random
 
 import pytest
 
@@ -96,10 +98,40 @@ WHOLE = record("resource", "a", b"0123456789")
     ],
 )
 def test_damage_is_reported_after_the_records_before_it(content):
-    good, bad = parse_archive("file", content)
+    good, bad = parse_archive("file", io.BufferedReader(io.BytesIO(content)))
     assert good["payload"] == b"0123456789" and bad["error"] and bad["record_no"] == 1
 
 
+def test_streamed_files_give_the_same_records_as_whole_ones(spark, tmp_path):
+    rng = random.Random(6)
+    payloads = [b"", b"\n", b"\r\n\r\n", b"\xff" * 30_000, *(rng.randbytes(rng.randrange(2_000)) for _ in range(60))]
+    records = [record("resource", n, payload, "image/png") for n, payload in enumerate(payloads)]
+    files = {
+        "plain.warc": b"".join(records),
+        "whole.warc.gz": gzip.compress(b"".join(records)),
+        "members.warc.gz": b"".join(map(gzip.compress, records)),
+        "gzipped without suffix": gzip.compress(b"".join(records)),
+        # Damaged on purpose, half way through.
+        "damaged.warc": b"".join([*records, b"noise\r\n", *records]),
+    }
+    for name, content in files.items():
+        (tmp_path / name).write_bytes(content)
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "20000")
+    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
+
+    streamed, whole = (read_records(session, str(tmp_path), limit).collect() for limit in (0, 1 << 20))
+    assert sorted(streamed) == sorted(whole)
+    assert [row.payload for row in sorted(streamed)] == [*payloads, None, *payloads * 4]
+
+
+def test_a_streamed_file_that_cannot_be_unpacked_fails_the_job(spark, tmp_path):
+    # Cut short on purpose.
+    (tmp_path / "cut.warc.gz").write_bytes(gzip.compress(WHOLE) + gzip.compress(WHOLE)[:30])
+    with pytest.raises(Exception, match="cut.warc.gz"):
+        read_records(spark, str(tmp_path), whole_file_bytes=0).collect()
+
+
 def test_an_empty_table_gives_no_captures(large, tmp_path):
     write_archives(table(large, [], PAGES), f"{tmp_path}/a")
     assert assemble_captures(read_records(large, f"{tmp_path}/a")).collect() == []
