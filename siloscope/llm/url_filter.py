@@ -51,12 +51,15 @@ def wildcard_rules(patterns: DataFrame, priority: int = -1) -> DataFrame:
     no ASCII letter or digit. By default these rules yield to every site rule. A row with a null pattern is ignored.
     """
     pattern = lower_ascii(F.col("pattern"))
-    with_separators = F.replace(_quoted(pattern), F.lit(r"\^"), F.lit(r"(?:[^a-z0-9]|^|\z)"))
+    with_separators = F.replace(_quoted(pattern), F.lit(r"\^"), F.lit(r"(?:\A|\z|[^a-z0-9])"))
+    # Each part between wildcards takes its first match for good, which leaves the most room for the next ones.
+    # Backtracking into them would take time of the URL's length to the power of their number.
+    parts = F.replace(with_separators, F.lit(r"\*"), F.lit(")(?>.*?"))
     return patterns.where(pattern.isNotNull()).select(
         F.col("pattern").alias("rule"),
         "verdict",
         F.lit(priority).alias("priority"),
-        F.concat(F.lit("(?is)"), F.replace(with_separators, F.lit(r"\*"), F.lit(".*"))).alias("regex"),
+        F.concat(F.lit(r"(?is)\A(?>.*?"), parts, F.lit(")")).alias("regex"),
         words_of(F.concat(F.lit("*"), pattern, F.lit("*")), _WHOLE_TOKEN).alias("tokens"),
     )
 

@@ -4,6 +4,7 @@ import re
 from itertools import product
 
 import pytest
+from pyspark.sql import functions as F
 
 from siloscope.llm.url_filter import judge_urls, rule_index, site_rules, wildcard_rules
 from siloscope.session import small_table
@@ -69,6 +70,29 @@ def test_wildcards_and_separators(spark):
     assert [row.rule for row in sorted(judged.collect())] == list(expected.values())
 
 
+def test_every_short_pattern_matches_what_backtracking_matches(spark):
+    patterns, subjects = (
+        ["".join(letters) for length in range(5) for letters in product(alphabet, repeat=length)]
+        for alphabet in ("a/^*\\", "ab/")
+    )
+
+    def by_backtracking(pattern):
+        regex = "".join({"*": ".*", "^": "(?:[^a-z0-9]|^|$)"}.get(sign, re.escape(sign)) for sign in pattern)
+        return [subject for subject in subjects if re.search(regex, subject)]
+
+    listed = small_table(spark, [("block", pattern) for pattern in patterns], "verdict string, pattern string")
+    matched = F.filter(F.lit(subjects), lambda subject: F.regexp_like(subject, F.col("regex")))
+    found = dict(wildcard_rules(listed).select("rule", matched).collect())
+    assert found == {pattern: by_backtracking(pattern) for pattern in patterns}
+
+
+def test_many_wildcards_do_not_stall_on_a_very_long_url(spark):
+    rules = wildcard_rules(small_table(spark, [("block", "/ad/*/*/*/*.gif")], "verdict string, pattern string"))
+    url = "http://x.example" + "/ad" * 50_000
+    judged = judge_urls(table(spark, [(1, url), (2, f"{url}.gif")], PAGES), rules)
+    assert [row.verdict for row in sorted(judged.collect())] == ["allow", "block"]
+
+
 def test_a_rule_is_filed_under_its_rarest_whole_token(spark):
     tokens = small_table(spark, [("net",)] * 3 + [("example",)] * 2 + [("en",)] + [("com",)] * 5, "token string")
     filed = {row.rule: row.token for row in rule_index(sites(spark, SITES[:3] + SITES[4:5]), tokens).collect()}
