@@ -29,12 +29,16 @@ _FIBONACCI = np.uint32(0x9E3779B1)
 
 _BYTES_AT_ONCE = 1 << 18
 
+# A text beyond this share of the sample's bytes waits until all others have had their turn.
+_OUTSIZED_SHARE = 0.02
+
 
 @dataclass(frozen=True)
 class ClassifierSettings:
     """The model has ``2 ** bucket_bits`` vectors of ``dimensions``, whatever the size of the corpus.
 
     It is fitted on at most ``max_rows`` whole labelled documents with at most ``max_bytes`` of text together.
+    Very long texts get only the room that the others leave, so that a few of them cannot fill the sample.
     """
 
     classes: int = 2
@@ -126,7 +130,8 @@ def _examples(sample: DataFrame, settings: ClassifierSettings) -> Iterator[Examp
     with scratch_scope():
         sample = stored(sample.withColumn("text", text_or_empty()))
         chosen, room = [], settings.max_bytes
-        for draw, size in sorted(sample.select("draw", F.octet_length("text")).collect()):
+        outsized = F.octet_length("text") > _OUTSIZED_SHARE * settings.max_bytes
+        for _, draw, size in sorted(sample.select(outsized, "draw", F.octet_length("text")).collect()):
             if size <= room:
                 chosen.append((draw,))
                 room -= size

@@ -11,6 +11,7 @@ import pytest
 from siloscope.llm.decision_list import DecisionList
 from siloscope.llm.quality_classifier import ClassifierSettings, SubwordClassifier
 from siloscope.llm.quality_rules import QualityRules
+from siloscope.llm.steps import labelled_sample
 from siloscope.session import small_table
 from tests.llm.corpora import CLASHING, bag, prose, runs_python, table, words
 
@@ -38,6 +39,14 @@ def test_the_classifier_is_right_on_held_out_documents(spark, graded, labels):
     assert np.mean([(row.probabilities[1] >= 0.7) == (row.doc_id % 6 >= 2) for row in scores]) >= 0.98
 
 
+def test_one_very_long_text_does_not_crowd_the_others_out_of_the_sample(spark, graded, labels):
+    settings = ClassifierSettings(max_bytes=400_000)
+    drawn_first = labelled_sample(table(spark, graded[:400]), labels, 1_000).orderBy("draw").first().doc_id
+    docs = table(spark, [(n, "w " * 200_000 if n == drawn_first else text, None) for n, text, _ in graded])
+    scores = SubwordClassifier.fit(docs, labels, settings).predict(docs).where("doc_id >= 400").collect()
+    assert np.mean([(row.probabilities[1] >= 0.7) == (row.doc_id % 6 >= 2) for row in scores]) >= 0.98
+
+
 def test_a_score_is_the_softmax_of_the_mean_vector_of_the_whole_text(large, docs, rows):
     labels = small_table(large, [(doc_id, n % 2) for n, (doc_id, _, _) in enumerate(rows)], LABELS)
     model = SubwordClassifier.fit(docs, labels, ClassifierSettings(max_bytes=50_000))
