@@ -1,5 +1,6 @@
 """A mix meets its targets, repeats no word too often, and holds the words that its report counts."""
 
+import random
 from collections import Counter
 from fractions import Fraction
 
@@ -9,8 +10,9 @@ import pytest
 from siloscope.llm.kernels.permutation import permute
 from siloscope.llm.mixing import Mix, MixSettings, capped_targets
 from siloscope.llm.queries import source_weights
-from tests.llm.corpora import bag, table, words
-from tests.support import plan_of
+from siloscope.llm.steps import stored
+from tests.llm.corpora import bag, prose, table, words
+from tests.support import plan_of, shuffled
 
 SETTINGS = MixSettings(budget=1.5, max_repeats=2, block_words=32, shard_blocks=50)
 
@@ -57,6 +59,22 @@ def test_blocks_hold_the_counted_words_however_the_input_is_split(spark, large):
     assert len(set(from_a.values())) > 1 and all(15 < count < 45 for count in from_a.values())
 
 
+def test_text_is_shuffled_once_whole_and_once_as_the_mix(large):
+    rng = random.Random(5)
+    rows = [(n, prose(rng, 3_000), "ab"[n % 2]) for n in range(20)]
+    blocks = Mix(stored(table(large, rows)), {"a": 1, "b": 1}, MixSettings(budget=1.5, max_repeats=2)).blocks()
+    assert 2.4 < shuffled(blocks, "dataSize") / sum(len(text.encode()) for _, text, _ in rows) < 2.8
+
+
+def test_rows_with_null_or_repeated_ids_each_give_their_own_words(large):
+    rows = [(1, "a b c", "x"), (1, "a b c", "x"), (1, "a b c", None), (1, "d e", "x"), (None, "f", "x")]
+    rows += [(None, "f", "x"), (None, "g h i j k", None), (2, None, "x")]
+    settings = MixSettings(budget=2, max_repeats=2, block_words=2, shard_blocks=3)
+    blocks = Mix(table(large, rows), {"x": 1, None: 1}, settings).blocks().collect()
+    expected = [(source, word) for _, text, source in rows for word in words(text)]
+    assert bag((block.source, word) for block in blocks for word in words(block.text)) == bag(2 * expected)
+
+
 def test_only_the_table_of_sources_is_broadcast(spark, rows):
     plan = plan_of(Mix(table(spark, rows), source_weights, SETTINGS).usage())
     assert plan.count("BroadcastExchange") == 1 and "BroadcastHashJoin [source_key" in plan

@@ -159,6 +159,21 @@ def plan_of(rows):
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+def shuffled(rows, metric):
+    """Compute ``rows``, and add up a metric of all their shuffles."""
+
+    def total(node):
+        if node.nodeName() == "AdaptiveSparkPlan":
+            return total(node.executedPlan())
+        if node.nodeName().endswith("QueryStage"):
+            return total(node.plan())
+        own = node.metrics().apply(metric).value() if node.nodeName() == "Exchange" else 0
+        return own + sum(total(node.children().apply(n)) for n in range(node.children().size()))
+
+    rows.collect()
+    return total(rows._jdf.queryExecution().executedPlan())
+
+
 def _sort_key(row):
     """Exact values decide first, so that rounding noise in doubles cannot pair the wrong rows."""
     exact = [(0, 0) if value is None or isinstance(value, float) else (1, value) for value in row]
