@@ -11,8 +11,10 @@ from siloscope.llm.jaccard_join import cheapest_matches, drop_near_duplicates, n
 from siloscope.llm.kernels.overlap import TokenSets
 from siloscope.llm.line_dedup import remove_similar_lines
 from siloscope.llm.set_join import TILE_POSTINGS_SETTING, verified
+from siloscope.llm.steps import stored
 from siloscope.session import overriding
 from tests.llm.corpora import CLASHING, bag, edited, jaccard_reaches, lower_ascii, prose, table, words
+from tests.support import shuffled
 from tests.test_components import components_of
 
 
@@ -46,6 +48,26 @@ def test_a_removed_line_still_removes_later_ones_and_the_threshold_is_inclusive(
     assert (row.text, row.n_lines, row.n_removed) == ("a b c d\na b c x\n", 6, 3)
 
 
+def test_postings_of_rare_words_are_shuffled_many_to_a_row(spark, monkeypatch):
+    rng, counts = random.Random(6), []
+
+    def counting(rows):
+        if "unfinished" in rows.columns:
+            counts.append(shuffled(rows, "shuffleRecordsWritten"))
+        return stored(rows)
+
+    monkeypatch.setattr("siloscope.llm.line_dedup.stored", counting)
+    remove_similar_lines(table(spark, [(n, prose(rng, 100), None) for n in range(1_000)]))
+    assert 0 < sum(counts) < 1_000
+
+
+def test_hashes_that_differ_only_in_their_low_bits_stay_apart():
+    hashes, lengths = np.array([3, 1, 3, 2, 1 << 63, 1, 2, 1], np.uint64), np.array([4, 0, 4])
+    sets = TokenSets.of(hashes, lengths, counts=np.array([9, 2, 2, 1]))
+    assert (sets.vocabulary.tolist(), sets.sizes.tolist()) == ([1, 2, 3, 1 << 63], [3, 0, 3])
+    assert sets.vocabulary[sets.tokens].tolist() == [2, 3, 1, 1 << 63, 2, 1]
+
+
 def shingles(text, width):
     tokens = words(lower_ascii(text))
     return frozenset(tuple(tokens[at : at + width]) for at in range(max(len(tokens) - width + 1, min(len(tokens), 1))))
