@@ -46,7 +46,7 @@ def record_cycle(tables: Tables, store: Store, cutoff_s: int, settings: ReportSe
         days = partitions_in(corrected.withColumn("day", period_number("created_at", DAY)), "day")
 
         identity = {"alert_id": F.col("first_alert_id") + rule_number(), "updated_at": F.col("created_at")}
-        alerts = ALERTS.shape(threshold_alerts(windows, silos).withColumns(identity))
+        alerts = materialize(ALERTS.shape(threshold_alerts(windows, silos).withColumns(identity)))
         new_alerts = alerts.join(store.read(ALERTS.table, days), "alert_id", "left_anti") if days else alerts
         index = new.select(*WINDOW_KEY, "metric_id", "first_alert_id")
         store.commit(

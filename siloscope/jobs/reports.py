@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from siloscope.functions.times import DAY, MICROS, from_micros
@@ -60,21 +60,29 @@ def report_cycle(tables: Tables, store: Store, cutoff_s: int, settings: ReportSe
     """
     cursor_s = store.progress.get("reported_through_s")
     if cursor_s is None or cutoff_s > cursor_s:
-        report = touched_windows(tables, cursor_s, cutoff_s, settings)
+        report = materialize(touched_windows(tables, cursor_s, cutoff_s, settings))
         upsert = upsert_by_hour(store, "window_metrics", report, "period_start", WINDOW_KEY)
         store.commit(upsert, progress={"reported_through_s": cutoff_s})
 
 
 def touched_windows(tables: Tables, cursor_s: int | None, cutoff_s: int, settings: ReportSettings) -> DataFrame:
-    """The windows that got a reading after ``cursor_s``, scored over all their readings stored by ``cutoff_s``."""
+    """The windows that got a reading after ``cursor_s``, scored over all their readings stored by ``cutoff_s``.
+
+    Only late readings have their windows looked up in the earlier history. Windows that had not ended at the cursor
+    are all taken, and dropped again if nothing in them is new. Materialize the result to use it more than once.
+    """
     history, cursor = tables["sensor_history"], None if cursor_s is None else cursor_s * MICROS
     arrived = _stored_between(history, cursor, cutoff_s * MICROS)
     affected = use_all_cores(arrived, "sensor_history")
-    if cursor is not None:
-        affected = affected.unionByName(
-            _entries_sharing_a_window(_stored_between(history, None, cursor), arrived, settings)
-        )
-    return materialize(windows.window_report(affected, tables["devices"], tables["silos"], settings))
+    if cursor is None:
+        return windows.window_report(affected, tables["devices"], tables["silos"], settings)
+
+    was_open = F.col("epoch_s") >= cursor_s - cursor_s % settings.window_seconds
+    late = materialize(arrived.where(~was_open).select("device_id", "epoch_s"))
+    earlier = _entries_sharing_a_window(_stored_between(history, None, cursor), late, settings, also=was_open)
+    affected = affected.withColumn("is_new", F.lit(True)).unionByName(earlier.withColumn("is_new", F.lit(False)))
+    report = windows.window_report(affected, tables["devices"], tables["silos"], settings, has_new=F.bool_or("is_new"))
+    return report.where("has_new").drop("has_new")
 
 
 def backfill_late_windows(
@@ -120,14 +128,16 @@ def _stored_between(history: DataFrame, after_micros: int | None, through_micros
     return history if after_micros is None else history.where(F.col("stored_at") > from_micros(after_micros))
 
 
-def _entries_sharing_a_window(history: DataFrame, changed: DataFrame, settings: ReportSettings) -> DataFrame:
+def _entries_sharing_a_window(
+    history: DataFrame, changed: DataFrame, settings: ReportSettings, also: Column | bool = False
+) -> DataFrame:
     """Bound the scan by the times of the changed entries, so that older files are not even read."""
     first_s, last_s = changed.agg(F.min("epoch_s"), F.max("epoch_s")).first()
     if first_s is None:
-        return history.limit(0)
+        return history.where(F.lit(also))
     length = settings.window_seconds
-    nearby = history.where(F.col("epoch_s").between(first_s - length, last_s + length))
-    return windows.entries_sharing_a_window(use_all_cores(nearby, "sensor_history"), changed, length)
+    nearby = history.where(F.col("epoch_s").between(first_s - length, last_s + length) | also)
+    return windows.entries_sharing_a_window(use_all_cores(nearby, "sensor_history"), changed, length, also)
 
 
 def roll_up_days(tables: Tables, store: Store, day: date | None = None) -> None:

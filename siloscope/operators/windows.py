@@ -140,10 +140,14 @@ def score_windows(readings: DataFrame, settings: ReportSettings = ReportSettings
 
 
 def window_report(
-    history: DataFrame, devices: DataFrame, silos: DataFrame, settings: ReportSettings = ReportSettings()
+    history: DataFrame,
+    devices: DataFrame,
+    silos: DataFrame,
+    settings: ReportSettings = ReportSettings(),
+    **more: Column,
 ) -> DataFrame:
-    """One scored row per assigned device and window. Devices of one silo are not pooled."""
-    return score_windows(silo_readings(history, device_limits(devices, silos), settings), settings)
+    """One scored row per assigned device and window, with ``more`` aggregates. Devices of one silo are not pooled."""
+    return score_windows(silo_readings(history, device_limits(devices, silos), settings), settings, **more)
 
 
 def window_id(*more: str) -> Column:
@@ -151,8 +155,11 @@ def window_id(*more: str) -> Column:
     return F.concat_ws("/", "device_id", F.unix_seconds("period_start").cast("string"), *more)
 
 
-def entries_sharing_a_window(history: DataFrame, changed: DataFrame, window_seconds: int) -> DataFrame:
-    """All of ``history`` that falls in the same device and window as some ``changed`` entry."""
+def entries_sharing_a_window(
+    history: DataFrame, changed: DataFrame, window_seconds: int, also: Column | bool = False
+) -> DataFrame:
+    """All of ``history`` that falls in the same device and window as some ``changed`` entry, or that meets ``also``."""
     start = period_start(F.timestamp_seconds("epoch_s"), window_seconds)
-    touched = changed.select("device_id", start.alias("period_start")).distinct()
-    return lookup(history.withColumn("period_start", start), touched, WINDOW_KEY, "left_semi").drop("period_start")
+    touched = changed.select("device_id", start.alias("period_start")).distinct().withColumn("_is_shared", F.lit(True))
+    marked = lookup(history.withColumn("period_start", start), touched, WINDOW_KEY)
+    return marked.where(F.col("_is_shared") | also).drop("period_start", "_is_shared")

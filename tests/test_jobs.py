@@ -12,6 +12,7 @@ from siloscope.jobs import exports, history, intake, messaging, records, reports
 from siloscope.jobs.layout import read_company_feed
 from siloscope.jobs.stored_tables import with_request_counts
 from siloscope.operators import dashboards, sketches
+from siloscope.operators.windows import ReportSettings
 from siloscope.registry import integrity, views
 from siloscope.registry.entities import DEVICES, METRICS, SILOS, USERS
 from siloscope.sources.files import Files
@@ -82,6 +83,23 @@ def test_cycles_complete_touched_windows_under_the_limits_of_the_moment(farm, st
     assert earlier_hour in store.folders("window_metrics")
 
 
+@pytest.mark.parametrize("with_late_reading", [False, True])
+def test_a_cut_off_inside_a_window_touches_only_windows_with_a_new_reading(farm, with_late_reading):
+    # The odd rows are made up: no device, no time of its own, and no payload.
+    odd = [warm(460, 1, device_id=None), {**warm(460, 1), "epoch_s": None}, {**warm(460, 1), "payload": None}]
+    ahead_of_time = [warm(900, 10, delay=-800), warm(1_200, 10, delay=-1_100)]
+    idle = [warm(second, 10, device_id="lost") for second in (299, 300)]
+    earlier = [warm(-1, 10), warm(299, 10), warm(300, 10), warm(300, 10), warm(450, 10), *ahead_of_time, *idle]
+    late = [warm(0, 40, delay=500)] * 2 if with_late_reading else []
+    farm.put(sensor_history=[*earlier, *odd, *late, warm(451, 30), warm(901, 30, delay=-400), warm(599, 99, delay=2)])
+
+    touched = reports.touched_windows(farm, START_S + 450, START_S + 600, ReportSettings())
+    expected = [("a", at(0), 3, 30)] * with_late_reading + [("a", at(300), 5, 15), ("a", at(900), 2, 20)]
+    assert values(touched, "device_id", "period_start", "reading_count", "avg_temperature") == expected
+    assert touched.columns == reports.touched_windows(farm, None, START_S, ReportSettings()).columns
+    assert reports.touched_windows(farm, START_S + 601, START_S + 900, ReportSettings()).isEmpty()
+
+
 def test_a_late_reading_corrects_a_stored_record_and_its_alerts(spark, farm, store, monkeypatch):
     readings = [warm(0, 35), warm(1, 15, 500), warm(300, 29), warm(301, 41, 200), warm(0, 99, device_id="lost")]
     older = {"metric_id": 20, "silo_id": 1, "created_at": at(-DAY)}

@@ -7,14 +7,14 @@ import pytest
 from pyspark.sql import DataFrameWriter, Window
 from pyspark.sql import functions as F
 
-from siloscope.jobs import messaging, reports
+from siloscope.jobs import messaging, records, reports
 from siloscope.operators import envelopes, messages, ordering, windows
 from siloscope.operators.ordering import SLICE_ROWS_SETTING, OrderedGroups, Timeline, as_of, numbered
 from siloscope.operators.skew import BROADCAST_BYTES_SETTING, enrich, lookup
 from siloscope.plans import alerts, presence
 from siloscope.session import overriding
 from siloscope.sources.tables import Tables
-from tests.support import plan_of, values
+from tests.support import START_S, dicts, entry, plan_of, values
 
 ROWS = 30_000
 
@@ -133,6 +133,22 @@ def test_the_report_job_reads_payloads_once_and_the_history_twice(spark, data_di
     assert (sum("epoch_s" in scan for scan in scans), sum("payload" in scan for scan in scans)) == (2, 1)
 
 
+def test_a_record_cycle_looks_up_only_late_readings_and_raises_its_alerts_once(tables, store, written):
+    tables.put(
+        silos=[{"silo_id": 1, "company_id": 7, "max_temperature": 30}],
+        devices=[{"device_id": "a", "silo_id": 1}],
+        sensor_history=[entry("a", second, {"temperature": 35}, delay=60) for second in (0, 299, 300, 400)],
+    )
+    records.record_cycle(tables, store, START_S + 300)
+    written.clear()
+    records.record_cycle(tables, store, START_S + 600)
+    assert sum("format_string" in plan_of(rows) for rows in written) == 1
+    late, checked = (rows for rows in written if any("sensor_history" in path for path in rows.inputFiles()))
+    assert dicts(late) == [{"device_id": "a", "epoch_s": START_S + 299}]
+    assert "reason" in checked.columns
+    assert len(re.findall(r"FileScan parquet \[[^\]]*stored_at", plan_of(checked))) == 2
+
+
 def test_the_log_is_decoded_once_and_its_bytes_are_not_regrouped_whole(spark, data_dir, store, written):
     messaging.decode_log(Tables(spark, data_dir), store)
     positions, decoding, quarantine = map(plan_of, written)
