ingest_log_to_history: read each batch of the log once

Symptom: Every batch was fetched from its source twice, once only for its time span, and its merged entries were written out and read back three times.
Evidence: At ten times sf0.1 the query read 7,972,100 rows in 16 file scans; the 650,000 landed records were read twice, and a later batch's 314,644 entries three times.
Fix: The span and the clock come from the one pass that decodes the batch, whose cache keeps raw bytes only for bad records. Entries meet the stored digests in one join that reuses the merge's shuffle. Repeats from earlier batches are found by position after decoding, so rereading a whole log now decodes it again (not measured).
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1105 -> 1216 s, shuffle 3.96 -> 3.84 GB, spill 0.00 -> 0.00 GB, read 11.08 -> 6.80 GB, longest task 11 -> 15 s, peak JVM execution memory of a task 268 -> 268 MB; at 6 GB of input CPU 4308 -> 4449 s, shuffle 23.78 -> 23.07 GB, spill 3.67 -> 0.00 GB, read 66.37 -> 40.75 GB, longest task 32 -> 33 s, peak JVM execution memory of a task 537 -> 671 MB; with hot keys, at 1 GB of input CPU 1200 -> 1232 s, shuffle 3.96 -> 3.84 GB, spill 0.00 -> 0.00 GB, read 11.08 -> 6.80 GB, longest task 14 -> 16 s, peak JVM execution memory of a task 268 -> 268 MB.

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -40,8 +43,7 @@ def start_ingest(
     """
 
     def handle(batch: DataFrame, commit: Commit) -> None:
-        records, now = _unseen_records(batch, store)
-        with cached(envelopes.decode(records)) as decoded:
+        with _unseen_records(batch, store) as (decoded, now):
             arrivals = envelopes.accepted(decoded)
             commit(
                 _merge_history(arrivals, tables, store, now, retention_seconds),
@@ -68,8 +70,8 @@ def start_device_feed(log: DataFrame, tables: Tables, store: Store, schedule: Sc
     """Append every envelope to ``device_feed``, and those that somebody subscribes to also to ``deliveries``."""
 
     def handle(batch: DataFrame, commit: Commit) -> None:
-        records, now = _unseen_records(batch, store)
-        updates = materialize(envelopes.device_updates(envelopes.accepted(envelopes.decode(records))))
+        with _unseen_records(batch, store) as (decoded, now):
+            updates = materialize(envelopes.device_updates(envelopes.accepted(decoded)))
         with cached(envelopes.with_subscribers(updates, envelopes.subscriptions(tables["api_requests"]))) as counted:
             commit(
                 _append_by_arrival("device_feed", counted),
@@ -157,20 +159,37 @@ def _append_by_arrival(table: str, records: DataFrame) -> Write:
     return append(table, by_hour(records, "arrived_at", "arrived_at"), "hour")
 
 
-def _unseen_records(batch: DataFrame, store: Store) -> tuple[DataFrame, int | None]:
-    """The batch's records that no earlier batch delivered, and the log's clock after it.
+@contextmanager
+def _unseen_records(batch: DataFrame, store: Store) -> Iterator[tuple[DataFrame, int | None]]:
+    """The batch's decoded records that no earlier batch delivered, and the log's clock after it.
 
-    A record keeps its arrival time when it is delivered again, so earlier output is consulted only if the
-    batch reaches back in time, and only for that stretch.
+    The source is read once, however often the records are used. Only undecodable ones keep their bytes.
+    """
+    deliveries, clock = Observation(), store.progress.get("clock")
+    observed = batch.observe(deliveries, F.unix_micros(F.max("arrived_at")).alias("last"))
+    decoded = envelopes.decode(envelopes.collapse_redeliveries(observed))
+    with cached(decoded.withColumn("record_value", F.when(F.col("status") != "ok", F.col("record_value")))) as records:
+        span = Span.of(records, "arrived_at")
+        # A delivery that was collapsed moves the clock too. Spark observes nothing in an empty batch.
+        if span.first is not None:
+            span = Span(span.first, deliveries.get["last"])
+        unseen = _without_repeats(records, span, store) if span.reaches_back_to(clock) else records
+        yield unseen, span.advance(clock)
+
+
+def _without_repeats(records: DataFrame, span: Span, store: Store) -> DataFrame:
+    """Drop the records that the store has published or quarantined. Only positions are shuffled to find them.
+
+    A record keeps its arrival time when it is delivered again, so only the output within ``span`` is consulted.
     """
-    span, clock = Span.of(batch, "arrived_at"), store.progress.get("clock")
-    records = envelopes.collapse_redeliveries(batch)
-    if span.reaches_back_to(clock):
-        hours = range(span.first // (HOUR * MICROS), span.last // (HOUR * MICROS) + 1)
-        for table in {"device_feed", "quarantined_records"}.intersection(store.tables):
-            seen = store.read(table, hours).where(F.col("arrived_at").between(span.start, span.end))
-            records = records.join(seen, list(POSITION), "left_anti")
-    return records, span.advance(clock)
+    outputs = [table for table in ("device_feed", "quarantined_records") if table in store]
+    if not outputs:
+        return records
+    hours = range(span.first // (HOUR * MICROS), span.last // (HOUR * MICROS) + 1)
+    is_within = F.col("arrived_at").between(span.start, span.end)
+    seen = union_all(store.read(table, hours).where(is_within).select(*POSITION) for table in outputs)
+    repeats = materialize(records.select(*POSITION).join(seen, list(POSITION), "left_semi"))
+    return records if repeats.isEmpty() else materialize(records.join(repeats, list(POSITION), "left_anti"))
 
 
 def _merge_states(arrivals: DataFrame, tables: Tables, store: Store) -> Write:
@@ -197,14 +216,16 @@ def _merge_history(arrivals: DataFrame, tables: Tables, store: Store, now: int |
         start = tables.parallel(HISTORY).where(stays).withColumn("is_new", F.lit(False))
         return Write(HISTORY, history_layout(merged(start, entries)), "hour", None, stays)
 
-    distinct = materialize(merged(entries))
-    copies = materialize(
-        _same_seconds(store, HISTORY, distinct)
-        .join(distinct.select(*IDENTITY, F.col("stored_at").alias("arrived_at")), list(IDENTITY))
-        .select(*IDENTITY, "hour", (F.col("arrived_at") < F.col("stored_at")).alias("is_earlier"))
+    # The join reuses the partitioning of the merge, so only the stored digests are shuffled for it.
+    distinct = merged(entries)
+    stored = _same_seconds(store, HISTORY, entries).select(*IDENTITY, "hour", F.col("stored_at").alias("known_at"))
+    changes = materialize(
+        distinct.join(stored.dropna(subset="known_at"), list(IDENTITY), "left")
+        .select(*distinct.columns, "hour", (F.col("stored_at") < F.col("known_at")).alias("is_earlier"))
+        .where("is_earlier IS NOT FALSE")
     )
-    amended = partitions_in(copies.where("is_earlier"), "hour")
-    additions = distinct.join(copies.where("NOT is_earlier"), list(IDENTITY), "left_anti")
+    amended = partitions_in(changes.where("is_earlier"), "hour")
+    additions = changes.select(*distinct.columns)
     if amended:
         additions = merged(additions, store.read(HISTORY, amended).drop("hour"))
     return Write(HISTORY, history_layout(additions), "hour", amended | _hours_before(store, HISTORY, oldest_s), stays)

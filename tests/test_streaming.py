@@ -78,6 +78,17 @@ class Feeder:
         return values(self.store.read(table), *columns)
 
 
+def counting(rows, reads):
+    """The same rows, which add to the accumulator ``reads`` whenever they are read."""
+
+    def count(batches):
+        for batch in batches:
+            reads.add(batch.num_rows)
+            yield batch
+
+    return rows.mapInArrow(count, rows.schema)
+
+
 @pytest.fixture(autouse=True)
 def few_partitions(spark):
     with overriding(spark, {"spark.sql.shuffle.partitions": "2"}):
@@ -132,9 +143,42 @@ def test_ingest_merges_copies_in_any_order_and_expires_old_entries(tables, store
     ]
     assert feeder.values("device_feed", "log_offset") == [1, 2, 6, 8, 9]
     assert feeder.values("quarantined_records", "log_offset", "reason") == [(7, "not_utf8")]
+    assert feeder.values("quarantined_records", "record_value") == [b"\xff"]
     assert feeder.values("last_state", "device_id", "log_offset") == [("a", 8), ("b", 9), ("quiet", None)]
 
 
+def test_ingest_reads_each_record_from_its_source_once(spark, tables, store):
+    reads = spark.sparkContext.accumulator(0)
+    feeder = Feeder(store, "envelope_log", lambda log, store: ingest.start_ingest(counting(log, reads), tables, store))
+    first, second, behind = (record(offset, envelope("a", offset, {}), 10 * offset) for offset in (2, 3, 1))
+    feeder.run(first)
+    feeder.run(second, behind)
+    assert feeder.values("device_feed", "log_offset") == [1, 2, 3]
+    assert reads.value == 3
+
+
+def test_ingest_takes_its_clock_from_every_delivery_and_keeps_odd_entries(tables, store):
+    undated, empty = {**entry("a", 50, {}), "stored_at": None}, {**entry("b", 50, {}), "payload": None}
+    tables.put(sensor_history=[undated, undated, empty, entry(None, 50, {}), entry("expiring", 5, {})])
+    feeder = Feeder(store, "envelope_log", partial(ingest.start_ingest, tables=tables, retention_seconds=100))
+    copy = envelope("a", 50, {})
+    feeder.run(record(1, None, 60), record(1, None, 105))
+    assert feeder.store.progress["clock"] == (START_S + 105) * 1_000_000
+    feeder.run(record(1, None, 106), record(2, copy, 55), record(2, copy, 55))
+    feeder.run(record(3, copy, 107))
+    feeder.land()
+    feeder.run()
+
+    assert feeder.values("sensor_history", "device_id", "payload", "stored_at", "is_new") == [
+        (None, "{}", at(50), False),
+        ("a", "{}", None, False),
+        ("a", "{}", at(55), True),
+        ("b", None, at(50), False),
+    ]
+    assert feeder.values("device_feed", "log_offset") == [2, 3]
+    assert feeder.values("quarantined_records", "log_offset", "arrived_at") == [(1, at(60))]
+
+
 def test_an_earlier_batch_never_puts_a_state_back(tables, store):
     tables.put(sensor_history=[entry("a", 0, {}, delay=999)])
     feeder = Feeder(store, "envelope_log", partial(ingest.start_last_state, tables=tables))
