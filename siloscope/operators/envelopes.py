stream_device_feed: read the requests once per batch

Symptom: Counting subscribers scanned all of api_requests four times per batch, and carried finished messages through its shuffle and cache.
Evidence: At ten times sf0.1, before batches were read once, the query read 7,965,572 rows; 2,000,000 came from eight scans of 250,000 requests, of which 7,500 are subscriptions.
Fix: The count gets only what it needs, each written once: the subscriptions and the decoded envelopes. Channel and message are added afterwards, so the stored feed has the column order of the one that ingest writes.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 656 -> 661 s, shuffle 1.56 -> 1.40 GB, spill 0.00 -> 0.00 GB, read 5.43 -> 3.58 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 151 -> 151 MB; at 6 GB of input CPU 2042 -> 1933 s, shuffle 9.44 -> 8.49 GB, spill 0.00 -> 0.00 GB, read 32.82 -> 21.59 GB, longest task 17 -> 18 s, peak JVM execution memory of a task 436 -> 436 MB; with hot keys, at 1 GB of input CPU 673 -> 699 s, shuffle 1.56 -> 1.40 GB, spill 0.00 -> 0.00 GB, read 5.43 -> 3.58 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 151 -> 151 MB.

@@ -187,8 +187,8 @@ def latest_states(candidates: DataFrame) -> DataFrame:
     return candidates.groupBy("device_id").agg(F.max(precedence).alias("state")).select("device_id", "state.*")
 
 
-def device_updates(arrivals: DataFrame) -> DataFrame:
-    """Address every envelope, resent ones too, to its device's live channel."""
+def device_updates(arrivals: DataFrame, *keep: str) -> DataFrame:
+    """Address every envelope, resent ones too, to its device's live channel. ``keep`` names further columns."""
     return arrivals.select(
         *POSITION,
         "arrived_at",
@@ -196,6 +196,7 @@ def device_updates(arrivals: DataFrame) -> DataFrame:
         "device_id",
         "epoch_s",
         envelope_text(F.col("device_id"), F.col("payload"), F.col("epoch_s")).alias("message"),
+        *keep,
     )
 
 

@@ -2,9 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from contextlib import contextmanager
-
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -43,7 +40,9 @@ def start_ingest(
     """
 
     def handle(batch: DataFrame, commit: Commit) -> None:
-        with _unseen_records(batch, store) as (decoded, now):
+        records, observation = _decode_batch(batch)
+        with cached(records):
+            decoded, now = _unseen_records(records, observation, store)
             arrivals = envelopes.accepted(decoded)
             commit(
                 _merge_history(arrivals, tables, store, now, retention_seconds),
@@ -70,12 +69,15 @@ def start_device_feed(log: DataFrame, tables: Tables, store: Store, schedule: Sc
     """Append every envelope to ``device_feed``, and those that somebody subscribes to also to ``deliveries``."""
 
     def handle(batch: DataFrame, commit: Commit) -> None:
-        with _unseen_records(batch, store) as (decoded, now):
-            updates = materialize(envelopes.device_updates(envelopes.accepted(decoded)))
-        with cached(envelopes.with_subscribers(updates, envelopes.subscriptions(tables["api_requests"]))) as counted:
+        records, observation = _decode_batch(batch)
+        decoded, now = _unseen_records(materialize(records), observation, store)
+        # Counting passes over both sides several times, so it gets only subscriptions and bare envelopes.
+        subscribed = materialize(envelopes.subscriptions(tables["api_requests"]))
+        with cached(envelopes.with_subscribers(envelopes.accepted(decoded), subscribed)) as counted:
+            updates = envelopes.device_updates(counted, "subscribers")
             commit(
-                _append_by_arrival("device_feed", counted),
-                append("deliveries", counted.where(F.col("subscribers") > 0)),
+                _append_by_arrival("device_feed", updates),
+                append("deliveries", updates.where(F.col("subscribers") > 0)),
                 progress={"clock": now},
             )
 
@@ -159,22 +161,29 @@ def _append_by_arrival(table: str, records: DataFrame) -> Write:
     return append(table, by_hour(records, "arrived_at", "arrived_at"), "hour")
 
 
-@contextmanager
-def _unseen_records(batch: DataFrame, store: Store) -> Iterator[tuple[DataFrame, int | None]]:
-    """The batch's decoded records that no earlier batch delivered, and the log's clock after it.
+def _decode_batch(batch: DataFrame) -> tuple[DataFrame, Observation]:
+    """A batch's decoded records, and an observation of its last arrival, both from one read of the source.
 
-    The source is read once, however often the records are used. Only undecodable ones keep their bytes.
+    Only undecodable records keep their bytes. A delivery that is collapsed still counts as an arrival.
     """
-    deliveries, clock = Observation(), store.progress.get("clock")
-    observed = batch.observe(deliveries, F.unix_micros(F.max("arrived_at")).alias("last"))
+    observation = Observation()
+    observed = batch.observe(observation, F.unix_micros(F.max("arrived_at")).alias("last_arrival"))
     decoded = envelopes.decode(envelopes.collapse_redeliveries(observed))
-    with cached(decoded.withColumn("record_value", F.when(F.col("status") != "ok", F.col("record_value")))) as records:
-        span = Span.of(records, "arrived_at")
-        # A delivery that was collapsed moves the clock too. Spark observes nothing in an empty batch.
-        if span.first is not None:
-            span = Span(span.first, deliveries.get["last"])
-        unseen = _without_repeats(records, span, store) if span.reaches_back_to(clock) else records
-        yield unseen, span.advance(clock)
+    return decoded.withColumn("record_value", F.when(F.col("status") != "ok", F.col("record_value"))), observation
+
+
+def _unseen_records(records: DataFrame, observation: Observation, store: Store) -> tuple[DataFrame, int | None]:
+    """The records that no earlier batch delivered, and the log's clock after them.
+
+    ``records`` must have been cached or materialized, which completes their ``observation`` unless there are none.
+    Earlier output is consulted only if they reach back in time.
+    """
+    span, clock = Span.of(records, "arrived_at"), store.progress.get("clock")
+    if span.first is not None:
+        span = Span(span.first, observation.get["last_arrival"])
+    if span.reaches_back_to(clock):
+        records = _without_repeats(records, span, store)
+    return records, span.advance(clock)
 
 
 def _without_repeats(records: DataFrame, span: Span, store: Store) -> DataFrame:

@@ -11,6 +11,7 @@ import pyarrow.parquet
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from siloscope.operators.ordering import SLICE_ROWS_SETTING
 from siloscope.plans import alerts_sql, streams, streams_sql
 from siloscope.registry.entities import ALERTS, DEVICES, SILOS
 from siloscope.session import overriding
@@ -197,6 +198,39 @@ def test_a_resend_is_published_again_but_a_redelivery_is_not(tables, store):
     assert feeder.values("deliveries", "log_offset") == [2, 3]
 
 
+def test_the_device_feed_reads_the_log_and_the_requests_once_per_batch(spark, tables, store):
+    tables.put(api_requests=[request(second, "GET", "device_updates", "hot") for second in (0, 50, 100)])
+    log_reads, request_reads = (spark.sparkContext.accumulator(0) for _ in range(2))
+    counted = {"api_requests": counting(tables["api_requests"], request_reads)}
+
+    def start(log, store):
+        return ingest.start_device_feed(counting(log, log_reads), counted, store)
+
+    feeder = Feeder(store, "envelope_log", start)
+    with overriding(spark, {SLICE_ROWS_SETTING: "4"}):
+        feeder.run(*(record(second, envelope("hot", second, {}), second) for second in range(150)))
+    assert feeder.values("device_feed", "log_offset", "subscribers") == [(n, n // 50 + 1) for n in range(150)]
+    assert (log_reads.value, request_reads.value) == (150, 3)
+
+
+def test_the_device_feed_counts_repeated_and_undated_subscriptions_but_none_without_a_device(tables, store):
+    repeated, undated = request(10, "GET", "device_updates", "a"), request(99, "GET", "device_updates", "unknown")
+    nameless = request(1, "GET", "device_updates")
+    tables.put(api_requests=[repeated, repeated, nameless, {**undated, "requested_at": None}])
+    feeder = Feeder(store, "envelope_log", partial(ingest.start_device_feed, tables=tables))
+    feeder.land()
+    feeder.run()
+    heard = record(2, envelope("a", 0, None), 10)
+    feeder.run(record(1, {}, 9), heard, heard, record(3, envelope("b", 0, ""), 10), record(4, None, 11))
+    assert feeder.values("device_feed", "log_offset", "channel", "subscribers") == [
+        (1, "device-updates:unknown", 1),
+        (2, "device-updates:a", 2),
+        (3, "device-updates:b", 0),
+    ]
+    delivered = [json.loads(text) for text in feeder.values("deliveries", "message")]
+    assert delivered == [envelope("a", 0, {}), envelope("unknown", 9, {})]
+
+
 def test_a_chart_tail_takes_a_late_point_only_if_it_belongs(tables, store):
     climate = {"temperature": 1, "humidity": 2}
     tables.put(sensor_history=[entry("a", second, climate) for second in (10, 20, 30)])
